@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS, Thresholds
+from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.geo import (
     EARTH_RADIUS_M,
     METRES_PER_NM,
     Position,
     distance_m,
+    may_be_within,
     offset_m,
     position,
     velocity_ms,
@@ -51,19 +53,19 @@ def full_rate_matches(search: CollisionSearch) -> DataFrame:
 def nearest_vessels(feed: DataFrame, max_dist_m: float = METRES_PER_NM) -> DataFrame:
     """Per vessel and minute: how many others are within `max_dist_m` in that minute, and which is nearest."""
     pings = materialize(first_ping_per_bucket(located_pings(feed)).drop("unix_ts"))
-    side_m = cube_side_m(max_dist_m / 2)
+    side_m = cube_side_m(max_dist_m)
     residents = pings.select("*", own_cube(position(), side_m))
     visitors = with_cubes_in_reach(pings, position(), max_dist_m, side_m).select(
         "cube", "bucket", F.struct("mmsi", "lat", "lon").alias("other")
     )
     # A ping meets all its neighbours in one task, so pairs are reduced before any shuffle. It also meets itself,
     # which keeps the row of a vessel that is alone.
-    pairs = join_crowds(residents, visitors, ["cube", "bucket"]).withColumn(
-        "dist_m", distance_m(position(), position("other.{}"))
-    )
+    positions = position(), position("other.{}")
+    pairs = join_crowds(residents, visitors, ["cube", "bucket"]).where(may_be_within(*positions, max_dist_m))
     neighbour = F.when(F.col("other.mmsi") != F.col("mmsi"), F.struct("dist_m", "other.mmsi"))
     return (
-        pairs.where(F.col("dist_m") <= max_dist_m)
+        with_computed_once(pairs, {"dist_m": distance_m(*positions)})
+        .where(F.col("dist_m") <= max_dist_m)
         .groupBy(F.col("bucket").alias("minute_no"), "mmsi")
         .agg((F.count("*") - 1).alias("neighbour_count"), F.min(neighbour).alias("nearest"))
         .select("mmsi", "minute_no", "neighbour_count", F.col("nearest.mmsi").alias("nearest_mmsi"), "nearest.dist_m")
@@ -89,10 +91,10 @@ def projected_risks(
         relative[f"{axis}_rate"] = b[axis] - a[axis]
     x, y, x_rate, y_rate, tcpa = map(F.col, ("east", "north", "east_rate", "north_rate", "tcpa_s"))
     return (
-        pairs.withColumns(relative)
+        with_computed_once(pairs, relative)
         .withColumn("tcpa_s", F.try_divide(-(x * x_rate + y * y_rate), x_rate * x_rate + y_rate * y_rate))
         .withColumn("cpa_m", F.hypot(x + x_rate * tcpa, y + y_rate * tcpa))
-        .select(F.inline(F.array(F.struct(*PAIR, "event_ts", "tcpa_s", "cpa_m"))))
+        .select(*PAIR, "event_ts", "tcpa_s", "cpa_m")
         .where((tcpa > 0) & (tcpa <= horizon_s) & (F.col("cpa_m") <= max_cpa_m))
     )
 
@@ -151,7 +153,8 @@ def simultaneous_approaches(
     short, long = F.col("short"), F.col("long")
     first, last = F.greatest(short.from_ts, long.from_ts), F.least(short.to_ts, long.to_ts)
     is_shorter = (short.half_m < long.half_m) | ((short.half_m == long.half_m) & (short.mmsi < long.mmsi))
-    can_meet = distance_m(position("short.{}"), position("long.{}")) <= limit_m + short.half_m + long.half_m
+    centres, reach_m = (position("short.{}"), position("long.{}")), limit_m + short.half_m + long.half_m
+    can_meet = may_be_within(*centres, reach_m) & (distance_m(*centres) <= reach_m)
     candidates = materialize(
         join_crowds(residents, visitors.select("cube", "slot", piece.alias("long")), ["cube", "slot"])
         .where((short.mmsi != long.mmsi) & is_shorter & (first <= last) & can_meet)

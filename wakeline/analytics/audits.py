@@ -66,7 +66,7 @@ def detection_funnel(
     thinning = {"minute_pings": F.count("*")}
     pairing = {"matches": F.sum("match_count"), "encounters": F.count("*"), "collisions": F.count_if("is_collision")}
 
-    search = CollisionSearch(valid_pings(feed, rules), thresholds)
+    search = CollisionSearch(valid_pings(feed, rules), thresholds, carry=())
     pairs = with_verdicts(closest_per_pair(search.matches, match_count=F.count("*")), search.vessels)
     stages = (
         (feed.withColumn("broken_rule", first_broken_rule(rules)), filtering, 1),

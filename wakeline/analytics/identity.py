@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS
-from wakeline.functions.geo import Position, displace, offset_m, position, velocity_ms
+from wakeline.functions.geo import displace, offset_m, position, velocity_ms
 from wakeline.functions.grid import own_cube, with_cubes_in_reach
 from wakeline.functions.times import MINUTE_S, time_bucket, utc_date
 from wakeline.operators.components import with_component
@@ -21,7 +21,9 @@ from wakeline.runtime import materialize
 _MAX_MISS_M = 300.0
 _DOUBT_M_PER_S = 0.5
 # A ping without a speed or course cannot be moved to the start of its minute, so the grid is searched this widely.
-_SEARCH_M = 1000.0
+_WIDE_SEARCH_M = 1000.0
+# A boat under way reports at least this often.
+_PROMPT_S = 65
 
 
 def identity_history(feed: DataFrame) -> DataFrame:
@@ -60,22 +62,23 @@ def shared_id_suspects(
     return tallies.where((jumps >= min_jumps) & (jumps * max_steps_per_jump >= F.col("step_count")))
 
 
-def _likeliest_predecessors(pings: DataFrame, max_gap_s: int) -> DataFrame:
-    """Link each ping (`target`) to the earlier ping of its id (`source`) whose motion explains it best, if any does.
+def _likeliest_predecessors(seekers: DataFrame, pings: DataFrame, max_gap_s: int, search_m: float) -> DataFrame:
+    """Link each seeker (`target`) to the earlier ping of its id (`source`) whose motion fits it best, if any does.
 
     Pings meet on the grid at the positions that their own speed and course give for the start of a minute.
     """
     minute = time_bucket(F.col("unix_ts"))
-    side_m = cube_side_m(_SEARCH_M / 2)
+    side_m = cube_side_m(search_m)
+    seconds = F.col("minute") * MINUTE_S - F.col("unix_ts")
+    reckoned = displace(position(), *(F.coalesce(axis, F.lit(0.0)) * seconds for axis in ("east", "north")))
 
-    def reckoned() -> Position:
-        seconds = F.col("minute") * MINUTE_S - F.col("unix_ts")
-        return displace(position(), *(F.coalesce(axis, F.lit(0.0)) * seconds for axis in ("east", "north")))
+    def at_minutes(rows: DataFrame, minutes: Column) -> DataFrame:
+        return rows.withColumn("minute", minutes).withColumns({"then_lat": reckoned.lat, "then_lon": reckoned.lon})
 
-    ping = F.struct("ping_no", *FIX, "east", "north")
-    residents = pings.withColumn("minute", minute).select("mmsi", "minute", own_cube(reckoned(), side_m), ping.alias("late"))
-    ahead = pings.withColumn("minute", F.explode(F.sequence(minute, time_bucket(F.col("unix_ts") + max_gap_s))))
-    visitors = with_cubes_in_reach(ahead, reckoned(), _SEARCH_M, side_m).select("mmsi", "minute", "cube", ping.alias("early"))
+    ping, then = F.struct("ping_no", *FIX, "east", "north"), position("then_{}")
+    residents = at_minutes(pings, minute).select("mmsi", "minute", own_cube(then, side_m), ping.alias("early"))
+    looking_back = at_minutes(seekers, F.explode(F.sequence(time_bucket(F.col("unix_ts") - max_gap_s), minute)))
+    visitors = with_cubes_in_reach(looking_back, then, search_m, side_m).select("mmsi", "minute", "cube", ping.alias("late"))
 
     early, late = F.col("early"), F.col("late")
     gap_s = late.unix_ts - early.unix_ts
@@ -101,7 +104,7 @@ def _likeliest_predecessors(pings: DataFrame, max_gap_s: int) -> DataFrame:
         .where(F.col("miss_m") <= _MAX_MISS_M)
         .withColumn("doubt", F.col("miss_m") + _DOUBT_M_PER_S * F.col("gap_s"))
     )
-    return least_row(links, ["target"], ["doubt", "gap_s", "lat", "lon", "source"])
+    return least_row(links, ["target"], ["doubt", "gap_s", "lat", "lon", "source"]).select("source", "target")
 
 
 def split_shared_tracks(feed: DataFrame, shared_ids: DataFrame, max_gap_s: int = 400) -> DataFrame:
@@ -117,7 +120,11 @@ def split_shared_tracks(feed: DataFrame, shared_ids: DataFrame, max_gap_s: int =
         F.min(east).alias("east"), F.min(north).alias("north"), F.count("*").alias("ping_count")
     )
     pings = materialize(distinct.withColumn("ping_no", F.monotonically_increasing_id()))
-    assigned = with_component(pings, "ping_no", _likeliest_predecessors(pings, max_gap_s))
+    # Most pings follow closely on another; only the rest pay for the long and wide search.
+    prompt = materialize(_likeliest_predecessors(pings, pings, min(_PROMPT_S, max_gap_s), _MAX_MISS_M / 2))
+    orphans = pings.join(prompt.withColumnRenamed("target", "ping_no"), "ping_no", "left_anti")
+    links = prompt.union(_likeliest_predecessors(orphans, pings, max_gap_s, _WIDE_SEARCH_M))
+    assigned = with_component(pings, "ping_no", links)
     boats = least_row(assigned, ["mmsi", "component"], FIX, boat_pings=F.sum("ping_count"))
     numbers = with_rank(boats, FIX, "boat_no", within=VESSEL).drop(*FIX)
     return assigned.join(numbers, ["mmsi", "component"]).select("mmsi", "boat_no", *FIX, "ping_count", "boat_pings")

@@ -45,7 +45,7 @@ def threshold_sweep(
 
     One join at the widest limit serves them all: a pair's closest match is the same under every limit that it meets.
     """
-    search = CollisionSearch(pings, replace(thresholds, max_dist_m=max(limits_m)))
+    search = CollisionSearch(pings, replace(thresholds, max_dist_m=max(limits_m)), carry=())
     within = {f"within_{index}": F.count_if(F.col("dist_m") <= limit) for index, limit in enumerate(limits_m)}
     pairs = with_verdicts(closest_per_pair(search.matches.select(*PAIR, *CLOSEST_FIRST), **within), search.vessels)
     per_vessel = with_participants(pairs).groupBy("mmsi")
@@ -117,7 +117,7 @@ def encounters_by_ship_type(
     feed: DataFrame, rules: KeepRules = DEFAULT_RULES, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Encounters per pair of ship types when no type is excluded, which shows the types that are close by trade."""
-    search = CollisionSearch(valid_pings(feed, replace(rules, excluded_types=())), thresholds, carry=["ship_type"])
+    search = CollisionSearch(valid_pings(feed, replace(rules, excluded_types=())), thresholds, carry=["ship_name", "ship_type"])
     types = {"type_low": F.least("ship_type_a", "ship_type_b"), "type_high": F.greatest("ship_type_a", "ship_type_b")}
     typed = materialize(search.verdicts.withColumns(types).select(*types, "dist_m", "is_collision"))
     counts = typed.groupBy(*types).agg(

@@ -54,6 +54,11 @@ def distance_nm(start: Position, end: Position) -> Column:
     return central_angle(start, end) * EARTH_RADIUS_NM
 
 
+def may_be_within(start: Position, end: Position, metres: float | Column) -> Column:
+    """A test on latitudes alone that spares most distant pairs the trigonometry, and never rejects a close one."""
+    return F.abs(end.lat - start.lat) <= (metres + 0.01) * math.degrees(1 / EARTH_RADIUS_M)
+
+
 def knots(length_nm: Column, seconds: Column) -> Column:
     """The speed over a step; 0 where no time passed or there is no step."""
     return F.when(seconds > 0, length_nm / (seconds / 3600)).otherwise(0.0)

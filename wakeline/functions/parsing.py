@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 # A plain cast would also accept `1d`, `0x1p3` and `inf`.
 _DECIMAL = r"\A *([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|NaN) *\z"
 
-_CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_CSV_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^,]*+)),'
 
 
 def parse_time(text: Column, time_format: str = TIME_FORMAT) -> Column:
-    """The UTC timestamp that a text spells in exactly the given format."""
-    return F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
+    """The UTC timestamp that a text spells in exactly the given format, in which each letter stands for a digit."""
+    shape = re.sub("[a-zA-Z]", "[0-9]", re.escape(time_format))
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
+    return F.when(text.rlike(rf"\A{shape}\z"), in_utc)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -25,12 +29,10 @@ def parse_decimal(text: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a CSV line of any width, still in their quotes. Only lines with a quote pay for a pattern."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
+    """The untrimmed fields of a CSV line of any width, without enclosing quotes.
 
-def csv_value(field: Column) -> Column:
-    """A field's untrimmed text without enclosing quotes; null if it is empty."""
-    unquoted = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    Only lines with a quote pay for a pattern. Their fields are set apart by line breaks, which a line cannot hold.
+    """
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), _CSV_FIELD, "$1$2\n")
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -16,7 +16,7 @@ from wakeline.operators.grouping import least_row
 from wakeline.operators.validation import PING_COLUMNS, ingest_records
 from wakeline.runtime import materialize
 from wakeline.sources.records import text_positions, text_records
-from wakeline.sources.store import Store
+from wakeline.sources.store import Store, partition_values
 
 DELIVERIES = "deliveries"
 
@@ -42,19 +42,19 @@ def replace_redelivered(deliveries: DataFrame, stage: str, rules: KeepRules = DE
     checked = deliveries.withColumn("is_broken", text_positions(F.col("csv_text")).isNull()).drop("csv_text")
 
     store = Store(deliveries.sparkSession, stage)
-    ledger = store.read_or_empty(DELIVERIES, checked)
-    store.replace(DELIVERIES, ledger.union(checked).distinct())
-    before, after = _in_force(ledger), _in_force(store.read(DELIVERIES))
-    replaced = materialize(before.join(after, "file_id", "left_anti").select("file_id", delivery_date))
-    arrived = materialize(after.join(before, "file_id", "left_anti"))
+    with store.load():
+        ledger = store.read_or_empty(DELIVERIES, checked)
+        store.replace(DELIVERIES, ledger.union(checked).distinct())
+        before, after = _in_force(ledger), _in_force(store.read(DELIVERIES))
+        replaced = materialize(before.join(after, "file_id", "left_anti").select("file_id", delivery_date))
+        arrived = deliveries.join(materialize(after.join(before, "file_id", "left_anti")), "file_id", "left_semi")
 
-    files = deliveries.join(arrived, "file_id", "left_semi").select("file_name", "file_id", delivery_date, "csv_text")
-    added = ingest_records(text_records(files), rules, carry=("file_name", "file_id", "delivery_date"))
-    days = [row.delivery_date for row in replaced.select("delivery_date").distinct().collect()]
-    kept = store.read_or_empty(PINGS, added, days).join(replaced, "file_id", "left_anti")
-    store.retire(PINGS, days)
-    store.append(PINGS, added.unionByName(kept).hint("rebalance", "delivery_date"), by="delivery_date")
-    store.commit()
+        files = arrived.select("file_name", "file_id", delivery_date, "csv_text")
+        added = ingest_records(text_records(files), rules, carry=("file_name", "file_id", "delivery_date"))
+        days = partition_values(replaced, "delivery_date")
+        kept = store.read_or_empty(PINGS, added, days).join(replaced.select("file_id"), "file_id", "left_anti")
+        store.retire(PINGS, days)
+        store.append(PINGS, added.unionByName(kept).hint("rebalance", "delivery_date"), by="delivery_date")
 
 
 def _latest_per_second(pings: DataFrame) -> DataFrame:
@@ -71,6 +71,7 @@ def upsert_pings(deliveries: DataFrame, stage: str, rules: KeepRules = DEFAULT_R
     A ping that later deliveries lack stays. Only the days for which a load has pings are written again.
     """
     pings = ingest_records(text_records(_timed(deliveries)), rules, carry=("delivered_ts", "file_id"))
+    dated = pings.withColumn("ping_date", utc_date(F.col("unix_ts")))
     store = Store(deliveries.sparkSession, stage)
-    store.upsert(PINGS, pings.withColumn("ping_date", utc_date(F.col("unix_ts"))), "ping_date", _latest_per_second)
-    store.commit()
+    with store.load():
+        store.upsert(PINGS, dated, "ping_date", _latest_per_second)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules, Thresholds
@@ -67,12 +67,12 @@ def upsert_encounters(
         due &= ping_date > date.fromisoformat(last_day)
 
     thinned = first_ping_per_bucket(located_pings(pings).where(due), bucket_s=thresholds.bucket_s)
-    matches = advance_matches(store, thinned, thresholds).withColumns(
-        {"match_count": F.lit(1), "first_ts": F.least("ts_a", "ts_b"), "last_ts": event_time()}
-    )
-    store.upsert(PAIRS, _merge_pairs(matches).withColumn("shard", store.shard(*PAIR)), "shard", _merge_pairs)
-    store.notes["last_day"] = through.isoformat()
-    store.commit(f"through {through}")
+    with store.load(f"through {through}"):
+        matches = advance_matches(store, thinned, thresholds).withColumns(
+            {"match_count": F.lit(1), "first_ts": F.least("ts_a", "ts_b"), "last_ts": event_time()}
+        )
+        store.upsert(PAIRS, _merge_pairs(matches).withColumn("shard", store.shard(*PAIR)), "shard", _merge_pairs)
+        store.notes["last_day"] = through.isoformat()
 
 
 def _version(collisions: DataFrame, name: str) -> DataFrame:
@@ -80,13 +80,21 @@ def _version(collisions: DataFrame, name: str) -> DataFrame:
     return collisions.select(*PAIR, F.struct("collision_rank", event_time().alias("event_ts"), content).alias(name))
 
 
-def _change_kind(old: Column, new: Column) -> Column:
-    return (
+def _compare(stored: DataFrame, found: DataFrame) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    change_kind = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "retracted")
         .when(old.content.eqNullSafe(new.content), "unchanged")
         .otherwise("updated")
     )
+    return _version(stored, "old").join(_version(found, "new"), list(PAIR), "full").withColumn("change_kind", change_kind)
+
+
+def _change_log(compared: DataFrame) -> DataFrame:
+    times = (F.col(f"{version}.event_ts").alias(f"{version}_event_ts") for version in ("old", "new"))
+    distances = (F.col(f"{version}.content.dist_m").alias(f"{version}_dist_m") for version in ("old", "new"))
+    return compared.select(*PAIR, "change_kind", *times, *distances)
 
 
 def refresh_collisions(
@@ -97,25 +105,13 @@ def refresh_collisions(
     The whole search runs again because a late ping can alter a jump, a vessel's spread or the evidence that a ship
     moved on, however long ago they met. Each refresh adds its log to the table `changes` under its `refresh_no`.
     """
-    found = CollisionSearch(valid_pings(pings, rules), thresholds).ranked
     store = Store(pings.sparkSession, folder)
-    old, new = F.col("old"), F.col("new")
-    both = _version(store.read_or_empty(COLLISIONS, found), "old").join(_version(found, "new"), list(PAIR), "full")
-    compared = both.withColumn("change_kind", _change_kind(old, new))
-
     refresh_no = store.notes["refresh_no"] = store.notes.get("refresh_no", 0) + 1
-    log = compared.select(
-        *PAIR,
-        "change_kind",
-        old.event_ts.alias("old_event_ts"),
-        new.event_ts.alias("new_event_ts"),
-        old.content.dist_m.alias("old_dist_m"),
-        new.content.dist_m.alias("new_dist_m"),
-        F.lit(refresh_no).alias("refresh_no"),
-    )
-    store.append(CHANGES, log, by="refresh_no")
-    # Unchanged rows are written too, because an insert or a delete shifts every rank after it.
-    merged = compared.where(F.col("change_kind") != "retracted").select("new.collision_rank", "new.content.*")
-    store.replace(COLLISIONS, merged)
-    store.commit(f"refresh {refresh_no}")
+    with store.load(f"refresh {refresh_no}"):
+        found = CollisionSearch(valid_pings(pings, rules), thresholds).ranked
+        compared = _compare(store.read_or_empty(COLLISIONS, found), found)
+        store.append(CHANGES, _change_log(compared).withColumn("refresh_no", F.lit(refresh_no)), by="refresh_no")
+        # Unchanged rows are written too, because an insert or a delete shifts every rank after it.
+        merged = compared.where(F.col("change_kind") != "retracted").select("new.collision_rank", "new.content.*")
+        store.replace(COLLISIONS, merged)
     return store.read(CHANGES, [refresh_no]).drop("refresh_no")

@@ -39,10 +39,10 @@ def report_collisions(
     search = CollisionSearch(read_stage(spark, stage), thresholds)
 
     results = Store(spark, f"{output}/results")
-    results.replace(COLLISIONS, search.ranked)
-    ranked = results.read(COLLISIONS)
-    results.replace(SERIES, plot_series(search.tracks, ranked.where("collision_rank = 1"), thresholds.window_s))
-    results.commit()
+    with results.load():
+        results.replace(COLLISIONS, search.ranked)
+        ranked = results.read(COLLISIONS)
+        results.replace(SERIES, plot_series(search.tracks, ranked.where("collision_rank = 1"), thresholds.window_s))
     write_text_file(report_lines(ranked), f"{output}/{REPORT_FILE}")
     return ranked
 

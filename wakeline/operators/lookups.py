@@ -65,7 +65,8 @@ def slice_tracks(windows: DataFrame, pings: DataFrame) -> DataFrame:
     counted = pings if "copies" in pings.columns else pings.withColumn("copies", F.lit(1))
     wanted = pings_around_windows(counted.select("mmsi", *FIX, "copies"), windows)
     # Having no position, a marker sorts before the pings of its second.
-    markers = windows.select("mmsi", F.col("from_ts").alias("unix_ts"), F.lit(0).alias("copies")).dropna()
+    markers = windows.select("mmsi", F.col("from_ts").alias("unix_ts"), F.lit(0).alias("copies"))
+    markers = markers.where(F.col("mmsi").isNotNull() & F.col("unix_ts").isNotNull())
     timeline = collapse_copies(wanted.unionByName(markers, allowMissingColumns=True))
     numbered = materialize(with_running(timeline, VESSEL, FIX, seq=(F.sum, F.col("copies"))))
 

@@ -55,10 +55,14 @@ def report_lines(ranked: DataFrame) -> DataFrame:
     return ranked.agg(F.count("*").alias("total")).select(F.inline(F.array(*frame))).union(body)
 
 
-def _trajectory_windows(encounters: DataFrame, window_s: int) -> DataFrame:
+def _trajectory_windows(encounters: DataFrame, window_s: int, *fields: str) -> DataFrame:
     """Both sides of each encounter, each with a window that is centred on side a's ping."""
-    sides = with_participants(encounters, "name").withColumn("name", display_name(F.col("name"), F.col("mmsi")))
-    return with_window(sides, F.col("ts_a"), window_s)
+    return with_window(with_participants(encounters, *fields), F.col("ts_a"), window_s)
+
+
+def _named_windows(encounters: DataFrame, window_s: int) -> DataFrame:
+    windows = _trajectory_windows(encounters, window_s, "name")
+    return windows.withColumn("name", display_name(F.col("name"), F.col("mmsi")))
 
 
 def trajectories(tracks: DataFrame, encounters: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
@@ -70,7 +74,7 @@ def trajectories(tracks: DataFrame, encounters: DataFrame, window_s: int = DEFAU
 def plot_series(tracks: DataFrame, collisions: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
     """What a plot of each collision shows: the labelled paths 'A' and 'B' and the marker 'closest' between them."""
     collisions = materialize(collisions)
-    paths = slice_tracks(_trajectory_windows(collisions, window_s), tracks).select(
+    paths = slice_tracks(_named_windows(collisions, window_s), tracks).select(
         *PAIR, F.col("side").alias("series"), F.format_string("%s (%s)", "name", "side").alias("label"), "seq", *FIX
     )
     marker_label = F.format_string("Closest approach (%.0f m)", "dist_m")
@@ -79,7 +83,7 @@ def plot_series(tracks: DataFrame, collisions: DataFrame, window_s: int = DEFAUL
 
 def geojson_features(tracks: DataFrame, ranked: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
     """One GeoJSON `feature` per collision and side: a LineString of the ship's distinct fixes, or a lone Point."""
-    windows = _trajectory_windows(ranked, window_s)
+    windows = _named_windows(ranked, window_s)
     fixes = pings_around_windows(tracks.select("mmsi", *FIX), windows).distinct()
     described = ("mmsi", "side", "name", "collision_rank")
     paths = join_windows(windows, fixes).groupBy(*PAIR, *described)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import MAP_CELL_DEG
-from wakeline.functions.geo import distance_m, position
+from wakeline.functions.geo import distance_m, may_be_within, position
 from wakeline.functions.grid import CELL, MIN_CUBE_M, map_cell, own_cube, with_cubes_in_reach
 from wakeline.functions.times import time_bucket
-from wakeline.runtime import CROWD_ROWS, materialize
+from wakeline.runtime import CROWD_ROWS, materialize, shuffle_tasks
 
-# Wider cubes mean fewer copies of each row but more pairs to measure; at this ratio a row visits about three.
-_CUBE_SIDE_PER_REACH = 4
+# Wider cubes and longer periods mean fewer copies of each row to shuffle, but more pairs to rule out. A copy costs
+# about as much as fifty pairs. Within these bounds a row visits two to four keys.
+_USUAL_CUBE_M = 1000.0
+_LEAST_REACHES_PER_CUBE, _MOST_REACHES_PER_CUBE = 3, 8
+_LAGS_PER_PERIOD = 3
 
 
 def cube_side_m(reach_m: float) -> float:
-    return max(_CUBE_SIDE_PER_REACH * reach_m, MIN_CUBE_M)
+    return max(min(_USUAL_CUBE_M, _MOST_REACHES_PER_CUBE * reach_m), _LEAST_REACHES_PER_CUBE * reach_m, MIN_CUBE_M)
 
 
 def join_crowds(residents: DataFrame, visitors: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,7 +31,8 @@ def join_crowds(residents: DataFrame, visitors: DataFrame, keys: Sequence[str])
     at which Spark's own skew handling steps in. `residents` is read more than once and should be cheap to read.
     """
     spark = residents.sparkSession
-    shares = F.ceil(F.count("*") / CROWD_ROWS.of(spark))
+    tasks = shuffle_tasks(spark)
+    shares = F.least(F.ceil(F.count("*") / CROWD_ROWS.of(spark)), F.lit(4 * tasks))
     crowds = residents.groupBy(*keys).agg(shares.alias("_shares")).where(F.col("_shares") > 1)
     # The hints stop Spark from broadcasting an exploded side, whose size it underestimates.
     if crowds.isEmpty():
@@ -39,7 +43,6 @@ def join_crowds(residents: DataFrame, visitors: DataFrame, keys: Sequence[str])
     own_share = F.pmod(F.xxhash64(*residents.columns), share_count)
     every_share = F.explode(F.sequence(F.lit(0), share_count - 1))
     # A stated number of partitions keeps Spark from merging shares again because they are small in bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt, copied = (
         side.join(crowds, list(keys), "left")
         .select(*side.columns, share.alias("_share"))
@@ -60,23 +63,27 @@ def candidate_pairs(
     """
     side_m = cube_side_m(reach_m)
     ping = F.struct(*(name for name in pings.columns if name not in scope))
-    residents = pings.select(*scope, own_cube(position(), side_m), "bucket", ping.alias("resident"))
-    # Pings visit no earlier buckets, which saves a third of the copies; the sides are put in id order afterwards.
-    visited = F.explode(F.array(*(F.col("bucket") + lag for lag in sorted({abs(step) for step in bucket_offsets}))))
+    max_lag = max(map(abs, bucket_offsets))
+    own_period, last_period = (time_bucket(F.col("bucket") + lag, _LAGS_PER_PERIOD * max_lag or 1) for lag in (0, max_lag))
+    residents = pings.select(*scope, own_cube(position(), side_m), own_period.alias("period"), ping.alias("resident"))
+    # Of two pings the earlier visits the later, which saves copies; the sides are put in id order afterwards.
     visitors = with_cubes_in_reach(pings, position(), reach_m, side_m).select(
-        *scope, "cube", visited.alias("bucket"), ping.alias("visitor")
+        *scope, "cube", F.explode(F.sequence(own_period, last_period)).alias("period"), ping.alias("visitor")
     )
 
     resident, visitor = F.col("resident"), F.col("visitor")
+    positions = position("resident.{}"), position("visitor.{}")
     lag = resident.bucket - visitor.bucket
     resident_first = (resident.mmsi < visitor.mmsi) & lag.isin(*bucket_offsets)
     visitor_first = (visitor.mmsi < resident.mmsi) & (lag > 0) & (-lag).isin(*bucket_offsets)
-    pairs = join_crowds(residents, visitors, ["cube", "bucket", *scope]).where(resident_first | visitor_first)
+    pairs = join_crowds(residents, visitors, ["cube", "period", *scope]).where(
+        may_be_within(*positions, reach_m) & (lag >= 0) & (resident_first | visitor_first)
+    )
     return pairs.select(
         *scope,
         F.when(resident_first, resident).otherwise(visitor).alias("a"),
         F.when(resident_first, visitor).otherwise(resident).alias("b"),
-        distance_m(position("resident.{}"), position("visitor.{}")).alias("dist_m"),
+        distance_m(*positions).alias("dist_m"),
     )
 
 

@@ -19,8 +19,6 @@ from wakeline.operators.sequences import SLICE, with_slice, within_slice
 from wakeline.operators.tracks import FIX, drop_jumps, drop_stationary, vessel_extents
 from wakeline.runtime import SLICE_SECONDS, materialize
 
-_PING_ORDER = (*FIX, "sog", "ship_name", "ship_type")
-
 
 class CollisionSearch:
     """The stages of one search. Each is built on first use, and those that feed several others are stored once.
@@ -29,7 +27,8 @@ class CollisionSearch:
         pings: pings that passed the keep rules.
         thresholds: the limits of cleaning and detection.
         scope: columns that keep separate searches apart, such as a study area's id.
-        carry: further columns of the pings to keep in the tracks and to report for both sides of a match.
+        carry: further columns to keep in the tracks and to report for both sides of a match. In this order they also
+            break ties between pings of the same time, position and speed.
     """
 
     def __init__(
@@ -37,13 +36,13 @@ class CollisionSearch:
         pings: DataFrame,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
         scope: Sequence[str] = (),
-        carry: Sequence[str] = (),
+        carry: Sequence[str] = ("ship_name",),
     ) -> None:
         self.thresholds = thresholds
         self._scope = tuple(scope)
         self._carry = tuple(carry)
         self._keys = ("mmsi", *scope)
-        self._order = tuple(dict.fromkeys([*_PING_ORDER, *carry]))
+        self._order = (*FIX, "sog", *carry)
         self._pings = pings.select(*self._keys, *self._order)
 
     @cached_property
@@ -76,7 +75,7 @@ class CollisionSearch:
     @cached_property
     def matches(self) -> DataFrame:
         """Every pair of thinned pings that is close in space and time. Nothing is interpolated."""
-        pings = self.thinned.select(*self._keys, "bucket", "ship_name", "lat", "lon", "unix_ts", *self._carry)
+        pings = self.thinned.select(*self._keys, "bucket", *self._carry, "lat", "lon", "unix_ts")
         return flatten_sides(near_pairs(pings, self.thresholds.max_dist_m, self.thresholds.bucket_offsets, self._scope))
 
     @cached_property
@@ -107,4 +106,4 @@ class CollisionSearch:
 
 def clean_fixes(pings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The cleaned tracks of valid pings, reduced to each vessel's least position per second."""
-    return CollisionSearch(pings, replace(thresholds, bucket_s=1)).thinned.select("mmsi", *FIX)
+    return CollisionSearch(pings, replace(thresholds, bucket_s=1), carry=()).thinned.select("mmsi", *FIX)

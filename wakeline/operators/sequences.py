@@ -42,35 +42,32 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], ties: Sequence[str], backward: bool
-) -> DataFrame:
+def _with_neighbour(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], backward: bool) -> DataFrame:
     shift, outermost = (F.lag, F.max) if backward else (F.lead, F.min)
-    sliced = with_slice(rows, next(iter(names)))
-    values = F.struct(*names)
-    handed_over = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(outermost(values).alias("_outer"))
-        .withColumn("_outer", shift("_outer").over(Window.partitionBy(*keys).orderBy(SLICE)))
-    )
-    inside = sliced.withColumn("_inner", shift(values).over(within_slice(keys, *names, *ties)))
+    order = [name for name in dict.fromkeys([*names, *rows.columns]) if name not in (*keys, SLICE)]
+    # Both branches use every column, so Spark shuffles the rows once and reads that shuffle twice.
+    sliced = with_slice(rows, order[0]).repartition(*keys, SLICE)
+    ends = sliced.groupBy(*keys, SLICE).agg(outermost(F.struct(*order)).alias("_end"))
+    end_values = F.struct(*(F.col("_end")[name].alias(name) for name in names))
+    handed_over = ends.select(*keys, SLICE, shift(end_values).over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_outer"))
+    inside = sliced.withColumn("_inner", shift(F.struct(*names)).over(within_slice(keys, *order)))
     neighbour = F.coalesce("_inner", "_outer")
     return inside.join(handed_over, [*keys, SLICE], "left").select(
         *rows.columns, *(neighbour[source].alias(target) for source, target in names.items())
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], ties: Sequence[str] = ()) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Copy columns from each row's predecessor under new names; null for a key's first row.
 
-    Rows are ordered by the copied columns, of which the first is a time in seconds, and then by `ties`.
+    Rows are ordered by the copied columns, of which the first is a time in seconds, and then by their other columns.
     """
-    return _with_neighbour(rows, keys, names, ties, backward=True)
+    return _with_neighbour(rows, keys, names, backward=True)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Like `with_previous`, but from each row's successor."""
-    return _with_neighbour(rows, keys, names, (), backward=False)
+    return _with_neighbour(rows, keys, names, backward=False)
 
 
 def with_running(

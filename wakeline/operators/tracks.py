@@ -15,7 +15,6 @@ from wakeline.functions.geo import distance_nm, knots, position
 from wakeline.functions.times import MINUTE_S, time_bucket
 from wakeline.operators.grouping import collapse_copies, least_row, restore_copies
 from wakeline.operators.sequences import with_previous, with_running
-from wakeline.operators.validation import PING_COLUMNS
 from wakeline.runtime import materialize
 
 VESSEL = ("mmsi",)
@@ -44,10 +43,10 @@ def _with_step_measures(rows: DataFrame) -> DataFrame:
 def with_steps(pings: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
     """Add the previous fix and the step from it: `gap_s`, `seg_nm` and `implied_knots`.
 
+    Pings are ordered by time, position and then their other columns, so ties never depend on the order of the input.
     The speed is 0 on a first ping and within one second; the other values are null on a first ping.
     """
-    ties = [name for name in PING_COLUMNS if name in pings.columns and name not in (*keys, *FIX)]
-    return _with_step_measures(with_previous(pings, keys, PREVIOUS_FIX, ties))
+    return _with_step_measures(with_previous(pings, keys, PREVIOUS_FIX))
 
 
 def is_plausible_step(max_gap_s: int, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> Column:

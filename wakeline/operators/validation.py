@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, UNKNOWN_COG, UNKNOWN_SOG, KeepRules
+from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.geo import in_circle, on_earth, position
 from wakeline.functions.parsing import parse_decimal, parse_time
 
@@ -18,12 +19,8 @@ PING_COLUMNS = ("mmsi", "unix_ts", "lat", "lon", "sog", "ship_name", "ship_type"
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
     """Add `unix_ts`, `lat`, `lon` and `sog` to raw text records; each is null where its text is unusable."""
-    typed = F.struct(
-        F.unix_seconds(parse_time(F.col("ts_text"))).alias("unix_ts"),
-        *(parse_decimal(F.col(f"{name}_text")).alias(name) for name in ("lat", "lon", "sog")),
-    )
-    # Filters cannot be pushed through a generator. Without one, each comparison would parse its text again.
-    return records.select("*", F.inline(F.array(typed)))
+    numbers = {name: parse_decimal(F.col(f"{name}_text")) for name in ("lat", "lon", "sog")}
+    return with_computed_once(records, {"unix_ts": F.unix_seconds(parse_time(F.col("ts_text"))), **numbers})
 
 
 def keep_conditions(rules: KeepRules = DEFAULT_RULES) -> dict[str, Column]:

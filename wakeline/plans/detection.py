@@ -11,7 +11,7 @@ from wakeline.operators import encounters, proximity
 from wakeline.operators.encounters import PAIR, SIDES
 from wakeline.operators.search import clean_fixes
 from wakeline.operators.tracks import FIX
-from wakeline.plans.inputs import read_valid_pings, search_feed
+from wakeline.plans.inputs import read_valid_pings, search_feed, search_nameless
 from wakeline.sources.tables import read_pings, read_table
 
 _MATCH_COLUMNS = (*(f"{name}_{side}" for side in SIDES for name in ("mmsi", "ts", "lat", "lon")), "dist_m")
@@ -19,7 +19,7 @@ _MATCH_COLUMNS = (*(f"{name}_{side}" for side in SIDES for name in ("mmsi", "ts"
 
 def first_ping_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tracks thinned to one ping per vessel and minute."""
-    return search_feed(spark, data_dir).thinned.select("mmsi", "bucket", *FIX)
+    return search_nameless(spark, data_dir).thinned.select("mmsi", "bucket", *FIX)
 
 
 def neighbor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def neighbor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of thinned pings that the grid leaves to be measured; all matches are among them."""
-    search = search_feed(spark, data_dir)
+    search = search_nameless(spark, data_dir)
     pairs = proximity.candidate_pairs(
         search.thinned.select("mmsi", "bucket", *FIX), search.thresholds.max_dist_m, search.thresholds.bucket_offsets
     )
@@ -49,7 +49,7 @@ def closest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_rate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct close ping pairs of the cleaned tracks without thinning."""
-    return approaches.full_rate_matches(search_feed(spark, data_dir))
+    return approaches.full_rate_matches(search_nameless(spark, data_dir))
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +74,18 @@ def encounter_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_event_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings that show a ship moving after its earliest encounter."""
-    return evidence.post_event_pings(search_feed(spark, data_dir))
+    return evidence.post_event_pings(search_nameless(spark, data_dir))
 
 
 def post_event_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both ships of each encounter, the number and the span of the pings that show them moving on."""
-    return evidence.post_event_movement(search_feed(spark, data_dir))
+    return evidence.post_event_movement(search_nameless(spark, data_dir))
 
 
 def post_event_mover_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its ships moved on, for each encounter after which any did."""
     movers = (F.col("moved_a").cast("long") + F.col("moved_b").cast("long")).alias("moving_count")
-    return search_feed(spark, data_dir).verdicts.select(*PAIR, movers).where(F.col("moving_count") > 0)
+    return search_nameless(spark, data_dir).verdicts.select(*PAIR, movers).where(F.col("moving_count") > 0)
 
 
 def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:

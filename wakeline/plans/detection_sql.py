@@ -43,7 +43,7 @@ ENCOUNTER_PARTICIPANTS = f"{SEARCH} SELECT mmsi_a, mmsi_b, side, mmsi, event_ts
 POST_EVENT_PINGS = f"""{SEARCH}
     SELECT mmsi, event_ts, unix_ts, lat, lon, sog, count(*) AS copies
     FROM tracks JOIN (SELECT mmsi, min(event_ts) AS event_ts FROM sides GROUP BY mmsi) USING (mmsi)
-    WHERE unix_ts > event_ts AND sog > 0 GROUP BY mmsi, event_ts, unix_ts, lat, lon, sog, ship_name, ship_type"""
+    WHERE unix_ts > event_ts AND sog > 0 GROUP BY ALL"""
 
 POST_EVENT_MOVEMENT = f"""{SEARCH}
     SELECT mmsi_a, mmsi_b, side, s.mmsi, event_ts, count(unix_ts) AS later_pings,

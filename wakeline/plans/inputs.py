@@ -22,6 +22,11 @@ def search_feed(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEF
     return CollisionSearch(read_valid_pings(spark, data_dir), thresholds)
 
 
+def search_nameless(spark: SparkSession, data_dir: str) -> CollisionSearch:
+    """The same search for results that show no names, which then need not be shuffled and stored."""
+    return CollisionSearch(read_valid_pings(spark, data_dir), carry=())
+
+
 def land_archives(spark: SparkSession, data_dir: str) -> str:
     """Unload the table of archives into a new folder of ZIP files."""
     folder = scratch_folder(spark, "archives")

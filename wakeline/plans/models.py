@@ -9,7 +9,7 @@ from wakeline.learning.contact import classify_reviews
 from wakeline.learning.flows import anomaly_scores, flow_clusters
 from wakeline.learning.forecast import forecast_positions
 from wakeline.learning.ship_types import predict_ship_types
-from wakeline.plans.inputs import read_valid_pings, search_feed
+from wakeline.plans.inputs import read_valid_pings, search_nameless
 from wakeline.runtime import scratch_folder
 from wakeline.sources.tables import read_pings, read_table
 
@@ -38,7 +38,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that spent a day in the same places at the same times."""
-    return estimates.travel_companions(search_feed(spark, data_dir).tracks)
+    return estimates.travel_companions(search_nameless(spark, data_dir).tracks)
 
 
 def collision_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

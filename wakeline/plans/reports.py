@@ -10,7 +10,7 @@ from wakeline.functions.geo import position
 from wakeline.jobs.reporting import REPORT_FILE, export_geojson, report_collisions
 from wakeline.operators.encounters import PAIR, SIDES, closest_collisions, scene
 from wakeline.operators.presentation import plot_series, report_lines, trajectories
-from wakeline.plans.inputs import land_archives, search_feed
+from wakeline.plans.inputs import land_archives, search_feed, search_nameless
 from wakeline.runtime import scratch_folder
 from wakeline.sources.text_file import write_text_file
 
@@ -45,30 +45,30 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def utc_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's two times as UTC text, and its minute."""
     times = (labels.second_label(F.col(f"ts_{side}")).alias(f"time_{side}") for side in SIDES)
-    return search_feed(spark, data_dir).encounters.select(*PAIR, *times, labels.minute_label(F.col("ts_a")).alias("minute_a"))
+    return search_nameless(spark, data_dir).encounters.select(*PAIR, *times, labels.minute_label(F.col("ts_a")).alias("minute_a"))
 
 
 def measure_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's distance and two positions as text."""
     positions = (labels.position_label(position(f"{{}}_{side}")).alias(f"position_{side}") for side in SIDES)
     distance = labels.distance_label(F.col("dist_m")).alias("distance")
-    return search_feed(spark, data_dir).encounters.select(*PAIR, distance, *positions)
+    return search_nameless(spark, data_dir).encounters.select(*PAIR, distance, *positions)
 
 
 def encounter_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point halfway between the two ships of each encounter."""
-    return search_feed(spark, data_dir).encounters.select(*PAIR, *scene()).toDF(*PAIR, "lat", "lon")
+    return search_nameless(spark, data_dir).encounters.select(*PAIR, *scene()).toDF(*PAIR, "lat", "lon")
 
 
 def encounter_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ships' paths for ten minutes either side of every encounter."""
-    search = search_feed(spark, data_dir)
+    search = search_nameless(spark, data_dir)
     return trajectories(search.tracks, search.encounters)
 
 
 def ordered_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ships' paths for ten minutes either side of every likely collision."""
-    search = search_feed(spark, data_dir)
+    search = search_nameless(spark, data_dir)
     return trajectories(search.tracks, search.collisions)
 
 

@@ -5,12 +5,28 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources.filesystem import SharedPath
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_RUN_FOLDER = f"wakeline-{uuid.uuid4().hex}"
+
+_SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One search generates more classes than the default cache holds, so loads and batches would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_PROCESS_FOLDER = f"wakeline-{uuid.uuid4().hex}"
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -33,8 +49,11 @@ TABLE_SHARDS = Setting("spark.wakeline.tableShards", 8)
 
 def build_session(app_name: str = "wakeline", options: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle sizing are left to `spark-submit` or to `options`."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (options or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_OPTIONS | (options or {})).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -50,7 +69,19 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in the cluster's shared checkpoint directory."""
-    return f"{_scratch_root(spark).rstrip('/')}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{_scratch_root(spark).rstrip('/')}/{_PROCESS_FOLDER}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work scratch space of its own and free it afterwards; its results must be stored by then."""
+    with SharedPath(spark, _scratch_root(spark)).temporary_folder("wakeline") as folder:
+        token = _temporary_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,5 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     so a later join broadcasts them only if they are under the session's threshold.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    # Times and coordinates hardly repeat; trying to build dictionaries of them would only slow the write down.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind in ("double", "bigint")}
+    rows.write.options(**plain).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -45,6 +45,16 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """Make a folder with a unique name in this one, and remove that new folder again afterwards."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def names(self) -> list[str]:
         """The visible entries of this folder in order; none if it does not exist."""
         if not self._fs.exists(self._path):

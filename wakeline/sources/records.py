@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wakeline.functions.parsing import csv_value, split_csv
+from wakeline.functions.evaluation import with_computed_once
+from wakeline.functions.parsing import split_csv
 from wakeline.runtime import materialize
 from wakeline.sources.filesystem import task_filesystem
 
@@ -38,7 +39,7 @@ def _without_return(line: Column) -> Column:
 
 def header_positions(header: Column) -> Column:
     """Where a header line has each required field, counting from 1; null if it lacks any."""
-    names = F.transform(split_csv(F.ltrim(_without_return(header), F.lit("﻿"))), csv_value)
+    names = split_csv(F.ltrim(_without_return(header), F.lit("\N{BYTE ORDER MARK}")))
     positions = F.transform(F.lit(list(RECORD_HEADERS.values())), lambda name: F.array_position(names, name))
     return F.when(F.array_min(positions) > 0, positions.cast("array<int>"))
 
@@ -55,12 +56,10 @@ def is_record() -> Column:
 
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Replace `line` and `positions` by the record columns. Missing fields are null and surplus ones are ignored."""
-    values = {
-        name: csv_value(F.try_element_at("_fields", F.col("positions")[index]))
-        for index, name in enumerate(RECORD_HEADERS)
-    }
+    fields = {name: F.try_element_at("_fields", F.get("positions", index)) for index, name in enumerate(RECORD_HEADERS)}
     split = lines.withColumn("_fields", split_csv(_without_return(F.col("line"))))
-    return split.withColumns(values).drop("_fields", "line", "positions")
+    bound = with_computed_once(split, fields).drop("_fields", "line", "positions")
+    return bound.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in fields})
 
 
 def text_records(files: DataFrame, text: str = "csv_text") -> DataFrame:

@@ -15,13 +15,14 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.runtime import TABLE_SHARDS, materialize
+from wakeline.runtime import TABLE_SHARDS, materialize, temporary_scratch
 from wakeline.sources.filesystem import SharedPath
 
 _WHOLE_TABLE = ""
@@ -32,6 +33,11 @@ def _load_suffix(load_id: str) -> str:
     return f"-{hashlib.sha256(load_id.encode()).hexdigest()[:32]}.json"
 
 
+def partition_values(rows: DataFrame, by: str) -> list[str]:
+    """The distinct values of a partition column, spelled as in folder names."""
+    return [row[by] for row in rows.select(F.col(by).cast("string")).distinct().collect()]
+
+
 class Store:
     """The state of a store folder after its last finished load, plus this object's own changes until `commit`.
 
@@ -129,7 +135,7 @@ class Store:
         `combine` reduces the stored and the new rows of those partitions to one row per key.
         """
         updates = materialize(updates)
-        touched = [row[by] for row in updates.select(by).distinct().collect()]
+        touched = partition_values(updates, by)
         if touched or not self.has_table(table):
             stored = self.read_or_empty(table, updates, touched).select(*updates.columns)
             self.retire(table, touched)
@@ -143,3 +149,10 @@ class Store:
         state = {"load": load_id, "tables": self._tables, "notes": self.notes, "forgotten_loads": self._forgotten_loads}
         self._log.publish(name, json.dumps(state))
         self._loads.append(name)
+
+    @contextmanager
+    def load(self, load_id: str = "load") -> Iterator[None]:
+        """Commit the enclosed changes unless they fail, and free the scratch space that they took."""
+        with temporary_scratch(self._spark):
+            yield
+            self.commit(load_id)

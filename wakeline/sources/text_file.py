@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wakeline.runtime import scratch_folder
+from wakeline.runtime import scratch_folder, temporary_scratch
 from wakeline.sources.filesystem import SharedPath
 
 
@@ -14,7 +14,9 @@ def write_text_file(lines: DataFrame, path: str) -> None:
     Tasks format, sort and write ranges of lines side by side; only joining their bytes end to end is serial.
     """
     spark = lines.sparkSession
-    ranges = SharedPath(spark, scratch_folder(spark, "lines"))
-    lines.orderBy("line_no").select("line").write.option("maxRecordsPerFile", 0).text(str(ranges), compression="none")
-    in_order = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
-    SharedPath(spark, path).fill_from(ranges / name for name in in_order)
+    in_ranges = lines.orderBy("line_no").select("line").write.options(maxRecordsPerFile=0, compression="none")
+    with temporary_scratch(spark):
+        ranges = SharedPath(spark, scratch_folder(spark, "lines"))
+        in_ranges.text(str(ranges))
+        in_order = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
+        SharedPath(spark, path).fill_from(ranges / name for name in in_order)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, temporary_scratch
 from wakeline.sources.store import Store
 from wakeline.sources.tables import FEED_SCHEMA, with_feed_seconds
 
@@ -58,12 +58,13 @@ def into_store(
     """A writer that lets `apply` change a store with each batch that has rows, exactly once and all at once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # A batch is computed even if it was applied before a restart, because that is what saves Spark's own state.
-        rows = materialize(batch)
         store, load_id = Store(batch.sparkSession, folder), f"batch {batch_id}"
-        if not store.has_load(load_id) and not rows.isEmpty():
-            apply(store, rows)
-            store.commit(load_id)
+        with temporary_scratch(batch.sparkSession):
+            # A batch is computed even if it was applied before a restart, because that is what saves Spark's state.
+            rows = materialize(batch)
+            if not store.has_load(load_id) and not rows.isEmpty():
+                apply(store, rows)
+                store.commit(load_id)
 
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(load)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.times import DAY_S, epoch_seconds
-from wakeline.runtime import TASK_ROWS, scratch_folder
+from wakeline.runtime import TASK_ROWS, scratch_folder, shuffle_tasks
 from wakeline.streaming.feed import read_feed, run_available
 
 
@@ -24,10 +24,10 @@ def replay(
     """
     spark = recorded.sparkSession
     arrival = epoch_seconds(recorded, "received_at")
-    rows_per_delivery = TASK_ROWS.of(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_delivery = TASK_ROWS.of(spark) * shuffle_tasks(spark)
     count = max(min_deliveries, math.ceil(recorded.count() / rows_per_delivery))
     shares = [number / count for number in range(1, count + 1)]
-    cuts = sorted(set(recorded.agg(F.percentile_approx(arrival, shares)).first()[0] or []))
+    cuts = sorted(set(recorded.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
 
     landing = scratch_folder(spark, "feed")
     for after, until in zip([None, *cuts], cuts):

@@ -14,7 +14,7 @@ from wakeline.jobs.staging import write_stage
 from wakeline.operators.geofences import with_areas
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import has_speed, ingest_records, is_located
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, temporary_scratch
 from wakeline.sources.records import file_lines, file_records
 from wakeline.sources.store import Store
 from wakeline.streaming.feed import ON_TIME_S, into_store, is_on_time, on_time_pings, per_vessel_bucket
@@ -32,8 +32,9 @@ def stage_landing_files(
     """Append the valid pings of each CSV file that lands in a folder to a stage, with their `file`."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        records = file_records(lines, lines.select("file").distinct())
-        write_stage(ingest_records(records, rules, carry=("file",)), stage, f"batch {batch_id}")
+        with temporary_scratch(spark):
+            records = file_records(lines, lines.select("file").distinct())
+            write_stage(ingest_records(records, rules, carry=("file",)), stage, f"batch {batch_id}")
 
     lines = file_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
     return [lines.writeStream.option("checkpointLocation", f"{stage}/_checkpoint").foreachBatch(load)]
