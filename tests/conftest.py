@@ -1,10 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from wakeline.runtime import Setting, build_session
+from wakeline.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -43,3 +46,26 @@ def tune(spark) -> Iterator[Callable[[Setting | str, object], None]]:
     yield set_for_test
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def crash_at_commit(monkeypatch):
+    """Make the enclosed job die at a store's commit, after letting `survived` of them pass."""
+    commit = Store.commit
+
+    @contextmanager
+    def crashing(survived: int, surfaces_as: type[Exception] = ConnectionError, committed: bool = False):
+        attempts = count()
+
+        def fragile_commit(store: Store, load_id: str = "load") -> None:
+            is_fatal = next(attempts) == survived
+            if committed or not is_fatal:
+                commit(store, load_id)
+            if is_fatal:
+                raise ConnectionError("a failure made up for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(surfaces_as, match="made up for the test"):
+            patch.setattr(Store, "commit", fragile_commit)
+            yield
+
+    return crashing

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
+import zipfile
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.sources.tables import SCHEMAS
+from wakeline.sources.tables import FEED_SCHEMA, SCHEMAS
 
 # 2023-03-01 00:00:00 UTC
 MARCH = 1677628800
@@ -49,6 +52,21 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = PING_
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def feed_frame(spark: SparkSession, pings: Iterable[dict]) -> DataFrame:
+    """Pings in the feed's own schema. Each arrives `delay_s` after its time or, lacking one, after the start of March."""
+    arrival = F.coalesce("unix_ts", F.lit(MARCH)) + F.coalesce("delay_s", F.lit(0))
+    times = {"ts": F.timestamp_seconds("unix_ts"), "received_at": F.timestamp_seconds(arrival)}
+    return frame(spark, pings, f"{PING_SCHEMA}, delay_s bigint").withColumns(times).to(StructType.fromDDL(FEED_SCHEMA))
+
+
+def zip_bytes(members: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
 def metres_between(one: dict, other: dict) -> float:
     """The great-circle distance by way of the chord, which is independent of the library's formula."""
 

@@ -51,7 +51,8 @@ def flow_clusters(pings: DataFrame, clusters: int = 16, circle: Circle = DEFAULT
     boxes = materialize(points.groupBy(*box).agg(F.count("*").alias("weight"), feature_vector(list(map(F.avg, axes)))))
     if not (count := boxes.count()):
         return points.select("mmsi", "unix_ts", F.lit(0).alias("cluster_id"))
-    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=25, tol=0.005, seed=seed)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=25, tol=0.005, seed=seed)
     model = learner.fit(in_fixed_layout(boxes, [f"{axis}_box" for axis in axes], count))
     return model.transform(points.select("mmsi", "unix_ts", feature_vector(list(map(F.col, axes))))).drop("features")
 

@@ -48,8 +48,9 @@ TABLE_SHARDS = Setting("spark.wakeline.tableShards", 8)
 
 
 def build_session(app_name: str = "wakeline", options: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and shuffle sizing are left to `spark-submit` or to `options`."""
-    return SparkSession.builder.appName(app_name).config(map=_SESSION_OPTIONS | (options or {})).getOrCreate()
+    """The active session as it is, or a new one. Master, memory and shuffle size come from `spark-submit` or `options`."""
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION_OPTIONS | (options or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ in memory or unpacked to disk.
 
 from __future__ import annotations
 
+import io
 import lzma
 import math
 import struct
@@ -28,9 +29,8 @@ from wakeline.sources.records import bind_fields, header_positions, is_record
 
 _BLOCK_BYTES = 4 << 20
 
-# What damaged, encrypted or unsupported content raises. Storage errors are not among them: they fail the task, and
-# Spark retries it.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+# What damaged, encrypted or unsupported content raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 _MEMBER = pa.schema(
     {"archive": pa.string(), "member_name": pa.string(), "member_no": pa.int32(), "size": pa.int64(), "crc": pa.int64()}
@@ -38,10 +38,45 @@ _MEMBER = pa.schema(
 _BLOCK = pa.schema(dict.fromkeys(("archive", "member_name", "fault", "header", "text"), pa.string()))
 
 
+class StorageError(Exception):
+    """An archive's bytes could not be fetched. Unlike damage this fails the task, so that Spark tries again."""
+
+
+@contextmanager
+def _from_storage(uri: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(uri) from error
+
+
+class _ArchiveFile(io.IOBase):
+    """A file on shared storage whose errors `zipfile` cannot mistake for something else."""
+
+    def __init__(self, uri: str, file: pa.NativeFile) -> None:
+        self._uri, self._file = uri, file
+
+    def read(self, size: int | None = None) -> bytes:
+        with _from_storage(self._uri):
+            return self._file.read(size)
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # `zipfile` probes before the start of a short file and expects the error of an ordinary one.
+            raise OSError(str(error)) from error
+
+
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
-    filesystem, path = task_filesystem(uri)
-    with filesystem.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+    with _from_storage(uri):
+        filesystem, path = task_filesystem(uri)
+        file = filesystem.open_input_file(path)
+    with file, zipfile.ZipFile(_ArchiveFile(uri, file)) as archive:
         yield archive
 
 
@@ -66,8 +101,6 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _fault_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> str | None:
     """Inflate a member to its checksum before any of it is used, so that a damaged one adds nothing."""
-    if entry.header_offset < 0:
-        return "unreadable"
     try:
         with archive.open(entry) as stream:
             while stream.read(_BLOCK_BYTES):

@@ -7,9 +7,11 @@ Arrow's, which cover local and mounted paths, HDFS and the common object stores.
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -19,7 +21,8 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Spark spells it."""
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    ascii_uri = quote(uri, safe=string.punctuation)
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", ascii_uri))
 
 
 class SharedPath:

@@ -99,7 +99,8 @@ class Store:
         """
         layout = {"by": by, "format": file_format}
         entry = self._tables.setdefault(table, layout | {"schema": rows.schema.jsonValue(), "parts": {}})
-        if not layout.items() <= entry.items() or StructType.fromJson(entry["schema"]).names != rows.columns:
+        same_columns = StructType.fromJson(entry["schema"]).simpleString() == rows.schema.simpleString()
+        if not (same_columns and layout.items() <= entry.items()):
             raise ValueError(f"table {table!r} in {self._root} has other columns or another layout")
         version = f"version=v{uuid.uuid4().hex}"
         target = self._root / f"{table}/{version}"
