@@ -1,4 +1,4 @@
-"""Made-up rows with everything that the sample tables hold too rarely: ties, repeats, crowds and the ends of the map."""
+"""Made-up rows with what the sample tables hold too rarely: ties, repeats, crowds and the ends of the map."""
 
 from __future__ import annotations
 
@@ -18,7 +18,12 @@ from wakeline.sources.tables import SCHEMAS
 _MIDNIGHT = 15 * 86400
 _CLOCK_CHANGE = 11 * 86400 + 2 * 3600 + 1800
 _ODD_IDS = ("012", "12", "12 ", "", "Å1", "\N{FULLWIDTH DIGIT ONE}", "\N{SHIP}", "a:1")
-_SCENES = ((55.25, 14.25, _MIDNIGHT), (55.0, 14.0, _CLOCK_CHANGE), (-31.4, 180.0, _MIDNIGHT + 86400), (89.9995, 0.0, 3600))
+_SCENES = (
+    (55.25, 14.25, _MIDNIGHT),
+    (55.0, 14.0, _CLOCK_CHANGE),
+    (-31.4, 180.0, _MIDNIGHT + 86400),
+    (89.9995, 0.0, 3600),
+)
 
 
 def moment(unix_ts: int | None) -> datetime | None:
@@ -35,7 +40,9 @@ def _passage(draw: random.Random, mmsi: str, lat: float, lon: float, meets_at: i
         way = 0 if stopped else second * sog / 3600 / 60
         east = way * math.sin(course) / max(math.cos(math.radians(lat)), 1e-3)
         here = round(90 - abs(90 - lat - way * math.cos(course)), 6), round((lon + east + 180) % 360 - 180, 6)
-        row = ping(mmsi, meets_at + second, *here, sog=0.0 if stopped else sog, cog=round(math.degrees(course), 1) % 360)
+        row = ping(
+            mmsi, meets_at + second, *here, sog=0.0 if stopped else sog, cog=round(math.degrees(course), 1) % 360
+        )
         if stopped:
             row["nav_status"] = draw.choice(["Moored", "At anchor", "Under way using engine", None])
         yield row
@@ -70,30 +77,60 @@ def _pings() -> Iterator[dict]:
 
 
 def _requests() -> Iterator[dict]:
-    asked = [(mmsi, at + shift) for _, _, at in _SCENES for mmsi in ("", "Å1", "520000001", None) for shift in (-3, 40, 5000)]
+    asked = [
+        (mmsi, at + shift) for _, _, at in _SCENES for mmsi in ("", "Å1", "520000001", None) for shift in (-3, 40, 5000)
+    ]
     for number, (mmsi, second) in enumerate(asked):
         window_s = (None, 0, -1, 45, 40 * 86400)[number % 5]
         yield {"request_id": -1 - number, "mmsi": mmsi, "center_ts": moment(MARCH + second), "window_s": window_s}
 
 
 def _reports() -> Iterator[dict]:
-    good = ping("500000001", 0) | {"ts_text": "12/03/2023 02:30:00", "lat_text": "55.2", "lon_text": "14.2", "sog_text": "5"}
-    times = ("1/3/2023 00:00:00", "29/02/2023 00:00:00", "29/02/2024 00:00:00", " 01/03/2023 00:00:00", "01/03/1969 00:00:01")
+    good = ping("500000001", 0) | {
+        "ts_text": "12/03/2023 02:30:00",
+        "lat_text": "55.2",
+        "lon_text": "14.2",
+        "sog_text": "5",
+    }
+    times = (
+        "1/3/2023 00:00:00",
+        "29/02/2023 00:00:00",
+        "29/02/2024 00:00:00",
+        " 01/03/2023 00:00:00",
+        "01/03/1969 00:00:01",
+    )
     yield from (good | {"ts_text": text} for text in times)
-    yield from (good | {"sog_text": text} for text in ("5", "NaN", "5d", "inf", ".5", "5.", "0x1p2", " +5e-1 ", "1_0", ""))
+    yield from (
+        good | {"sog_text": text} for text in ("5", "NaN", "5d", "inf", ".5", "5.", "0x1p2", " +5e-1 ", "1_0", "")
+    )
 
 
 def _day_files() -> Iterator[dict]:
     first, second = csv_line("500000001", name='"A, B"'), csv_line("500000001", "01/03/2023 00:00:09")
-    texts = (f"{CSV_HEADER}\n{first}\n{first}\n{second}", f"{CSV_HEADER}\r\n{csv_line('500000001')}\r\n", "", CSV_HEADER)
+    texts = (
+        f"{CSV_HEADER}\n{first}\n{first}\n{second}",
+        f"{CSV_HEADER}\r\n{csv_line('500000001')}\r\n",
+        "",
+        CSV_HEADER,
+    )
     for number, text in enumerate([*texts, *texts[:3]]):
         name = "emptied.csv" if number < len(texts) else "odd name=%/.csv"
-        yield {"file_id": -100 + number, "file_name": name, "delivered_at": moment(MARCH + number % 4 * 9 * 86400), "csv_text": text}
+        yield {
+            "file_id": -100 + number,
+            "file_name": name,
+            "delivered_at": moment(MARCH + number % 4 * 9 * 86400),
+            "csv_text": text,
+        }
 
 
 def write_awkward_copy(source: Path, target: Path) -> None:
     """Copy a folder of sample tables with the made-up rows added."""
-    extra = {"ais_pings": _pings(), "track_requests": _requests(), "ais_reports": _reports(), "ais_day_files": _day_files()}
+    extra = {
+        "ais_pings": _pings(),
+        "track_requests": _requests(),
+        "ais_reports": _reports(),
+        "ais_day_files": _day_files(),
+    }
     for name in SCHEMAS:
         sample = pq.read_table(source / f"{name}.parquet")
         added = pa.Table.from_pylist(list(extra.get(name, ())), sample.schema)

@@ -57,10 +57,10 @@ def crash_at_commit(monkeypatch):
     def crashing(survived: int, surfaces_as: type[Exception] = ConnectionError, committed: bool = False):
         attempts = count()
 
-        def fragile_commit(store: Store, load_id: str = "load") -> None:
+        def fragile_commit(store: Store) -> None:
             is_fatal = next(attempts) == survived
             if committed or not is_fatal:
-                commit(store, load_id)
+                commit(store)
             if is_fatal:
                 raise ConnectionError("a failure made up for the test")
 

@@ -53,7 +53,7 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = PING_
 
 
 def feed_frame(spark: SparkSession, pings: Iterable[dict]) -> DataFrame:
-    """Pings in the feed's own schema. Each arrives `delay_s` after its time or, lacking one, after the start of March."""
+    """Pings in the feed's own schema. Each arrives `delay_s` after its time or, lacking one, after `MARCH`."""
     arrival = F.coalesce("unix_ts", F.lit(MARCH)) + F.coalesce("delay_s", F.lit(0))
     times = {"ts": F.timestamp_seconds("unix_ts"), "received_at": F.timestamp_seconds(arrival)}
     return frame(spark, pings, f"{PING_SCHEMA}, delay_s bigint").withColumns(times).to(StructType.fromDDL(FEED_SCHEMA))
@@ -104,10 +104,14 @@ def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
-def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """The same rows equally often, in any order, with doubles equal but for floating-point error."""
     got, wanted = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
-    differing = [(one, other) for one, other in zip(got, wanted) if len(one) != len(other) or not all(map(_same, one, other))]
+    differing = [
+        (one, other) for one, other in zip(got, wanted) if len(one) != len(other) or not all(map(_same, one, other))
+    ]
     assert (len(got), differing[:3]) == (len(wanted), []), f"{len(got)} rows for {len(wanted)}; {differing[:3]}"
 
 

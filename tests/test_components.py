@@ -18,13 +18,21 @@ def test_a_long_chain_a_hub_and_loners_are_told_apart(spark, tune, task_rows):
     chain, hub, couples, loners = nodes[:500], nodes[500:800], nodes[800:880], nodes[880:]
     paired = list(zip(couples[::2], couples[1::2]))
     edges = [*pairwise(chain), *((spoke, hub[0]) for spoke in hub), *paired, *paired]
-    labelled = with_component(frame(spark, zip(nodes), "node long"), "node", frame(spark, edges, "source long, target long"))
+    labelled = with_component(
+        frame(spark, zip(nodes), "node long"), "node", frame(spark, edges, "source long, target long")
+    )
     found = [sorted(members) for _, members in labelled.groupBy("component").agg(F.collect_list("node")).collect()]
     assert sorted(found) == sorted(map(sorted, [chain, hub, *paired, *zip(loners)]))
 
 
 def test_encounters_chain_through_shared_ships_up_to_the_gap(spark):
-    encounters = [("a", "b", 0, 10), ("b", "c", 610, 5), ("c", "d", 1210, 1210), ("d", "e", 1811, 0), ("x", "y", 10, 10)]
+    encounters = [
+        ("a", "b", 0, 10),
+        ("b", "c", 610, 5),
+        ("c", "d", 1210, 1210),
+        ("d", "e", 1811, 0),
+        ("x", "y", 10, 10),
+    ]
     incidents = multi_vessel_incidents(frame(spark, encounters, "mmsi_a string, mmsi_b string, ts_a long, ts_b long"))
     assert_rows(
         incidents.select("mmsi_a", "lead_mmsi_a", "encounter_count", "vessel_count"),
@@ -39,4 +47,6 @@ def test_dense_cells_join_by_their_corners_but_not_through_a_thin_one(spark):
         for (row, column), ships in berths.items()
         for mmsi in ships
     ]
-    assert_rows(anchorages(frame(spark, pings)), [(0, 0, 2, 0, 0, 2, 3), (1, -1, 2, 0, 0, 2, 3), (3, -1, 2, 3, -1, 1, 2)])
+    assert_rows(
+        anchorages(frame(spark, pings)), [(0, 0, 2, 0, 0, 2, 3), (1, -1, 2, 0, 0, 2, 3), (3, -1, 2, 3, -1, 1, 2)]
+    )

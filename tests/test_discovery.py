@@ -35,7 +35,9 @@ def test_boats_under_one_id_are_told_apart_even_where_they_cross(spark):
     feed = frame(spark, pings)
     split = split_shared_tracks(feed, frame(spark, [("9",)], "mmsi string"))
     boats = split.join(feed, ["mmsi", "unix_ts", "lat", "lon"]).select("boat_no", "ship_name", "boat_pings").distinct()
-    assert_rows(boats, [(1, "PATCHY", 50), (2, "NORTHBOUND", 60), (3, "EASTBOUND", 120), (4, "DATE LINE", 60), (5, "SPIKE", 1)])
+    assert_rows(
+        boats, [(1, "PATCHY", 50), (2, "NORTHBOUND", 60), (3, "EASTBOUND", 120), (4, "DATE LINE", 60), (5, "SPIKE", 1)]
+    )
 
 
 def test_split_tracks_of_the_sample_agree_with_the_names_that_the_split_never_saw(spark, data_root):
@@ -47,7 +49,9 @@ def test_split_tracks_of_the_sample_agree_with_the_names_that_the_split_never_sa
     pings = split.merge(run_sql(named, data_dir).to_pandas(), how="outer", validate="1:1")
     assert len(pings) == len(split) and pings.boat_no.notna().all()
     votes = pings.groupby(["mmsi", "boat_no", "name"]).size()
-    purity, in_long_tracks = votes.groupby(["mmsi", "boat_no"]).max().sum() / votes.sum(), (pings.boat_pings >= 10).mean()
+    purity, in_long_tracks = votes.groupby(["mmsi", "boat_no"]).max().sum() / votes.sum(), (
+        pings.boat_pings >= 10
+    ).mean()
     print(f"{purity:.3f} of pings bear their boat's name, {in_long_tracks:.3f} lie in tracks of ten or more")
     assert purity >= 0.97 and in_long_tracks >= 0.95
 

@@ -31,11 +31,15 @@ def test_vessels_per_cell(spark, data_dir):
 
 def test_rolling_area_vessels(spark, data_dir):
     exact = keyed(run_sql(models_sql.EXACT_ROLLING_AREA_VESSELS, data_dir), 2)
-    assert keyed(models.approx_rolling_area_vessels(spark, data_dir), 2) == {day: about(counts) for day, counts in exact.items()}
+    assert keyed(models.approx_rolling_area_vessels(spark, data_dir), 2) == {
+        day: about(counts) for day, counts in exact.items()
+    }
 
 
 def test_sketch_loads_may_overlap_and_a_week_is_seven_calendar_days(spark, tmp_path):
-    areas = frame(spark, [(1, 55.2, 14.2, 1.0)], "area_id bigint, center_lat double, center_lon double, radius_nm double")
+    areas = frame(
+        spark, [(1, 55.2, 14.2, 1.0)], "area_id bigint, center_lat double, center_lon double, radius_nm double"
+    )
     pings = [ping(mmsi, day * 86400) for mmsi, day in (("", 0), ("a", 0), ("a", 6), ("b", 6), ("c", 7))]
     for load in (pings[:3], pings[1:]):
         estimates.store_daily_sketches(frame(spark, load), areas, str(tmp_path))
@@ -51,7 +55,9 @@ def test_speed_quantiles(spark, data_dir):
         speeds = exact[ship_type]
         assert (step_count, jump_count) == (len(speeds), sum(speed > 60 for speed in speeds))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            allowed = speeds[max(math.floor((share - 0.005) * step_count) - 1, 0) : math.ceil((share + 0.005) * step_count) + 1]
+            allowed = speeds[
+                max(math.floor((share - 0.005) * step_count) - 1, 0) : math.ceil((share + 0.005) * step_count) + 1
+            ]
             assert allowed[0] - 1e-6 <= estimate <= allowed[-1] + 1e-6
 
 

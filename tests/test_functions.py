@@ -37,7 +37,9 @@ def test_antipodes_are_half_the_globe_apart(spark):
     assert found == pytest.approx([math.pi] * len(points))
 
 
-@pytest.mark.parametrize("circle", [Circle(), Circle(-31.4, -180, 30), Circle(89.9, 40, 30), Circle(80, 0, 590), Circle(0, 0, 9000)])
+@pytest.mark.parametrize(
+    "circle", [Circle(), Circle(-31.4, -180, 30), Circle(89.9, 40, 30), Circle(80, 0, 590), Circle(0, 0, 9000)]
+)
 def test_bounding_box_cuts_nothing_off_a_circle(spark, circle):
     draw, reach = random.Random(1), circle.radius_nm / 50
     points = [
@@ -68,7 +70,13 @@ def test_times_must_be_real_and_exactly_in_format(spark):
     # Corrupted on purpose for this test.
     bad = [
         *("junk", "", None, "31/02/2023 00:00:00", "01/03/2023 24:00:00", "01/03/2023 23:59:60", "1/3/2023 00:00:00"),
-        *("01/03/2023 00:00:00 ", "01/03/2023 00:00:00\n", "01/03/-2023 00:00:00", "2023-03-01T00:00:00", "01/03/2023 11:"),
+        *(
+            "01/03/2023 00:00:00 ",
+            "01/03/2023 00:00:00\n",
+            "01/03/-2023 00:00:00",
+            "2023-03-01T00:00:00",
+            "01/03/2023 11:",
+        ),
     ]
     parsed = F.unix_seconds(parsing.parse_time(F.col("text")))
     assert evaluate(spark, "text string", zip([*good, *bad]), parsed) == [*good.values()] + [None] * len(bad)
@@ -100,7 +108,12 @@ def test_southern_and_western_positions_are_negative(spark):
 
 @pytest.mark.parametrize(
     "build",
-    [lambda: Circle(lat=91), lambda: Circle(radius_nm=-1), lambda: Thresholds(bucket_s=0), lambda: Thresholds(max_dist_m=-1)],
+    [
+        lambda: Circle(lat=91),
+        lambda: Circle(radius_nm=-1),
+        lambda: Thresholds(bucket_s=0),
+        lambda: Thresholds(max_dist_m=-1),
+    ],
 )
 def test_senseless_parameters_are_refused(build):
     with pytest.raises(ValueError):

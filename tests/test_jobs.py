@@ -59,7 +59,9 @@ def test_the_command_line_turns_an_archive_into_a_report_and_replaces_it(spark,
 
     cli.main(["report", str(archive), str(output)])
     assert report.read_text("utf-8") == REPORT
-    assert_rows(series(), [("A", "NORDLYS Ø (A)", 2), ("B", "200000002 (B)", 3), ("closest", "Closest approach (81 m)", 1)])
+    assert_rows(
+        series(), [("A", "NORDLYS Ø (A)", 2), ("B", "200000002 (B)", 3), ("closest", "Closest approach (81 m)", 1)]
+    )
 
     cli.main(["report", str(archive), str(output), "--bucket-offsets", "0", "1"])
     assert report.read_text("utf-8").splitlines()[1:] == ["  COLLISIONS — 0 CANDIDATE(S)", "=" * 62, "=" * 62]
@@ -130,18 +132,26 @@ DELIVERIES = [
 
 def in_loads(spark, splits):
     for file_ids in splits:
-        rows = frame(spark, [DELIVERIES[file_id - 1] for file_id in file_ids], "file_id long, file_name string, day long, csv_text string")
+        rows = frame(
+            spark,
+            [DELIVERIES[file_id - 1] for file_id in file_ids],
+            "file_id long, file_name string, day long, csv_text string",
+        )
         yield rows.withColumn("delivered_at", F.timestamp_seconds(MARCH + F.col("day") * 86400))
 
 
-SPLITS = pytest.mark.parametrize("splits", [[(1, 2, 3, 4), (5, 6, 7), (5, 6, 7)], [(7, 6, 5), (4, 3, 2, 1)]], ids=["repeat", "reverse"])
+SPLITS = pytest.mark.parametrize(
+    "splits", [[(1, 2, 3, 4), (5, 6, 7), (5, 6, 7)], [(7, 6, 5), (4, 3, 2, 1)]], ids=["repeat", "reverse"]
+)
 
 
 @SPLITS
 def test_the_last_unbroken_delivery_stands_for_its_file(spark, tmp_path, splits):
     for load in in_loads(spark, splits):
         deliveries.replace_redelivered(load, str(tmp_path))
-    assert_rows(staging.read_stage(spark, str(tmp_path)).select("file_id", "ship_name"), [(5, None), (2, "A"), (2, "B")])
+    assert_rows(
+        staging.read_stage(spark, str(tmp_path)).select("file_id", "ship_name"), [(5, None), (2, "A"), (2, "B")]
+    )
     assert_rows(Store(spark, str(tmp_path)).read(deliveries.DELIVERIES).where("is_broken").select("file_id"), [(6,)])
 
 
@@ -165,7 +175,9 @@ def test_compaction_files_a_late_ping_under_its_own_day_and_has_nothing_left_to_
 
 
 def test_a_match_across_midnight_counts_once_despite_a_crash_and_a_repeat(spark, tmp_path, crash_at_commit):
-    pings, folder = frame(spark, [ping("1", 86390), ping("2", 86395), ping("2", 86410), ping("1", 86700)]), str(tmp_path)
+    pings, folder = frame(
+        spark, [ping("1", 86390), ping("2", 86395), ping("2", 86410), ping("1", 86700)]
+    ), str(tmp_path)
     encounter_tables.upsert_encounters(pings, folder, date(2023, 3, 1))
     with crash_at_commit(0):
         encounter_tables.upsert_encounters(pings, folder, date(2023, 3, 2))
@@ -199,5 +211,7 @@ def test_an_export_replaces_the_one_before_and_makes_a_lone_fix_a_point(spark, t
     for name in ("earlier", "later"):
         reporting.export_geojson(CollisionSearch(frame(spark, crossing(name, 1000))), str(tmp_path))
     lines = spark.read.text(Store(spark, str(tmp_path)).folders(reporting.FEATURES)).collect()
-    features = {feature["properties"]["mmsi"]: feature["geometry"] for feature in (json.loads(line.value) for line in lines)}
+    features = {
+        feature["properties"]["mmsi"]: feature["geometry"] for feature in (json.loads(line.value) for line in lines)
+    }
     assert len(lines) == 2 and features["later a"] == {"type": "Point", "coordinates": [14.2, 55.2]}

@@ -44,7 +44,9 @@ def test_held_out_verdicts_do_not_change_a_score(spark, small, tmp_path):
 
 
 def test_one_class_teaches_nothing(spark, small, tmp_path):
-    passes = read_table(spark, small, "encounter_reviews").withColumns({"collided": F.lit(0), "other_mmsi": F.lit(None)})
+    passes = read_table(spark, small, "encounter_reviews").withColumns(
+        {"collided": F.lit(0), "other_mmsi": F.lit(None)}
+    )
     assert_rows(classify_reviews(passes, frame(spark, []), str(tmp_path)).select("score").distinct(), [(0.5,)])
 
 
@@ -55,7 +57,9 @@ def test_ship_types_beat_the_commonest_guess(spark, large):
     assert_rows(predicted[["mmsi", "known_type"]].to_numpy(), vessels[~trains].to_numpy())
     assert set(predicted.predicted_type) <= set(vessels.known_type[trains])
     tested = predicted.dropna()
-    accuracy, guessing = ((tested.known_type == guess).mean() for guess in (tested.predicted_type, vessels.known_type[trains].mode()[0]))
+    accuracy, guessing = (
+        (tested.known_type == guess).mean() for guess in (tested.predicted_type, vessels.known_type[trains].mode()[0])
+    )
     print(f"accuracy {accuracy:.3f} against {guessing:.3f}")
     assert len(tested) >= 100 and accuracy >= guessing + 0.15
 
@@ -89,21 +93,27 @@ def test_a_held_out_vessels_future_does_not_change_a_forecast(spark, small):
     pings = read_valid_pings(spark, small)
     forecasts = forecast_positions(pings)
     now = forecasts.agg(F.percentile_approx("unix_ts", 0.5)).first()[0]
-    diverted = pings.withColumn("lat", F.col("lat") + F.when(is_held_out_vessel() & (F.col("unix_ts") > now), 1e-4).otherwise(0))
+    diverted = pings.withColumn(
+        "lat", F.col("lat") + F.when(is_held_out_vessel() & (F.col("unix_ts") > now), 1e-4).otherwise(0)
+    )
     assert_rows(*(rows.where(F.col("unix_ts") <= now) for rows in (forecasts, forecast_positions(diverted))))
 
 
 def test_without_training_a_forecast_is_dead_reckoning_even_with_no_course(spark):
     step_deg = 10 * 1852 / 60 / DEGREE_M
     pings = [ping("5", 60 * minute, 55 + minute * step_deg, cog=360.0 if minute else 0.0) for minute in range(12)]
-    expected = [("5", MARCH + 60 * minute, MARCH + 60 * (minute + 10), 55 + (minute + 10) * step_deg, 14.2) for minute in (0, 1)]
+    expected = [
+        ("5", MARCH + 60 * minute, MARCH + 60 * (minute + 10), 55 + (minute + 10) * step_deg, 14.2) for minute in (0, 1)
+    ]
     assert_rows(forecast_positions(frame(spark, pings)), expected)
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_flow_clusters_are_tight_and_settled(spark, data_root, size):
     clusters = models.traffic_flow_clusters(spark, f"{data_root}/{size}").toPandas()
-    assigned = run_sql(models_sql.FLOW_POINTS, f"{data_root}/{size}").to_pandas().merge(clusters, how="outer", validate="1:1")
+    assigned = run_sql(models_sql.FLOW_POINTS, f"{data_root}/{size}").to_pandas().merge(
+        clusters, how="outer", validate="1:1"
+    )
     assert assigned.notna().all(axis=None) and assigned.cluster_id.between(0, 15).all()
     points = assigned[["y", "x", "east", "north"]]
     own = pd.factorize(assigned.cluster_id, sort=True)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DEGREE_M, as_tuples, assert_rows, frame, metres_between
 from wakeline.operators.geofences import with_areas
-from wakeline.operators.proximity import near_pairs, pings_near_scenes
+from wakeline.operators.proximity import near_pairs, nearest_neighbours, pings_near_scenes
 from wakeline.runtime import CROWD_ROWS
 
 SCHEMA = "mmsi string, bucket bigint, lat double, lon double"
@@ -24,7 +24,9 @@ def scatter(lat: float, lon: float, reach_m: float, count: int = 120) -> list[di
     up = complex(math.cos(math.radians(lat)), math.sin(math.radians(lat)))
     for number in range(count):
         angle, bearing = draw.uniform(0, reach_m) / 6371000, draw.uniform(0, 2 * math.pi)
-        meridian, east = up * complex(math.cos(angle), math.sin(angle) * math.cos(bearing)), math.sin(angle) * math.sin(bearing)
+        meridian, east = up * complex(
+            math.cos(angle), math.sin(angle) * math.cos(bearing)
+        ), math.sin(angle) * math.sin(bearing)
         points.append(
             {
                 "mmsi": str(number // 8),
@@ -86,7 +88,9 @@ def test_areas_of_very_different_sizes_equal_brute_force(spark, lat, lon):
     points = [point for reach_m in (5e3, 2e5, 2e7) for point in scatter(lat, lon, reach_m)]
     areas = [(number, lat, lon, radius) for number, radius in enumerate([-1.0, 0.0, 1.0, 1.0, 30.0, 2000.0, 20000.0])]
     placed = with_areas(
-        frame(spark, points, SCHEMA), frame(spark, areas, "area_id bigint, center_lat double, center_lon double, radius_nm double")
+        frame(spark, points, SCHEMA), frame(
+            spark, areas, "area_id bigint, center_lat double, center_lon double, radius_nm double"
+        )
     )
     expected = [
         (area_id, point["lat"], point["lon"])
@@ -97,6 +101,19 @@ def test_areas_of_very_different_sizes_equal_brute_force(spark, lat, lon):
     assert_rows(placed.select("area_id", "lat", "lon"), expected)
 
 
+@pytest.mark.parametrize(("lat", "lon"), [(55.2, 14.2), (90.0, 0.0), (0.0, 180.0)])
+def test_nearest_neighbours_equal_brute_force_with_ties_and_crowds(spark, tune, lat, lon):
+    tune(CROWD_ROWS, 10)
+    points = scatter(lat, lon, 7000, 400)
+    points += [point | {"mmsi": f"twin {point['mmsi']}"} for point in points[::3]]
+    expected = []
+    for point in points:
+        others = (other for other in points if other["bucket"] == point["bucket"] and other is not point)
+        near = [(metres, other["mmsi"]) for other in others if (metres := metres_between(point, other)) <= 1852]
+        expected.append((point["mmsi"], point["bucket"], len(near), *min(near, default=(None, None))[::-1]))
+    assert_rows(nearest_neighbours(frame(spark, points, SCHEMA), 1852), expected)
+
+
 def test_a_scene_sees_both_ends_of_its_time_and_nothing_farther_than_its_reach(spark):
     pings = [(second, 55 + metres / DEGREE_M, 14.0) for second in (99, 100, 700, 701) for metres in (499, 501)]
     scenes = frame(spark, [(55.0, 14.0, 100, 700)], "scene_lat double, scene_lon double, from_ts bigint, to_ts bigint")

@@ -56,8 +56,13 @@ def test_geojson_features_parse_to_the_tracks(spark, data_dir):
     expected = {}
     for row in run_sql(reports_sql.GEOJSON_CONTENT, data_dir).to_pylist():
         points = row["points"]
-        geometry = {"type": "LineString", "coordinates": points} if points[1:] else {"type": "Point", "coordinates": points[0]}
-        properties = {"name": row["shown_name"]} | {key: row[key] for key in ("mmsi", "side", "collision_rank", "times")}
+        geometry = {"type": "LineString", "coordinates": points} if points[1:] else {
+            "type": "Point",
+            "coordinates": points[0],
+        }
+        properties = {"name": row["shown_name"]} | {
+            key: row[key] for key in ("mmsi", "side", "collision_rank", "times")
+        }
         feature = {"type": "Feature", "geometry": geometry, "properties": properties}
         expected[row["mmsi_a"], row["mmsi_b"], row["side"], len(points)] = feature
     assert len(exported) == len(expected)

@@ -33,7 +33,10 @@ FIXES = [
     *wander("single", 1),
     *({"mmsi": "straight", "unix_ts": step, "lat": 55 + step / 1e5, "lon": 14.0} for step in range(250)),
     *({"mmsi": "two boats", "unix_ts": step, "lat": 55.0 + step % 2, "lon": 14.0} for step in range(1, 380)),
-    *({"mmsi": "tied", "unix_ts": 60 * step, "lat": lat, "lon": 14.0} for step, lat in enumerate([55, 55.0003, 55.0003, 55])),
+    *(
+        {"mmsi": "tied", "unix_ts": 60 * step, "lat": lat, "lon": 14.0}
+        for step, lat in enumerate([55, 55.0003, 55.0003, 55])
+    ),
 ]
 
 
@@ -84,7 +87,9 @@ def simplified_by_recursion(fixes):
 
         def error(fix: dict) -> float:
             share = (fix["unix_ts"] - first["unix_ts"]) / (last["unix_ts"] - first["unix_ts"])
-            return metres_between(fix, {axis: first[axis] + (last[axis] - first[axis]) * share for axis in ("lat", "lon")})
+            return metres_between(
+                fix, {axis: first[axis] + (last[axis] - first[axis]) * share for axis in ("lat", "lon")}
+            )
 
         errors = [error(fix) for fix in run[1:-1]]
         if (worst := max(errors, default=0)) <= 25:
@@ -100,7 +105,11 @@ def simplified_by_recursion(fixes):
 @pytest.mark.parametrize("task_rows", [TASK_ROWS.default, 100])
 @pytest.mark.parametrize(
     ("operator", "plain"),
-    [(judge_by_last_good_fix, judged_in_one_pass), (smooth, smoothed_with_matrices), (simplify, simplified_by_recursion)],
+    [
+        (judge_by_last_good_fix, judged_in_one_pass),
+        (smooth, smoothed_with_matrices),
+        (simplify, simplified_by_recursion),
+    ],
 )
 def test_operator_equals_a_plain_pass(spark, tune, operator, plain, task_rows):
     tune(TASK_ROWS, task_rows)
@@ -109,7 +118,8 @@ def test_operator_equals_a_plain_pass(spark, tune, operator, plain, task_rows):
     assert_rows(operator(fixes), plain(fixes.toArrow().to_pylist()))
 
 
-VALID_FIXES = f"SELECT mmsi, unix_ts, lat, lon FROM ({inputs_sql.first_per(inputs_sql.VALID, 'mmsi, unix_ts', 'lat, lon')})"
+VALID_POSITIONS = f"SELECT mmsi, unix_ts, lat, lon FROM ({inputs_sql.VALID})"
+VALID_FIXES = inputs_sql.first_per(VALID_POSITIONS, "mmsi, unix_ts", "lat, lon")
 CLEAN_FIXES = f"{inputs_sql.SEARCH} FROM fixes"
 
 

@@ -33,7 +33,9 @@ def test_previous_and_next_reach_across_empty_slices(rows):
     after = sequences.with_next(rows, ["key"], {"unix_ts": "other_ts", "value": "other_value"})
     nothing = (None, None, None)
     assert_rows(before, [row + other[1:] for track in TRACKS.values() for row, other in zip(track, [nothing, *track])])
-    assert_rows(after, [row + other[1:] for track in TRACKS.values() for row, other in zip(track, [*track[1:], nothing])])
+    assert_rows(
+        after, [row + other[1:] for track in TRACKS.values() for row, other in zip(track, [*track[1:], nothing])]
+    )
 
 
 @pytest.mark.parametrize("from_end", [False, True])
@@ -70,8 +72,16 @@ def test_ranks_continue_from_one_range_to_the_next(spark, tune):
 
 
 def test_median_of_odd_even_and_tied_groups(spark):
-    groups = {"one": [4.0], "two": [1.0, 9.0], "odd": [1.0, 2.0, 9.0], "tied": [0.0] * 5 + [7.0] * 4, "split": [0.0, 0.0, 3.0, 3.0]}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    groups = {
+        "one": [4.0],
+        "two": [1.0, 9.0],
+        "odd": [1.0, 2.0, 9.0],
+        "tied": [0.0] * 5 + [7.0] * 4,
+        "split": [0.0, 0.0, 3.0, 3.0],
+    }
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
     assert_rows(sequences.exact_median(rows, ["key"], "value", slice_width=2.5), expected)
 

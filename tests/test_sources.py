@@ -67,7 +67,9 @@ def test_an_empty_folder_has_no_records(spark, folder):
 
 def test_damage_is_reported_and_costs_nothing_else(spark, folder):
     good = f"{CSV_HEADER}\n{csv_line('1')}\n{CSV_HEADER}\n{csv_line('2', '01/03/2023 00:00:09', lat=0)}\n"
-    whole = zip_bytes({"good.csv": good, "rotten.csv": good + "intact", "empty.csv": "", "log.txt": "hello"}, zipfile.ZIP_STORED)
+    whole = zip_bytes(
+        {"good.csv": good, "rotten.csv": good + "intact", "empty.csv": "", "log.txt": "hello"}, zipfile.ZIP_STORED
+    )
     archives = {
         "mixed": whole.replace(b"intact", b"broken"),
         "cut off": whole[:-30],
@@ -117,7 +119,9 @@ def test_a_large_member_is_parsed_by_several_tasks_without_losing_a_line(spark,
 
 def test_landed_files_hold_exactly_the_delivered_bytes(spark, folder):
     texts = dict(enumerate(FILES.values(), -1))
-    land_files(frame(spark, texts.items(), "file_id bigint, csv_text string"), str(folder), "file_id", "csv_text", ".csv")
+    land_files(
+        frame(spark, texts.items(), "file_id bigint, csv_text string"), str(folder), "file_id", "csv_text", ".csv"
+    )
     assert {int(path.stem): path.read_bytes().decode() for path in folder.iterdir()} == texts
 
 

@@ -16,7 +16,8 @@ FIRST = [("a", 1, 1), ("b", 2, 2)]
 def folder(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.append("sums", frame(spark, FIRST, SCHEMA), by="day")
-    store.commit("first")
+    store.notes["progress"] = 1
+    store.commit()
     return str(tmp_path)
 
 
@@ -27,29 +28,29 @@ def add_up(rows):
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder):
     store = Store(spark, folder)
     untouched, earlier = store.folders("sums", [1]), store.read("sums")
-    with store.load("second"):
+    with store.load():
         store.upsert("sums", frame(spark, [("b", 5, 2), ("c", 7, 3)], SCHEMA), "day", add_up)
     reopened = Store(spark, folder)
     assert_rows(reopened.read("sums"), [("a", 1, 1), ("b", 7, 2), ("c", 7, 3)])
     assert_rows(reopened.read("sums", [3, 4]), [("c", 7, 3)])
     assert_rows(earlier, FIRST)
     assert reopened.folders("sums", [1]) == untouched
-    assert reopened.has_load("first") and reopened.has_load("second")
+    assert [unused.rpartition("/")[2] for unused in reopened.unused_folders()] == ["day=2"]
 
 
 def test_a_load_that_stops_halfway_changes_nothing(spark, folder):
     store = Store(spark, folder)
-    with pytest.raises(ConnectionError), store.load("second"):
+    with pytest.raises(ConnectionError), store.load():
         store.replace("sums", frame(spark, [("z", 9, 9)], SCHEMA), by="day")
-        store.notes["progress"] = 1
+        store.notes["progress"] = 2
         raise ConnectionError
     reopened = Store(spark, folder)
     assert_rows(reopened.read("sums"), FIRST)
-    assert not reopened.has_load("second") and not reopened.notes
-    assert [f"{unused}/day=9" for unused in reopened.unused_folders()] == store.folders("sums")
+    assert reopened.notes == {"progress": 1}
+    assert reopened.unused_folders() == store.folders("sums")
 
 
-def test_starting_over_forgets_tables_and_loads_but_leaves_every_file(spark, folder):
+def test_starting_over_forgets_tables_and_notes_but_leaves_every_file(spark, folder):
     Path(folder, "notes.txt").write_text("not the store's")
     files = set(Path(folder).rglob("*"))
     store = Store(spark, folder)
@@ -57,15 +58,15 @@ def test_starting_over_forgets_tables_and_loads_but_leaves_every_file(spark, fol
     store.append("other", frame(spark, [], SCHEMA), by="day")
     store.commit()
     reopened = Store(spark, folder)
-    assert not reopened.has_load("first") and not reopened.has_table("sums") and reopened.read("other").isEmpty()
+    assert not reopened.notes and not reopened.has_table("sums") and reopened.read("other").isEmpty()
     assert files <= set(Path(folder).rglob("*"))
 
 
 def test_a_second_writer_is_turned_away(spark, folder):
     slow = Store(spark, folder)
-    Store(spark, folder).commit("quick")
+    Store(spark, folder).commit()
     with pytest.raises(RuntimeError, match="another writer"):
-        slow.commit("slow")
+        slow.commit()
 
 
 def test_rows_of_another_shape_are_refused(spark, folder):

@@ -41,14 +41,20 @@ def rows_in_state(spark, checkpoint: str) -> int:
 
 def test_a_copy_at_the_last_moment_is_dropped_and_one_after_it_is_set_aside(spark, deliver, out):
     deliver(tables.keep_distinct_pings, [ping("1", 0), ping("1", 0, 55.3), ping("2", 600)])
-    deliver(tables.keep_distinct_pings, [ping("1", 0, delay_s=600), ping("3", 0, delay_s=600), ping("4", 0, delay_s=601)], now=5000)
+    deliver(
+        tables.keep_distinct_pings,
+        [ping("1", 0, delay_s=600), ping("3", 0, delay_s=600), ping("4", 0, delay_s=601)],
+        now=5000,
+    )
     assert_rows(tables.read_distinct_pings(spark, out).select("mmsi"), zip("1123"))
     assert_rows(spark.read.parquet(f"{out}/{tables.LATE}").select("mmsi"), [("4",)])
     assert rows_in_state(spark, f"{out}/_checkpoint/{tables.DISTINCT}") == 0
 
 
 def test_an_older_ping_that_arrives_later_changes_only_the_count(spark, tmp_path, out):
-    arrivals = [ping("1", 50, 55.5, ship_name=""), ping("1", 40, ship_name="NEW")], [ping("1", 10, ship_name="OLD", delay_s=9000)]
+    arrivals = [ping("1", 50, 55.5, ship_name=""), ping("1", 40, ship_name="NEW")], [
+        ping("1", 10, ship_name="OLD", delay_s=9000)
+    ]
     for pings in arrivals:
         feed_frame(spark, pings).write.mode("append").parquet(str(tmp_path / "feed"))
         cli.main(["watch", "positions", str(tmp_path / "feed"), out])
@@ -56,7 +62,9 @@ def test_an_older_ping_that_arrives_later_changes_only_the_count(spark, tmp_path
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_jumps_follow_ping_time_and_survive_a_failure_around_the_commit(spark, deliver, out, crash_at_commit, committed):
+def test_jumps_follow_ping_time_and_survive_a_failure_around_the_commit(
+    spark, deliver, out, crash_at_commit, committed
+):
     deliver(alerts.alert_on_jumps, [ping("1", 0), ping("1", 120)])
     with crash_at_commit(0, StreamingQueryException, committed):
         deliver(alerts.alert_on_jumps, [ping("1", 60, 55.4, delay_s=500)], now=700)
@@ -85,20 +93,28 @@ def test_a_pair_is_suspected_then_cleared_then_suspected_again(spark, deliver, o
 
 
 def test_silence_is_raised_by_other_ships_pings_and_closed_by_a_return(spark, deliver, out):
-    deliver(alerts.alert_on_silence, [ping("sinking", 0), ping("moored", 0, sog=0.0), ping("clock", 1801, sog=None)], now=2500)
+    deliver(
+        alerts.alert_on_silence,
+        [ping("sinking", 0), ping("moored", 0, sog=0.0), ping("clock", 1801, sog=None)],
+        now=2500,
+    )
     assert_rows(alerts.read_silence_alerts(spark, out), [("sinking", MARCH, None)])
     deliver(alerts.alert_on_silence, [ping("sinking", 3000, None, None)], now=90000)
     assert_rows(alerts.read_silence_alerts(spark, out), [("sinking", MARCH, MARCH + 3000)])
 
 
 def test_open_windows_are_visible_and_closed_ones_are_forgotten(spark, deliver, out):
-    areas = frame(spark, [(1, 55.2, 14.2, 1.0)], "area_id bigint, center_lat double, center_lon double, radius_nm double")
+    areas = frame(
+        spark, [(1, 55.2, 14.2, 1.0)], "area_id bigint, center_lat double, center_lon double, radius_nm double"
+    )
 
     def job(feed, folder):
         return tables.keep_area_traffic(feed, areas, folder)
 
     def first_hour():
-        return tables.read_area_traffic(spark, out).where(F.col("window_start") == MARCH).drop("area_id", "window_start")
+        return tables.read_area_traffic(spark, out).where(F.col("window_start") == MARCH).drop(
+            "area_id", "window_start"
+        )
 
     deliver(job, [ping("1", 0, sog=4.0), ping("1", 4100)])
     assert_rows(first_hour(), [(1, 1, 4.0)])

@@ -21,7 +21,7 @@ from wakeline.functions.geo import (
 from wakeline.functions.grid import own_cube, with_cubes_in_reach
 from wakeline.functions.times import time_bucket
 from wakeline.operators.encounters import PAIR, distinct_matches, flatten_sides
-from wakeline.operators.proximity import cube_side_m, join_crowds, near_pairs
+from wakeline.operators.proximity import cube_side_m, join_crowds, near_pairs, nearest_neighbours
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX, first_ping_per_bucket, is_plausible_step, with_steps
 from wakeline.operators.validation import has_course, has_speed, located_pings
@@ -53,23 +53,7 @@ def full_rate_matches(search: CollisionSearch) -> DataFrame:
 def nearest_vessels(feed: DataFrame, max_dist_m: float = METRES_PER_NM) -> DataFrame:
     """Per vessel and minute: how many others are within `max_dist_m` in that minute, and which is nearest."""
     pings = materialize(first_ping_per_bucket(located_pings(feed)).drop("unix_ts"))
-    side_m = cube_side_m(max_dist_m)
-    residents = pings.select("*", own_cube(position(), side_m))
-    visitors = with_cubes_in_reach(pings, position(), max_dist_m, side_m).select(
-        "cube", "bucket", F.struct("mmsi", "lat", "lon").alias("other")
-    )
-    # A ping meets all its neighbours in one task, so pairs are reduced before any shuffle. It also meets itself,
-    # which keeps the row of a vessel that is alone.
-    positions = position(), position("other.{}")
-    pairs = join_crowds(residents, visitors, ["cube", "bucket"]).where(may_be_within(*positions, max_dist_m))
-    neighbour = F.when(F.col("other.mmsi") != F.col("mmsi"), F.struct("dist_m", "other.mmsi"))
-    return (
-        with_computed_once(pairs, {"dist_m": distance_m(*positions)})
-        .where(F.col("dist_m") <= max_dist_m)
-        .groupBy(F.col("bucket").alias("minute_no"), "mmsi")
-        .agg((F.count("*") - 1).alias("neighbour_count"), F.min(neighbour).alias("nearest"))
-        .select("mmsi", "minute_no", "neighbour_count", F.col("nearest.mmsi").alias("nearest_mmsi"), "nearest.dist_m")
-    )
+    return nearest_neighbours(pings, max_dist_m).withColumnRenamed("bucket", "minute_no")
 
 
 def projected_risks(
@@ -135,29 +119,22 @@ def _leg_pieces(fixes: DataFrame, max_gap_s: int, max_knots: float) -> DataFrame
     return pieces.withColumns({"lat": centre.lat, "lon": centre.lon, "half_m": half_m})
 
 
-def simultaneous_approaches(
-    fixes: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, max_gap_s: int = 180
-) -> DataFrame:
-    """Per pair of ships that came close, their least distance at one and the same second, and when that first was.
-
-    A ship has a position only along a plausible step of at most `max_gap_s`. Short pieces of such legs are joined on
-    the grid, and seconds are spelled out only for pieces that can be within the limit of each other.
-    """
-    limit_m = thresholds.max_dist_m + 2 * TIE_M
+def _pieces_in_reach(pieces: DataFrame, limit_m: float) -> DataFrame:
+    """The legs `one` and `other` of two ships, for each stretch of time in which they can be within the limit."""
     side_m = cube_side_m(limit_m + _USUAL_PIECE_M)
-    pieces = materialize(_leg_pieces(fixes, max_gap_s, thresholds.max_knots))
-    piece = F.struct(*(name for name in pieces.columns if name != "slot"))
+    piece = F.struct(*pieces.drop("slot").columns)
     # The longer piece of a pair looks for the shorter, so its own length bounds how far it must look.
     residents = pieces.select(own_cube(position(), side_m), "slot", piece.alias("short"))
     visitors = with_cubes_in_reach(pieces, position(), limit_m + 2 * F.col("half_m"), side_m)
+
     short, long = F.col("short"), F.col("long")
     first, last = F.greatest(short.from_ts, long.from_ts), F.least(short.to_ts, long.to_ts)
     is_shorter = (short.half_m < long.half_m) | ((short.half_m == long.half_m) & (short.mmsi < long.mmsi))
     centres, reach_m = (position("short.{}"), position("long.{}")), limit_m + short.half_m + long.half_m
-    can_meet = may_be_within(*centres, reach_m) & (distance_m(*centres) <= reach_m)
-    candidates = materialize(
+    return (
         join_crowds(residents, visitors.select("cube", "slot", piece.alias("long")), ["cube", "slot"])
-        .where((short.mmsi != long.mmsi) & is_shorter & (first <= last) & can_meet)
+        .where(may_be_within(*centres, reach_m) & is_shorter & (first <= last) & (short.mmsi != long.mmsi))
+        .where(distance_m(*centres) <= reach_m)
         .select(
             F.least(short.mmsi, long.mmsi).alias("mmsi_a"),
             F.greatest(short.mmsi, long.mmsi).alias("mmsi_b"),
@@ -168,13 +145,24 @@ def simultaneous_approaches(
         )
     )
 
-    seconds = candidates.withColumn("second", F.explode(F.sequence("from_ts", "to_ts"))).withColumn(
-        "apart_m", distance_m(*(_position_on(F.col(leg), F.col("second")) for leg in ("one", "other")))
-    )
-    least = seconds.groupBy(*PAIR).agg(F.min("apart_m").alias("dist_m")).where(F.col("dist_m") <= thresholds.max_dist_m)
-    at_least = seconds.where(F.col("apart_m") <= limit_m).join(least, list(PAIR))
+
+def simultaneous_approaches(
+    fixes: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, max_gap_s: int = 180
+) -> DataFrame:
+    """Per pair of ships that came close, their least distance at one and the same second, and when that first was.
+
+    A ship has a position only along a plausible step of at most `max_gap_s`. Short pieces of such legs are joined on
+    the grid, and seconds are spelled out only for pieces that can be within the limit of each other.
+    """
+    pieces = materialize(_leg_pieces(fixes, max_gap_s, thresholds.max_knots))
+    candidates = materialize(_pieces_in_reach(pieces, thresholds.max_dist_m + 2 * TIE_M))
+    apart_m = distance_m(*(_position_on(F.col(leg), F.col("second")) for leg in ("one", "other")))
+    every_second = F.explode(F.sequence("from_ts", "to_ts"))
+    least = candidates.withColumn("second", every_second).groupBy(*PAIR).agg(F.min(apart_m).alias("dist_m"))
     return (
-        at_least.where(F.col("apart_m") <= F.col("dist_m") + TIE_M)
+        candidates.join(materialize(least.where(F.col("dist_m") <= thresholds.max_dist_m)), list(PAIR))
+        .withColumn("second", every_second)
+        .where(apart_m <= F.col("dist_m") + TIE_M)
         .groupBy(*PAIR)
         .agg(F.min("second").alias("closest_ts"), F.min("dist_m").alias("dist_m"))
     )

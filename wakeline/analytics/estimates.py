@@ -101,7 +101,9 @@ def travel_companions(
     """
     place = [*CELL, "bucket"]
     timing = {"ping_date": utc_date(F.col("unix_ts")), "bucket": time_bucket(F.col("unix_ts"), bucket_s)}
-    visits = materialize(tracks.withColumns(map_cell(position()) | timing).select("ping_date", "mmsi", *place).distinct())
+    visits = materialize(
+        tracks.withColumns(map_cell(position()) | timing).select("ping_date", "mmsi", *place).distinct()
+    )
 
     def band_key(band: int) -> Column:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
@@ -112,7 +114,8 @@ def travel_companions(
         .groupBy("ping_date", "mmsi")
         .agg(F.count("*").alias("size"), F.array(*map(band_key, range(_BANDS))).alias("bands"))
     )
-    banded = materialize(footprints.where(F.col("size") >= min_places)).withColumn("band", F.explode("bands")).drop("bands")
+    signed = materialize(footprints.where(F.col("size") >= min_places))
+    banded = signed.withColumn("band", F.explode("bands")).drop("bands")
     one, other = (banded.withColumnsRenamed({"mmsi": f"mmsi_{side}", "size": f"size_{side}"}) for side in SIDES)
     sizes_allow = F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b")
     pair = ["ping_date", *PAIR, "size_a", "size_b"]

@@ -53,7 +53,9 @@ def encounter_outcomes(search: CollisionSearch, feed: DataFrame, grace_s: int =
     """
     event_ts = F.col("event_ts")
     verdicts = materialize(search.verdicts.select(*PAIR, "event_ts", "is_collision"))
-    windows = with_participants(verdicts).withColumns({"from_ts": event_ts + grace_s + 1, "to_ts": event_ts + horizon_s})
+    windows = with_participants(verdicts).withColumns(
+        {"from_ts": event_ts + grace_s + 1, "to_ts": event_ts + horizon_s}
+    )
     seconds = join_window_seconds(windows, feed, moving=F.max(is_making_way().eqNullSafe(True)))
 
     def outcome(side: str) -> Column:
@@ -118,7 +120,7 @@ def collision_witnesses(
     """The other ships that were in sight of each collision around its time, and when they were closest."""
     ships = feed.where(F.col("mobile_type").isin(*DEFAULT_RULES.mobile_types))
     sightings = _others_at_scene(collisions, ships, max_dist_m, -window_s, window_s)
-    return least_row(sightings, [*PAIR, "mmsi"], ["dist_m", "unix_ts"], ping_count=F.count("*")).select(
+    return least_row(sightings, [*PAIR, "mmsi"], ["dist_m", "unix_ts"], ping_count=F.sum("copies")).select(
         *PAIR,
         F.col("mmsi").alias("witness_mmsi"),
         "ping_count",
@@ -132,7 +134,8 @@ def collision_responders(
 ) -> DataFrame:
     """How many rescue or service vessels came to each collision, which was first and how long it took."""
     collisions = materialize(collisions)
-    arrivals = _others_at_scene(collisions, feed.where(F.col("ship_type").isin(*RESPONDER_TYPES)), max_dist_m, 1, horizon_s)
+    service_craft = feed.where(F.col("ship_type").isin(*RESPONDER_TYPES))
+    arrivals = _others_at_scene(collisions, service_craft, max_dist_m, 1, horizon_s)
     per_vessel = arrivals.groupBy(*PAIR, "mmsi").agg(F.min("unix_ts").alias("arrival_ts"))
     first = least_row(per_vessel, PAIR, ["arrival_ts", "mmsi"], responder_count=F.count("*"))
     return collisions.join(first, list(PAIR), "left").select(

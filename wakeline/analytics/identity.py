@@ -78,7 +78,9 @@ def _likeliest_predecessors(seekers: DataFrame, pings: DataFrame, max_gap_s: int
     ping, then = F.struct("ping_no", *FIX, "east", "north"), position("then_{}")
     residents = at_minutes(pings, minute).select("mmsi", "minute", own_cube(then, side_m), ping.alias("early"))
     looking_back = at_minutes(seekers, F.explode(F.sequence(time_bucket(F.col("unix_ts") - max_gap_s), minute)))
-    visitors = with_cubes_in_reach(looking_back, then, search_m, side_m).select("mmsi", "minute", "cube", ping.alias("late"))
+    visitors = with_cubes_in_reach(looking_back, then, search_m, side_m).select(
+        "mmsi", "minute", "cube", ping.alias("late")
+    )
 
     early, late = F.col("early"), F.col("late")
     gap_s = late.unix_ts - early.unix_ts

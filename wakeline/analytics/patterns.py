@@ -48,24 +48,22 @@ def threshold_sweep(
     search = CollisionSearch(pings, replace(thresholds, max_dist_m=max(limits_m)), carry=())
     within = {f"within_{index}": F.count_if(F.col("dist_m") <= limit) for index, limit in enumerate(limits_m)}
     pairs = with_verdicts(closest_per_pair(search.matches.select(*PAIR, *CLOSEST_FIRST), **within), search.vessels)
-    per_vessel = with_participants(pairs).groupBy("mmsi")
-    once = F.col("side") == "A"
-    tallies = per_vessel.agg(
-        F.min("dist_m").alias("dist_m"),
-        *(F.sum(F.when(once, F.col(name))).alias(f"match_count_{name}") for name in within),
-        *(F.count_if(once & (F.col(name) > 0)).alias(f"encounter_count_{name}") for name in within),
-        *(F.count_if(once & (F.col(name) > 0) & F.col("is_collision")).alias(f"collision_count_{name}") for name in within),
-    )
-
-    def totals(limit: int, name: str) -> Column:
-        counts = ("match_count", "encounter_count", "collision_count")
-        return F.struct(
-            F.lit(limit).alias("max_dist_m"),
-            *(F.coalesce(F.sum(f"{count}_{name}"), F.lit(0)).alias(count) for count in counts),
-            F.count_if(F.col("dist_m") <= limit).alias("vessel_count"),
+    limits = F.lit(list(limits_m)).alias("max_dist_m")
+    at_each_limit = F.inline(F.arrays_zip(limits, F.array(*within).alias("matches")))
+    sides = with_participants(pairs.select(*PAIR, "is_collision", at_each_limit).where(F.col("matches") > 0))
+    # A blank row per limit keeps those at which nothing is found.
+    blanks = pings.sparkSession.range(1, numPartitions=1).select(F.explode(limits).alias("max_dist_m"))
+    once_per_pair = F.col("side") == "A"
+    return (
+        sides.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("max_dist_m")
+        .agg(
+            F.sum(F.when(once_per_pair, F.col("matches")).otherwise(0)).alias("match_count"),
+            F.count_if(once_per_pair).alias("encounter_count"),
+            F.count_if(once_per_pair & F.col("is_collision")).alias("collision_count"),
+            F.count_distinct("mmsi").alias("vessel_count"),
         )
-
-    return tallies.agg(F.array(*map(totals, limits_m, within)).alias("limits")).select(F.inline_outer("limits"))
+    )
 
 
 def encounter_episodes(matches: DataFrame, max_gap_s: int = 600) -> DataFrame:
@@ -117,7 +115,8 @@ def encounters_by_ship_type(
     feed: DataFrame, rules: KeepRules = DEFAULT_RULES, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Encounters per pair of ship types when no type is excluded, which shows the types that are close by trade."""
-    search = CollisionSearch(valid_pings(feed, replace(rules, excluded_types=())), thresholds, carry=["ship_name", "ship_type"])
+    pings = valid_pings(feed, replace(rules, excluded_types=()))
+    search = CollisionSearch(pings, thresholds, carry=["ship_name", "ship_type"])
     types = {"type_low": F.least("ship_type_a", "ship_type_b"), "type_high": F.greatest("ship_type_a", "ship_type_b")}
     typed = materialize(search.verdicts.withColumns(types).select(*types, "dist_m", "is_collision"))
     counts = typed.groupBy(*types).agg(
@@ -156,4 +155,5 @@ def multi_vessel_incidents(encounters: DataFrame, max_gap_s: int = 600) -> DataF
         "component", *(F.col(name).alias(f"lead_{name}") for name in PAIR), "encounter_count"
     )
     vessels = with_participants(grouped).groupBy("component").agg(F.count_distinct("mmsi").alias("vessel_count"))
-    return grouped.select("component", *PAIR, "event_ts").join(leads.join(vessels, "component"), "component").drop("component")
+    incidents = leads.join(vessels, "component")
+    return grouped.select("component", *PAIR, "event_ts").join(incidents, "component").drop("component")

@@ -116,7 +116,8 @@ def _split_once(fixes: DataFrame, tolerance_m: float) -> DataFrame:
     first_ts, last_ts, split_ts = F.col("first.unix_ts"), F.col("last.unix_ts"), F.col("split_ts")
     replayed = interpolate(position("first.{}"), position("last.{}"), (ts - first_ts) / (last_ts - first_ts))
     is_inner = (ts > first_ts) & (ts < last_ts)
-    errors = fixes.join(materialize(ends), piece).withColumn("error", F.when(is_inner, distance_m(position(), replayed)))
+    error = F.when(is_inner, distance_m(position(), replayed))
+    errors = fixes.join(materialize(ends), piece).withColumn("error", error)
     worst = materialize(errors.groupBy(*piece).agg(F.max("error").alias("worst")).where(F.col("worst") > tolerance_m))
     candidates = errors.join(worst, piece).where(F.col("error") >= F.col("worst") - TIE_M)
     splits = materialize(candidates.groupBy(*piece).agg(F.min(ts).alias("split_ts")))

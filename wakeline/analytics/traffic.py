@@ -65,7 +65,8 @@ def cell_congestion(search: CollisionSearch) -> DataFrame:
         .groupBy(*(F.col(f"near_{name}").alias(name) for name in CELL))
         .agg(F.count("*").alias("minute_pings"), F.sum("partners").alias("candidate_count"))
     )
-    matched = search.matches.withColumns(map_cell(position("{}_a"))).groupBy(*CELL).agg(F.count("*").alias("match_count"))
+    matches = search.matches.withColumns(map_cell(position("{}_a")))
+    matched = matches.groupBy(*CELL).agg(F.count("*").alias("match_count"))
     return candidates.join(matched, list(CELL), "left").fillna({"match_count": 0})
 
 
@@ -115,10 +116,9 @@ def lane_network(
     A waypoint is the centre of the traffic in a map cell. A lane joins two waypoints when at least `min_vessels` sailed
     straight from one cell into the other. Each end says whether courses cross there and how many encounters it saw.
     """
-    sailed = with_steps(search.thinned.select("mmsi", *FIX)).where(is_plausible_step(max_gap_s, search.thresholds.max_knots))
-    steps = materialize(
-        sailed.withColumns({"prev_cell": _cell_name(position("prev_{}"), cell_deg), "cell": _cell_name(position(), cell_deg)})
-    )
+    was_sailed = is_plausible_step(max_gap_s, search.thresholds.max_knots)
+    cells = {"prev_cell": _cell_name(position("prev_{}"), cell_deg), "cell": _cell_name(position(), cell_deg)}
+    steps = materialize(with_steps(search.thinned.select("mmsi", *FIX)).where(was_sailed).withColumns(cells))
     lanes = (
         steps.where(F.col("prev_cell") != F.col("cell"))
         .groupBy(F.col("prev_cell").alias("from_waypoint"), F.col("cell").alias("to_waypoint"))

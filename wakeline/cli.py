@@ -27,7 +27,9 @@ def _search_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     options, shown = parser.add_argument_group("search parameters"), "default: %(default)s"
     circle = DEFAULT_RULES.circle
-    options.add_argument("--center", nargs=2, type=float, metavar=("LAT", "LON"), default=(circle.lat, circle.lon), help=shown)
+    options.add_argument(
+        "--center", nargs=2, type=float, metavar=("LAT", "LON"), default=(circle.lat, circle.lon), help=shown
+    )
     options.add_argument("--radius-nm", type=float, default=circle.radius_nm, help=shown)
     for defaults, names in ((DEFAULT_RULES, _RULE_LISTS), (DEFAULT_THRESHOLDS, _LIMITS)):
         for name in names:
@@ -50,7 +52,9 @@ def _thresholds(arguments: argparse.Namespace) -> Thresholds:
 def _report(arguments: argparse.Namespace) -> None:
     """Search ZIP archives of daily CSV files and write the stage, the result tables and the text report."""
     spark, output = build_session(), arguments.output
-    ranked = report_collisions(spark, arguments.archives, output, _rules(arguments), _thresholds(arguments), arguments.batches)
+    ranked = report_collisions(
+        spark, arguments.archives, output, _rules(arguments), _thresholds(arguments), arguments.batches
+    )
     print(f"{ranked.count()} likely collision(s): {output}/{REPORT_FILE}")
     results = Store(spark, f"{output}/results")
     for table in (COLLISIONS, SERIES):

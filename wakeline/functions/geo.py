@@ -33,6 +33,12 @@ def on_earth(point: Position) -> Column:
     return point.lat.between(-90.0, 90.0) & point.lon.between(-180.0, 180.0)
 
 
+def unit_vector(point: Position) -> list[Column]:
+    """A position as x, y and z on a globe of radius 1."""
+    lat, lon = F.radians(point.lat), F.radians(point.lon)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
 def _haversine(degrees: Column) -> Column:
     return F.pow(F.sin(F.radians(degrees) / 2), 2)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import MAP_CELL_DEG
-from wakeline.functions.geo import EARTH_RADIUS_M, Position
+from wakeline.functions.geo import EARTH_RADIUS_M, Position, unit_vector
 
 CELL = ("lat_cell", "lon_cell")
 
@@ -27,11 +27,6 @@ def map_cell(point: Position, cell_deg: float = MAP_CELL_DEG) -> dict[str, Colum
     return {name: F.floor(degrees / cell_deg).cast("int") for name, degrees in zip(CELL, point)}
 
 
-def _unit_vector(point: Position) -> list[Column]:
-    lat, lon = F.radians(point.lat), F.radians(point.lon)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-
-
 def _cube_key(x: Column, y: Column, z: Column) -> Column:
     return (x * _AXIS_RANGE + y) * _AXIS_RANGE + z
 
@@ -40,7 +35,7 @@ def own_cube(point: Position, side_m: float) -> Column:
     """The key of the cube that holds a position."""
     scale = EARTH_RADIUS_M / side_m
     # For a nullable join key Spark adds a null test, which would do the trigonometry a second time.
-    return F.coalesce(_cube_key(*(F.floor(axis * scale) for axis in _unit_vector(point))), F.lit(0)).alias("cube")
+    return F.coalesce(_cube_key(*(F.floor(axis * scale) for axis in unit_vector(point))), F.lit(0)).alias("cube")
 
 
 def with_cubes_in_reach(rows: DataFrame, point: Position, reach_m: float | Column, side_m: float | Column) -> DataFrame:
@@ -54,7 +49,7 @@ def with_cubes_in_reach(rows: DataFrame, point: Position, reach_m: float | Colum
         change = F.least(angle, angle * (F.sqrt(1 - axis * axis) + angle / 2))
         return F.sequence(F.floor((axis - change) * scale), F.floor((axis + change) * scale))
 
-    spread = rows.withColumns(dict(zip(axes, _unit_vector(point))))
+    spread = rows.withColumns(dict(zip(axes, unit_vector(point))))
     for axis in axes:
         spread = spread.withColumn(axis, F.explode(cubes_along(F.col(axis))))
     return spread.withColumn("cube", _cube_key(*map(F.col, axes))).drop(*axes)

@@ -47,7 +47,9 @@ def advance_matches(store: Store, thinned: DataFrame, thresholds: Thresholds) ->
 
 
 def _merge_pairs(pairs: DataFrame) -> DataFrame:
-    return closest_per_pair(pairs, match_count=F.sum("match_count"), first_ts=F.min("first_ts"), last_ts=F.max("last_ts"))
+    return closest_per_pair(
+        pairs, match_count=F.sum("match_count"), first_ts=F.min("first_ts"), last_ts=F.max("last_ts")
+    )
 
 
 def upsert_encounters(
@@ -67,7 +69,7 @@ def upsert_encounters(
         due &= ping_date > date.fromisoformat(last_day)
 
     thinned = first_ping_per_bucket(located_pings(pings).where(due), bucket_s=thresholds.bucket_s)
-    with store.load(f"through {through}"):
+    with store.load():
         matches = advance_matches(store, thinned, thresholds).withColumns(
             {"match_count": F.lit(1), "first_ts": F.least("ts_a", "ts_b"), "last_ts": event_time()}
         )
@@ -88,7 +90,8 @@ def _compare(stored: DataFrame, found: DataFrame) -> DataFrame:
         .when(old.content.eqNullSafe(new.content), "unchanged")
         .otherwise("updated")
     )
-    return _version(stored, "old").join(_version(found, "new"), list(PAIR), "full").withColumn("change_kind", change_kind)
+    both = _version(stored, "old").join(_version(found, "new"), list(PAIR), "full")
+    return both.withColumn("change_kind", change_kind)
 
 
 def _change_log(compared: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def refresh_collisions(
     """
     store = Store(pings.sparkSession, folder)
     refresh_no = store.notes["refresh_no"] = store.notes.get("refresh_no", 0) + 1
-    with store.load(f"refresh {refresh_no}"):
+    with store.load():
         found = CollisionSearch(valid_pings(pings, rules), thresholds).ranked
         compared = _compare(store.read_or_empty(COLLISIONS, found), found)
         store.append(CHANGES, _change_log(compared).withColumn("refresh_no", F.lit(refresh_no)), by="refresh_no")

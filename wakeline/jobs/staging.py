@@ -36,9 +36,11 @@ def write_stage(pings: DataFrame, stage: str, load_id: str, fresh: bool = False)
     store = Store(pings.sparkSession, stage)
     if fresh:
         store.start_over()
-    if not store.has_load(load_id):
+    finished = store.notes.setdefault("finished_loads", [])
+    if load_id not in finished:
         store.append(PINGS, pings)
-        store.commit(load_id)
+        finished.append(load_id)
+        store.commit()
 
 
 def stage_csv_files(
@@ -83,7 +85,7 @@ def stage_archives(
 
     def commit() -> None:
         store.notes.update(batches=done, missing_batches=len(wanted) - len(done))
-        store.commit("archives")
+        store.commit()
 
     due = [batch for batch in wanted if batch not in done][:max_batches]
     for batch in due:
@@ -127,8 +129,9 @@ def compact_by_day(feed: DataFrame, folder: str) -> DataFrame:
     pings = with_ping_date(feed)
     report = [name for name in pings.columns if name != "received_at"]
     reports = pings.groupBy(*report).agg(F.min("received_at").alias("received_at"))
+    in_track_order = reports.hint("rebalance", "ping_date").sortWithinPartitions("ping_date", "mmsi", "ts")
     store = Store(feed.sparkSession, folder)
-    store.replace(REPORTS, reports.select(*pings.columns).hint("rebalance", "ping_date"), by="ping_date")
+    store.replace(REPORTS, in_track_order.select(*pings.columns), by="ping_date")
     store.commit()
 
     stored = store.read(REPORTS)

@@ -1 +1 @@
-"""Models learnt from the feed with Spark MLlib or from counts. Features are aggregates, so no track is ever gathered."""
+"""Models learnt from the feed with Spark MLlib or from counts. Features are aggregates; no track is gathered."""

@@ -64,7 +64,7 @@ def train_contact_model(examples: DataFrame, folder: str) -> None:
     if store.notes["model"]:
         learner = LogisticRegression(labelCol="collided", regParam=0.05, maxIter=25, tol=1e-4)
         learner.fit(in_fixed_layout(examples, ["review_id"], count)).save(f"{folder}/{store.notes['model']}")
-    store.commit("model")
+    store.commit()
 
 
 def score_contacts(meetings: DataFrame, folder: str) -> DataFrame:

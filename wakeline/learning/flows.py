@@ -39,7 +39,9 @@ def _flow_point(circle: Circle) -> dict[str, Column]:
     }
 
 
-def flow_clusters(pings: DataFrame, clusters: int = 16, circle: Circle = DEFAULT_RULES.circle, seed: int = 1) -> DataFrame:
+def flow_clusters(
+    pings: DataFrame, clusters: int = 16, circle: Circle = DEFAULT_RULES.circle, seed: int = 1
+) -> DataFrame:
     """Give each vessel's first ping with a course per minute the `cluster_id` of its flow, by k-means.
 
     The iterations run over weighted boxes of points, whose number does not grow with the feed. The pings themselves are
@@ -52,7 +54,9 @@ def flow_clusters(pings: DataFrame, clusters: int = 16, circle: Circle = DEFAULT
     if not (count := boxes.count()):
         return points.select("mmsi", "unix_ts", F.lit(0).alias("cluster_id"))
     # The default block solver fails when there are fewer distinct points than clusters.
-    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=25, tol=0.005, seed=seed)
+    learner = KMeans(
+        k=clusters, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=25, tol=0.005, seed=seed
+    )
     model = learner.fit(in_fixed_layout(boxes, [f"{axis}_box" for axis in axes], count))
     return model.transform(points.select("mmsi", "unix_ts", feature_vector(list(map(F.col, axes))))).drop("features")
 
@@ -63,7 +67,8 @@ def anomaly_scores(pings: DataFrame) -> DataFrame:
     Surprise is the negative log of the motion's share among the others' pings in the cell, with add-one smoothing.
     """
     thinned = first_ping_per_bucket(pings.where(has_speed() & has_course()), "sog", "cog")
-    motion = F.floor(F.col("cog") / _SECTOR_DEG) * _BANDS + F.least(F.floor(F.col("sog") / _BAND_KNOTS), F.lit(_BANDS - 1))
+    speed_band = F.least(F.floor(F.col("sog") / _BAND_KNOTS), F.lit(_BANDS - 1))
+    motion = F.floor(F.col("cog") / _SECTOR_DEG) * _BANDS + speed_band
     described = thinned.withColumns(map_cell(position()) | {"motion": motion, "ping_date": utc_date(F.col("unix_ts"))})
     tallies = materialize(described.groupBy(*CELL, "motion", "mmsi", "ping_date").agg(F.count("*").alias("pings")))
 

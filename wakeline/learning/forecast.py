@@ -70,14 +70,18 @@ def _fit_blend(cases: DataFrame) -> list[float]:
         for axis, way in ways.items()
     ]
     examples = cases.select((1 / (1 + (miss_m / _MISS_SCALE_M) ** 2)).alias("weight"), F.inline(F.array(*per_axis)))
-    examples = examples.where(F.abs("reported") > 1).select("weight", "label", feature_vector(list(map(F.col, _ESTIMATES))))
+    examples = examples.where(F.abs("reported") > 1).select(
+        "weight", "label", feature_vector(list(map(F.col, _ESTIMATES)))
+    )
     if examples.count() < 10 * len(_ESTIMATES):
         return [float(name == "reported") for name in _ESTIMATES]
     learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-3)
     return learner.fit(examples).coefficients.toArray().round(6).tolist()
 
 
-def forecast_positions(pings: DataFrame, buckets_ahead: int = 10, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def forecast_positions(
+    pings: DataFrame, buckets_ahead: int = 10, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Predict, for each thinned ping of the held-out vessels, the position at its ping `buckets_ahead` later.
 
     The model is a blend of three dead reckonings, weighted by least squares on the other vessels. Of the later ping

@@ -59,4 +59,6 @@ def predict_ship_types(feed: DataFrame, seed: int = 1) -> DataFrame:
         examples = in_fixed_layout(labelled.where(F.col("label") >= 0), ["mmsi"], sum(row.vessels for row in commonest))
         forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=seed)
         predicted = forest.fit(examples).transform(vessels.where(~trains))
-    return predicted.select("mmsi", "known_type", F.get(classes, F.col("prediction").cast("int")).alias("predicted_type"))
+    return predicted.select(
+        "mmsi", "known_type", F.get(classes, F.col("prediction").cast("int")).alias("predicted_type")
+    )

@@ -54,8 +54,8 @@ def _labels(edges: DataFrame, depth: int = 0) -> DataFrame:
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, a label shared by exactly those rows whose nodes are joined by a chain of edges.
 
-    Nodes are numbers or strings; `edges` has a `source` and a `target`. In each pass every node merges into the neighbour
-    with the least hash, which shrinks even a long chain by a constant factor and needs only aggregates and joins. One
-    task finishes the graph once it has been counted to be small.
+    Nodes are numbers or strings; `edges` has a `source` and a `target`. In each pass every node merges into the
+    neighbour with the least hash, which shrinks even a long chain by a constant factor and needs only aggregates and
+    joins. One task finishes the graph once it has been counted to be small.
     """
     return _relabel(rows.withColumn("component", F.col(node)), "component", _labels(edges.select("source", "target")))

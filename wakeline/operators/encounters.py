@@ -55,11 +55,12 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 
 def with_participants(encounters: DataFrame, *fields: str) -> DataFrame:
     """Repeat each encounter for `side` 'A' and 'B', adding that side's `mmsi` and other `fields` without suffix."""
-    sides = [
-        F.struct(F.lit(side.upper()).alias("side"), *(F.col(f"{name}_{side}").alias(name) for name in ("mmsi", *fields)))
-        for side in SIDES
-    ]
-    return encounters.select("*", F.inline(F.array(*sides)))
+
+    def participant(side: str) -> Column:
+        own = (F.col(f"{name}_{side}").alias(name) for name in ("mmsi", *fields))
+        return F.struct(F.lit(side.upper()).alias("side"), *own)
+
+    return encounters.select("*", F.inline(F.array(*map(participant, SIDES))))
 
 
 def with_verdicts(encounters: DataFrame, vessels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -33,7 +33,8 @@ def _vessel_lines(side: str) -> list[Column]:
 
 def _numbered(first_no: Column, lines: list[Column]) -> list[Column]:
     return [
-        F.struct((first_no + index).cast("long").alias("line_no"), line.alias("line")) for index, line in enumerate(lines)
+        F.struct((first_no + index).cast("long").alias("line_no"), line.alias("line"))
+        for index, line in enumerate(lines)
     ]
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import MAP_CELL_DEG
-from wakeline.functions.geo import distance_m, may_be_within, position
+from wakeline.functions.geo import EARTH_RADIUS_M, distance_m, may_be_within, position, unit_vector
 from wakeline.functions.grid import CELL, MIN_CUBE_M, map_cell, own_cube, with_cubes_in_reach
 from wakeline.functions.times import time_bucket
+from wakeline.operators.grouping import collapse_copies, least_row
 from wakeline.runtime import CROWD_ROWS, materialize, shuffle_tasks
 
 # Wider cubes and longer periods mean fewer copies of each row to shuffle, but more pairs to rule out. A copy costs
@@ -19,6 +21,9 @@ _USUAL_CUBE_M = 1000.0
 _LEAST_REACHES_PER_CUBE, _MOST_REACHES_PER_CUBE = 3, 8
 _LAGS_PER_PERIOD = 3
 
+# More than floating-point error can put between a distance from the chord and one from the haversine.
+_CHORD_MARGIN_M = 1e-3
+
 
 def cube_side_m(reach_m: float) -> float:
     return max(min(_USUAL_CUBE_M, _MOST_REACHES_PER_CUBE * reach_m), _LEAST_REACHES_PER_CUBE * reach_m, MIN_CUBE_M)
@@ -64,7 +69,8 @@ def candidate_pairs(
     side_m = cube_side_m(reach_m)
     ping = F.struct(*(name for name in pings.columns if name not in scope))
     max_lag = max(map(abs, bucket_offsets))
-    own_period, last_period = (time_bucket(F.col("bucket") + lag, _LAGS_PER_PERIOD * max_lag or 1) for lag in (0, max_lag))
+    buckets_per_period = max(_LAGS_PER_PERIOD * max_lag, 1)
+    own_period, last_period = (F.floor((F.col("bucket") + lag) / buckets_per_period) for lag in (0, max_lag))
     residents = pings.select(*scope, own_cube(position(), side_m), own_period.alias("period"), ping.alias("resident"))
     # Of two pings the earlier visits the later, which saves copies; the sides are put in id order afterwards.
     visitors = with_cubes_in_reach(pings, position(), reach_m, side_m).select(
@@ -94,20 +100,73 @@ def near_pairs(
     return candidate_pairs(pings, max_dist_m, bucket_offsets, scope).where(F.col("dist_m") <= max_dist_m)
 
 
-def pings_near_scenes(pings: DataFrame, scenes: DataFrame, max_dist_m: float, bucket_s: int) -> DataFrame:
-    """Join each scene to the pings within `max_dist_m` of it from its `from_ts` to its `to_ts`, adding `dist_m`.
+def _count_neighbours(pings: DataFrame, max_dist_m: float, side_m: float) -> DataFrame:
+    """Add each ping's `neighbour_count`, and a `reach_m` just beyond its nearest neighbour.
+
+    The chord between two unit vectors grows with their distance and takes no trigonometry. A ping also meets itself,
+    which keeps the row of a vessel that is alone.
+    """
+    own, other = ("x", "y", "z"), ("other_x", "other_y", "other_z")
+    vector = unit_vector(position())
+    residents = pings.withColumns(dict(zip(own, vector))).select("*", own_cube(position(), side_m))
+    visitors = with_cubes_in_reach(pings.withColumns(dict(zip(other, vector))), position(), max_dist_m, side_m)
+    visitors = visitors.select("cube", "bucket", F.col("mmsi").alias("other_mmsi"), *other)
+
+    x, y, z = (F.col(one) - F.col(another) for one, another in zip(own, other))
+    chord = F.sqrt(x * x + y * y + z * z)
+    least_chord = F.min(F.when(F.col("mmsi") != F.col("other_mmsi"), chord))
+    reach_m = 2 * EARTH_RADIUS_M * F.asin(least_chord / 2) + _CHORD_MARGIN_M
+    return (
+        join_crowds(residents, visitors, ["cube", "bucket"])
+        .where(chord <= 2 * math.sin(min(max_dist_m / EARTH_RADIUS_M, math.pi) / 2))
+        .groupBy(*pings.columns)
+        .agg((F.count("*") - 1).alias("neighbour_count"), reach_m.alias("reach_m"))
+    )
+
+
+def nearest_neighbours(pings: DataFrame, max_dist_m: float) -> DataFrame:
+    """Per vessel and bucket: the `neighbour_count` within `max_dist_m`, the `nearest_mmsi` and its `dist_m`.
 
-    A scene lies at `scene_lat`, `scene_lon`. Only the scenes are copied, once per cube and `bucket_s` that they reach.
+    `pings` holds one position per `mmsi` and `bucket`, and should be materialized. Pairs are folded into two numbers
+    per ping as they arise; keeping an id as well would make Spark sort them all. A second search, which reaches no
+    farther than the nearest neighbour, then finds the smallest id at that distance.
     """
     side_m = cube_side_m(max_dist_m)
+    counted = materialize(_count_neighbours(pings, max_dist_m, side_m))
+    is_alone = F.col("neighbour_count") == 0
+    seekers = with_cubes_in_reach(counted.where(~is_alone), position(), F.col("reach_m"), side_m)
+    others = pings.select("*", own_cube(position(), side_m)).withColumnsRenamed(
+        {name: f"nearest_{name}" for name in ("mmsi", "lat", "lon")}
+    )
+    positions = position(), position("nearest_{}")
+    contenders = (
+        join_crowds(others, seekers, ["cube", "bucket"])
+        .where(may_be_within(*positions, F.col("reach_m")) & (F.col("mmsi") != F.col("nearest_mmsi")))
+        .withColumn("dist_m", distance_m(*positions))
+        .where(F.col("dist_m") <= F.col("reach_m"))
+    )
+    keys = ["mmsi", "bucket", "neighbour_count"]
+    nearest = least_row(contenders, keys, ["dist_m", "nearest_mmsi"]).select(*keys, "nearest_mmsi", "dist_m")
+    return nearest.unionByName(counted.where(is_alone).select(*keys), allowMissingColumns=True)
+
+
+def pings_near_scenes(pings: DataFrame, scenes: DataFrame, max_dist_m: float, bucket_s: int) -> DataFrame:
+    """Join each scene to the distinct pings within `max_dist_m` of it, adding their `copies` and `dist_m`.
+
+    A scene lies at `scene_lat`, `scene_lon` and lasts from `from_ts` to `to_ts`. It is copied once for each cube and
+    `bucket_s` that it reaches, and only the pings in those are shuffled.
+    """
+    side_m, keys = cube_side_m(max_dist_m), ["cube", "bucket"]
     buckets = F.sequence(time_bucket(F.col("from_ts"), bucket_s), time_bucket(F.col("to_ts"), bucket_s))
-    reach = with_cubes_in_reach(scenes, position("scene_{}"), max_dist_m, side_m).withColumn("bucket", F.explode(buckets))
+    in_reach = with_cubes_in_reach(scenes, position("scene_{}"), max_dist_m, side_m)
+    visitors = materialize(in_reach.withColumn("bucket", F.explode(buckets)))
     placed = pings.select("*", own_cube(position(), side_m), time_bucket(F.col("unix_ts"), bucket_s).alias("bucket"))
+    residents = materialize(collapse_copies(placed.join(visitors.select(*keys).distinct(), keys, "left_semi")))
     return (
-        placed.join(materialize(reach), ["cube", "bucket"])
+        join_crowds(residents, visitors, keys)
         .withColumn("dist_m", distance_m(position(), position("scene_{}")))
         .where(F.col("unix_ts").between(F.col("from_ts"), F.col("to_ts")) & (F.col("dist_m") <= max_dist_m))
-        .drop("cube", "bucket")
+        .drop(*keys)
     )
 
 

@@ -63,7 +63,8 @@ def _scan_blocks(blocks: DataFrame, keys: Sequence[str], step: Step, results: St
         fixes = list(zip(*(frame[name].tolist() for name in FIX)))
         entries, exits, rows = frame["_entry"].to_numpy(), np.full(len(frame), None), []
         for start, end in zip(starts, [*starts[1:], len(frame)]):
-            block_rows, exits[end - 1] = step(fixes[start:end], None if entries[start] is None else entries[start].tolist())
+            entry = None if entries[start] is None else entries[start].tolist()
+            block_rows, exits[end - 1] = step(fixes[start:end], entry)
             rows += block_rows
         return frame.assign(**dict(zip(names, zip(*rows))), _exit=exits)
 
@@ -102,10 +103,9 @@ def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, results: str)
     def states_of(*scans: DataFrame) -> DataFrame:
         ends = (scan.where(F.col("_exit").isNotNull()).select(*block, "_entry", "_exit") for scan in scans)
         due = F.lag("_exit").over(Window.partitionBy(*keys).orderBy("_block"))
-        states = reduce(DataFrame.union, ends).withColumn("_due", due)
-        return materialize(
-            states.select(*block, F.col("_due").alias("_entry"), "_exit", F.equal_null("_due", "_entry").alias("_settled"))
-        )
+        compared = reduce(DataFrame.union, ends).withColumn("_due", due)
+        handed_on = {"_settled": F.equal_null("_due", "_entry"), "_entry": F.col("_due")}
+        return materialize(compared.withColumns(handed_on).drop("_due"))
 
     states = states_of(scan_afresh(blocks, block))
     while not (unsettled := states.where(~F.col("_settled"))).isEmpty():

@@ -49,7 +49,8 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], names: Mapping[str, st
     sliced = with_slice(rows, order[0]).repartition(*keys, SLICE)
     ends = sliced.groupBy(*keys, SLICE).agg(outermost(F.struct(*order)).alias("_end"))
     end_values = F.struct(*(F.col("_end")[name].alias(name) for name in names))
-    handed_over = ends.select(*keys, SLICE, shift(end_values).over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_outer"))
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    handed_over = ends.select(*keys, SLICE, shift(end_values).over(by_slice).alias("_outer"))
     inside = sliced.withColumn("_inner", shift(F.struct(*names)).over(within_slice(keys, *order)))
     neighbour = F.coalesce("_inner", "_outer")
     return inside.join(handed_over, [*keys, SLICE], "left").select(
@@ -112,7 +113,9 @@ def summarise_runs(
     )
     opens_run = (F.col("_piece") > 0).cast("long")
     numbered = with_running(materialize(pieces), keys, ["_piece"], run_no=(F.sum, opens_run))
-    return numbered.groupBy(*keys, "run_no").agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+    return numbered.groupBy(*keys, "run_no").agg(
+        *(combine(name).alias(name) for name, (combine, _) in measures.items())
+    )
 
 
 def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ PREVIOUS_FIX = {"unix_ts": "prev_ts", "lat": "prev_lat", "lon": "prev_lon"}
 
 
 def one_fix_per_second(pings: DataFrame, *ties: str) -> DataFrame:
-    """Keep each vessel's least position per second. However many boats share an id, it has 86,400 fixes a day at most."""
+    """Keep each vessel's least position per second: at most 86,400 a day, however many boats share its id."""
     return least_row(pings, ["mmsi", "unix_ts"], ["lat", "lon", *ties])
 
 

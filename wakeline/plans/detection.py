@@ -25,7 +25,9 @@ def first_ping_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thinned ping once for each of the 27 map cells and minutes around it."""
     thinned = first_ping_per_bucket(spark, data_dir)
-    return proximity.neighbor_cells(thinned, (-1, 0, 1)).select("mmsi", "unix_ts", "near_lat_cell", "near_lon_cell", "near_bucket")
+    return proximity.neighbor_cells(thinned, (-1, 0, 1)).select(
+        "mmsi", "unix_ts", "near_lat_cell", "near_lon_cell", "near_bucket"
+    )
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_encounters_one_sided(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encounters when the smaller id may not report in the earlier minute, to reproduce runs made with that rule."""
+    """The encounters if the smaller id may not report in the earlier minute, to repeat runs made with that rule."""
     return search_feed(spark, data_dir, Thresholds(bucket_offsets=(0, 1))).encounters
 
 

@@ -29,7 +29,8 @@ def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text records of every daily file, each read by its own header."""
-    return _with_landed_id(read_csv_records(spark, land_day_files(read_table(spark, data_dir, "ais_day_files"))), "file")
+    folder = land_day_files(read_table(spark, data_dir, "ais_day_files"))
+    return _with_landed_id(read_csv_records(spark, folder), "file")
 
 
 def archive_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:

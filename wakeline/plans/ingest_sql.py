@@ -29,7 +29,8 @@ def _fields(line: str) -> str:
 _BOUND = ", ".join(f"fields[list_position(names, '{header}')] AS {name}" for name, header in RECORD_HEADERS.items())
 _DAY_FILE_RECORDS = f"""
     WITH files AS (
-        SELECT * EXCLUDE (csv_text), [rtrim(line, chr(13)) FOR line IN split(ltrim(csv_text, chr(65279)), chr(10))] AS lines
+        SELECT * EXCLUDE (csv_text),
+               [rtrim(line, chr(13)) FOR line IN split(ltrim(csv_text, chr(65279)), chr(10))] AS lines
         FROM ais_day_files),
     lines AS (SELECT * EXCLUDE (lines), lines[1] AS header, unnest(lines[2:]) AS line FROM files)
     SELECT file_id, file_name, delivered_at, {_BOUND}
@@ -56,7 +57,8 @@ POSITIVE_SPEED_FILTER = _PINGS_WHERE + KEEP_RULES["speed"]
 INGEST_PINGS = f"{PING_PROJECTION} WHERE {is_valid()}"
 
 _REASONS = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{name}'" for name, holds in KEEP_RULES.items())
-INGEST_QUARANTINE = f"SELECT {RECORD_COLUMNS}, CASE {_REASONS} END AS reason FROM ({_TYPED_REPORTS}) WHERE reason NOTNULL"
+INGEST_QUARANTINE = f"""
+    SELECT {RECORD_COLUMNS}, CASE {_REASONS} END AS reason FROM ({_TYPED_REPORTS}) WHERE reason NOTNULL"""
 
 PARQUET_STAGE_WRITE = f"SELECT {PING_COLUMNS} FROM ({VALID})"
 PARQUET_STAGE_SCAN = f"SELECT {utc_date()} AS ping_date, {PING_SUMMARY} FROM ({VALID}) GROUP BY 1"

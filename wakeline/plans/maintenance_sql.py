@@ -20,7 +20,8 @@ STAGE_REPLACE_REDELIVERED_FILES = f"""
     SEMI JOIN ({first_per(UNBROKEN_DELIVERIES, "file_name", _LATEST_FIRST)}) USING (file_id)"""
 
 STAGE_UPSERT_PINGS = f"""
-    SELECT {PING_COLUMNS}, file_id FROM ({first_per(DAY_FILE_PINGS, "mmsi, unix_ts", f"{_LATEST_FIRST}, {PING_COLUMNS}")})"""
+    SELECT {PING_COLUMNS}, file_id
+    FROM ({first_per(DAY_FILE_PINGS, "mmsi, unix_ts", f"{_LATEST_FIRST}, {PING_COLUMNS}")})"""
 
 STAGE_COMPACT_BY_DAY = f"""
     WITH reports AS (
@@ -42,6 +43,7 @@ COLLISION_TABLE_REFRESH = f"""
     SELECT mmsi_a, mmsi_b,
            CASE WHEN was.dist_m IS NULL THEN 'added' WHEN now.dist_m IS NULL THEN 'retracted'
                 WHEN was.content IS DISTINCT FROM now.content THEN 'updated' ELSE 'unchanged' END AS change_kind,
-           was.event_ts AS old_event_ts, now.event_ts AS new_event_ts, was.dist_m AS old_dist_m, now.dist_m AS new_dist_m
+           was.event_ts AS old_event_ts, now.event_ts AS new_event_ts,
+           was.dist_m AS old_dist_m, now.dist_m AS new_dist_m
     FROM ({search(f"{VALID} AND received_ts <= ({_HALFWAY})")} {_VERSION}) was
     FULL JOIN ({SEARCH} {_VERSION}) now USING (mmsi_a, mmsi_b)"""

@@ -31,7 +31,8 @@ EXACT_VESSELS_PER_CELL = f"""
 
 EXACT_ROLLING_AREA_VESSELS = f"""
     WITH seen AS (SELECT DISTINCT area_id, ts::DATE AS seen_on, mmsi FROM ({LOCATED}) JOIN study_areas ON {IN_AREA})
-    SELECT area_id, ping_date, count(DISTINCT mmsi) FILTER (seen_on = ping_date) AS on_day, count(DISTINCT mmsi) AS in_week
+    SELECT area_id, ping_date,
+           count(DISTINCT mmsi) FILTER (seen_on = ping_date) AS on_day, count(DISTINCT mmsi) AS in_week
     FROM (SELECT DISTINCT area_id, seen_on AS ping_date FROM seen) JOIN seen USING (area_id)
     WHERE ping_date - seen_on BETWEEN 0 AND 6 GROUP BY ALL"""
 
@@ -54,11 +55,13 @@ KNOWN_SHIP_TYPES = f"""
     WITH votes AS (
         SELECT mmsi, nullif(nullif(lower(trim(ship_type, ' ')), ''), 'undefined') AS spelling, count(*) AS pings
         FROM ({LOCATED} AND sog > 0 AND sog < 102.3e0) GROUP BY ALL)
-    SELECT mmsi, first(spelling ORDER BY spelling IS NULL, pings DESC, spelling) AS known_type FROM votes GROUP BY mmsi"""
+    SELECT mmsi, first(spelling ORDER BY spelling IS NULL, pings DESC, spelling) AS known_type
+    FROM votes GROUP BY mmsi"""
 
 FORECAST_CASES = f"""{SEARCH}
     SELECT a.mmsi, a.unix_ts, b.unix_ts AS target_ts, a.lat, a.lon, b.lat AS true_lat, b.lon AS true_lon
-    FROM thinned a JOIN thinned b ON a.mmsi = b.mmsi AND b.bucket = a.bucket + 10 WHERE right(a.mmsi, 1) IN ('0', '5')"""
+    FROM thinned a JOIN thinned b ON a.mmsi = b.mmsi AND b.bucket = a.bucket + 10
+    WHERE right(a.mmsi, 1) IN ('0', '5')"""
 
 FLOW_POINTS = f"""
     SELECT mmsi, unix_ts, (lat - 55.225) * 1.2 AS y, (lon - 14.245) * 0.685 AS x,

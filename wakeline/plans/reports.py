@@ -45,7 +45,9 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def utc_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's two times as UTC text, and its minute."""
     times = (labels.second_label(F.col(f"ts_{side}")).alias(f"time_{side}") for side in SIDES)
-    return search_nameless(spark, data_dir).encounters.select(*PAIR, *times, labels.minute_label(F.col("ts_a")).alias("minute_a"))
+    return search_nameless(spark, data_dir).encounters.select(
+        *PAIR, *times, labels.minute_label(F.col("ts_a")).alias("minute_a")
+    )
 
 
 def measure_labels(spark: SparkSession, data_dir: str) -> DataFrame:

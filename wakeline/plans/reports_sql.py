@@ -26,8 +26,8 @@ def _vessel_lines(side: str) -> str:
 COLLISION_REPORT = f"""{SEARCH},
     entries AS (
         SELECT collision_rank,
-               ['', '  [' || collision_rank || '] Distance : ' || {_DISTANCE}, {_vessel_lines("A")}, {_vessel_lines("B")}]
-               AS entry
+               ['', '  [' || collision_rank || '] Distance : ' || {_DISTANCE},
+                {_vessel_lines("A")}, {_vessel_lines("B")}] AS entry
         FROM ranked),
     report AS (
         SELECT [repeat('=', 62), '  COLLISIONS — ' || count(*) || ' CANDIDATE(S)', repeat('=', 62)]
@@ -40,7 +40,8 @@ REPORT_TEXT_SINK = f"SELECT line FROM ({COLLISION_REPORT})"
 DISPLAY_NAMES = f"{SEARCH} SELECT mmsi_a, mmsi_b, {_name('a')} AS name_a, {_name('b')} AS name_b FROM encounters"
 
 UTC_LABELS = f"""{SEARCH}
-    SELECT mmsi_a, mmsi_b, {_time("a")} AS time_a, {_time("b")} AS time_b, {_time("a", "%Y-%m-%d %H:%M UTC")} AS minute_a
+    SELECT mmsi_a, mmsi_b, {_time("a")} AS time_a, {_time("b")} AS time_b,
+           {_time("a", "%Y-%m-%d %H:%M UTC")} AS minute_a
     FROM encounters"""
 
 MEASURE_LABELS = f"""{SEARCH}

@@ -20,7 +20,9 @@ from wakeline.streaming.feed import run_available
 from wakeline.streaming.replay import replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., list[DataStreamWriter]], **inputs: DataFrame) -> str:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[..., list[DataStreamWriter]], **inputs: DataFrame
+) -> str:
     folder = scratch_folder(spark, "stream")
     replay(read_table(spark, data_dir, "ais_pings"), lambda feed: job(feed, folder=folder, **inputs))
     return folder

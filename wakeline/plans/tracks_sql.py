@@ -54,7 +54,9 @@ MOVING_VESSELS = f"""
 
 CLEAN_TRACKS = f"{SEARCH} SELECT {PING_COLUMNS} FROM tracks"
 
-_REQUESTS = "SELECT request_id, mmsi, epoch(center_ts)::BIGINT AS centre, coalesce(window_s, 600) AS reach FROM track_requests"
+_REQUESTS = """
+    SELECT request_id, mmsi, epoch(center_ts)::BIGINT AS centre, coalesce(window_s, 600) AS reach
+    FROM track_requests"""
 
 TRACK_SLICES = f"""
     SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY unix_ts, lat, lon) AS seq,

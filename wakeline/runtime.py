@@ -40,7 +40,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-SLICE_SECONDS = Setting("spark.wakeline.sliceSeconds", 3600)
+SLICE_SECONDS = Setting("spark.wakeline.sliceSeconds", 900)
 CROWD_ROWS = Setting("spark.wakeline.crowdRows", 500)
 TASK_ROWS = Setting("spark.wakeline.taskRows", 250_000)
 MEMBER_BYTES = Setting("spark.wakeline.memberBytes", 256 << 20)
@@ -48,7 +48,7 @@ TABLE_SHARDS = Setting("spark.wakeline.tableShards", 8)
 
 
 def build_session(app_name: str = "wakeline", options: dict[str, str] | None = None) -> SparkSession:
-    """The active session as it is, or a new one. Master, memory and shuffle size come from `spark-submit` or `options`."""
+    """The active session as it is, or a new one whose master and sizing come from `spark-submit` or `options`."""
     builder = SparkSession.builder.appName(app_name).config(map=_SESSION_OPTIONS | (options or {}))
     return SparkSession.getActiveSession() or builder.getOrCreate()
 

@@ -65,17 +65,27 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in this folder that matches a glob pattern. The others never leave the JVM."""
+        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
+        in_order = self._fs.globStatus(self._hadoop.fs.Path(f"{folder}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def move_to(self, target: SharedPath) -> None:
+        """Take a name that nothing has yet."""
+        if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
     def publish(self, name: str, text: str) -> None:
         """Add a new file to this folder, so that readers see all of it or nothing."""
-        draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
+        draft = self / f".draft-{uuid.uuid4().hex}"
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self._fs.exists(target._path) or not self._fs.rename(draft._path, target._path):
-            raise FileExistsError(str(target))
+        draft.move_to(self / name)
 
     def fill_from(self, sources: Iterable[SharedPath]) -> None:
         """Make the bytes of other files, end to end, the content of this one. They are streamed, not held."""

@@ -3,7 +3,7 @@
 Plain Parquet has no atomic overwrite. So every write goes to a new version folder, and a load ends by adding one
 small JSON file to `_loads` that lists the folders now in force:
 
-    <store>/_loads/00000002-<digest of the load id>.json
+    <store>/_loads/0000000002.json
     <store>/<table>/version=<unique>/[<column>=<value>/]part-*.parquet
 
 A load that stops earlier leaves only folders that nothing lists. Nothing is ever deleted here, so readers of an
@@ -12,7 +12,6 @@ earlier state are safe; `unused_folders` tells a retention job what it can take.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -28,11 +27,6 @@ from wakeline.sources.filesystem import SharedPath
 _WHOLE_TABLE = ""
 
 
-def _load_suffix(load_id: str) -> str:
-    """Load ids can be long paths, so file names carry a digest; a listing then tells which loads are finished."""
-    return f"-{hashlib.sha256(load_id.encode()).hexdigest()[:32]}.json"
-
-
 def partition_values(rows: DataFrame, by: str) -> list[str]:
     """The distinct values of a partition column, spelled as in folder names."""
     return [row[by] for row in rows.select(F.col(by).cast("string")).distinct().collect()]
@@ -49,16 +43,12 @@ class Store:
         self._spark = spark
         self._root = SharedPath(spark, folder)
         self._log = self._root / "_loads"
-        self._loads = self._log.names()
-        state = json.loads((self._log / self._loads[-1]).read_text()) if self._loads else {}
+        latest = self._log.last_name("[0-9]*.json")
+        state = json.loads((self._log / latest).read_text()) if latest else {}
+        self._commits: int = state.get("commits", 0)
         self._tables: dict[str, dict] = state.get("tables", {})
-        self._forgotten_loads: int = state.get("forgotten_loads", 0)
         self.notes: dict = state.get("notes", {})
 
-    def has_load(self, load_id: str) -> bool:
-        wanted = _load_suffix(load_id)
-        return any(name.endswith(wanted) for name in self._loads[self._forgotten_loads :])
-
     def has_table(self, table: str) -> bool:
         return table in self._tables
 
@@ -69,13 +59,14 @@ class Store:
         return [f"{root}/{table}/{folder}" for part in chosen for folder in stored.get(part, [])]
 
     def unused_folders(self) -> list[str]:
-        """The version folders of which nothing is in force any more, or never was."""
+        """The data folders that are no longer in force, or never were. Those of a running load count as unused."""
         unused = []
         for table in self._root.names():
-            parts = self._tables.get(table, {}).get("parts", {})
-            in_force = {folder.partition("/")[0] for folders in parts.values() for folder in folders}
-            versions = (name for name in (self._root / table).names() if name.startswith("version="))
-            unused += [f"{self._root}/{table}/{name}" for name in versions if name not in in_force]
+            in_force = set(self.folders(table)) if self.has_table(table) else set()
+            table_root = self._root / table
+            for version in (table_root / name for name in table_root.names() if name.startswith("version=")):
+                parts = [f"{version}/{name}" for name in version.names() if "=" in name]
+                unused += [folder for folder in parts or [str(version)] if folder not in in_force]
         return unused
 
     def read(self, table: str, parts: Iterable | None = None) -> DataFrame:
@@ -118,8 +109,8 @@ class Store:
             self._tables.get(table, {}).get("parts", {}).pop(str(part), None)
 
     def start_over(self) -> None:
-        """Forget all tables, notes and finished loads. Readers see the earlier state until the next commit."""
-        self._tables, self.notes, self._forgotten_loads = {}, {}, len(self._loads)
+        """Forget all tables and notes. Readers see the earlier state until the next commit."""
+        self._tables, self.notes = {}, {}
 
     def replace(self, table: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet") -> None:
         """Make these rows all that a table holds."""
@@ -142,18 +133,18 @@ class Store:
             self.retire(table, touched)
             self.append(table, combine(stored.union(updates)).hint("rebalance", by), by)
 
-    def commit(self, load_id: str = "load") -> None:
-        """Put all changes since the last commit in force, and record the load as finished."""
-        if self._log.names() != self._loads:
-            raise RuntimeError(f"another writer has changed {self._root}; run this load again")
-        name = f"{len(self._loads) + 1:08d}{_load_suffix(load_id)}"
-        state = {"load": load_id, "tables": self._tables, "notes": self.notes, "forgotten_loads": self._forgotten_loads}
-        self._log.publish(name, json.dumps(state))
-        self._loads.append(name)
+    def commit(self) -> None:
+        """Put all changes since the last commit in force."""
+        state = {"commits": self._commits + 1, "tables": self._tables, "notes": self.notes}
+        try:
+            self._log.publish(f"{state['commits']:010d}.json", json.dumps(state))
+        except FileExistsError as error:
+            raise RuntimeError(f"another writer has changed {self._root}; run this load again") from error
+        self._commits += 1
 
     @contextmanager
-    def load(self, load_id: str = "load") -> Iterator[None]:
+    def load(self) -> Iterator[None]:
         """Commit the enclosed changes unless they fail, and free the scratch space that they took."""
         with temporary_scratch(self._spark):
             yield
-            self.commit(load_id)
+            self.commit()

@@ -60,7 +60,7 @@ def _thinned(feed: DataFrame, rules: KeepRules, thresholds: Thresholds) -> DataF
 def alert_on_proximity(
     feed: DataFrame, folder: str, rules: KeepRules = DEFAULT_RULES, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> list[DataStreamWriter]:
-    """Append an alert for each match of two thinned, valid pings. Tracks are not cleaned, as that needs their future."""
+    """Append an alert for each match of two thinned, valid pings. Tracks are not cleaned: that needs their future."""
 
     def check(store: Store, thinned: DataFrame) -> None:
         store.append(ALERTS, advance_matches(store, thinned, thresholds).select(*PAIR, "ts_a", "ts_b", "dist_m"))
@@ -69,7 +69,8 @@ def alert_on_proximity(
 
 
 def read_proximity_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return Store(spark, folder).read_or_empty(ALERTS, "mmsi_a string, mmsi_b string, ts_a bigint, ts_b bigint, dist_m double")
+    columns = "mmsi_a string, mmsi_b string, ts_a bigint, ts_b bigint, dist_m double"
+    return Store(spark, folder).read_or_empty(ALERTS, columns)
 
 
 def watch_collisions(
@@ -97,7 +98,9 @@ def watch_collisions(
 
 
 def read_watch_list(spark: SparkSession, folder: str) -> DataFrame:
-    columns = "mmsi_a string, mmsi_b string, event_ts bigint, dist_m double, moved_a boolean, moved_b boolean, status string"
+    columns = (
+        "mmsi_a string, mmsi_b string, event_ts bigint, dist_m double, moved_a boolean, moved_b boolean, status string"
+    )
     pairs = Store(spark, folder).read_or_empty(WATCH_LIST, columns)
     return pairs.select(*PAIR, "event_ts", "dist_m", "moved_a", "moved_b", "status")
 

@@ -17,7 +17,7 @@ ON_TIME_S = 600
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return with_feed_seconds(spark.readStream.schema(FEED_SCHEMA).parquet(folder))
+    return with_feed_seconds(spark.readStream.schema(FEED_SCHEMA).parquet(folder, recursiveFileLookup=True))
 
 
 def is_on_time() -> Column:
@@ -32,7 +32,7 @@ def on_time_pings(feed: DataFrame, counts: Column) -> DataFrame:
     heartbeat, which lets results come out when the feed is quiet or has ended.
     """
     counted_ts = F.when(counts & is_on_time(), F.col("ts"))
-    clocked = feed.withColumn("_counted_ts", counted_ts).withColumn("event_time", F.coalesce("_counted_ts", "received_at"))
+    clocked = feed.withColumns({"_counted_ts": counted_ts, "event_time": F.coalesce(counted_ts, "received_at")})
     # Naming the event time in the filter keeps Spark from moving it ahead of the watermark.
     return (
         clocked.withWatermark("event_time", f"{ON_TIME_S + 1} seconds")
@@ -49,7 +49,8 @@ def per_vessel_bucket(pings: DataFrame, bucket_s: int, *keys: str, **measures: C
     """
     windows = pings.groupBy("mmsi", *keys, F.window("event_time", f"{bucket_s} seconds"))
     bucket = F.floor(F.unix_seconds("window.start") / bucket_s).alias("bucket")
-    return windows.agg(*(value.alias(name) for name, value in measures.items())).select("mmsi", *keys, bucket, *measures)
+    aggregated = windows.agg(*(value.alias(name) for name, value in measures.items()))
+    return aggregated.select("mmsi", *keys, bucket, *measures)
 
 
 def into_store(
@@ -58,13 +59,14 @@ def into_store(
     """A writer that lets `apply` change a store with each batch that has rows, exactly once and all at once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store, load_id = Store(batch.sparkSession, folder), f"batch {batch_id}"
+        store = Store(batch.sparkSession, folder)
         with temporary_scratch(batch.sparkSession):
             # A batch is computed even if it was applied before a restart, because that is what saves Spark's state.
             rows = materialize(batch)
-            if not store.has_load(load_id) and not rows.isEmpty():
+            if batch_id > store.notes.get("last_batch", -1) and not rows.isEmpty():
                 apply(store, rows)
-                store.commit(load_id)
+                store.notes["last_batch"] = batch_id
+                store.commit()
 
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(load)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.times import DAY_S, epoch_seconds
 from wakeline.runtime import TASK_ROWS, scratch_folder, shuffle_tasks
+from wakeline.sources.filesystem import SharedPath
 from wakeline.streaming.feed import read_feed, run_available
 
 
@@ -24,18 +26,18 @@ def replay(
     """
     spark = recorded.sparkSession
     arrival = epoch_seconds(recorded, "received_at")
-    rows_per_delivery = TASK_ROWS.of(spark) * shuffle_tasks(spark)
-    count = max(min_deliveries, math.ceil(recorded.count() / rows_per_delivery))
-    shares = [number / count for number in range(1, count + 1)]
-    cuts = sorted(set(recorded.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
-
-    landing = scratch_folder(spark, "feed")
-    for after, until in zip([None, *cuts], cuts):
-        delivery = recorded.where(F.col("received_at") < F.timestamp_seconds(F.lit(until + 1)))
-        if after is not None:
-            delivery = delivery.where(F.col("received_at") >= F.timestamp_seconds(F.lit(after + 1)))
-        if until == cuts[-1]:
-            heartbeat = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(until + DAY_S)).alias("received_at"))
-            delivery = delivery.unionByName(heartbeat, allowMissingColumns=True)
-        delivery.hint("rebalance").write.mode("append").parquet(landing)
-        run_available(job(read_feed(spark, landing)))
+    rows, last_arrival = recorded.agg(F.count("*"), F.max(arrival)).first()
+    the_day_after = F.timestamp_seconds(F.lit((last_arrival or 0) + DAY_S))
+    heartbeat = spark.range(1, numPartitions=1).select(the_day_after.alias("received_at"))
+    feed = recorded.unionByName(heartbeat, allowMissingColumns=True).withColumn("arrival", arrival)
+
+    count = max(min_deliveries, math.ceil(rows / (TASK_ROWS.of(spark) * shuffle_tasks(spark))))
+    cuts = QuantileDiscretizer(numBuckets=count, inputCol="arrival", outputCol="delivery", relativeError=0.1 / count)
+    waiting, landing = (SharedPath(spark, scratch_folder(spark, purpose)) for purpose in ("deliveries", "feed"))
+    deliveries = cuts.fit(feed).transform(feed).drop("arrival")
+    deliveries.write.partitionBy("delivery").parquet(str(waiting))
+
+    landing.make_folder()
+    for number, name in enumerate(sorted(waiting.names(), key=lambda name: float(name.partition("=")[2]))):
+        (waiting / name).move_to(landing / str(number))
+        run_available(job(read_feed(spark, str(landing))))

@@ -51,7 +51,9 @@ def keep_distinct_pings(feed: DataFrame, folder: str) -> list[DataStreamWriter]:
         LATE: feed.where(is_located() & ~is_on_time()),
     }
     return [
-        rows.writeStream.format("parquet").options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/_checkpoint/{name}")
+        rows.writeStream.format("parquet").options(
+            path=f"{folder}/{name}", checkpointLocation=f"{folder}/_checkpoint/{name}"
+        )
         for name, rows in outputs.items()
     ]
 
@@ -81,7 +83,8 @@ def keep_latest_positions(feed: DataFrame, folder: str) -> list[DataStreamWriter
     )
 
     def upsert(store: Store, changed: DataFrame) -> None:
-        store.upsert(POSITIONS, changed.withColumn("shard", store.shard("mmsi")), "shard", lambda rows: _fullest(rows, "mmsi"))
+        sharded = changed.withColumn("shard", store.shard("mmsi"))
+        store.upsert(POSITIONS, sharded, "shard", lambda rows: _fullest(rows, "mmsi"))
 
     return [into_store(vessels, folder, upsert, "update")]
 
@@ -106,7 +109,9 @@ def keep_area_traffic(
     )
 
     def update(store: Store, changed: DataFrame) -> None:
-        slides = materialize(_fullest(store.read_or_empty(_OPEN_SLIDES, changed).union(changed), "mmsi", "area_id", "bucket"))
+        slides = materialize(
+            _fullest(store.read_or_empty(_OPEN_SLIDES, changed).union(changed), "mmsi", "area_id", "bucket")
+        )
         starts = F.array(*((F.col("bucket") - back) * slide_s for back in range(slides_per_window)))
         windows = (
             slides.withColumn("window_start", F.explode(starts))
