@@ -152,7 +152,7 @@ def test_the_last_unbroken_delivery_stands_for_its_file(spark, tmp_path, splits)
     assert_rows(
         staging.read_stage(spark, str(tmp_path)).select("file_id", "ship_name"), [(5, None), (2, "A"), (2, "B")]
     )
-    assert_rows(Store(spark, str(tmp_path)).read(deliveries.DELIVERIES).where("is_broken").select("file_id"), [(6,)])
+    assert_rows(deliveries.broken_deliveries(spark, str(tmp_path)).select("file_id"), [(6,)])
 
 
 @SPLITS

@@ -60,6 +60,14 @@ def test_files_held_in_a_column_give_the_same_records(spark):
     assert_rows(text_records(frame(spark, zip(FILES.values()), "csv_text string")), RECORDS)
 
 
+@pytest.mark.parametrize("count", [39_999, 40_000, 40_001])
+def test_a_large_file_in_a_column_is_parsed_by_several_tasks_without_losing_a_line(spark, count):
+    text = "\n".join([CSV_HEADER, *(f",{number}" for number in range(count))])
+    records = text_records(frame(spark, [(text,)], "csv_text string")).withColumn("task", F.spark_partition_id())
+    total, distinct, tasks = records.agg(F.count("*"), F.count_distinct("mmsi"), F.count_distinct("task")).first()
+    assert total == distinct == count and tasks == 4 + (count > 40_000)
+
+
 def test_an_empty_folder_has_no_records(spark, folder):
     assert read_archive_records(spark, str(folder)).isEmpty()
     assert read_csv_records(spark, str(folder)).isEmpty()

@@ -7,20 +7,34 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.geo import interpolate, position
-from wakeline.functions.times import epoch_seconds
+from wakeline.functions.times import DAY_S, epoch_seconds
 from wakeline.operators.lookups import pings_around_windows, slice_tracks, with_surrounding_fixes, with_window
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import located_pings
+from wakeline.runtime import materialize
 
+# A window costs in proportion to its length, so one that reaches farther is first cut down to its vessel's track.
+_LONG_REACH_S = 2 * DAY_S
 
-def _request_windows(requests: DataFrame) -> DataFrame:
+
+def _request_windows(requests: DataFrame, pings: DataFrame) -> DataFrame:
     timed = requests.withColumn("center_ts", epoch_seconds(requests, "center_ts"))
-    return with_window(timed, F.col("center_ts"), F.coalesce("window_s", F.lit(DEFAULT_THRESHOLDS.window_s)))
+    windows = with_window(timed, F.col("center_ts"), F.coalesce("window_s", F.lit(DEFAULT_THRESHOLDS.window_s)))
+    if requests.where(F.col("window_s") > _LONG_REACH_S).isEmpty():
+        return windows
+    tracks = pings.groupBy("mmsi").agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
+    start, end = F.col("from_ts"), F.col("to_ts")
+    cut = {
+        "from_ts": F.when(start < F.col("first_ts"), F.col("first_ts")).otherwise(start),
+        "to_ts": F.when(end > F.col("last_ts"), F.col("last_ts")).otherwise(end),
+    }
+    return materialize(windows.join(tracks, "mmsi", "left").withColumns(cut).select(*windows.columns))
 
 
 def requested_slices(feed: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's pings, repeats included, numbered in time order. A request that finds none gives no rows."""
-    return slice_tracks(_request_windows(requests), located_pings(feed)).select("request_id", "seq", "mmsi", *FIX)
+    pings = located_pings(feed)
+    return slice_tracks(_request_windows(requests, pings), pings).select("request_id", "seq", "mmsi", *FIX)
 
 
 def requested_positions(feed: DataFrame, requests: DataFrame) -> DataFrame:
@@ -28,8 +42,9 @@ def requested_positions(feed: DataFrame, requests: DataFrame) -> DataFrame:
 
     `basis` says how the answer came about: 'exact', 'interpolated', 'previous', 'next' or 'none'.
     """
-    windows = _request_windows(requests)
-    around = with_surrounding_fixes(windows, "center_ts", pings_around_windows(located_pings(feed), windows))
+    pings = located_pings(feed)
+    windows = _request_windows(requests, pings)
+    around = with_surrounding_fixes(windows, "center_ts", pings_around_windows(pings, windows))
     before, after = F.col("before"), F.col("after")
     in_reach = around.withColumns(
         {

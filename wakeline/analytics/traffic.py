@@ -46,7 +46,8 @@ def cell_congestion(search: CollisionSearch) -> DataFrame:
     """Per map cell: its thinned pings, the pairs they form with pings in touching cells, and how many of those match.
 
     A pair counts in the cell of its smaller id. Pairs are counted without being listed: a ping's rank by descending id
-    among all pings around its cell and bucket is one more than its number of partners.
+    among all pings around its cell and bucket is one more than its number of partners. Such a ranking holds at most
+    three pings of any vessel, so it is bounded by the ships that fit into nine cells and not by the size of the feed.
     """
     box = ["bucket", *CELL]
     near_box = [f"near_{name}" for name in box]

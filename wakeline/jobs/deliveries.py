@@ -6,7 +6,7 @@ A delivery is a row with `file_id`, `file_name`, `delivered_at` and `csv_text`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, KeepRules
@@ -57,6 +57,11 @@ def replace_redelivered(deliveries: DataFrame, stage: str, rules: KeepRules = DE
         store.append(PINGS, added.unionByName(kept).hint("rebalance", "delivery_date"), by="delivery_date")
 
 
+def broken_deliveries(spark: SparkSession, stage: str) -> DataFrame:
+    """The deliveries that `replace_redelivered` passed over because they lack a required header."""
+    return Store(spark, stage).read(DELIVERIES).where("is_broken").drop("is_broken")
+
+
 def _latest_per_second(pings: DataFrame) -> DataFrame:
     key = ("mmsi", "unix_ts", "ping_date")
     delivery = ("delivered_ts", "file_id")

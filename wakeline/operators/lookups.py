@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.times import time_bucket
 from wakeline.operators.grouping import collapse_copies, restore_copies
 from wakeline.operators.sequences import with_running, with_slice
@@ -18,6 +19,12 @@ from wakeline.runtime import materialize
 _SLOT_S = 900
 
 
+def track_slice(pings: DataFrame, mmsi: str, at: int, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
+    """One vessel's pings within `window_s` of an epoch second, in order. Both conditions reach the scan of a stage."""
+    inside = (F.col("mmsi") == mmsi) & F.col("unix_ts").between(at - window_s, at + window_s)
+    return pings.where(inside).select(*FIX, F.timestamp_seconds("unix_ts").alias("ts")).orderBy(*FIX)
+
+
 def with_window(rows: DataFrame, centre: Column, reach_s: int | Column) -> DataFrame:
     """Add the `from_ts` and `to_ts` of a window that reaches equally far to either side."""
     return rows.withColumns({"from_ts": centre - reach_s, "to_ts": centre + reach_s})

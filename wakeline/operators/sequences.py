@@ -4,12 +4,14 @@ Many boats share a factory id, so one key can hold a large part of a feed, and S
 partition. These operators cut each key into slices along its first ordering column and run the window per slice.
 What a slice must know of the others comes from a table with one row per slice, so the results are exact.
 
-A caller that chains several windows applies `with_slice` itself; they then share one shuffle.
+A row with a null key belongs to no sequence and is left out. A caller that chains several windows applies
+`with_slice` itself; they then share one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -42,11 +44,15 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return reduce(lambda kept, key: kept.where(F.col(key).isNotNull()), keys, rows)
+
+
 def _with_neighbour(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], backward: bool) -> DataFrame:
     shift, outermost = (F.lag, F.max) if backward else (F.lead, F.min)
     order = [name for name in dict.fromkeys([*names, *rows.columns]) if name not in (*keys, SLICE)]
     # Both branches use every column, so Spark shuffles the rows once and reads that shuffle twice.
-    sliced = with_slice(rows, order[0]).repartition(*keys, SLICE)
+    sliced = with_slice(_keyed(rows, keys), order[0]).repartition(*keys, SLICE)
     ends = sliced.groupBy(*keys, SLICE).agg(outermost(F.struct(*order)).alias("_end"))
     end_values = F.struct(*(F.col("_end")[name].alias(name) for name in names))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
@@ -78,7 +84,7 @@ def with_running(
     direction = F.desc if from_end else F.asc
     slices_before = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     rows_so_far = _up_to_here(within_slice(keys, *map(direction, order)))
-    sliced = with_slice(rows, order[0])
+    sliced = with_slice(_keyed(rows, keys), order[0])
     handed_over = (
         sliced.groupBy(*keys, SLICE)
         .agg(*(combine(value).alias(f"_outer_{name}") for name, (combine, value) in measures.items()))

@@ -10,7 +10,7 @@ from wakeline.functions.parsing import parse_time
 from wakeline.functions.times import utc_date
 from wakeline.jobs.staging import read_stage, stage_archives, stage_csv_files, stage_with_quarantine, write_stage
 from wakeline.operators.validation import PING_COLUMNS, ingest_records, keep_conditions, valid_pings, with_typed_fields
-from wakeline.plans.inputs import day_file_loads, in_two_loads, land_archives, land_day_files
+from wakeline.plans.inputs import day_file_loads, in_loads, land_archives, land_day_files
 from wakeline.runtime import scratch_folder
 from wakeline.sources.archives import list_members, read_archive_records
 from wakeline.sources.landing import landed_id
@@ -111,7 +111,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stage with the feed's earlier valid pings, append the later ones, and read it back."""
     stage = scratch_folder(spark, "stage")
-    for number, load in enumerate(in_two_loads(read_pings(spark, data_dir), "received_at")):
+    for number, load in enumerate(in_loads(read_pings(spark, data_dir), "received_at")):
         write_stage(valid_pings(load).select(*PING_COLUMNS), stage, f"load {number}", fresh=number == 0)
     return read_stage(spark, stage)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,13 @@ def land_day_files(deliveries: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
-def in_two_loads(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that had arrived halfway between the first arrival and the last, and the rest."""
+def in_loads(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
+    """Cut the time from the first arrival to the last into equal parts. A row on a cut goes to the earlier load."""
     seconds = epoch_seconds(rows, arrival)
-    halfway = rows.agg(F.floor((F.min(seconds) + F.max(seconds)) / 2)).first()[0] or 0
-    return rows.where(seconds <= halfway), rows.where(seconds > halfway)
+    first, last = (second or 0 for second in rows.agg(F.min(seconds), F.max(seconds)).first())
+    ends = [first + (last - first) * number // count for number in range(1, count + 1)]
+    return [rows.where(seconds.between(after + 1, until)) for after, until in pairwise([first - 1, *ends])]
 
 
-def day_file_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return in_two_loads(read_table(spark, data_dir, "ais_day_files"), "delivered_at")
+def day_file_loads(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:
+    return in_loads(read_table(spark, data_dir, "ais_day_files"), "delivered_at", count)

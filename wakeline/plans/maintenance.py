@@ -12,7 +12,7 @@ from wakeline.jobs.deliveries import replace_redelivered, upsert_pings
 from wakeline.jobs.encounter_tables import PAIRS, refresh_collisions, upsert_encounters
 from wakeline.jobs.staging import compact_by_day, read_stage
 from wakeline.operators.validation import PING_COLUMNS
-from wakeline.plans.inputs import day_file_loads, in_two_loads
+from wakeline.plans.inputs import day_file_loads, in_loads
 from wakeline.runtime import scratch_folder
 from wakeline.sources.store import Store
 from wakeline.sources.tables import read_pings, read_table
@@ -51,6 +51,6 @@ def encounter_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collisions known halfway through the feed, refresh them with all of it, and return the change log."""
     feed, folder = read_pings(spark, data_dir), scratch_folder(spark, "collisions")
-    received_early, _ = in_two_loads(feed, "received_at")
+    received_early, _ = in_loads(feed, "received_at")
     refresh_collisions(received_early, folder)
     return refresh_collisions(feed, folder)

@@ -29,9 +29,9 @@ def _replayed(
 
 
 def stream_ingest_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the daily files as they land, stopping once in between, and summarise the stage by file."""
+    """Stage the daily files as they land, stopping twice in between, and summarise the stage by file."""
     landing, stage = scratch_folder(spark, "landing"), scratch_folder(spark, "stage")
-    for load in day_file_loads(spark, data_dir):
+    for load in day_file_loads(spark, data_dir, 3):
         run_available(tables.stage_landing_files(spark, land_day_files(load, landing), stage))
     staged = Store(spark, stage).read_or_empty(PINGS, "file string, mmsi string, unix_ts bigint")
     return summarise_pings(staged, landed_id(F.col("file")).alias("file_id"))

@@ -23,6 +23,8 @@ _SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark starts one task per file just to look up the files of a streaming batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 _PROCESS_FOLDER = f"wakeline-{uuid.uuid4().hex}"

@@ -158,9 +158,9 @@ def list_members(spark: SparkSession, location: str) -> DataFrame:
 
 def _member_blocks(members: DataFrame) -> DataFrame:
     spark = members.sparkSession
-    task_bytes = MEMBER_BYTES.of(spark)
     total, largest = (size or 0 for size in members.agg(F.sum("size"), F.max("size")).first())
-    tasks = max(math.ceil(total / task_bytes), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(total / MEMBER_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
+    task_bytes = max(total // tasks, _BLOCK_BYTES)
 
     def inflate(chosen: DataFrame) -> DataFrame:
         dealt = chosen.repartition(tasks, "archive", "member_no").sortWithinPartitions("archive", "member_no")

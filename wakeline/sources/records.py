@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.parsing import split_csv
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, shuffle_tasks
 from wakeline.sources.filesystem import task_filesystem
 
 # The required columns of a record and their headers in the feed's CSV files.
@@ -32,6 +32,8 @@ RECORD_HEADERS = {
     "nav_status": "Navigational status",
 }
 
+_LINES_PER_BLOCK = 10_000
+
 
 def _without_return(line: Column) -> Column:
     return F.rtrim(line, F.lit("\r"))
@@ -63,11 +65,15 @@ def bind_fields(lines: DataFrame) -> DataFrame:
 
 
 def text_records(files: DataFrame, text: str = "csv_text") -> DataFrame:
-    """The records of CSV files that are held in a column, beside the other columns of their file."""
-    lines = files.withColumn("positions", text_positions(F.col(text))).select(
-        "*", F.posexplode(F.split(text, "\n")).alias("_line_no", "line")
-    )
-    return bind_fields(lines.where((F.col("_line_no") > 0) & is_record()).drop(text, "_line_no"))
+    """The records of CSV files that are held in a column, beside the other columns of their file.
+
+    Parsing costs far more than moving text, so lines are dealt out in blocks and a large file is shared by many tasks.
+    """
+    split = files.withColumns({"positions": text_positions(F.col(text)), text: F.split(text, "\n")})
+    starts = F.sequence(F.lit(1), F.size(text), F.lit(_LINES_PER_BLOCK))
+    below_header = F.transform(starts, lambda start: F.slice(text, start + 1, _LINES_PER_BLOCK))
+    blocks = split.withColumn(text, F.explode_outer(below_header)).repartition(shuffle_tasks(files.sparkSession))
+    return bind_fields(blocks.withColumn("line", F.explode(text)).drop(text).where(is_record()))
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
