@@ -1,6 +1,7 @@
 """Look-ups by time against a plain search of each track."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import MARCH, as_tuples, assert_rows, frame, ping
 from wakeline.analytics.requests import requested_positions, requested_slices
 from wakeline.operators.lookups import track_slice, with_later_pings
+from wakeline.runtime import CROWD_ROWS
 
 _draw = random.Random(4)
 PINGS = [ping(_draw.choice("112"), _draw.randrange(0, 6000, 50), _draw.choice([55.0, 55.1])) for _ in range(300)]
@@ -42,6 +44,14 @@ def test_overlapping_equal_and_hopeless_requests_are_each_answered(spark, longes
     assert_rows(requested_slices(frame(spark, PINGS), requests_frame(spark, requests)), expected)
 
 
+def test_many_copies_of_one_request_are_answered_by_many_tasks(spark, tune):
+    tune(CROWD_ROWS, 10)
+    requests = requests_frame(spark, [(number, "1", 400, 300) for number in range(500)])
+    per_task = Counter(as_tuples(requested_slices(frame(spark, PINGS), requests).select(F.spark_partition_id())))
+    assert per_task.total() == 500 * len(fixes_within("1", 400, 300))
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_one_vessels_slice_comes_in_order(spark):
     assert as_tuples(track_slice(frame(spark, PINGS), "1", MARCH + 900).drop("ts")) == fixes_within("1", 900, None)
 

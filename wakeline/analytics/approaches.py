@@ -20,8 +20,9 @@ from wakeline.functions.geo import (
 )
 from wakeline.functions.grid import own_cube, with_cubes_in_reach
 from wakeline.functions.times import time_bucket
+from wakeline.operators.crowds import join_crowds
 from wakeline.operators.encounters import PAIR, distinct_matches, flatten_sides
-from wakeline.operators.proximity import cube_side_m, join_crowds, near_pairs, nearest_neighbours
+from wakeline.operators.proximity import cube_side_m, near_pairs, nearest_neighbours
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX, first_ping_per_bucket, is_plausible_step, with_steps
 from wakeline.operators.validation import has_course, has_speed, located_pings

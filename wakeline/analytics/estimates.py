@@ -11,9 +11,9 @@ from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules
 from wakeline.functions.geo import position
 from wakeline.functions.grid import CELL, map_cell
 from wakeline.functions.times import time_bucket, utc_date
+from wakeline.operators.crowds import join_crowds
 from wakeline.operators.encounters import PAIR, SIDES
 from wakeline.operators.geofences import with_areas
-from wakeline.operators.proximity import join_crowds
 from wakeline.operators.tracks import one_fix_per_second, with_steps
 from wakeline.operators.validation import located_pings
 from wakeline.runtime import materialize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.config import DEFAULT_RULES
+from wakeline.config import DEFAULT_RULES, KeepRules
 from wakeline.functions.geo import METRES_PER_NM
 from wakeline.operators.encounters import PAIR, SIDES, event_time, scene, with_participants
 from wakeline.operators.grouping import least_row
@@ -13,7 +13,14 @@ from wakeline.operators.lookups import join_window_seconds, with_later_pings, wi
 from wakeline.operators.proximity import pings_near_scenes
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX
-from wakeline.operators.validation import has_course, has_speed, is_making_way, located_pings
+from wakeline.operators.validation import (
+    first_broken_rule,
+    has_course,
+    has_speed,
+    is_making_way,
+    keep_conditions,
+    located_pings,
+)
 from wakeline.runtime import materialize
 
 RESPONDER_TYPES = ("SAR", "Tug", "Pilot", "Law enforcement")
@@ -68,6 +75,31 @@ def encounter_outcomes(search: CollisionSearch, feed: DataFrame, grace_s: int =
     return outcomes.select(*PAIR, "event_ts", "outcome_a", "outcome_b", "is_collision", disputed)
 
 
+def disappearances(
+    search: CollisionSearch, feed: DataFrame, rules: KeepRules = DEFAULT_RULES, horizon_s: int = 1800
+) -> DataFrame:
+    """Why each ship that made an encounter a collision was not seen moving again.
+
+    The `cause` is the keep rule that rejected most of its pings in the time after the event, 'jump' if they fell to the
+    jump step, or 'silent' if there are none. 'radius' means that the ship merely left the study circle.
+    """
+    event_ts = F.col("event_ts")
+    vanished = with_participants(search.verdicts, "moved").where(~F.col("moved"))
+    ships = materialize(vanished.select(*PAIR, "side", "mmsi", "event_ts"))
+    causes = [*keep_conditions(rules), "jump"]
+    seconds = join_window_seconds(
+        ships.withColumns({"from_ts": event_ts + 1, "to_ts": event_ts + horizon_s}),
+        feed.withColumn("cause", F.coalesce(first_broken_rule(rules), F.lit("jump"))),
+        **{f"by_{cause}": F.count_if(F.col("cause") == cause) for cause in causes},
+    )
+    tallies = [F.coalesce(F.sum(f"by_{cause}"), F.lit(0)) for cause in causes]
+    most = F.greatest(*tallies)
+    commonest = F.coalesce(*(F.when(tally == most, cause) for tally, cause in zip(tallies, causes)))
+    return seconds.groupBy(*ships.columns).agg(
+        F.when(most == 0, "silent").otherwise(commonest).alias("cause"), most.alias("cause_pings")
+    )
+
+
 def encounter_kinematics(search: CollisionSearch, feed: DataFrame, window_s: int = 600) -> DataFrame:
     """Each encounter as 'head_on', 'crossing', 'overtaking' or 'unknown', with mean speeds before and after it."""
     encounters = materialize(search.encounters.select(*PAIR, "ts_a", "ts_b"))

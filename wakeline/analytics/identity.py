@@ -10,8 +10,9 @@ from wakeline.functions.geo import displace, offset_m, position, velocity_ms
 from wakeline.functions.grid import own_cube, with_cubes_in_reach
 from wakeline.functions.times import MINUTE_S, time_bucket, utc_date
 from wakeline.operators.components import with_component
+from wakeline.operators.crowds import join_crowds
 from wakeline.operators.grouping import least_row
-from wakeline.operators.proximity import cube_side_m, join_crowds
+from wakeline.operators.proximity import cube_side_m
 from wakeline.operators.sequences import summarise_runs, with_previous, with_rank, with_slice
 from wakeline.operators.tracks import FIX, VESSEL, one_fix_per_second, with_steps
 from wakeline.operators.validation import has_course, has_speed, located_pings
@@ -62,6 +63,23 @@ def shared_id_suspects(
     return tallies.where((jumps >= min_jumps) & (jumps * max_steps_per_jump >= F.col("step_count")))
 
 
+def mirrored_ids(feed: DataFrame, min_shared_fixes: int = 10) -> DataFrame:
+    """The ids that repeat another id's exact positions at the same seconds, so that one ship's encounters count twice.
+
+    Of all the ids that sent a fix, the least is taken as its `original_mmsi`; the others are not paired up.
+    """
+    fixes = materialize(located_pings(feed).select("mmsi", *FIX).distinct())
+    senders = fixes.groupBy(*FIX).agg(F.min("mmsi").alias("original_mmsi"), F.count("*").alias("senders"))
+    mirrored = (
+        fixes.join(senders.where(F.col("senders") > 1), list(FIX))
+        .where(F.col("mmsi") != F.col("original_mmsi"))
+        .groupBy("mmsi", "original_mmsi")
+        .agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"), F.count("*").alias("shared_fixes"))
+        .where(F.col("shared_fixes") >= min_shared_fixes)
+    )
+    return mirrored.join(fixes.groupBy("mmsi").agg(F.count("*").alias("fix_count")), "mmsi")
+
+
 def _likeliest_predecessors(seekers: DataFrame, pings: DataFrame, max_gap_s: int, search_m: float) -> DataFrame:
     """Link each seeker (`target`) to the earlier ping of its id (`source`) whose motion fits it best, if any does.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.times import time_bucket
+from wakeline.operators.crowds import join_crowds
 from wakeline.operators.grouping import collapse_copies, restore_copies
 from wakeline.operators.sequences import with_running, with_slice
 from wakeline.operators.tracks import FIX, VESSEL
@@ -36,7 +37,7 @@ def _slot(column: str) -> Column:
 
 def _with_slots(windows: DataFrame) -> DataFrame:
     slots = F.when(F.col("from_ts") <= F.col("to_ts"), F.sequence(_slot("from_ts"), _slot("to_ts")))
-    return windows.withColumn("_slot", F.explode_outer(slots))
+    return windows.withColumn("_slot", F.explode(slots))
 
 
 def pings_around_windows(pings: DataFrame, windows: DataFrame) -> DataFrame:
@@ -45,22 +46,20 @@ def pings_around_windows(pings: DataFrame, windows: DataFrame) -> DataFrame:
     return pings.withColumn("_slot", _slot("unix_ts")).join(wanted, ["mmsi", "_slot"], "left_semi").drop("_slot")
 
 
-def join_windows(windows: DataFrame, pings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each window to its vessel's pings inside it."""
-    placed = pings.withColumnRenamed("mmsi", "_ping_mmsi").withColumn("_ping_slot", _slot("unix_ts"))
-    inside = (
-        (F.col("mmsi") == F.col("_ping_mmsi"))
-        & (F.col("_slot") == F.col("_ping_slot"))
-        & F.col("unix_ts").between(F.col("from_ts"), F.col("to_ts"))
-    )
-    # The hint stops Spark from broadcasting the exploded windows, whose size it underestimates.
-    return _with_slots(windows).join(placed.hint("merge"), inside, how).drop("_slot", "_ping_mmsi", "_ping_slot")
+def join_windows(windows: DataFrame, pings: DataFrame) -> DataFrame:
+    """Join each window to its vessel's pings inside it. `windows` is read more than once."""
+    in_slot = join_crowds(_with_slots(windows), pings.withColumn("_slot", _slot("unix_ts")), ["mmsi", "_slot"])
+    return in_slot.where(F.col("unix_ts").between(F.col("from_ts"), F.col("to_ts"))).drop("_slot")
 
 
 def join_window_seconds(windows: DataFrame, pings: DataFrame, **measures: Column) -> DataFrame:
-    """Left-join each window to its vessel's pings, aggregated per second; so it meets at most a row per second."""
+    """Join each window to aggregates of its vessel's pings per second, so it meets at most a row per second.
+
+    Each window also comes once with nulls, so that one without pings is still there when the rows are aggregated.
+    """
     per_second = pings_around_windows(pings, windows).groupBy("mmsi", "unix_ts")
-    return join_windows(windows, per_second.agg(*(value.alias(name) for name, value in measures.items())), "left")
+    seconds = per_second.agg(*(value.alias(name) for name, value in measures.items()))
+    return join_windows(windows, seconds).unionByName(windows, allowMissingColumns=True)
 
 
 def slice_tracks(windows: DataFrame, pings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in `ingest` return. SQL cannot open the ZIP archives."""
 
-from wakeline.plans.inputs_sql import FEED, KEEP_RULES, PING_COLUMNS, VALID, is_valid, utc_date
+from wakeline.plans.inputs_sql import FEED, FIRST_BROKEN_RULE, KEEP_RULES, PING_COLUMNS, VALID, is_valid, utc_date
 from wakeline.sources.records import RECORD_HEADERS
 
 RECORD_COLUMNS = ", ".join(RECORD_HEADERS)
@@ -56,9 +56,8 @@ POSITIVE_SPEED_FILTER = _PINGS_WHERE + KEEP_RULES["speed"]
 
 INGEST_PINGS = f"{PING_PROJECTION} WHERE {is_valid()}"
 
-_REASONS = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{name}'" for name, holds in KEEP_RULES.items())
 INGEST_QUARANTINE = f"""
-    SELECT {RECORD_COLUMNS}, CASE {_REASONS} END AS reason FROM ({_TYPED_REPORTS}) WHERE reason NOTNULL"""
+    SELECT {RECORD_COLUMNS}, {FIRST_BROKEN_RULE} AS reason FROM ({_TYPED_REPORTS}) WHERE reason NOTNULL"""
 
 PARQUET_STAGE_WRITE = f"SELECT {PING_COLUMNS} FROM ({VALID})"
 PARQUET_STAGE_SCAN = f"SELECT {utc_date()} AS ping_date, {PING_SUMMARY} FROM ({VALID}) GROUP BY 1"

@@ -57,6 +57,8 @@ KEEP_RULES = {
     "ship_type": "ship_type NOT IN ('Tug', 'Dredging', 'Law enforcement', 'SAR', 'Pilot')",
     "speed": "sog > 0",
 }
+_BLAME = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{name}'" for name, holds in KEEP_RULES.items())
+FIRST_BROKEN_RULE = f"CASE {_BLAME} END"
 
 
 def is_valid(**changed: str) -> str:

@@ -2,8 +2,10 @@
 
 from wakeline.plans.inputs_sql import (
     FEED,
+    FIRST_BROKEN_RULE,
     HAS_COURSE,
     HAS_SPEED,
+    KEEP_RULES,
     LOCATED,
     METRES,
     SEARCH,
@@ -37,6 +39,15 @@ ENCOUNTER_KINEMATICS = f"""{SEARCH},
            b.sog_before AS sog_before_b, b.sog_after AS sog_after_b
     FROM motions a JOIN motions b USING (mmsi_a, mmsi_b) WHERE a.side = 'A' AND b.side = 'B'"""
 
+COLLISION_DISAPPEARANCES = f"""{SEARCH},
+    blamed AS (SELECT mmsi AS sender, unix_ts, coalesce({FIRST_BROKEN_RULE}, 'jump') AS reason FROM ({FEED})),
+    tallies AS (
+        SELECT mmsi_a, mmsi_b, side, mmsi, event_ts, coalesce(reason, 'silent') AS cause, count(reason) AS cause_pings
+        FROM sides LEFT JOIN blamed ON sender = mmsi AND unix_ts - event_ts BETWEEN 1 AND 1800
+        WHERE NOT if(side = 'A', moved_a, moved_b) GROUP BY ALL)
+    FROM tallies QUALIFY row_number() OVER (
+        PARTITION BY mmsi_a, mmsi_b, side ORDER BY cause_pings DESC, list_position({list(KEEP_RULES)}, cause)) = 1"""
+
 COLLISION_WITNESSES = f"""{SEARCH},
     sightings AS (
         SELECT mmsi_a, mmsi_b, mmsi, unix_ts, {distance("{}", "scene_{}", METRES)} AS apart_m

@@ -32,7 +32,7 @@ def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write that report, and return its lines as read back from the file."""
+    """Write the text report, and return its lines as read back from the file."""
     return spark.read.text(_write_report(spark, data_dir)[1]).toDF("line")
 
 

@@ -125,11 +125,16 @@ def shared_mmsi_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_mmsi_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings of those ids, untangled into one numbered track per boat."""
+    """The pings of ids that several boats share, untangled into one numbered track per boat."""
     feed = read_pings(spark, data_dir)
     return identity.split_shared_tracks(feed, identity.shared_id_suspects(feed))
 
 
+def mirrored_mmsi_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that repeat another id's positions, so that one ship's encounters count twice."""
+    return identity.mirrored_ids(read_pings(spark, data_dir))
+
+
 def jump_filter_last_good_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid fix, accepted or rejected by its speed from the last accepted one."""
     return refinement.judge_by_last_good_fix(tracks.one_fix_per_second(read_valid_pings(spark, data_dir)))

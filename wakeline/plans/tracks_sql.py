@@ -145,3 +145,11 @@ SHARED_MMSI_SUSPECTS = f"""
     SELECT mmsi, count(*) AS step_count, count(*) FILTER (implied_knots > 60) AS jump_count,
            count(DISTINCT {utc_date()}) FILTER (implied_knots > 60) AS jump_days, max(implied_knots) AS max_knots
     FROM ({steps(FIXES)}) WHERE seq > 1 GROUP BY mmsi HAVING jump_count >= 10 AND 20 * jump_count >= step_count"""
+
+MIRRORED_MMSI_SUSPECTS = f"""
+    WITH fixes AS (
+        SELECT *, min(mmsi) OVER (PARTITION BY unix_ts, lat, lon) AS original_mmsi,
+               count(*) OVER (PARTITION BY mmsi) AS fix_count
+        FROM (SELECT DISTINCT mmsi, unix_ts, lat, lon FROM ({LOCATED})))
+    SELECT mmsi, original_mmsi, min(unix_ts) AS first_ts, max(unix_ts) AS last_ts, count(*) AS shared_fixes, fix_count
+    FROM fixes WHERE mmsi <> original_mmsi GROUP BY ALL HAVING count(*) >= 10"""
