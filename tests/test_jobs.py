@@ -1,6 +1,7 @@
 """The jobs that write, on small made-up deliveries: reruns, crashes and loads in any order."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -68,6 +69,15 @@ def test_the_command_line_turns_an_archive_into_a_report_and_replaces_it(spark,
     assert series().isEmpty()
     assert len(staged_ids(spark, output / "stage")) == 5
 
+    cli.main(["search", str(output / "stage"), str(output), "--max-dist-m", "81.4"])
+    assert report.read_text("utf-8") == REPORT
+
+
+def test_the_command_line_refuses_a_senseless_limit_before_it_starts(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "month.zip", "out", "--radius-nm", "-4"])
+    assert "not a circle on Earth" in capsys.readouterr().err
+
 
 @pytest.fixture
 def archives(tmp_path):
@@ -82,6 +92,13 @@ def archives(tmp_path):
 ALL_IDS = [f"{name}{day}" for name in "ab" for day in range(5)]
 
 
+def test_the_command_line_audits_archives_and_runs_a_query(spark, archives, tmp_path, data_root):
+    cli.main(["audit", str(archives), str(tmp_path / "audit")])
+    assert_rows(spark.read.parquet(str(tmp_path / "audit")).select("status", "valid_count"), [("ok", 1)] * 10)
+    cli.main(["query", "ingest_pings", f"{data_root}/sf0.001", "--output", str(tmp_path / "pings")])
+    assert not spark.read.parquet(str(tmp_path / "pings")).isEmpty()
+
+
 @pytest.mark.parametrize("finished_batches", [0, 2])
 def test_a_crashed_load_resumes_without_loss_or_doubles(spark, archives, tmp_path, crash_at_commit, finished_batches):
     stage = str(tmp_path / "stage")
@@ -104,18 +121,23 @@ def test_a_rerun_drops_what_changed_archives_rules_or_batches_made_stale(spark,
     assert staged_ids(spark, stage) == []
 
 
-def test_daily_files_are_appended_once_and_earlier_days_are_not_rewritten(spark, tmp_path):
-    stage = str(tmp_path / "stage")
-    for day in "12":
-        (tmp_path / f"{day}.csv").write_text(csv_text(csv_line(day), csv_line(day)))
-    cli.main(["stage", str(tmp_path / "1.csv"), stage])
+def test_a_growing_folder_is_staged_file_by_file_without_rewriting_earlier_days(spark, tmp_path):
+    days, stage = tmp_path / "days", str(tmp_path / "stage")
+    days.mkdir()
+    (days / "1.csv").write_text(csv_text(csv_line("1"), csv_line("1")))
+    cli.main(["stage", str(days), stage])
     first_files = set(staging.read_stage(spark, stage).inputFiles())
-    for day in "21":
-        cli.main(["stage", str(tmp_path / f"{day}.csv"), stage])
-    assert staged_ids(spark, stage) == ["1", "1", "2", "2"]
+
+    for day in "23":
+        (days / f"{day}.csv").write_text(csv_text(csv_line(day)))
+    os.utime(days / "3.csv", (MARCH, MARCH))
+    for location in (days, days / "*.csv"):
+        cli.main(["stage", str(location), stage])
+    assert staged_ids(spark, stage) == ["1", "1", "2", "3"]
     assert first_files < set(staging.read_stage(spark, stage).inputFiles())
-    cli.main(["stage", str(tmp_path / "2.csv"), stage, "--fresh"])
-    assert staged_ids(spark, stage) == ["2", "2"]
+
+    cli.main(["stage", str(days / "2.csv"), stage, "--fresh"])
+    assert staged_ids(spark, stage) == ["2"]
 
 
 LATER = "01/03/2023 00:00:09"

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.sql import DataFrame
+
 from wakeline.analytics.audits import audit_members
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, Circle, KeepRules, Thresholds
 from wakeline.jobs.encounter_tables import COLLISIONS
-from wakeline.jobs.reporting import REPORT_FILE, SERIES, report_collisions
+from wakeline.jobs.reporting import REPORT_FILE, RESULTS, SERIES, report_collisions, report_on_stage
 from wakeline.jobs.staging import stage_csv_files
 from wakeline.plans.catalog import QUERIES
-from wakeline.runtime import build_session, temporary_scratch
+from wakeline.runtime import build_session
 from wakeline.sources.archives import list_members
 from wakeline.sources.store import Store
 from wakeline.streaming import alerts, tables
@@ -20,23 +22,27 @@ from wakeline.streaming.feed import read_feed, run_available
 
 _RULE_LISTS = tuple(field.name for field in fields(KeepRules) if field.name != "circle")
 _LIMITS = tuple(field.name for field in fields(Thresholds))
+_SHOW_DEFAULT = "default: %(default)s"
+
+
+def _add_field_options(options: argparse._ArgumentGroup, defaults: object, names: Sequence[str]) -> None:
+    for name in names:
+        default = getattr(defaults, name)
+        shape = {"nargs": "*", "type": type(default[0])} if isinstance(default, tuple) else {"type": type(default)}
+        options.add_argument(f"--{name.replace('_', '-')}", default=default, help=_SHOW_DEFAULT, **shape)
 
 
-def _search_options() -> argparse.ArgumentParser:
-    """One option for each field of `KeepRules` and `Thresholds`."""
-    parser = argparse.ArgumentParser(add_help=False)
-    options, shown = parser.add_argument_group("search parameters"), "default: %(default)s"
-    circle = DEFAULT_RULES.circle
+def _add_rule_options(parser: argparse.ArgumentParser) -> None:
+    options, circle = parser.add_argument_group("which pings count"), DEFAULT_RULES.circle
     options.add_argument(
-        "--center", nargs=2, type=float, metavar=("LAT", "LON"), default=(circle.lat, circle.lon), help=shown
+        "--center", nargs=2, type=float, metavar=("LAT", "LON"), default=(circle.lat, circle.lon), help=_SHOW_DEFAULT
     )
-    options.add_argument("--radius-nm", type=float, default=circle.radius_nm, help=shown)
-    for defaults, names in ((DEFAULT_RULES, _RULE_LISTS), (DEFAULT_THRESHOLDS, _LIMITS)):
-        for name in names:
-            default = getattr(defaults, name)
-            shape = {"nargs": "*", "type": type(default[0])} if isinstance(default, tuple) else {"type": type(default)}
-            options.add_argument(f"--{name.replace('_', '-')}", default=default, help=shown, **shape)
-    return parser
+    options.add_argument("--radius-nm", type=float, default=circle.radius_nm, help=_SHOW_DEFAULT)
+    _add_field_options(options, DEFAULT_RULES, _RULE_LISTS)
+
+
+def _add_limit_options(parser: argparse.ArgumentParser) -> None:
+    _add_field_options(parser.add_argument_group("limits of the search"), DEFAULT_THRESHOLDS, _LIMITS)
 
 
 def _rules(arguments: argparse.Namespace) -> KeepRules:
@@ -49,31 +55,37 @@ def _thresholds(arguments: argparse.Namespace) -> Thresholds:
     return Thresholds(**limits | {"bucket_offsets": tuple(arguments.bucket_offsets)})
 
 
+def _announce(ranked: DataFrame, output: str) -> None:
+    print(f"{ranked.count()} likely collision(s): {output}/{REPORT_FILE}")
+    results = Store(ranked.sparkSession, f"{output}/{RESULTS}")
+    for table in (COLLISIONS, SERIES):
+        print(f"{table}:", *results.folders(table))
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Search ZIP archives of daily CSV files and write the stage, the result tables and the text report."""
-    spark, output = build_session(), arguments.output
     ranked = report_collisions(
-        spark, arguments.archives, output, _rules(arguments), _thresholds(arguments), arguments.batches
+        build_session(), arguments.archives, arguments.output, arguments.rules, arguments.thresholds, arguments.batches
     )
-    print(f"{ranked.count()} likely collision(s): {output}/{REPORT_FILE}")
-    results = Store(spark, f"{output}/results")
-    for table in (COLLISIONS, SERIES):
-        print(f"{table}:", *results.folders(table))
+    _announce(ranked, arguments.output)
+
+
+def _search(arguments: argparse.Namespace) -> None:
+    """Search an existing stage and write the result tables and the text report."""
+    ranked = report_on_stage(build_session(), arguments.stage, arguments.output, arguments.thresholds)
+    _announce(ranked, arguments.output)
 
 
 def _audit(arguments: argparse.Namespace) -> None:
     """Check ZIP archives member by member and write the findings to a new Parquet folder."""
     spark = build_session()
-    with temporary_scratch(spark):
-        audit_members(list_members(spark, arguments.archives), _rules(arguments)).write.parquet(arguments.output)
+    audit_members(list_members(spark, arguments.archives), arguments.rules).write.parquet(arguments.output)
     spark.read.parquet(arguments.output).groupBy("status").count().show()
 
 
 def _stage(arguments: argparse.Namespace) -> None:
     """Append the valid pings of loose CSV files to a stage."""
-    spark = build_session()
-    with temporary_scratch(spark):
-        stage_csv_files(spark, arguments.files, arguments.output, _rules(arguments), arguments.fresh)
+    stage_csv_files(build_session(), arguments.files, arguments.output, arguments.rules, arguments.fresh)
 
 
 _WATCHES = {
@@ -90,7 +102,7 @@ def _watch(arguments: argparse.Namespace) -> None:
     """Run a streaming job on a folder in which Parquet files of pings land."""
     spark = build_session()
     feed = read_feed(spark, arguments.feed)
-    writers = _WATCHES[arguments.job](feed, arguments.output, _rules(arguments), _thresholds(arguments))
+    writers = _WATCHES[arguments.job](feed, arguments.output, arguments.rules, arguments.thresholds)
     if arguments.every is None:
         run_available(writers)
         return
@@ -101,45 +113,48 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    spark = build_session()
-    with temporary_scratch(spark):
-        result = QUERIES[arguments.name](spark, arguments.data_dir)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=False)
+    result = QUERIES[arguments.name](build_session(), arguments.data_dir)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
 
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name}: {query.__doc__}")
+    print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    report = command("report", _report, _search_options())
+    report = command("report", _report, _add_rule_options, _add_limit_options)
     report.add_argument("archives", help="a ZIP file, a folder of them or a glob")
     report.add_argument("output")
     report.add_argument("--batches", type=int, default=1, help="commit the stage in this many restartable parts")
 
-    audit = command("audit", _audit, _search_options())
+    audit = command("audit", _audit, _add_rule_options)
     audit.add_argument("archives", help="a ZIP file, a folder of them or a glob")
     audit.add_argument("output")
 
-    stage = command("stage", _stage, _search_options())
+    stage = command("stage", _stage, _add_rule_options)
     stage.add_argument("files", help="a CSV file, a folder of them or a glob")
     stage.add_argument("output")
     stage.add_argument("--fresh", action="store_true", help="start from an empty stage")
 
-    watch = command("watch", _watch, _search_options())
+    search = command("search", _search, _add_limit_options)
+    search.add_argument("stage")
+    search.add_argument("output")
+
+    watch = command("watch", _watch, _add_rule_options, _add_limit_options)
     watch.add_argument("job", choices=_WATCHES)
     watch.add_argument("feed")
     watch.add_argument("output")
@@ -155,5 +170,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        if "center" in arguments:
+            arguments.rules = _rules(arguments)
+        if "max_dist_m" in arguments:
+            arguments.thresholds = _thresholds(arguments)
+    except ValueError as error:
+        parser.error(str(error))
     arguments.run(arguments)

@@ -14,31 +14,23 @@ from wakeline.sources.store import Store
 from wakeline.sources.text_file import write_text_file
 
 REPORT_FILE = "collision_report.txt"
+RESULTS = "results"
 SERIES = "trajectory_series"
 FEATURES = "features"
 
 
-def report_collisions(
-    spark: SparkSession,
-    archives: str,
-    output: str,
-    rules: KeepRules = DEFAULT_RULES,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    batches: int = 1,
+def report_on_stage(
+    spark: SparkSession, stage: str, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Find the likely collisions in ZIP archives of daily position files and return them ranked.
+    """Find the likely collisions among staged pings and return them ranked.
 
     In `output`, and in place of what an earlier run left there, this writes
 
-    - `stage`, a store with the valid pings, loaded in `batches` that a restart does not repeat;
     - `results`, a store with the tables `collisions` and, for the closest one, `trajectory_series`;
     - `collision_report.txt`, also when there is nothing to report.
     """
-    stage = f"{output}/stage"
-    stage_archives(spark, archives, stage, rules, batches)
     search = CollisionSearch(read_stage(spark, stage), thresholds)
-
-    results = Store(spark, f"{output}/results")
+    results = Store(spark, f"{output}/{RESULTS}")
     with results.load():
         results.replace(COLLISIONS, search.ranked)
         ranked = results.read(COLLISIONS)
@@ -47,6 +39,20 @@ def report_collisions(
     return ranked
 
 
+def report_collisions(
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    rules: KeepRules = DEFAULT_RULES,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    batches: int = 1,
+) -> DataFrame:
+    """The whole job: stage the ZIP archives' valid pings in `<output>/stage`, then `report_on_stage`."""
+    stage = f"{output}/stage"
+    stage_archives(spark, archives, stage, rules, batches)
+    return report_on_stage(spark, stage, output, thresholds)
+
+
 def export_geojson(search: CollisionSearch, folder: str) -> DataFrame:
     """Write both ships' paths around every collision as the text table `features`, one GeoJSON Feature per line."""
     features = materialize(geojson_features(search.tracks, search.ranked, search.thresholds.window_s))

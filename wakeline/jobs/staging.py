@@ -14,11 +14,13 @@ from wakeline.operators.validation import (
     located_pings,
     with_typed_fields,
 )
+from wakeline.runtime import materialize, temporary_scratch
 from wakeline.sources.archives import list_members, member_records
-from wakeline.sources.records import RECORD_HEADERS, read_csv_records
+from wakeline.sources.records import RECORD_HEADERS, file_lines, file_records, list_files
 from wakeline.sources.store import Store
 
 PINGS = "pings"
+FILES = "files"
 QUARANTINE = "quarantine"
 REPORTS = "reports"
 
@@ -46,8 +48,22 @@ def write_stage(pings: DataFrame, stage: str, load_id: str, fresh: bool = False)
 def stage_csv_files(
     spark: SparkSession, location: str, stage: str, rules: KeepRules = DEFAULT_RULES, fresh: bool = False
 ) -> None:
-    """Append the valid pings of a CSV file, folder or glob to a stage. A location that is staged already is skipped."""
-    write_stage(ingest_records(read_csv_records(spark, location), rules), stage, location, fresh)
+    """Append the valid pings of the CSV files at a path, folder or glob that the stage does not hold yet.
+
+    The table `files` lists the paths staged so far, so the job can be run on a growing folder day after day. With
+    `fresh` it starts from an empty stage.
+    """
+    store = Store(spark, stage)
+    with store.load():
+        if fresh:
+            store.start_over()
+        present = list_files(spark, location)
+        due = materialize(present.join(store.read_or_empty(FILES, present), "file", "left_anti").hint("rebalance"))
+        # Spark skips files by their time without opening them, which spares it the earlier days.
+        oldest_due = F.timestamp_millis(F.lit(due.agg(F.min(F.unix_millis("modified_at"))).first()[0]).cast("long"))
+        lines = file_lines(spark.read, location).where(F.col("modified_at") >= oldest_due)
+        store.append(PINGS, ingest_records(file_records(lines, due), rules))
+        store.append(FILES, due)
 
 
 def _fingerprints(members: DataFrame, batches: int, rules: KeepRules) -> dict[str, str]:
@@ -57,6 +73,17 @@ def _fingerprints(members: DataFrame, batches: int, rules: KeepRules) -> dict[st
     return {str(batch): "" for batch in range(batches)} | {str(row.batch): row.fingerprint for row in sums.collect()}
 
 
+def _discard_stale_batches(store: Store, wanted: dict[str, str]) -> dict[str, str]:
+    """Keep only the batches that were staged with the fingerprint now wanted, and return them."""
+    staged = store.notes.get("batches", {})
+    current = {batch: fingerprint for batch, fingerprint in staged.items() if wanted.get(batch) == fingerprint}
+    if current:
+        store.retire(PINGS, staged.keys() - current.keys())
+    else:
+        store.start_over()
+    return current
+
+
 def stage_archives(
     spark: SparkSession,
     location: str,
@@ -71,31 +98,28 @@ def stage_archives(
     discards whatever does not match the archives as they are now and loads what is missing. So it can be started again
     after a crash at any point, or be held to `max_batches` at a time, and only unfinished batches are read again.
     """
-    members = list_members(spark, location)
-    members = members.withColumn("batch", F.pmod(F.xxhash64("archive", "member_name"), F.lit(batches)))
-    wanted = _fingerprints(members, batches, rules)
-
+    if batches < 1:
+        raise ValueError("a load needs at least one batch")
     store = Store(spark, stage)
-    staged = store.notes.get("batches", {})
-    done = {batch: fingerprint for batch, fingerprint in staged.items() if wanted.get(batch) == fingerprint}
-    if done:
-        store.retire(PINGS, staged.keys() - done.keys())
-    else:
-        store.start_over()
-
-    def commit() -> None:
-        store.notes.update(batches=done, missing_batches=len(wanted) - len(done))
-        store.commit()
-
-    due = [batch for batch in wanted if batch not in done][:max_batches]
-    for batch in due:
-        pings = ingest_records(member_records(members.where(F.col("batch") == int(batch))), rules)
-        store.append(PINGS, pings.withColumn("batch", F.lit(int(batch))), by="batch")
-        done[batch] = wanted[batch]
-        commit()
-    if not due and done != staged:
-        commit()
-    return len(wanted) - len(done)
+    with temporary_scratch(spark):
+        batch_no = F.pmod(F.xxhash64("archive", "member_name"), F.lit(batches))
+        members = list_members(spark, location).withColumn("batch", batch_no)
+        wanted = _fingerprints(members, batches, rules)
+        done = _discard_stale_batches(store, wanted)
+
+        def commit() -> None:
+            store.notes.update(batches=done, missing_batches=batches - len(done))
+            store.commit()
+
+        due = [batch for batch in wanted if batch not in done][:max_batches]
+        for batch in due:
+            pings = ingest_records(member_records(members.where(F.col("batch") == int(batch))), rules)
+            store.append(PINGS, pings.withColumn("batch", F.lit(int(batch))), by="batch")
+            done[batch] = wanted[batch]
+            commit()
+        if not due:
+            commit()
+    return batches - len(done)
 
 
 def stage_with_quarantine(records: DataFrame, stage: str, rules: KeepRules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made queries with default parameters over a data folder, each a function of `(spark, data_dir)`.
 
-Queries that write do so in new folders under `spark.checkpoint.dir`. Beside each module, `<module>_sql` states the same
-results in plain DuckDB SQL, with no regard for scale; the tests compare the two.
+Queries that write do so in scratch folders under `spark.checkpoint.dir`; to keep their output, call the job behind them
+with a folder of your own. Beside each module, `<module>_sql` states the same results in plain DuckDB SQL, with no
+regard for scale; the tests compare the two.
 """

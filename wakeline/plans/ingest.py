@@ -134,9 +134,9 @@ def archive_ingest_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_csv_ingest_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stage with the earlier daily files, append the later ones, and read it back."""
-    stage = scratch_folder(spark, "stage")
+    folder, stage = scratch_folder(spark, "day-files"), scratch_folder(spark, "stage")
     for number, load in enumerate(day_file_loads(spark, data_dir)):
-        stage_csv_files(spark, land_day_files(load), stage, fresh=number == 0)
+        stage_csv_files(spark, land_day_files(load, folder), stage, fresh=number == 0)
     return read_stage(spark, stage)
 
 

@@ -27,13 +27,13 @@ _SESSION_OPTIONS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
-_PROCESS_FOLDER = f"wakeline-{uuid.uuid4().hex}"
+_application_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A session setting that changes how work is split, never what it returns."""
+    """A session setting that changes how work is split, not what a search finds."""
 
     key: str
     default: int
@@ -70,10 +70,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _scratch_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = str(SharedPath(spark, root).folder_until_exit("wakeline"))
+    return _application_folders[root]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in the cluster's shared checkpoint directory."""
-    parent = _temporary_folder.get() or f"{_scratch_root(spark).rstrip('/')}/{_PROCESS_FOLDER}"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    """Name a new folder in the cluster's shared checkpoint directory.
+
+    It lasts as long as the enclosing `temporary_scratch`, or else as long as the application.
+    """
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -48,16 +48,26 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def _new_folder(self, prefix: str) -> SharedPath:
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
         """Make a folder with a unique name in this one, and remove that new folder again afterwards."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = self._new_folder(prefix)
         try:
             yield folder
         finally:
             self._fs.delete(folder._path, True)
 
+    def folder_until_exit(self, prefix: str) -> SharedPath:
+        """Make a folder with a unique name in this one, and have that new folder removed when the application ends."""
+        folder = self._new_folder(prefix)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def names(self) -> list[str]:
         """The visible entries of this folder in order; none if it does not exist."""
         if not self._fs.exists(self._path):

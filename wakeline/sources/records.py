@@ -76,10 +76,18 @@ def text_records(files: DataFrame, text: str = "csv_text") -> DataFrame:
     return bind_fields(blocks.withColumn("line", F.explode(text)).drop(text).where(is_record()))
 
 
+def _file_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")]
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each `file` at a path, folder or glob with its `modified_at`. No content is read."""
+    return spark.read.format("binaryFile").load(location).select(*_file_columns())
+
+
 def file_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """Every `line` of the files at a location, with its `file`. Large files are split between tasks."""
-    text = reader.option("lineSep", "\n").text(location)
-    return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    """Every `line` of the files at a location, beside their `list_files` columns. Large files are split."""
+    return reader.option("lineSep", "\n").text(location).select(*_file_columns(), F.col("value").alias("line"))
 
 
 def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +101,15 @@ def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def file_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records among `file_lines`, given the distinct `files` they come from. Copies of a header are left out."""
-    headers = files.mapInArrow(_with_first_lines, "file string, header string")
-    layouts = materialize(headers.withColumn("positions", header_positions(F.col("header"))))
+    """The records among those `file_lines` that come from the given distinct files. Header lines are left out."""
+    # Opening a file takes long on an object store, so even a short list of names is spread over the cluster.
+    names = files.select("file").repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
+    headers = names.mapInArrow(_with_first_lines, "file string, header string")
+    layouts = materialize(headers.withColumn("positions", header_positions(F.col("header"))).hint("rebalance"))
     below_header = lines.join(layouts, "file").where(_without_return(F.col("line")) != F.col("header"))
-    return bind_fields(below_header.where(is_record()).drop("header"))
+    return bind_fields(below_header.where(is_record()).drop("header", "modified_at"))
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of a CSV file, folder or glob, with their `file`. A file without the required headers gives none."""
-    files = spark.read.format("binaryFile").load(location).select(F.col("_metadata.file_path").alias("file"))
-    return file_records(file_lines(spark.read, location), files)
+    return file_records(file_lines(spark.read, location), list_files(spark, location))
