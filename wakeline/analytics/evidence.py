@@ -92,12 +92,11 @@ def disappearances(
         feed.withColumn("cause", F.coalesce(first_broken_rule(rules), F.lit("jump"))),
         **{f"by_{cause}": F.count_if(F.col("cause") == cause) for cause in causes},
     )
-    tallies = [F.coalesce(F.sum(f"by_{cause}"), F.lit(0)) for cause in causes]
-    most = F.greatest(*tallies)
-    commonest = F.coalesce(*(F.when(tally == most, cause) for tally, cause in zip(tallies, causes)))
-    return seconds.groupBy(*ships.columns).agg(
-        F.when(most == 0, "silent").otherwise(commonest).alias("cause"), most.alias("cause_pings")
-    )
+    tallies = F.array(*(F.coalesce(F.sum(f"by_{cause}"), F.lit(0)) for cause in causes)).alias("tallies")
+    most = F.array_max("tallies")
+    commonest = F.element_at(F.lit(causes), F.array_position("tallies", most).cast("int"))
+    verdict = {"cause": F.when(most == 0, "silent").otherwise(commonest), "cause_pings": most}
+    return seconds.groupBy(*ships.columns).agg(tallies).withColumns(verdict).drop("tallies")
 
 
 def encounter_kinematics(search: CollisionSearch, feed: DataFrame, window_s: int = 600) -> DataFrame:

@@ -44,7 +44,7 @@ def _accept_fixes(max_knots: float, fixes: list[tuple], anchor: State | None) ->
             accepted = length_nm / ((ts - anchor_ts) / 3600) <= max_knots
         verdicts.append((accepted, anchor_ts))
         if accepted:
-            anchor = [float(ts), lat, lon]
+            anchor = ts, lat, lon
     return verdicts, anchor
 
 
@@ -77,7 +77,7 @@ def _kalman_filter(process_noise: float, fixes: list[tuple], state: State | None
         lat_rate, lon_rate = lat_rate + rate_gain * lat_error, lon_rate + rate_gain * lon_error
         position_var, covariance, rate_var = gain, rate_gain, rate_var - rate_gain * covariance
         smoothed.append((lat, lon))
-    return smoothed, [float(last_ts), lat, lat_rate, lon, lon_rate, position_var, covariance, rate_var]
+    return smoothed, (last_ts, lat, lat_rate, lon, lon_rate, position_var, covariance, rate_var)
 
 
 def smooth(fixes: DataFrame, process_noise: float = 0.001, max_gap_s: int = RUN_GAP_S) -> DataFrame:

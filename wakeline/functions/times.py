@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -30,6 +33,11 @@ def utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(time_bucket(seconds, DAY_S).cast("int"))
 
 
+def end_of_day(day: date) -> int:
+    """The first epoch second after a UTC day."""
+    return calendar.timegm(day.timetuple()) + DAY_S
+
+
 def utc_text(seconds: Column) -> Column:
     """A time as `yyyy-MM-dd HH:mm:ss`."""
     return (_epoch() + F.make_dt_interval(secs=seconds)).cast("string")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules, Thresholds
-from wakeline.functions.times import utc_date
+from wakeline.functions.times import end_of_day
 from wakeline.operators.encounters import (
     CLOSEST_FIRST,
     ENCOUNTER_COLUMNS,
@@ -61,12 +61,12 @@ def upsert_encounters(
     restart goes on where the last one ended.
     """
     store = Store(pings.sparkSession, folder)
-    ping_date = utc_date(F.col("unix_ts"))
-    due = ping_date <= through
-    if last_day := store.notes.get("last_day"):
-        if date.fromisoformat(last_day) >= through:
+    due = F.col("unix_ts") < end_of_day(through)
+    if "last_day" in store.notes:
+        last_day = date.fromisoformat(store.notes["last_day"])
+        if last_day >= through:
             return
-        due &= ping_date > date.fromisoformat(last_day)
+        due &= F.col("unix_ts") >= end_of_day(last_day)
 
     thinned = first_ping_per_bucket(located_pings(pings).where(due), bucket_s=thresholds.bucket_s)
     with store.load():

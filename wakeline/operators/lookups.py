@@ -71,8 +71,7 @@ def slice_tracks(windows: DataFrame, pings: DataFrame) -> DataFrame:
     counted = pings if "copies" in pings.columns else pings.withColumn("copies", F.lit(1))
     wanted = pings_around_windows(counted.select("mmsi", *FIX, "copies"), windows)
     # Having no position, a marker sorts before the pings of its second.
-    markers = windows.select("mmsi", F.col("from_ts").alias("unix_ts"), F.lit(0).alias("copies"))
-    markers = markers.where(F.col("mmsi").isNotNull() & F.col("unix_ts").isNotNull())
+    markers = windows.select("mmsi", F.col("from_ts").alias("unix_ts"), F.lit(0).alias("copies")).dropna()
     timeline = collapse_copies(wanted.unionByName(markers, allowMissingColumns=True))
     numbered = materialize(with_running(timeline, VESSEL, FIX, seq=(F.sum, F.col("copies"))))
 
@@ -112,7 +111,7 @@ def with_later_pings(moments: DataFrame, at: str, tracks: DataFrame) -> DataFram
     Totals run back from the end of each track, so no ping is joined to the many moments before it.
     """
     moments = moments.withColumn("_next_second", F.col(at) + 1)
-    pings = tracks.join(moments, "mmsi", "left_semi").select("mmsi", "unix_ts", "copies")
+    pings = tracks.join(moments.select("mmsi").distinct(), "mmsi", "left_semi").select("mmsi", "unix_ts", "copies")
     ping_ts = F.when(F.col("copies") > 0, F.col("unix_ts"))
     later = {
         "later_pings": (F.sum, F.coalesce("copies", F.lit(0))),

@@ -56,17 +56,21 @@ def oversized_groups(fixes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scan_blocks(blocks: DataFrame, keys: Sequence[str], step: Step, results: StructType) -> DataFrame:
-    """Run `step` over each block from its `_entry` state; a block's last row gets the `_exit` state."""
+    """Run `step` over each block from its `_entry` state; a block's last row gets the `_exit` state.
+
+    States travel as bytes, because Spark is several times slower at handing Arrow a column of mostly null arrays.
+    """
     names = results.names
 
     def scan(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         fixes = list(zip(*(frame[name].tolist() for name in FIX)))
         entries, exits, rows = frame["_entry"].to_numpy(), np.full(len(frame), None), []
         for start, end in zip(starts, [*starts[1:], len(frame)]):
-            entry = None if entries[start] is None else entries[start].tolist()
-            block_rows, exits[end - 1] = step(fixes[start:end], entry)
+            entry = None if entries[start] is None else np.frombuffer(entries[start]).tolist()
+            block_rows, state = step(fixes[start:end], entry)
+            exits[end - 1] = np.array(state, float).tobytes()
             rows += block_rows
-        return frame.assign(**dict(zip(names, zip(*rows))), _exit=exits)
+        return frame.assign(**pd.DataFrame(rows, columns=names), _exit=exits)
 
     schema = StructType([*blocks.schema, *results]).add("_exit", blocks.schema["_entry"].dataType)
     return map_whole_groups(blocks, keys, scan, schema)
@@ -83,7 +87,7 @@ def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, results: str)
     result_schema = StructType.fromDDL(results)
     columns = [*fixes.columns, *result_schema.names]
     fixes = materialize(fixes)
-    no_state = F.lit(None).cast("array<double>")
+    no_state = F.lit(None).cast("binary")
 
     def scan_afresh(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         return _scan_blocks(rows.withColumn("_entry", no_state), groups, step, result_schema)

@@ -96,8 +96,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and continue from a Parquet copy in shared scratch space.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute rows now and continue from a Parquet copy in shared scratch space, in their own or another `session`.
 
     The copy outlives any executor and can be read a column at a time. It also tells Spark the true size of the rows,
     so a later join broadcasts them only if they are under the session's threshold.
@@ -106,4 +106,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Times and coordinates hardly repeat; trying to build dictionaries of them would only slow the write down.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind in ("double", "bigint")}
     rows.write.options(**plain).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)

@@ -57,12 +57,14 @@ def into_store(
     stream: DataFrame, folder: str, apply: Callable[[Store, DataFrame], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that lets `apply` change a store with each batch that has rows, exactly once and all at once."""
+    # A stateful stream runs in a session without adaptive execution, which the work on each batch should have.
+    spark = stream.sparkSession
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, folder)
-        with temporary_scratch(batch.sparkSession):
+        store = Store(spark, folder)
+        with temporary_scratch(spark):
             # A batch is computed even if it was applied before a restart, because that is what saves Spark's state.
-            rows = materialize(batch)
+            rows = materialize(batch, spark)
             if batch_id > store.notes.get("last_batch", -1) and not rows.isEmpty():
                 apply(store, rows)
                 store.notes["last_batch"] = batch_id
