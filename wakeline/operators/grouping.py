@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.runtime import shuffle_tasks
+
 _COPIES_PER_BLOCK = 4096
 
 
@@ -26,13 +28,14 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def restore_copies(rows: DataFrame, seq: str | None = None) -> DataFrame:
     """Undo `collapse_copies`. A large group of copies is dealt out in blocks, so that many tasks rebuild it.
 
-    If column `seq` holds the number of a row's last copy, every copy gets its own number.
+    If column `seq` holds the number of a row's last copy, every copy gets its own number. `rows` is read twice, so
+    that only the large groups are shuffled.
     """
     first, copies = F.col("_first"), F.col("copies")
+    is_large = copies > _COPIES_PER_BLOCK
     blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
-    restored = blocks.repartition(*blocks.columns).withColumn(
-        "_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK, copies) - 1))
-    )
+    dealt = blocks.where(~is_large).union(blocks.where(is_large).repartition(shuffle_tasks(rows.sparkSession)))
+    restored = dealt.withColumn("_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK, copies) - 1)))
     if seq:
         restored = restored.withColumn(seq, F.col(seq) - F.col("_copy"))
     return restored.drop("_first", "_copy", "copies")

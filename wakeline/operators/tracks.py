@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS, Thresholds
+from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.geo import distance_nm, knots, position
 from wakeline.functions.times import MINUTE_S, time_bucket
 from wakeline.operators.grouping import collapse_copies, least_row, restore_copies
-from wakeline.operators.sequences import with_previous, with_running
+from wakeline.operators.sequences import with_previous, with_running, with_slice
 from wakeline.runtime import materialize
 
 VESSEL = ("mmsi",)
@@ -57,7 +58,7 @@ def is_plausible_step(max_gap_s: int, max_knots: float = DEFAULT_THRESHOLDS.max_
 def numbered_steps(pings: DataFrame, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> DataFrame:
     """Give every ping, repeats included, its place `seq` in the track, its step and an `is_jump` flag."""
     distinct = collapse_copies(pings.select("mmsi", *FIX))
-    linked = materialize(with_previous(distinct, VESSEL, PREVIOUS_FIX))
+    linked = with_previous(with_slice(distinct), VESSEL, PREVIOUS_FIX)
     numbered = with_running(linked, VESSEL, FIX, seq=(F.sum, F.col("copies")))
     restored = restore_copies(numbered.withColumn("_original", F.col("seq") - F.col("copies") + 1), "seq")
     is_repeat = F.col("seq") > F.col("_original")
@@ -75,8 +76,8 @@ def drop_jumps(
     first copy, because the others follow in the same second.
     """
     is_jump = (F.col("implied_knots") > max_knots).cast("long")
-    judged = with_steps(distinct_pings, keys).withColumn("copies", F.col("copies") - is_jump)
-    return judged.where(F.col("copies") > 0).select(*distinct_pings.columns)
+    judged = with_computed_once(with_steps(distinct_pings, keys), {"_left": F.col("copies") - is_jump})
+    return judged.where(F.col("_left") > 0).withColumn("copies", F.col("_left")).select(*distinct_pings.columns)
 
 
 def vessel_extents(

@@ -16,6 +16,7 @@ from wakeline.operators.search import clean_fixes
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import PING_COLUMNS, located_pings
 from wakeline.plans.inputs import read_valid_pings
+from wakeline.runtime import materialize
 from wakeline.sources.tables import read_pings, read_table
 
 
@@ -64,7 +65,7 @@ def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid pings without GPS jumps."""
-    return restore_copies(tracks.drop_jumps(collapse_copies(_valid(spark, data_dir))))
+    return restore_copies(materialize(tracks.drop_jumps(collapse_copies(_valid(spark, data_dir)))))
 
 
 def vessel_spread(spark: SparkSession, data_dir: str) -> DataFrame:
