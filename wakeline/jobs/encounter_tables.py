@@ -34,11 +34,11 @@ def advance_matches(store: Store, thinned: DataFrame, thresholds: Thresholds) ->
     """The matches that a load of whole, later buckets of thinned pings adds.
 
     The store keeps the pings of the last bucket from one load to the next, so a match across two loads is found once,
-    by the later one, and nothing older is ever read again.
+    by the later one, and nothing older is ever read again. `thinned` should be materialized.
     """
     thinned = thinned.select("mmsi", "bucket", *FIX)
     earlier = store.read_or_empty(_LAST_BUCKETS, thinned)
-    pings = materialize(thinned.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False))))
+    pings = thinned.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     last_bucket = pings.agg(F.max("bucket")).first()[0]
     in_reach = F.col("bucket") > F.lit(last_bucket) - max(map(abs, thresholds.bucket_offsets))
     store.replace(_LAST_BUCKETS, pings.where(in_reach).drop("is_new"))
@@ -70,7 +70,7 @@ def upsert_encounters(
 
     thinned = first_ping_per_bucket(located_pings(pings).where(due), bucket_s=thresholds.bucket_s)
     with store.load():
-        matches = advance_matches(store, thinned, thresholds).withColumns(
+        matches = advance_matches(store, materialize(thinned), thresholds).withColumns(
             {"match_count": F.lit(1), "first_ts": F.least("ts_a", "ts_b"), "last_ts": event_time()}
         )
         store.upsert(PAIRS, _merge_pairs(matches).withColumn("shard", store.shard(*PAIR)), "shard", _merge_pairs)
