@@ -53,10 +53,12 @@ def central_angle(start: Position, end: Position) -> Column:
 
 
 def distance_m(start: Position, end: Position) -> Column:
+    """The great-circle distance in metres."""
     return central_angle(start, end) * EARTH_RADIUS_M
 
 
 def distance_nm(start: Position, end: Position) -> Column:
+    """The great-circle distance in nautical miles."""
     return central_angle(start, end) * EARTH_RADIUS_NM
 
 

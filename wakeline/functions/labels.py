@@ -15,14 +15,17 @@ def display_name(name: Column, mmsi: Column) -> Column:
 
 
 def second_label(seconds: Column) -> Column:
+    """An epoch second as `2023-03-01 08:15:30 UTC`."""
     return F.concat(utc_text(seconds), F.lit(" UTC"))
 
 
 def minute_label(seconds: Column) -> Column:
+    """An epoch second as `2023-03-01 08:15 UTC`."""
     return F.concat(F.substring_index(utc_text(seconds), ":", 2), F.lit(" UTC"))
 
 
 def distance_label(metres: Column) -> Column:
+    """A distance as `92.6 m  (0.0500 nm)`."""
     return F.format_string("%.1f m  (%.4f nm)", metres, metres / METRES_PER_NM)
 
 

@@ -27,6 +27,7 @@ _CHORD_MARGIN_M = 1e-3
 
 
 def cube_side_m(reach_m: float) -> float:
+    """The side of the cubes for a search of the given reach. It affects speed only."""
     return max(min(_USUAL_CUBE_M, _MOST_REACHES_PER_CUBE * reach_m), _LEAST_REACHES_PER_CUBE * reach_m, MIN_CUBE_M)
 
 

@@ -37,6 +37,7 @@ def with_slice(rows: DataFrame, axis: str = "unix_ts", width: float | None = Non
 
 
 def within_slice(keys: Sequence[str], *order: str | Column) -> WindowSpec:
+    """A window over one slice of one key, for rows that `with_slice` has cut."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 

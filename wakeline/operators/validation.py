@@ -38,6 +38,7 @@ def keep_conditions(rules: KeepRules = DEFAULT_RULES) -> dict[str, Column]:
 
 
 def is_valid(rules: KeepRules = DEFAULT_RULES) -> Column:
+    """Whether a ping passes all keep rules."""
     return reduce(and_, keep_conditions(rules).values())
 
 
@@ -66,12 +67,15 @@ def located_pings(pings: DataFrame) -> DataFrame:
 
 
 def has_speed() -> Column:
+    """Whether the reported speed is a known one, zero included."""
     return (F.col("sog") >= 0) & (F.col("sog") < UNKNOWN_SOG)
 
 
 def is_making_way() -> Column:
+    """Whether the reported speed is a known one above zero."""
     return (F.col("sog") > 0) & (F.col("sog") < UNKNOWN_SOG)
 
 
 def has_course() -> Column:
+    """Whether the reported course is a known one."""
     return (F.col("cog") >= 0) & (F.col("cog") < UNKNOWN_COG)

@@ -10,6 +10,7 @@ PING_SUMMARY = (
 
 
 def typed(records: str) -> str:
+    """Raw text records with their parsed time and numbers."""
     numbers = ", ".join(
         rf"""CASE WHEN regexp_full_match({name}_text, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *')
                   THEN try_cast(trim({name}_text) AS DOUBLE) END AS {name}"""

@@ -21,6 +21,7 @@ def read_valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_feed(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> CollisionSearch:
+    """The collision search on the typed feed's valid pings."""
     return CollisionSearch(read_valid_pings(spark, data_dir), thresholds)
 
 
@@ -52,4 +53,5 @@ def in_loads(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
 
 
 def day_file_loads(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:
+    """The daily files in loads by their time of delivery."""
     return in_loads(read_table(spark, data_dir, "ais_day_files"), "delivered_at", count)

@@ -47,6 +47,7 @@ def alert_on_jumps(
 
 
 def read_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that `alert_on_jumps` has stored so far."""
     columns = "mmsi string, unix_ts bigint, prev_ts bigint, lat double, lon double, implied_knots double"
     return Store(spark, folder).read_or_empty(ALERTS, columns)
 
@@ -69,6 +70,7 @@ def alert_on_proximity(
 
 
 def read_proximity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that `alert_on_proximity` has stored so far."""
     columns = "mmsi_a string, mmsi_b string, ts_a bigint, ts_b bigint, dist_m double"
     return Store(spark, folder).read_or_empty(ALERTS, columns)
 
@@ -98,6 +100,7 @@ def watch_collisions(
 
 
 def read_watch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The list that `watch_collisions` keeps, as it is now."""
     columns = (
         "mmsi_a string, mmsi_b string, event_ts bigint, dist_m double, moved_a boolean, moved_b boolean, status string"
     )
@@ -125,4 +128,5 @@ def alert_on_silence(feed: DataFrame, folder: str, silence_s: int = SILENCE_S) -
 
 
 def read_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that `alert_on_silence` has stored so far; an open one has no `resumed_ts`."""
     return Store(spark, folder).read_or_empty(ALERTS, "mmsi string, last_ts bigint, resumed_ts bigint").drop("state")

@@ -17,6 +17,7 @@ ON_TIME_S = 600
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The pings that land in a folder or its subfolders, as a stream with a declared schema."""
     return with_feed_seconds(spark.readStream.schema(FEED_SCHEMA).parquet(folder, recursiveFileLookup=True))
 
 

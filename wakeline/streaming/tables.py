@@ -59,6 +59,7 @@ def keep_distinct_pings(feed: DataFrame, folder: str) -> list[DataStreamWriter]:
 
 
 def read_distinct_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions that `keep_distinct_pings` has stored so far."""
     return spark.read.schema("mmsi string, unix_ts bigint, lat double, lon double").parquet(f"{folder}/{DISTINCT}")
 
 
@@ -90,6 +91,7 @@ def keep_latest_positions(feed: DataFrame, folder: str) -> list[DataStreamWriter
 
 
 def read_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `keep_latest_positions` keeps, as it is now."""
     columns = "mmsi string, unix_ts bigint, lat double, lon double, display_name string, ping_count bigint"
     return Store(spark, folder).read_or_empty(POSITIONS, columns).drop("shard")
 
@@ -131,5 +133,6 @@ def keep_area_traffic(
 
 
 def read_area_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that `keep_area_traffic` keeps, as they are now."""
     columns = "area_id bigint, window_start bigint, ping_count bigint, vessel_count bigint, mean_sog double"
     return Store(spark, folder).read_or_empty(WINDOWS, columns).drop("day")
