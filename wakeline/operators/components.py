@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.runtime import TASK_ROWS, materialize
 
 
-def _roots(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def component_roots(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Label nodes 0 to size - 1 by hooking roots under smaller ones and flattening the trees."""
     root = np.arange(size)
     while (root[sources] != root[targets]).any():
@@ -27,7 +27,7 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if frames := list(batches):
         edges = pd.concat(frames)
         codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
-        yield pd.DataFrame({"node": nodes, "label": nodes[_roots(len(nodes), *np.split(codes, 2))]})
+        yield pd.DataFrame({"node": nodes, "label": nodes[component_roots(len(nodes), *np.split(codes, 2))]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
