@@ -64,7 +64,7 @@ def test_gradients_match_finite_differences():
     net, labels = ConvNet(np.empty(0, np.uint64), NetSettings(), chance), np.array([0, 1, 1])
     for name in ("filters", "filter_bias", "output", "output_bias"):
         setattr(net, name, getattr(net, name).astype(float))
-    windows = chance.normal(size=(3, *net.filters.shape))
+    windows = chance.normal(size=(len(labels), NetSettings().peaks, *net.filters.shape))
 
     def loss():
         scores = net.head(windows)[1]

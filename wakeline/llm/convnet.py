@@ -21,13 +21,18 @@ _PRIOR_TEXTS = 3.0
 
 @dataclass(frozen=True)
 class NetSettings:
-    """The shape of a net and its training. It holds at most `max_hashes` embeddings, those of the commonest hashes."""
+    """The shape of a net and its training.
+
+    It holds at most `max_hashes` embeddings, those of the commonest hashes. Max pooling keeps each filter's `peaks`
+    highest responses, so that one unlucky word can be told from several.
+    """
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6)
     max_hashes: int = 1 << 17
     channels: int = 8
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 3
     steps: int = 600
     batch_texts: int = 32
     learning_rate: float = 0.01
@@ -67,11 +72,13 @@ class ConvNet:
         self._in_reach = (np.arange(self._width) < widths[:, None])[:, :, None]
         self.embeddings = random.normal(0, 0.01, (len(known_hashes) + 1, settings.channels)).astype(np.float32)
         self.embeddings[-1] = 0
-        self.filters = random.normal(0, 0.1, (len(widths), self._width, settings.channels)).astype(np.float32)
+        self.filters = random.normal(0, 0.5, (len(widths), self._width, settings.channels)).astype(np.float32)
         self.filters *= self._in_reach
-        self.filters[:, 0, 0] += 1
+        # The narrowest filters start out following the evidence; the others are free to find what counting cannot.
+        self.filters[:, :, 0] = 0
+        self.filters[widths == widths.min(), 0, 0] = 1
         self.filter_bias = np.zeros(len(widths), np.float32)
-        self.output = np.full(len(widths), 1 / len(widths), np.float32)
+        self.output = np.full((settings.peaks, len(widths)), 1 / settings.peaks / len(widths), np.float32)
         self.output_bias = np.zeros(1, np.float32)
 
     @classmethod
@@ -98,6 +105,8 @@ class ConvNet:
             *dense, by_word = net.gradients(windows, labels[batch])
             cooling = 1 - step / settings.steps
             adam.step(dense, settings.learning_rate * cooling)
+            # Filters may only accuse, so that no amount of harmless text can outweigh what one of them has found.
+            np.maximum(net.output, 0, out=net.output)
             np.subtract.at(net.embeddings[:, 1:], rows, settings.embedding_rate * cooling * by_word[..., None, 1:])
             net.embeddings[-1] = 0
         return net
@@ -117,41 +126,50 @@ class ConvNet:
         return vectors
 
     def _peaks(self, rows: np.ndarray, evidence: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Max pooling: for each filter, the embedding rows and word vectors of the window that excites it most."""
-        padded = np.concatenate([rows, np.full((self._width, rows.shape[1]), -1, rows.dtype)])
-        flat_filters = self.filters.reshape(len(self.filters), -1)
-        peak_rows, peak_vectors = [], []
-        for start in range(0, len(rows) + 1, _BLOCK_WORDS):
+        """Max pooling: the embedding rows and word vectors of the windows that excite each filter most, best first."""
+        peaks, filters = self.output.shape
+        padded = np.concatenate([rows, np.full((self._width + peaks - 1, rows.shape[1]), -1, rows.dtype)])
+        flat_filters = self.filters.reshape(filters, -1)
+        found = []
+        for start in range(0, len(rows) + peaks, _BLOCK_WORDS):
             block = padded[start : start + _BLOCK_WORDS + self._width - 1]
             vectors = self._vectors(block, evidence)
             windows = as_strided(vectors, (len(block) - self._width + 1, flat_filters.shape[1]), vectors.strides)
-            best = (flat_filters @ windows.copy().T).argmax(axis=1)[:, None] + np.arange(self._width)
-            peak_rows.append(block[best])
-            peak_vectors.append(vectors[best])
-        if len(peak_rows) == 1:
-            return peak_rows[0], peak_vectors[0]
-        winners = np.einsum("bfwc,fwc->bf", peak_vectors, self.filters).argmax(axis=0), np.arange(len(self.filters))
-        return np.stack(peak_rows)[winners], np.stack(peak_vectors)[winners]
+            best = _highest(flat_filters @ windows.copy().T, peaks)[:, :, None] + np.arange(self._width)
+            found.append((block[best], vectors[best]))
+        if len(found) == 1:
+            return found[0]
+        peak_rows, peak_vectors = map(np.concatenate, zip(*found))
+        winners = _highest(np.einsum("pfwc,fwc->fp", peak_vectors, self.filters), peaks), np.arange(filters)
+        return peak_rows[winners], peak_vectors[winners]
 
     def head(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pooled activations and the score of each text, given its peak windows."""
-        pooled = np.maximum((windows * self.filters).sum(axis=(2, 3)) + self.filter_bias, 0)
-        return pooled, _sigmoid((pooled * self.output).sum(axis=1) + self.output_bias)
+        pooled = np.maximum((windows * self.filters).sum(axis=(3, 4)) + self.filter_bias, 0)
+        return pooled, _sigmoid((pooled * self.output).sum(axis=(1, 2)) + self.output_bias)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The mean log loss derived by the filters, their bias, the output weights, their bias and the windows."""
         pooled, scores = self.head(windows)
         by_logit = ((scores - labels) / len(labels)).astype(windows.dtype)
-        by_response = by_logit[:, None] * self.output * (pooled > 0)
+        by_response = by_logit[:, None, None] * self.output * (pooled > 0)
         return [
-            np.einsum("tf,tfwc->fwc", by_response, windows) * self._in_reach,
-            by_response.sum(axis=0),
-            by_logit @ pooled,
+            np.einsum("tpf,tpfwc->fwc", by_response, windows) * self._in_reach,
+            by_response.sum(axis=(0, 1)),
+            np.tensordot(by_logit, pooled, 1),
             by_logit.sum(keepdims=True),
-            by_response[:, :, None, None] * self.filters,
+            by_response[..., None, None] * self.filters,
         ]
 
 
+def _highest(responses: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest values of each row, as columns. Those values are used up."""
+    places = np.empty((min(count, responses.shape[1]), len(responses)), np.int64)
+    for place in places:
+        responses[np.arange(len(responses)), responses.argmax(axis=1, out=place)] = -np.inf
+    return places
+
+
 def _log_odds(rate: np.ndarray | float) -> np.ndarray:
     return np.log(rate / (1 - rate))
 
