@@ -16,7 +16,7 @@ LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a>' for number in
     [
         (f"<header><h1>Site</h1></header><article><h1>Hi</h1></article><footer>{NOISE}</footer>", ["Hi"]),
         (f"<article><header><h1>Hi</h1></header><p>{ONE}<footer>tags</footer></article><p>{NOISE}", ["Hi", ONE]),
-        (f"<article><p>{ONE}<div class='top-ad'>{NOISE}</div><p>A.<p>B.<p>C.<p>D.</article>", [ONE, *"A. B. C. D.".split()]),
+        (f"<article><p>{ONE}<div class='top-ad'>{NOISE}</div><p>A<p>B<p>C<p>D</article>", [ONE, *"ABCD"]),
         (f"<main><p>{ONE}</p><section id=userComments><article><p>{NOISE}</article></section></main>", [ONE]),
         (f"<div class=cookie_notice>{NOISE}</div><div><p>{ONE}<form><p>{NOISE}</form></div><aside>{NOISE}", [ONE]),
         (f'<title>T</title><style>p{{}}</style><script>x="</p>{NOISE}"</script><!-- {NOISE} --><p>{ONE}', [ONE]),
@@ -25,7 +25,7 @@ LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a>' for number in
         (f"<p><b>{ONE}<br><p>see <a href=/x>this</a>.</i></span><ul><li>a<li>b</ul>", [ONE, "see this.", "a", "b"]),
         (f"<article><p>{ONE}<p><a href=/x>source</a></article>", [ONE, "source"]),
         (f"<p>{ONE}<pre><span class=comment># why</span></pre>", [ONE, "# why"]),
-        (f"<form><div class=content-sidebar><h1>Hi</h1><p>{ONE}<div class=sidebar>{NOISE}</div></div></form>", ["Hi", ONE]),
+        (f"<form><div class=content-sidebar><h1>Hi</h1><p>{ONE}<div class=sidebar>{NOISE}</form>", ["Hi", ONE]),
         (f"<body class=nav-open><div class='has-sidebar shadow'><p>{ONE}<![odd[x]]>", [ONE]),
         (f"<nav>{NOISE}</nav><ul>{LINKS}</ul><div class=ad>{NOISE}</div><article></article>", []),
         ("just words", ["just words"]),
@@ -46,10 +46,11 @@ def test_the_distribution_alone_finds_the_text_among_nameless_boxes():
     assert main_text(page).split("\n\n") == ["Hi", ONE, "Short.", TWO, TWO]
 
 
-TOKENS = "< > </ <! <![ <!-- --> <p> </p> <div> </div> <article> <h1> <form> <script> &# &#x110000; &#xD800; = ' x".split()
+TAGS = "<p> </p> <div> </div> <article> <h1> <form> <script>".split()
+SHARDS = "< > </ <! <![ <!-- --> &# &#x110000; &#xD800; = ' x".split()
 
 
-@given(st.lists(st.sampled_from(TOKENS) | st.text(max_size=3), max_size=25))
+@given(st.lists(st.sampled_from(TAGS + SHARDS) | st.text(max_size=3), max_size=25))
 @settings(deadline=None, max_examples=500)
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))

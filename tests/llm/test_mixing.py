@@ -34,9 +34,11 @@ def test_quotas_are_those_of_granting_the_highest_quotient_seat_by_seat(spark):
 def corpus(spark):
     chance = random.Random(1)
     sources = ["big"] * 5 + ["other", "other", "unweighted", None]
-    rows = [(n, prose(n, chance.randint(1, 300)).replace(" ", "\n ", 3), "aa", chance.choice(sources)) for n in range(400)]
+    texts = [prose(number, chance.randint(1, 300)).replace(" ", "\n ", 3) for number in range(400)]
+    rows = [(number, text, "aa", chance.choice(sources)) for number, text in enumerate(texts)]
     odd = [(None, prose(1, 2500), "aa", "small"), (500, None, "aa", "big"), (501, "", "aa", "wordless")]
-    return documents(spark, [*rows, *odd, *[(502, prose(2, 90), "aa", "small")] * 3, (503, prose(3, 40_000), "aa", "big")])
+    repeated, long = (502, prose(2, 90), "aa", "small"), (503, prose(3, 40_000), "aa", "big")
+    return documents(spark, [*rows, *odd, *[repeated] * 3, long])
 
 
 def planned(docs, seed=1):

@@ -48,7 +48,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(outputs):
     gone = [list(range(0, 300, 4)), [1001, 1006, 1008], [1004], [1005]]
     for before, after, expected in zip(outputs, outputs[1:], gone):
         assert after.dtypes == before.dtypes and after.count() == before.count() - len(expected)
-        assert sorted(row.doc_id for row in before.select("doc_id").exceptAll(after.select("doc_id")).collect()) == expected
+        assert_rows(before.select("doc_id").exceptAll(after.select("doc_id")), zip(expected))
 
 
 def test_only_the_repeated_passage_is_cut(outputs):

@@ -50,7 +50,8 @@ def test_byte_removal_matches_counting_every_string(spark, data_dir, texts):
 
 def test_simhash_groups_match_comparing_all_pairs(spark, data_dir, texts):
     prints = {doc_id: fingerprint(text, 4) & ALL_BITS for doc_id, text in texts.items()}
-    groups = [[doc_id for doc_id in prints if prints[doc_id] in group] for group in brute_force_groups(prints.values(), 4)]
+    linked = brute_force_groups(prints.values(), 4)
+    groups = [[doc_id for doc_id in prints if prints[doc_id] in group] for group in linked]
     expected = [(doc_id, f"{prints[doc_id]:016x}", min(group)) for group in groups for doc_id in group]
     assert_rows(queries.simhash_groups(spark, data_dir), expected)
 
@@ -60,7 +61,8 @@ def test_the_mix_meets_every_target_within_one_percent(spark, data_dir, texts):
     assert dict(zip(rows["doc_id"], rows["size"])) == {doc_id: len(text.split()) for doc_id, text in texts.items()}
     sources = rows.groupby("source").agg({"taken": "sum", "target": "first"})
     assert sources["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
-    assert (sources["taken"] / sources["target"]).between(0.99, 1.01).all() and (rows["taken"] <= 2 * rows["size"]).all()
+    assert (sources["taken"] / sources["target"]).between(0.99, 1.01).all()
+    assert (rows["taken"] <= 2 * rows["size"]).all()
 
 
 def test_the_articles_of_the_sample_pages_come_out_whole(spark, data_dir):

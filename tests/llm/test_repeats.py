@@ -100,7 +100,9 @@ def test_runs_hold_every_window_once_under_its_own_minimiser(texts, window, gram
     assert seen == [(number, at) for number, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
 
-@pytest.mark.parametrize(("check", "window"), [(check_bytes, 400), (check_bytes, 7), (check_words, 35), (check_words, 1)])
+@pytest.mark.parametrize(
+    ("check", "window"), [(check_bytes, 400), (check_bytes, 7), (check_words, 35), (check_words, 1)]
+)
 def test_odd_rows_match_brute_force(spark, check, window):
     passage, halves = prose("passage", 120, "cc"), prose("halves", 60, "bb").split()
     rows = [

@@ -64,7 +64,8 @@ def test_groups_match_brute_force_however_crowds_are_tiled(spark, tune, max_dist
     for _ in range(150):
         prints.append(flipped(chance.getrandbits(64), []))
         for distance in (max_distance, max_distance, max_distance + 1):
-            prints.append(flipped(prints[-1], [8 * at + chance.randrange(8) for at in chance.sample(range(8), distance)]))
+            one_per_byte = [8 * at + chance.randrange(8) for at in chance.sample(range(8), distance)]
+            prints.append(flipped(prints[-1], one_per_byte))
     prints += [flipped(prints[2], chance.sample(range(20, 64), chance.randint(1, 9))) for _ in range(300)]
     grouped = group_fingerprints(frame(spark, [(value,) for value in set(prints)], "fingerprint long"), max_distance)
     found = {frozenset(row[1]) for row in grouped.groupBy("component").agg(F.collect_list("fingerprint")).collect()}

@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import pytest
 
@@ -12,7 +13,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 

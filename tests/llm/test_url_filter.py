@@ -6,6 +6,7 @@ from tests.support import assert_rows, frame
 from wakeline.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 
 # All hosts and list entries here are made up for the tests.
+ENTRIES = "pattern string, action string, effective_at timestamp, expires_at timestamp"
 
 
 def at(hour):
@@ -14,7 +15,7 @@ def at(hour):
 
 def listing(spark, entries):
     rows = [(pattern, action, at(start), at(end)) for pattern, action, start, end in entries]
-    return with_clashes(frame(spark, rows, "pattern string, action string, effective_at timestamp, expires_at timestamp"))
+    return with_clashes(frame(spark, rows, ENTRIES))
 
 
 def judged(spark, captures, entries):

@@ -150,11 +150,11 @@ def _search_block(docs: DataFrame, items: list[Row], rule: Containment) -> DataF
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """A row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) that it contains.
 
-    Returns `doc_id`, `text_hash`, `item_id`, `shared_shingles`, `item_shingles` and their ratio, `containment`; one that
-    equals the threshold counts. Case and punctuation are ignored, and texts of any length are searched in full. A null
-    or empty text has no shingles, nor has one shorter than a shingle: such an item is too short to be recognised and
-    such a document is clean. A repeated item counts once and a repeated document each time, null ids are passed on, and
-    an empty table gives no rows.
+    Returns `doc_id`, `text_hash`, `item_id`, `shared_shingles`, `item_shingles` and their ratio, `containment`; one
+    that equals the threshold counts. Case and punctuation are ignored, and texts of any length are searched in full. A
+    null or empty text has no shingles, nor has one shorter than a shingle: such an item is too short to be recognised
+    and such a document is clean. A repeated item counts once and a repeated document each time, null ids are passed on,
+    and an empty table gives no rows.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")

@@ -29,7 +29,7 @@ def _is_held_out(folds: int, fold: int) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How toxic each document is, learned without a fifth of the labels, and whether its language's limit rejects it."""
+    """How toxic each document is, learned without a fifth of the labels, and whether it is rejected."""
     held_out = _is_held_out(5, 0)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     verdicts = toxicity_verdicts(read_table(spark, data_dir, "documents"), labels)
@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest language, learned without a third of them, and `und` instead where it is a close call."""
+    """Each document's likeliest language, learned without a third of them, and whether it is a close call."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(3, 1)
     identified = identify_language(docs, train_dictionaries(docs.where(~held_out)))
     return identified.select("doc_id", held_out, "lang_pred", "score", "margin", "lang_accepted")

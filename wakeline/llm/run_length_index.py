@@ -46,7 +46,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """The index of some byte strings. Each ends in a terminator of its own, so that no match crosses from one to the next."""
+    """The index of some byte strings. Each ends in a terminator of its own, which no match can cross."""
 
     text: np.ndarray
     offsets: np.ndarray
@@ -81,7 +81,7 @@ class RunLengthIndex:
         return np.maximum.accumulate(match_ends) - positions
 
     def _common_lengths(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """How far pairs of different suffixes agree. Most part at once; the rest are compared in ever longer strides."""
+        """How far pairs of different suffixes agree. Most part at once; the rest go on in ever longer strides."""
         lengths = np.zeros(len(one), np.int64)
         agreeing, stride = np.arange(len(one)), 1
         while len(agreeing):
