@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from wakeline.runtime import Setting, build_session
+from wakeline.sources import filesystem
 from wakeline.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -31,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -48,6 +51,12 @@ def tune(spark) -> Iterator[Callable[[Setting | str, object], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def restart_application(monkeypatch) -> Callable[[], None]:
+    """Make the library forget which files it wrote, as a new application would not know."""
+    return lambda: monkeypatch.setattr(filesystem, "_own_files", {})
+
+
 @pytest.fixture
 def crash_at_commit(monkeypatch):
     """Make the enclosed job die at a store's commit, after letting `survived` of them pass."""

@@ -2,13 +2,17 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DEGREE_M, as_tuples, assert_rows, frame, ping, run_sql
 from wakeline.analytics.identity import split_shared_tracks
-from wakeline.analytics.traffic import lane_network
+from wakeline.analytics.lanes import lane_network
+from wakeline.learning.fitting import is_held_out_vessel
 from wakeline.operators.search import CollisionSearch
-from wakeline.plans import inputs_sql, insights, tracks, tracks_sql
+from wakeline.plans import inputs_sql, tracks, tracks_sql
+from wakeline.plans.inputs import read_valid_pings
 
 
 def through(mmsi: str, second: int, lat: float, lon: float, cog: float, reach_s: int = 900, **other) -> list[dict]:
@@ -56,24 +60,42 @@ def test_split_tracks_of_the_sample_agree_with_the_names_that_the_split_never_sa
     assert purity >= 0.97 and in_long_tracks >= 0.95
 
 
-def test_two_lanes_cross_in_one_waypoint_and_a_lone_boat_makes_no_lane(spark):
-    centre = 55.225, 14.225
-    courses = {"n1": (0, 0.0), "n2": (5000, 0.0), "e1": (0, 90.0), "e2": (9000, 90.0), "lone": (20000, 180.0)}
-    pings = [row for mmsi, (second, cog) in courses.items() for row in through(mmsi, second, *centre, cog, reach_s=840)]
+def fleet(name: str, cog: float, lon: float = 14.225) -> list[dict]:
+    """Three boats that sail 30 nm along one route, one after the other and a little apart."""
+    return [row for n in range(3) for row in through(f"{name}{n}", n * 18000, 55.225, lon + n / 500, cog, reach_s=5400)]
+
+
+@pytest.mark.parametrize("cog", [0.0, 37.0, 269.0])
+def test_a_long_straight_route_is_one_lane(spark, cog):
+    (lane,) = lane_network(CollisionSearch(frame(spark, fleet("boat", cog)))).collect()
+    assert lane.length_nm == pytest.approx(30, abs=1.5) and abs(math.remainder(lane.bearing - cog, 360)) < 1
+    assert (lane.vessel_count, round(lane.mean_knots)) == (3, 10) and not (lane.from_is_crossing or lane.to_is_crossing)
+
+
+def test_two_routes_cross_in_one_waypoint_and_a_lone_boat_makes_no_lane(spark):
+    pings = fleet("north", 0.0) + fleet("east", 90.0) + through("lone", 90000, 55.225, 14.225, 225.0, reach_s=5400)
     lanes = lane_network(CollisionSearch(frame(spark, pings))).withColumn("bearing", F.round("bearing", -1) % 360)
     assert_rows(
-        lanes.select("from_waypoint", "to_waypoint", "bearing", "vessel_count", "to_is_crossing", "to_encounters"),
-        [
-            ("1103:284", "1104:284", 0.0, 2, True, 1),
-            ("1104:284", "1105:284", 0.0, 2, False, 0),
-            ("1104:283", "1104:284", 90.0, 2, True, 1),
-            ("1104:284", "1104:285", 90.0, 2, False, 0),
-        ],
+        lanes.select("bearing", "vessel_count", "from_is_crossing", "to_is_crossing", "to_encounters"),
+        [(bearing, 3, *ends) for bearing in (0.0, 90.0) for ends in ((False, True, 3), (True, False, 0))],
     )
+    one, other = as_tuples(lanes.where("to_is_crossing").select("to_waypoint", "to_lat", "to_lon"))
+    assert one == pytest.approx((other[0], 55.225, 14.227), abs=0.002) == other
+
+
+def test_few_long_lanes_cover_the_merchant_ships_that_they_were_not_learned_from(spark, data_root):
+    pings = read_valid_pings(spark, f"{data_root}/sf0.1")
+    lanes = lane_network(CollisionSearch(pings.where(~is_held_out_vessel()))).toPandas()
+    unseen = pings.where(is_held_out_vessel() & F.col("ship_type").isin("Cargo", "Tanker") & (F.col("cog") < 360))
+    lat, lon, cog = unseen.select("lat", "lon", "cog").toPandas().to_numpy().T[:, :, None]
 
+    def plane_nm(lat, lon):
+        return 60 * np.asarray(lat + 1j * lon * math.cos(math.radians(55.225)))
 
-def test_the_sample_has_short_lanes_at_plausible_speeds(spark, data_root):
-    lanes = insights.shipping_lane_network(spark, f"{data_root}/sf0.01")
-    rows = as_tuples(lanes.select("from_waypoint", "to_waypoint", "length_nm", "mean_knots"))
-    assert len({row[:2] for row in rows}) == len(rows) > 20
-    assert all(0 < length_nm < 15 and 0 < knots <= 60 for _, _, length_nm, knots in rows)
+    start = plane_nm(lanes.from_lat, lanes.from_lon)
+    way, seen = plane_nm(lanes.to_lat, lanes.to_lon) - start, plane_nm(lat, lon) - start
+    is_near = abs(seen - way * (seen / way).real.clip(0, 1)) <= 2
+    covered = (is_near & (np.cos(np.angle(way) - np.radians(cog)) > math.cos(math.radians(30)))).any(axis=1).mean()
+    print(f"{len(lanes)} lanes of median length {lanes.length_nm.median():.1f} nm cover {covered:.3f}")
+    assert len(lanes) < 80 and lanes.length_nm.median() > 8 and covered >= 0.5
+    assert not lanes.duplicated(["route", "from_waypoint"]).any() and lanes.mean_knots.between(1, 60).all()

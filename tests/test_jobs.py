@@ -5,6 +5,7 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,10 @@ from wakeline import cli
 from wakeline.config import Circle, KeepRules
 from wakeline.jobs import deliveries, encounter_tables, reporting, staging
 from wakeline.operators.search import CollisionSearch
+from wakeline.plans import inputs
+from wakeline.runtime import materialize
 from wakeline.sources.store import Store
+from wakeline.sources.tables import read_pings
 
 NORTHERNER = [
     csv_line("200000001", "13/12/2021 02:26:09", 55.229427, 14.244630, "NORDLYS Ø"),
@@ -56,7 +60,7 @@ def test_the_command_line_turns_an_archive_into_a_report_and_replaces_it(spark,
     report = output / reporting.REPORT_FILE
 
     def series():
-        return Store(spark, f"{output}/results").read(reporting.SERIES).groupBy("series", "label").count()
+        return spark.read.parquet(f"{output}/results/{reporting.SERIES}").groupBy("series", "label").count()
 
     cli.main(["report", str(archive), str(output)])
     assert report.read_text("utf-8") == REPORT
@@ -69,8 +73,15 @@ def test_the_command_line_turns_an_archive_into_a_report_and_replaces_it(spark,
     assert series().isEmpty()
     assert len(staged_ids(spark, output / "stage")) == 5
 
-    cli.main(["search", str(output / "stage"), str(output), "--max-dist-m", "81.4"])
+    cli.main(["search", str(output / "stage"), str(output), "--max-dist-m", "81.4", "--days", *["2021-12-13"] * 2])
     assert report.read_text("utf-8") == REPORT
+    assert staging.read_stage(spark, str(output / "stage"), (date(2021, 12, 14), date(2021, 12, 31))).isEmpty()
+
+    (output / "notes.txt").write_text("not the job's")
+    cli.main(["report", str(archive), str(output), "--center", "0", "0"])
+    assert series().isEmpty() and spark.read.parquet(f"{output}/stage/{staging.PINGS}").count() == 0
+    assert not any(pq.read_metadata(file).num_rows for file in output.rglob("part-*"))
+    assert (output / "notes.txt").exists()
 
 
 def test_the_command_line_refuses_a_senseless_limit_before_it_starts(capsys):
@@ -106,9 +117,11 @@ def test_a_crashed_load_resumes_without_loss_or_doubles(spark, archives, tmp_pat
         staging.stage_archives(spark, str(archives), stage, batches=3)
     with pytest.raises((RuntimeError, LookupError)):
         staging.read_stage(spark, stage)
+    finished = set(Path(stage, staging.PINGS).rglob("part-*"))
     staging.stage_archives(spark, str(archives), stage, batches=3)
     assert staged_ids(spark, stage) == ALL_IDS
-    assert len(list(Path(stage, staging.PINGS).iterdir())) == 3 + 1
+    assert_rows(spark.read.parquet(f"{stage}/{staging.PINGS}").select("mmsi"), zip(ALL_IDS))
+    assert finished <= set(Path(stage, staging.PINGS).rglob("part-*"))
 
 
 def test_a_rerun_drops_what_changed_archives_rules_or_batches_made_stale(spark, archives, tmp_path):
@@ -136,8 +149,11 @@ def test_a_growing_folder_is_staged_file_by_file_without_rewriting_earlier_days(
     assert staged_ids(spark, stage) == ["1", "1", "2", "3"]
     assert first_files < set(staging.read_stage(spark, stage).inputFiles())
 
+    (days / "2.csv").write_text(csv_text(csv_line("22")))
+    with pytest.raises(SystemExit, match=r"1 file.* changed .*2\.csv"):
+        cli.main(["stage", str(days), stage])
     cli.main(["stage", str(days / "2.csv"), stage, "--fresh"])
-    assert staged_ids(spark, stage) == ["2"]
+    assert_rows(spark.read.parquet(f"{stage}/{staging.PINGS}").select("mmsi"), [("22",)])
 
 
 LATER = "01/03/2023 00:00:09"
@@ -194,6 +210,25 @@ def test_compaction_files_a_late_ping_under_its_own_day_and_has_nothing_left_to_
     assert all("ping_date=2023-03-02" in file for file in store.read(staging.REPORTS, days[1:]).inputFiles())
     again = staging.compact_by_day(store.read(staging.REPORTS), str(tmp_path))
     assert_rows(again, [(days[0], 2, 2, 2, 1), (days[1], 1, 1, 1, 0)])
+    assert spark.read.parquet(f"{tmp_path}/{staging.REPORTS}").count() == 3
+
+
+def pushed_filters(rows, capsys) -> str:
+    rows.explain("formatted")
+    return "".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+
+
+def test_a_load_hands_both_of_its_time_bounds_to_the_scan(spark, data_root, tmp_path, monkeypatch, capsys):
+    feed, thinned = read_pings(spark, f"{data_root}/sf0.001"), []
+    monkeypatch.setattr(encounter_tables, "materialize", lambda rows: thinned.append(rows) or materialize(rows))
+    for day in (10, 20):
+        encounter_tables.upsert_encounters(feed, str(tmp_path), date(2023, 3, day))
+    zoneless = spark.read.parquet(f"{data_root}/sf0.001/ais_pings.parquet")
+    later_loads = [inputs.in_loads(rows, "received_at")[1] for rows in (feed, zoneless)]
+    assert 0 < later_loads[0].count() == later_loads[1].count() < feed.count()
+    for rows, time in zip([thinned[-1], *later_loads], ["ts", "received_at", "received_at"]):
+        filters = pushed_filters(rows, capsys)
+        assert f"GreaterThanOrEqual({time}," in filters and f"LessThan({time}," in filters
 
 
 def test_a_match_across_midnight_counts_once_despite_a_crash_and_a_repeat(spark, tmp_path, crash_at_commit):
@@ -224,6 +259,7 @@ def test_a_refresh_adds_updates_and_retracts_collisions(spark, tmp_path):
     stored = Store(spark, str(tmp_path)).read(encounter_tables.COLLISIONS)
     assert_rows(stored.select("collision_rank", "mmsi_a"), [(1, "updated a"), (2, "added a"), (3, "unchanged a")])
 
+    stored = as_tuples(stored)
     repeated = encounter_tables.refresh_collisions(frame(spark, early + late), str(tmp_path))
     assert_rows(repeated.select("change_kind"), [("unchanged",)] * 3)
     assert_rows(Store(spark, str(tmp_path)).read(encounter_tables.COLLISIONS), stored)
@@ -232,7 +268,7 @@ def test_a_refresh_adds_updates_and_retracts_collisions(spark, tmp_path):
 def test_an_export_replaces_the_one_before_and_makes_a_lone_fix_a_point(spark, tmp_path):
     for name in ("earlier", "later"):
         reporting.export_geojson(CollisionSearch(frame(spark, crossing(name, 1000))), str(tmp_path))
-    lines = spark.read.text(Store(spark, str(tmp_path)).folders(reporting.FEATURES)).collect()
+    lines = spark.read.text(f"{tmp_path}/{reporting.FEATURES}").collect()
     features = {
         feature["properties"]["mmsi"]: feature["geometry"] for feature in (json.loads(line.value) for line in lines)
     }

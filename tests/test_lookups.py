@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import MARCH, as_tuples, assert_rows, frame, ping
 from wakeline.analytics.requests import requested_positions, requested_slices
+from wakeline.operators import lookups
 from wakeline.operators.lookups import track_slice, with_later_pings
-from wakeline.runtime import CROWD_ROWS
+from wakeline.runtime import CROWD_ROWS, materialize
 
 _draw = random.Random(4)
 PINGS = [ping(_draw.choice("112"), _draw.randrange(0, 6000, 50), _draw.choice([55.0, 55.1])) for _ in range(300)]
@@ -52,6 +53,13 @@ def test_many_copies_of_one_request_are_answered_by_many_tasks(spark, tune):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_the_longest_window_on_an_unknown_id_asks_for_no_slots(spark, monkeypatch):
+    wanted = []
+    monkeypatch.setattr(lookups, "materialize", lambda rows: wanted.append(rows) or materialize(rows))
+    assert requested_slices(frame(spark, PINGS), requests_frame(spark, [(1, "unknown", 0, LONGEST_WINDOW)])).isEmpty()
+    assert wanted[0].columns == ["mmsi", "_slot"] and wanted[0].isEmpty()
+
+
 def test_one_vessels_slice_comes_in_order(spark):
     assert as_tuples(track_slice(frame(spark, PINGS), "1", MARCH + 900).drop("ts")) == fixes_within("1", 900, None)
 

@@ -117,6 +117,22 @@ def test_archive_query_equals_sql_on_the_unzipped_records(spark, data_dir, unzip
     assert_table(query(spark, data_dir).toArrow(), run_sql(statement, unzipped))
 
 
+def test_a_rerun_with_other_settings_leaves_only_its_own_outputs(spark, data_dir, unzipped):
+    reach_nm = inputs_sql.distance("{}", "centre_{}", 3440.065)
+    centred = f"SELECT *, 55.225e0 AS centre_lat, 14.245e0 AS centre_lon FROM ({inputs_sql.VALID})"
+    expected = []
+    for run_no, radius_nm, limit_m, window_s in [(1, 50, 100, 600), (2, 25, 200, 300)]:
+        pings = f"FROM ({centred}) WHERE {reach_nm} <= {radius_nm}"
+        statement = f"""{inputs_sql.search(pings, limit_m)}
+            SELECT {run_no}, staged.*, (SELECT 4 + 10 * count(*) FROM ranked),
+                   (SELECT count(*) FROM tracks WHERE mmsi IN (mmsi_a, mmsi_b) AND abs(unix_ts - ts_a) <= {window_s})
+                   + (mmsi_a IS NOT NULL)::INT, mmsi_a, mmsi_b
+            FROM (SELECT count(*), count(DISTINCT mmsi), max({reach_nm}) {pings}) staged
+            LEFT JOIN ranked ON collision_rank = 1"""
+        expected += as_tuples(run_sql(statement, unzipped))
+    assert_rows(reports.rerun_with_new_settings(spark, data_dir), expected)
+
+
 def test_audit_accounts_for_every_member(spark, data_dir, members, unzipped):
     statement = f"""
         SELECT archive_id, member_name, count(*), count(*) FILTER ({inputs_sql.is_valid()}), min(unix_ts), max(unix_ts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, assert_rows, frame
 from wakeline.operators import sequences
 from wakeline.operators.grouping import collapse_copies, least_row, restore_copies
-from wakeline.runtime import SLICE_SECONDS
+from wakeline.runtime import BURST_ROWS, SLICE_SECONDS
 
 SCHEMA = "key string, unix_ts bigint, value bigint"
 _draw = random.Random(3)
@@ -21,9 +21,10 @@ TRACKS = {
 }
 
 
-@pytest.fixture(params=[1, 7, 3600])
+@pytest.fixture(params=[1, 7, 300, 3600])
 def rows(spark, tune, request):
     tune(SLICE_SECONDS, request.param)
+    tune(BURST_ROWS, 150 if request.param == 300 else 1000)
     flat = [row for track in TRACKS.values() for row in track]
     return frame(spark, random.Random(request.param).sample(flat, len(flat)), SCHEMA)
 

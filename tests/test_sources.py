@@ -12,6 +12,7 @@ from tests.support import CSV_HEADER, assert_rows, csv_line, frame, zip_bytes
 from wakeline.analytics.audits import audit_members
 from wakeline.runtime import MEMBER_BYTES
 from wakeline.sources.archives import list_members, member_records, read_archive_records
+from wakeline.sources.filesystem import SharedPath
 from wakeline.sources.landing import land_files
 from wakeline.sources.records import RECORD_HEADERS, read_csv_records, text_records
 from wakeline.sources.text_file import write_text_file
@@ -21,6 +22,7 @@ FILES = {
     "plain.csv": f"{CSV_HEADER}\nt1,1,la,lo,s,n,k,m,v\n\nt2,2\nt3,3,,,,,,,,surplus,more\n \n",
     "other.txt": f'\N{BYTE ORDER MARK}{OTHER_HEADER}\r\n"Å, ""B""","x,y", 4 ,v,m,"",s,lo,la,t4\r\n\r\n,,5,,,,,,,t5',
     "only header.csv": CSV_HEADER,
+    "joined.csv": f"\N{BYTE ORDER MARK}{CSV_HEADER}\n{CSV_HEADER}\r\nt8,8\n{CSV_HEADER}",
     "lacks a column.csv": f"{CSV_HEADER.replace('SOG', 'sog')}\n{csv_line('6')}\n",
     "late header.csv": f"\n{CSV_HEADER}\n{csv_line('7')}\n",
     "empty.csv": "",
@@ -33,6 +35,8 @@ RECORDS = [
     (None, " ", *NOTHING),
     (" 4 ", "t4", "la", "lo", "s", 'Å, "B"', None, "m", "v"),
     ("5", "t5", *NOTHING),
+    ("8", "t8", *NOTHING),
+    *[tuple(RECORD_HEADERS.values())] * 2,
 ]
 
 
@@ -114,10 +118,13 @@ def test_an_archive_that_cannot_be_fetched_fails_the_job_instead_of_counting_as_
 
 def test_a_large_member_is_parsed_by_several_tasks_without_losing_a_line(spark, folder, tune):
     tune(MEMBER_BYTES, 1 << 20)
+    tune("spark.sql.files.maxPartitionBytes", 1 << 18)
     count = 200_000
     text = io.StringIO()
     print(CSV_HEADER, *(csv_line(str(number), name="ØØØ") for number in range(count)), sep="\n", file=text)
     (folder / "big.zip").write_bytes(zip_bytes({"big.csv": text.getvalue(), "small.csv": FILES["only header.csv"]}))
+    whole = zip_bytes({"rotten at its end.csv": text.getvalue() + "intact"}, zipfile.ZIP_STORED)
+    (folder / "rotten.zip").write_bytes(whole.replace(b"intact", b"broken"))
     records = read_archive_records(spark, str(folder)).withColumn("task", F.spark_partition_id())
     total, distinct, named, tasks = records.agg(
         F.count("*"), F.count_distinct("mmsi"), F.count_if(F.col("ship_name") == "ØØØ"), F.count_distinct("task")
@@ -139,3 +146,22 @@ def test_a_text_file_keeps_its_order_across_tasks_and_replaces_a_longer_one(spar
         lines = [(number, f"{number}°" * (number % 3)) for number in range(count)]
         write_text_file(frame(spark, reversed(lines), "line_no bigint, line string"), str(folder / "out.txt"))
         assert (folder / "out.txt").read_bytes().decode() == "".join(f"{line}\n" for _, line in lines)
+    assert [file.name for file in folder.rglob("[!.]*")] == ["out.txt"]
+
+
+def test_an_earlier_text_file_survives_a_failed_write_and_is_kept_aside_if_it_is_not_ours(spark, folder, monkeypatch):
+    lines = frame(spark, [(1, "new")], "line_no bigint, line string")
+    path, fill = folder / "out.txt", SharedPath.fill_from
+    write_text_file(lines, str(path))
+    path.write_text("edited by hand")
+
+    def fragile_fill(target, sources):
+        fill(target, [])
+        raise ConnectionError("a failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SharedPath, "fill_from", fragile_fill)
+        write_text_file(lines, str(path))
+    assert path.read_text() == "edited by hand"
+    write_text_file(lines, str(path))
+    assert [file.read_text() for file in (path, *folder.glob("_retired/*-out.txt"))] == ["new\n", "edited by hand"]

@@ -1,11 +1,15 @@
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from wakeline.runtime import CHECKPOINT_DIR, materialize, scratch_folder, temporary_scratch
+from wakeline.runtime import CHECKPOINT_DIR, MERGE_AFTER, materialize, scratch_folder, temporary_scratch
+from wakeline.sources.change_log import ChangeLog
+from wakeline.sources.filesystem import SharedPath
 from wakeline.sources.store import Store
 
 SCHEMA = "key string, amount bigint, day int"
@@ -25,17 +29,25 @@ def add_up(rows):
     return rows.groupBy("key", "day").agg(F.sum("amount").alias("amount")).select(*rows.columns)
 
 
+def files_in(folder, pattern="part-*"):
+    return {path for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
+def plainly_read(spark, folder):
+    return spark.read.parquet(f"{folder}/sums")
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder):
-    store = Store(spark, folder)
-    untouched, earlier = store.folders("sums", [1]), store.read("sums")
+    store, untouched = Store(spark, folder), files_in(f"{folder}/sums/day=1")
     with store.load():
         store.upsert("sums", frame(spark, [("b", 5, 2), ("c", 7, 3)], SCHEMA), "day", add_up)
+        assert_rows(plainly_read(spark, folder), FIRST)
     reopened = Store(spark, folder)
-    assert_rows(reopened.read("sums"), [("a", 1, 1), ("b", 7, 2), ("c", 7, 3)])
+    for rows in (reopened.read("sums"), plainly_read(spark, folder)):
+        assert_rows(rows, [("a", 1, 1), ("b", 7, 2), ("c", 7, 3)])
     assert_rows(reopened.read("sums", [3, 4]), [("c", 7, 3)])
-    assert_rows(earlier, FIRST)
-    assert reopened.folders("sums", [1]) == untouched
-    assert [unused.rpartition("/")[2] for unused in reopened.unused_folders()] == ["day=2"]
+    assert files_in(f"{folder}/sums/day=1") == untouched
+    assert reopened.unused_folders() == [] and len(files_in(folder, "*.json")) == 1
 
 
 def test_a_load_that_stops_halfway_changes_nothing(spark, folder):
@@ -46,25 +58,68 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, folder):
         raise ConnectionError
     reopened = Store(spark, folder)
     assert_rows(reopened.read("sums"), FIRST)
+    assert_rows(plainly_read(spark, folder), FIRST)
     assert reopened.notes == {"progress": 1}
-    assert reopened.unused_folders() == store.folders("sums")
+    assert_rows(spark.read.parquet(*reopened.unused_folders()), [("z", 9, 9)])
+
+
+@pytest.mark.parametrize("finished_moves", range(1, 6))
+def test_a_commit_that_stops_while_moving_files_is_finished_by_the_next_reader(
+    spark, folder, monkeypatch, restart_application, finished_moves
+):
+    restart_application()
+    store, moves, move = Store(spark, folder), count(), SharedPath.move_to
+    store.replace("sums", frame(spark, [("y", 8, 1), ("z", 9, 9)], SCHEMA), by="day")
 
+    def fragile_move(source, target):
+        if next(moves) == finished_moves:
+            raise ConnectionError("a failure made up for the test")
+        move(source, target)
 
-def test_starting_over_forgets_tables_and_notes_but_leaves_every_file(spark, folder):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SharedPath, "move_to", fragile_move)
+        store.commit()
+    assert_rows(Store(spark, folder).read("sums"), [("y", 8, 1), ("z", 9, 9)])
+    assert_rows(plainly_read(spark, folder), [("y", 8, 1), ("z", 9, 9)])
+
+
+def test_starting_over_removes_nothing_that_this_application_did_not_write(spark, folder, restart_application):
     Path(folder, "notes.txt").write_text("not the store's")
-    files = set(Path(folder).rglob("*"))
+    contents = {file.read_bytes() for file in files_in(folder, "*")}
+    restart_application()
     store = Store(spark, folder)
     store.start_over()
     store.append("other", frame(spark, [], SCHEMA), by="day")
     store.commit()
     reopened = Store(spark, folder)
     assert not reopened.notes and not reopened.has_table("sums") and reopened.read("other").isEmpty()
-    assert files <= set(Path(folder).rglob("*"))
+    assert not files_in(f"{folder}/sums") and spark.read.parquet(f"{folder}/other").count() == 0
+    assert contents <= {file.read_bytes() for file in files_in(folder, "*")} and Path(folder, "notes.txt").exists()
+    assert_rows(plainly_read(spark, *reopened.unused_folders()), FIRST)
+
+
+def test_small_changes_to_a_large_table_write_little_and_leave_little_behind(spark, tmp_path, tune):
+    tune(MERGE_AFTER, 3)
+    log = ChangeLog("sums", lambda rows: rows.groupBy("id").agg(F.max("amount").alias("amount")))
+
+    def rows_written(keys, amount):
+        store, before = Store(spark, str(tmp_path)), files_in(tmp_path)
+        with store.load():
+            log.update(store, spark.range(0, keys, 1, 1).withColumn("amount", F.lit(amount)))
+        return sum(pq.read_metadata(file).num_rows for file in files_in(tmp_path) - before)
+
+    assert [rows_written(keys, turn) for turn, keys in enumerate([10_000] + [5] * 9)] == [10_000] + [5] * 9
+    (record,) = files_in(tmp_path, "*.json")
+    assert len(files_in(tmp_path)) == 1 + 3 and record.stat().st_size < 2000
+    assert_rows(log.read(Store(spark, str(tmp_path)), "").groupBy("amount").count(), [(0, 9995), (9, 5)])
+    assert rows_written(9990, 10) == 10_000 and not files_in(tmp_path / "sums/tier=recent")
 
 
-def test_a_second_writer_is_turned_away(spark, folder):
+@pytest.mark.parametrize("commits", [1, 3])
+def test_a_second_writer_is_turned_away(spark, folder, commits):
     slow = Store(spark, folder)
-    Store(spark, folder).commit()
+    for _ in range(commits):
+        Store(spark, folder).commit()
     with pytest.raises(RuntimeError, match="another writer"):
         slow.commit()
 

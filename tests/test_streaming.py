@@ -1,5 +1,9 @@
 """What the streaming jobs show while they run, and that a failed batch loses and doubles nothing."""
 
+import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -103,6 +107,31 @@ def test_silence_is_raised_by_other_ships_pings_and_closed_by_a_return(spark, de
     assert_rows(alerts.read_silence_alerts(spark, out), [("sinking", MARCH, MARCH + 3000)])
 
 
+@pytest.mark.parametrize(
+    "job", [tables.keep_latest_positions, alerts.alert_on_jumps, alerts.alert_on_silence, alerts.watch_collisions]
+)
+def test_a_small_batch_against_a_long_history_writes_few_rows(deliver, out, job):
+    fleet = [ping(str(number), 0, 54.6 + number // 2 * 0.002) for number in range(1000)]
+    deliver(job, [*fleet, ping("clock", 5000)], now=6000)
+    before = set(Path(out).rglob("part-*"))
+    deliver(job, [ping("0", 7000), ping("1", 7000, 55.3)], now=8000)
+    rows = {file: pq.read_metadata(file).num_rows for file in Path(out).rglob("part-*")}
+    assert sum(rows.values()) >= 500 and 0 < sum(rows[file] for file in rows.keys() - before) <= 5
+
+
+def test_a_backlog_is_read_in_several_batches_with_the_same_alerts(spark, tmp_path):
+    landing = tmp_path / "feed"
+    for hour in range(4):
+        pings = [ping("1", 3600 * hour + 60 * minute, 55.2 + minute % 2) for minute in range(3)]
+        feed_frame(spark, pings).coalesce(1).write.parquet(str(landing / str(9 - hour)))
+        os.utime(next(landing.glob(f"{9 - hour}/part-*")), (MARCH + hour, MARCH + hour))
+    for name, batch_bytes in (("whole", None), ("cut", 1)):
+        run_available(alerts.alert_on_jumps(read_feed(spark, str(landing), batch_bytes), str(tmp_path / name)))
+    whole, cut = (str(tmp_path / name) for name in ("whole", "cut"))
+    assert Store(spark, cut).notes["last_batch"] == 4 and alerts.read_jump_alerts(spark, cut).count() == 6
+    assert_rows(alerts.read_jump_alerts(spark, cut), alerts.read_jump_alerts(spark, whole))
+
+
 def test_open_windows_are_visible_and_closed_ones_are_forgotten(spark, deliver, out):
     areas = frame(
         spark, [(1, 55.2, 14.2, 1.0)], "area_id bigint, center_lat double, center_lon double, radius_nm double"

@@ -101,7 +101,7 @@ def _leg_pieces(fixes: DataFrame, max_gap_s: int, max_knots: float) -> DataFrame
     )
     slots = F.sequence(time_bucket(F.col("prev_ts"), _PIECE_S), time_bucket(F.col("unix_ts"), _PIECE_S))
     pieces = (
-        with_steps(fixes)
+        with_steps(fixes, sparse=True)
         .where(is_plausible_step(max_gap_s, max_knots))
         .withColumn("slot", F.explode(slots))
         .select(

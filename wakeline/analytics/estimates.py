@@ -69,7 +69,8 @@ def speed_quantiles(
     feed: DataFrame, max_gap_s: int = 600, max_knots: float = DEFAULT_THRESHOLDS.max_knots
 ) -> DataFrame:
     """Per ship type, the steps between fixes, the jumps among them and estimates of their speed quantiles."""
-    steps = with_steps(one_fix_per_second(located_pings(feed), "ship_type")).where(F.col("gap_s") <= max_gap_s)
+    fixes = one_fix_per_second(located_pings(feed), "ship_type")
+    steps = with_steps(fixes, sparse=True).where(F.col("gap_s") <= max_gap_s)
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("implied_knots", list(shares.values()), _QUANTILE_ACCURACY)
     return steps.groupBy(F.coalesce("ship_type", F.lit("Undefined")).alias("ship_type")).agg(

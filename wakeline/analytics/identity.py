@@ -51,7 +51,7 @@ def shared_id_suspects(
     feed: DataFrame, min_jumps: int = 10, max_steps_per_jump: int = 20, max_knots: float = DEFAULT_THRESHOLDS.max_knots
 ) -> DataFrame:
     """The ids that jump so often that several boats, or a faulty transponder, must be behind them."""
-    steps = with_steps(one_fix_per_second(located_pings(feed))).where(F.col("prev_ts").isNotNull())
+    steps = with_steps(one_fix_per_second(located_pings(feed)), sparse=True).where(F.col("prev_ts").isNotNull())
     is_jump = F.col("implied_knots") > max_knots
     tallies = steps.groupBy("mmsi").agg(
         F.count("*").alias("step_count"),

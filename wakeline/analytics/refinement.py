@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
-from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.analytics.approaches import TIE_M
 from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.geo import EARTH_RADIUS_M, EARTH_RADIUS_NM, distance_m, interpolate, position
-from wakeline.operators.recurrence import State, map_whole_groups, oversized_groups, scan_tracks
+from wakeline.operators.recurrence import map_whole_groups, oversized_groups, scan_tracks
 from wakeline.operators.tracks import FIX, VESSEL, with_run_numbers
 from wakeline.runtime import materialize
 
@@ -24,28 +22,22 @@ _RUN = ("mmsi", "run_no")
 # A piece is the part of a run from the fix at `cut_ts` to the next cut, both included.
 _PIECE = (*_RUN, "cut_ts")
 _NO_CUT = -(2**62)
+# How the filter starts at a run's first fix: no velocity on either axis, and the identity as covariance.
+_AT_REST = np.array([[0.0], [0.0], [1.0], [0.0], [1.0]])
 
 
-def _central_angle(maths: ModuleType, lat, lon, other_lat, other_lon):
-    """The haversine angle for numbers (with `math`) or arrays (with `numpy`)."""
-    north, east = maths.sin(maths.radians(other_lat - lat) / 2), maths.sin(maths.radians(other_lon - lon) / 2)
-    square = north**2 + maths.cos(maths.radians(lat)) * maths.cos(maths.radians(other_lat)) * east**2
-    return 2 * maths.atan2(maths.sqrt(square), maths.sqrt(abs(1 - square)))
+def _central_angle(lat: np.ndarray, lon: np.ndarray, other_lat: np.ndarray, other_lon: np.ndarray) -> np.ndarray:
+    """The haversine angle."""
+    north, east = np.sin(np.radians(other_lat - lat) / 2), np.sin(np.radians(other_lon - lon) / 2)
+    square = north**2 + np.cos(np.radians(lat)) * np.cos(np.radians(other_lat)) * east**2
+    return 2 * np.arctan2(np.sqrt(square), np.sqrt(abs(1 - square)))
 
 
-def _accept_fixes(max_knots: float, fixes: list[tuple], anchor: State | None) -> tuple[list[tuple], State]:
-    verdicts = []
-    for ts, lat, lon in fixes:
-        if anchor is None:
-            accepted, anchor_ts = True, None
-        else:
-            anchor_ts = int(anchor[0])
-            length_nm = EARTH_RADIUS_NM * _central_angle(math, anchor[1], anchor[2], lat, lon)
-            accepted = length_nm / ((ts - anchor_ts) / 3600) <= max_knots
-        verdicts.append((accepted, anchor_ts))
-        if accepted:
-            anchor = ts, lat, lon
-    return verdicts, anchor
+def _accept_fixes(max_knots: float, anchors: np.ndarray, fixes: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The state of a track is its last accepted fix."""
+    length_nm = EARTH_RADIUS_NM * _central_angle(*anchors[1:], *fixes[1:])
+    accepted = np.isnan(anchors[0]) | (length_nm / ((fixes[0] - anchors[0]) / 3600) <= max_knots)
+    return np.where(accepted, fixes, anchors), (accepted, anchors[0])
 
 
 def judge_by_last_good_fix(fixes: DataFrame, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> DataFrame:
@@ -53,37 +45,37 @@ def judge_by_last_good_fix(fixes: DataFrame, max_knots: float = DEFAULT_THRESHOL
 
     Unlike the search's own jump step this keeps the good fix after a spike and rejects a whole burst of bad ones.
     """
-    return scan_tracks(fixes, VESSEL, partial(_accept_fixes, max_knots), "accepted boolean, anchor_ts bigint")
+    return scan_tracks(fixes, VESSEL, partial(_accept_fixes, max_knots), len(FIX), "accepted boolean, anchor_ts bigint")
 
 
-def _kalman_filter(process_noise: float, fixes: list[tuple], state: State | None) -> tuple[list[tuple], State]:
+def _wrapped(degrees: np.ndarray) -> np.ndarray:
+    return degrees - 360 * np.round(degrees / 360)
+
+
+def _kalman_filter(process_noise: float, states: np.ndarray, fixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both axes share one covariance, which depends only on the times. The measurement variance is 1."""
-    smoothed = []
-    if state is None:
-        (ts, lat, lon), *fixes = fixes
-        state = (ts, lat, 0.0, lon, 0.0, 1.0, 0.0, 1.0)
-        smoothed.append((lat, lon))
-    last_ts, lat, lat_rate, lon, lon_rate, position_var, covariance, rate_var = state
-    for ts, seen_lat, seen_lon in fixes:
-        dt, last_ts = ts - last_ts, ts
-        position_var += 2 * covariance * dt + rate_var * dt * dt + process_noise * dt**3 / 3
-        covariance += rate_var * dt + process_noise * dt * dt / 2
-        rate_var += process_noise * dt
-        lat, lon = lat + lat_rate * dt, lon + lon_rate * dt
-
-        gain, rate_gain = position_var / (position_var + 1), covariance / (position_var + 1)
-        lat_error, lon_error = seen_lat - lat, math.remainder(seen_lon - lon, 360)
-        lat, lon = lat + gain * lat_error, math.remainder(lon + gain * lon_error, 360)
-        lat_rate, lon_rate = lat_rate + rate_gain * lat_error, lon_rate + rate_gain * lon_error
-        position_var, covariance, rate_var = gain, rate_gain, rate_var - rate_gain * covariance
-        smoothed.append((lat, lon))
-    return smoothed, (last_ts, lat, lat_rate, lon, lon_rate, position_var, covariance, rate_var)
+    last_ts, lat, lon, lat_rate, lon_rate, position_var, covariance, rate_var = states
+    ts, seen_lat, seen_lon = fixes
+    dt = ts - last_ts
+    position_var = position_var + 2 * covariance * dt + rate_var * dt * dt + process_noise * dt * dt * dt / 3
+    covariance = covariance + rate_var * dt + process_noise * dt * dt / 2
+    rate_var = rate_var + process_noise * dt
+    lat, lon = lat + lat_rate * dt, lon + lon_rate * dt
+
+    gain, rate_gain = position_var / (position_var + 1), covariance / (position_var + 1)
+    lat_error, lon_error = seen_lat - lat, _wrapped(seen_lon - lon)
+    place = lat + gain * lat_error, _wrapped(lon + gain * lon_error)
+    rates = lat_rate + rate_gain * lat_error, lon_rate + rate_gain * lon_error
+    updated = np.array([ts, *place, *rates, gain, rate_gain, rate_var - rate_gain * covariance])
+    begins = np.isnan(last_ts)
+    updated[: len(FIX), begins], updated[len(FIX) :, begins] = fixes[:, begins], _AT_REST
+    return updated, updated[1 : len(FIX)]
 
 
 def smooth(fixes: DataFrame, process_noise: float = 0.001, max_gap_s: int = RUN_GAP_S) -> DataFrame:
     """Pass each unbroken run of a track forward through a constant-velocity Kalman filter."""
-    step = partial(_kalman_filter, process_noise)
-    filtered = scan_tracks(with_run_numbers(fixes, max_gap_s), _RUN, step, "smooth_lat double, smooth_lon double")
+    runs, step = with_run_numbers(fixes, max_gap_s), partial(_kalman_filter, process_noise)
+    filtered = scan_tracks(runs, _RUN, step, len(FIX) + len(_AT_REST), "smooth_lat double, smooth_lon double")
     return filtered.select(*_RUN, "unix_ts", "smooth_lat", "smooth_lon")
 
 
@@ -101,7 +93,7 @@ def _simplify_pieces(tolerance_m: float, frame: pd.DataFrame, starts: np.ndarray
         east = lon[right] - lon[left]
         east -= 360 * np.floor((east + 180) / 360)
         replayed = lat[left] + (lat[right] - lat[left]) * share, lon[left] + east * share
-        error = EARTH_RADIUS_M * _central_angle(np, lat[undecided], lon[undecided], *replayed)
+        error = EARTH_RADIUS_M * _central_angle(lat[undecided], lon[undecided], *replayed)
         worst = pd.Series(error).groupby(stretch).transform("max").to_numpy()
         splits = (worst > tolerance_m) & (error >= worst - TIE_M)
         keep[undecided[splits][np.unique(stretch[splits], return_index=True)[1]]] = True

@@ -24,9 +24,11 @@ def _request_windows(requests: DataFrame, pings: DataFrame) -> DataFrame:
         return windows
     tracks = pings.groupBy("mmsi").agg(F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
     start, end = F.col("from_ts"), F.col("to_ts")
+    # A window that misses its vessel's track, or whose vessel has none, is left without ends and so holds nothing.
+    meets_track = (start <= F.col("last_ts")) & (end >= F.col("first_ts"))
     cut = {
-        "from_ts": F.when(start < F.col("first_ts"), F.col("first_ts")).otherwise(start),
-        "to_ts": F.when(end > F.col("last_ts"), F.col("last_ts")).otherwise(end),
+        "from_ts": F.when(meets_track, F.greatest(start, "first_ts")),
+        "to_ts": F.when(meets_track, F.least(end, "last_ts")),
     }
     return materialize(windows.join(tracks, "mmsi", "left").withColumns(cut).select(*windows.columns))
 

@@ -1,27 +1,22 @@
-"""The sea as a map: density, congestion, anchorages and lanes."""
+"""The sea as a map: density, congestion and anchorages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.config import MAP_CELL_DEG, UNKNOWN_SOG
-from wakeline.functions.geo import Position, distance_nm, offset_m, position
+from wakeline.config import UNKNOWN_SOG
+from wakeline.functions.geo import position
 from wakeline.functions.grid import CELL, map_cell
 from wakeline.operators.components import with_component
-from wakeline.operators.encounters import scene
 from wakeline.operators.grouping import least_row
-from wakeline.operators.proximity import neighbor_cells
 from wakeline.operators.search import CollisionSearch
-from wakeline.operators.tracks import FIX, is_plausible_step, with_steps
+from wakeline.operators.sequences import with_rank
 from wakeline.operators.validation import located_pings
-from wakeline.runtime import materialize
+from wakeline.runtime import BURST_ROWS, materialize
 
 RESTING_STATUSES = ("Moored", "At anchor")
 
-# Courses in a cell count as crossing when they agree on one axis less than this (1: all do, 0: no axis prevails).
-_CROSSING_ALIGNMENT = 0.6
-
 
 def density_rollup(thinned: DataFrame) -> DataFrame:
     """Vessel minutes, distinct vessels and mean speed at the `grain` 'cell_type', 'cell', 'type' and 'all'."""
@@ -42,29 +37,42 @@ def density_rollup(thinned: DataFrame) -> DataFrame:
     return totals.select(*dict.fromkeys(["grain", *totals.columns]))
 
 
+def _pairs_with_greater(own: Column, other: Column) -> Column:
+    """How many pairs of a number from `own` and a greater one from `other` there are, by merging the two lists."""
+    merged = F.sort_array(F.concat(F.transform(own, lambda n: 2 * n + 1), F.transform(other, lambda n: 2 * n)))
+    places = F.transform(merged, lambda tagged, place: (1 - tagged % 2) * place)
+    others = F.size(other).cast("bigint")
+    return F.aggregate(places, -F.shiftright(others * (others - 1), 1), lambda total, place: total + place)
+
+
 def cell_congestion(search: CollisionSearch) -> DataFrame:
     """Per map cell: its thinned pings, the pairs they form with pings in touching cells, and how many of those match.
 
-    A pair counts in the cell of its smaller id. Pairs are counted without being listed: a ping's rank by descending id
-    among all pings around its cell and bucket is one more than its number of partners. Such a ranking holds at most
-    three pings of any vessel, so it is bounded by the ships that fit into nine cells and not by the size of the feed.
+    A pair counts in the cell of its smaller id. Pairs are counted without being listed. The vessels of one cell and
+    bucket are grouped by ranges of their ids; two groups of different ranges multiply their sizes, and only two of the
+    same range, which has a bounded size, compare ids.
     """
     box = ["bucket", *CELL]
     near_box = [f"near_{name}" for name in box]
-    pings = search.thinned.select("mmsi", "bucket", "lat", "lon")
-    occupied = pings.withColumns(map_cell(position())).select(*box).toDF(*near_box)
-    is_resident = F.struct(*box) == F.struct(*near_box)
-    around = (
-        neighbor_cells(pings, (-1, 0, 1))
-        .select(*near_box, "mmsi", is_resident.alias("is_resident"))
-        .join(occupied.distinct(), near_box, "left_semi")
+    numbers = with_rank(search.vessels.select("mmsi"), ["mmsi"], "number")
+    id_range = F.floor(F.col("number") / BURST_ROWS.of(numbers.sparkSession)).alias("range")
+    placed = search.thinned.withColumns(map_cell(position())).join(numbers, "mmsi")
+    groups = materialize(placed.groupBy(*box, id_range).agg(F.collect_list("number").alias("ids")))
+
+    touching = occupied = groups.select(*box).distinct()
+    for name, near in zip(box, near_box):
+        touching = touching.withColumn(near, F.explode(F.array(*(F.col(name) + step for step in (-1, 0, 1)))))
+    touching = touching.join(occupied.toDF(*near_box), near_box, "left_semi")
+    met = touching.join(groups, box).join(groups.toDF(*near_box, "near_range", "near_ids"), near_box)
+    own, near = F.col("ids"), F.col("near_ids")
+    pairs = (
+        F.when(F.col("range") < F.col("near_range"), F.size(own).cast("bigint") * F.size(near))
+        .when(F.col("range") == F.col("near_range"), _pairs_with_greater(own, near))
+        .otherwise(0)
     )
-    partners = F.rank().over(Window.partitionBy(*near_box).orderBy(F.desc("mmsi"))) - 1
-    candidates = (
-        around.withColumn("partners", partners)
-        .where("is_resident")
-        .groupBy(*(F.col(f"near_{name}").alias(name) for name in CELL))
-        .agg(F.count("*").alias("minute_pings"), F.sum("partners").alias("candidate_count"))
+    is_itself = F.struct(*box, "range") == F.struct(*near_box, "near_range")
+    candidates = met.groupBy(*CELL).agg(
+        F.sum(F.when(is_itself, F.size(own))).alias("minute_pings"), F.sum(pairs).alias("candidate_count")
     )
     matches = search.matches.withColumns(map_cell(position("{}_a")))
     matched = matches.groupBy(*CELL).agg(F.count("*").alias("match_count"))
@@ -89,60 +97,3 @@ def anchorages(feed: DataFrame, cell_deg: float = 0.005, min_vessels: int = 2) -
     vessels = berths.join(cells, list(CELL)).groupBy("component").agg(F.count_distinct("mmsi").alias("region_vessels"))
     named = regions.withColumnsRenamed({name: f"region_{name}" for name in CELL}).join(vessels, "component")
     return cells.join(named, "component").drop("component")
-
-
-def _cell_name(point: Position, cell_deg: float) -> Column:
-    return F.concat_ws(":", *map_cell(point, cell_deg).values())
-
-
-def _waypoints(steps: DataFrame, encounters: DataFrame, cell_deg: float) -> DataFrame:
-    # Doubling the angle makes opposite courses equal, so a two-way lane is aligned and not a crossing.
-    axis = 2 * F.atan2(*offset_m(position("prev_{}"), position()))
-    along, across = (F.sum(F.col("seg_nm") * part(axis)) for part in (F.cos, F.sin))
-    alignment = F.try_divide(F.hypot(along, across), F.sum("seg_nm"))
-    waypoints = steps.groupBy("cell").agg(
-        F.avg("lat").alias("lat"),
-        F.avg("lon").alias("lon"),
-        (alignment < _CROSSING_ALIGNMENT).eqNullSafe(True).alias("is_crossing"),
-    )
-    meetings = encounters.groupBy(_cell_name(scene(), cell_deg).alias("cell")).agg(F.count("*").alias("encounters"))
-    return waypoints.join(meetings, "cell", "left").fillna({"encounters": 0}).withColumnRenamed("cell", "waypoint")
-
-
-def lane_network(
-    search: CollisionSearch, cell_deg: float = MAP_CELL_DEG, min_vessels: int = 2, max_gap_s: int = 600
-) -> DataFrame:
-    """A directed graph of shipping lanes, one row per lane with both of its waypoints.
-
-    A waypoint is the centre of the traffic in a map cell. A lane joins two waypoints when at least `min_vessels` sailed
-    straight from one cell into the other. Each end says whether courses cross there and how many encounters it saw.
-    """
-    was_sailed = is_plausible_step(max_gap_s, search.thresholds.max_knots)
-    cells = {"prev_cell": _cell_name(position("prev_{}"), cell_deg), "cell": _cell_name(position(), cell_deg)}
-    steps = materialize(with_steps(search.thinned.select("mmsi", *FIX)).where(was_sailed).withColumns(cells))
-    lanes = (
-        steps.where(F.col("prev_cell") != F.col("cell"))
-        .groupBy(F.col("prev_cell").alias("from_waypoint"), F.col("cell").alias("to_waypoint"))
-        .agg(
-            F.count_distinct("mmsi").alias("vessel_count"),
-            F.count("*").alias("transit_count"),
-            F.avg("implied_knots").alias("mean_knots"),
-        )
-        .where(F.col("vessel_count") >= min_vessels)
-    )
-    waypoints = materialize(_waypoints(steps, search.encounters, cell_deg))
-    starts, ends = (waypoints.toDF(*(f"{end}_{name}" for name in waypoints.columns)) for end in ("from", "to"))
-    start, end = position("from_{}"), position("to_{}")
-    return (
-        lanes.join(starts, "from_waypoint")
-        .join(ends, "to_waypoint")
-        .select(
-            *starts.columns,
-            *ends.columns,
-            distance_nm(start, end).alias("length_nm"),
-            F.pmod(F.degrees(F.atan2(*offset_m(start, end))), F.lit(360.0)).alias("bearing"),
-            "vessel_count",
-            "transit_count",
-            "mean_knots",
-        )
-    )

@@ -68,7 +68,7 @@ def area_visits(feed: DataFrame, areas: DataFrame, silence_s: int = SILENCE_S) -
     successor shows both that they end and why.
     """
     fixes = one_fix_per_second(located_pings(feed))
-    linked = with_next(fixes, VESSEL, dict(zip(FIX, ("next_ts", "next_lat", "next_lon"))))
+    linked = with_next(fixes, VESSEL, dict(zip(FIX, ("next_ts", "next_lat", "next_lon"))), sparse=True)
     is_followed = (F.col("next_ts") - F.col("unix_ts") <= silence_s).eqNullSafe(True)
     inside = with_areas(linked, areas).select(
         "area_id",
@@ -99,7 +99,7 @@ def resample(
     covered_after = F.when(is_plausible_step(max_gap_s, max_knots), F.col("prev_ts")).otherwise(fix_ts - 1)
     first, last = F.col("first_tick"), time_bucket(fix_ts, tick_s)
     ticks = (
-        with_steps(fixes)
+        with_steps(fixes, sparse=True)
         .withColumn("first_tick", time_bucket(covered_after, tick_s) + 1)
         .withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
     )

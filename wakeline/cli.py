@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.analytics.audits import audit_members
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, Circle, KeepRules, Thresholds
@@ -18,7 +20,7 @@ from wakeline.runtime import build_session
 from wakeline.sources.archives import list_members
 from wakeline.sources.store import Store
 from wakeline.streaming import alerts, tables
-from wakeline.streaming.feed import read_feed, run_available
+from wakeline.streaming.feed import BATCH_BYTES, read_feed, run_available
 
 _RULE_LISTS = tuple(field.name for field in fields(KeepRules) if field.name != "circle")
 _LIMITS = tuple(field.name for field in fields(Thresholds))
@@ -59,7 +61,7 @@ def _announce(ranked: DataFrame, output: str) -> None:
     print(f"{ranked.count()} likely collision(s): {output}/{REPORT_FILE}")
     results = Store(ranked.sparkSession, f"{output}/{RESULTS}")
     for table in (COLLISIONS, SERIES):
-        print(f"{table}:", *results.folders(table))
+        print(f"{table}: {results.path(table)}")
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -72,7 +74,7 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _search(arguments: argparse.Namespace) -> None:
     """Search an existing stage and write the result tables and the text report."""
-    ranked = report_on_stage(build_session(), arguments.stage, arguments.output, arguments.thresholds)
+    ranked = report_on_stage(build_session(), arguments.stage, arguments.output, arguments.thresholds, arguments.days)
     _announce(ranked, arguments.output)
 
 
@@ -85,7 +87,10 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 def _stage(arguments: argparse.Namespace) -> None:
     """Append the valid pings of loose CSV files to a stage."""
-    stage_csv_files(build_session(), arguments.files, arguments.output, arguments.rules, arguments.fresh)
+    changed = stage_csv_files(build_session(), arguments.files, arguments.output, arguments.rules, arguments.fresh)
+    count, example = changed.agg(F.count("*"), F.min("file")).first()
+    if count:
+        raise SystemExit(f"{count} file(s) changed after they were staged, such as {example}; load with --fresh")
 
 
 _WATCHES = {
@@ -101,7 +106,7 @@ _WATCHES = {
 def _watch(arguments: argparse.Namespace) -> None:
     """Run a streaming job on a folder in which Parquet files of pings land."""
     spark = build_session()
-    feed = read_feed(spark, arguments.feed)
+    feed = read_feed(spark, arguments.feed, arguments.batch_bytes)
     writers = _WATCHES[arguments.job](feed, arguments.output, arguments.rules, arguments.thresholds)
     if arguments.every is None:
         run_available(writers)
@@ -153,12 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     search = command("search", _search, _add_limit_options)
     search.add_argument("stage")
     search.add_argument("output")
+    search.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC; default: all")
 
     watch = command("watch", _watch, _add_rule_options, _add_limit_options)
     watch.add_argument("job", choices=_WATCHES)
     watch.add_argument("feed")
     watch.add_argument("output")
     watch.add_argument("--every", type=int, metavar="SECONDS", help="keep running; without it, catch up and stop")
+    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="read a backlog in batches of this size")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that `list` shows")

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 MINUTE_S = 60
 DAY_S = 86400
@@ -24,6 +24,22 @@ def epoch_seconds(rows: DataFrame, column: str) -> Column:
     return F.unix_seconds(column)
 
 
+def in_period(rows: DataFrame, column: str, start: int | None, end: int) -> Column:
+    """Whether a time lies from the epoch second `start`, if there is one, to before `end`.
+
+    The bounds take the type of the column, a timestamp or epoch seconds, so that a scan can skip data by them.
+    """
+    kind = rows.schema[column].dataType
+
+    def bound(second: int) -> Column:
+        if isinstance(kind, TimestampNTZType):
+            return _epoch() + F.make_dt_interval(secs=F.lit(second))
+        return F.timestamp_seconds(F.lit(second)) if isinstance(kind, TimestampType) else F.lit(second)
+
+    before_end = F.col(column) < bound(end)
+    return before_end if start is None else (F.col(column) >= bound(start)) & before_end
+
+
 def time_bucket(seconds: Column, bucket_s: int = MINUTE_S) -> Column:
     """The number of the epoch-aligned bucket that holds a time."""
     return F.floor(seconds / bucket_s)

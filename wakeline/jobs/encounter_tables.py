@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules, Thresholds
-from wakeline.functions.times import end_of_day
+from wakeline.functions.times import end_of_day, in_period
 from wakeline.operators.encounters import (
     CLOSEST_FIRST,
     ENCOUNTER_COLUMNS,
@@ -21,7 +21,7 @@ from wakeline.operators.proximity import near_pairs
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX, first_ping_per_bucket
 from wakeline.operators.validation import located_pings, valid_pings
-from wakeline.runtime import materialize
+from wakeline.runtime import TABLE_SHARDS, materialize
 from wakeline.sources.store import Store
 
 PAIRS = "pairs"
@@ -57,23 +57,22 @@ def upsert_encounters(
 ) -> None:
     """Add the UTC days up to `through` to the table `pairs` of each vessel pair's closest match and match count.
 
-    The store records the last day loaded and only later pings are used, so a repeated load changes nothing and a
-    restart goes on where the last one ended.
+    The store records the last day loaded and only later pings are read, so a repeated load changes nothing and a
+    restart goes on where the last one ended. Days are chosen by the feed's own `ts` if it is there, else by `unix_ts`.
     """
     store = Store(pings.sparkSession, folder)
-    due = F.col("unix_ts") < end_of_day(through)
-    if "last_day" in store.notes:
-        last_day = date.fromisoformat(store.notes["last_day"])
-        if last_day >= through:
-            return
-        due &= F.col("unix_ts") >= end_of_day(last_day)
+    start = end_of_day(date.fromisoformat(store.notes["last_day"])) if "last_day" in store.notes else None
+    if start is not None and start >= end_of_day(through):
+        return
 
+    due = in_period(pings, "ts" if "ts" in pings.columns else "unix_ts", start, end_of_day(through))
     thinned = first_ping_per_bucket(located_pings(pings).where(due), bucket_s=thresholds.bucket_s)
+    shard = F.pmod(F.xxhash64(*PAIR), F.lit(store.notes.setdefault("shards", TABLE_SHARDS.of(pings.sparkSession))))
     with store.load():
         matches = advance_matches(store, materialize(thinned), thresholds).withColumns(
             {"match_count": F.lit(1), "first_ts": F.least("ts_a", "ts_b"), "last_ts": event_time()}
         )
-        store.upsert(PAIRS, _merge_pairs(matches).withColumn("shard", store.shard(*PAIR)), "shard", _merge_pairs)
+        store.upsert(PAIRS, _merge_pairs(matches).withColumn("shard", shard), "shard", _merge_pairs)
         store.notes["last_day"] = through.isoformat()
 
 

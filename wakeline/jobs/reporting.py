@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules, Thresholds
@@ -14,27 +16,32 @@ from wakeline.sources.store import Store
 from wakeline.sources.text_file import write_text_file
 
 REPORT_FILE = "collision_report.txt"
+STAGE = "stage"
 RESULTS = "results"
 SERIES = "trajectory_series"
 FEATURES = "features"
 
 
 def report_on_stage(
-    spark: SparkSession, stage: str, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    stage: str,
+    output: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Find the likely collisions among staged pings and return them ranked.
+    """Find the likely collisions among staged pings, by default of all `days`, and return them ranked.
 
     In `output`, and in place of what an earlier run left there, this writes
 
-    - `results`, a store with the tables `collisions` and, for the closest one, `trajectory_series`;
+    - the Parquet tables `results/collisions` and, for the closest one, `results/trajectory_series`;
     - `collision_report.txt`, also when there is nothing to report.
     """
-    search = CollisionSearch(read_stage(spark, stage), thresholds)
+    search = CollisionSearch(read_stage(spark, stage, days), thresholds)
     results = Store(spark, f"{output}/{RESULTS}")
     with results.load():
         results.replace(COLLISIONS, search.ranked)
-        ranked = results.read(COLLISIONS)
-        results.replace(SERIES, plot_series(search.tracks, ranked.where("collision_rank = 1"), thresholds.window_s))
+        results.replace(SERIES, plot_series(search.tracks, results.read(COLLISIONS), thresholds.window_s))
+    ranked = results.read(COLLISIONS)
     write_text_file(report_lines(ranked), f"{output}/{REPORT_FILE}")
     return ranked
 
@@ -47,14 +54,14 @@ def report_collisions(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     batches: int = 1,
 ) -> DataFrame:
-    """The whole job: stage the ZIP archives' valid pings in `<output>/stage`, then `report_on_stage`."""
-    stage = f"{output}/stage"
+    """The whole job: stage the ZIP archives' valid pings in `<output>/stage/pings`, then `report_on_stage`."""
+    stage = f"{output}/{STAGE}"
     stage_archives(spark, archives, stage, rules, batches)
     return report_on_stage(spark, stage, output, thresholds)
 
 
 def export_geojson(search: CollisionSearch, folder: str) -> DataFrame:
-    """Write both ships' paths around every collision as the text table `features`, one GeoJSON Feature per line."""
+    """Make both ships' paths around every collision all that `<folder>/features` holds, a GeoJSON Feature per line."""
     features = materialize(geojson_features(search.tracks, search.ranked, search.thresholds.window_s))
     store = Store(features.sparkSession, folder)
     store.replace(FEATURES, features.select("feature"), file_format="text")

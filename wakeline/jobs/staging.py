@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_RULES, KeepRules
-from wakeline.functions.times import epoch_seconds, utc_date
+from wakeline.functions.times import DAY_S, end_of_day, epoch_seconds, in_period, utc_date
 from wakeline.operators.validation import (
     PING_COLUMNS,
     first_broken_rule,
@@ -25,45 +27,54 @@ QUARANTINE = "quarantine"
 REPORTS = "reports"
 
 
-def read_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """All staged pings as one table, so that tracks continue across files and midnight."""
+def read_stage(spark: SparkSession, stage: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """All staged pings as one table, so that tracks continue across files and midnight.
+
+    With a first and a last UTC day in `days`, the files and row groups of other days are skipped by their statistics.
+    """
     store = Store(spark, stage)
     if missing := store.notes.get("missing_batches"):
         raise RuntimeError(f"the load into {stage} stopped with {missing} batches to go; run it again")
-    return store.read(PINGS).drop("batch")
+    pings = store.read(PINGS).drop("batch")
+    if days:
+        return pings.where(in_period(pings, "unix_ts", end_of_day(days[0]) - DAY_S, end_of_day(days[1])))
+    return pings
 
 
-def write_stage(pings: DataFrame, stage: str, load_id: str, fresh: bool = False) -> None:
-    """Append pings to a stage once per `load_id`, or with `fresh` make them all that it holds."""
+def write_stage(pings: DataFrame, stage: str, load_no: int, fresh: bool = False) -> None:
+    """Append pings to a stage, or with `fresh` make them all that it holds. A load that is not the latest is ignored.
+
+    Loads are numbered upwards from 0, so one that is repeated after a crash adds nothing.
+    """
     store = Store(pings.sparkSession, stage)
     if fresh:
         store.start_over()
-    finished = store.notes.setdefault("finished_loads", [])
-    if load_id not in finished:
+    if load_no > store.notes.get("last_load", -1):
         store.append(PINGS, pings)
-        finished.append(load_id)
+        store.notes["last_load"] = load_no
         store.commit()
 
 
 def stage_csv_files(
     spark: SparkSession, location: str, stage: str, rules: KeepRules = DEFAULT_RULES, fresh: bool = False
-) -> None:
+) -> DataFrame:
     """Append the valid pings of the CSV files at a path, folder or glob that the stage does not hold yet.
 
-    The table `files` lists the paths staged so far, so the job can be run on a growing folder day after day. With
-    `fresh` it starts from an empty stage.
+    The table `files` lists the files staged so far, so the job can be run on a growing folder day after day. With
+    `fresh` it starts from an empty stage. Returns each `file` whose size or time has changed since it was staged; the
+    stage keeps its earlier pings until it is loaded afresh.
     """
-    store = Store(spark, stage)
+    store, present = Store(spark, stage), list_files(spark, location)
     with store.load():
         if fresh:
             store.start_over()
-        present = list_files(spark, location)
         due = materialize(present.join(store.read_or_empty(FILES, present), "file", "left_anti").hint("rebalance"))
         # Spark skips files by their time without opening them, which spares it the earlier days.
         oldest_due = F.timestamp_millis(F.lit(due.agg(F.min(F.unix_millis("modified_at"))).first()[0]).cast("long"))
         lines = file_lines(spark.read, location).where(F.col("modified_at") >= oldest_due)
-        store.append(PINGS, ingest_records(file_records(lines, due), rules))
+        store.append(PINGS, ingest_records(file_records(lines, due, repeated_headers=False), rules))
         store.append(FILES, due)
+    return present.join(store.read(FILES), present.columns, "left_anti").select("file")
 
 
 def _fingerprints(members: DataFrame, batches: int, rules: KeepRules) -> dict[str, str]:
@@ -156,6 +167,8 @@ def compact_by_day(feed: DataFrame, folder: str) -> DataFrame:
     in_track_order = reports.hint("rebalance", "ping_date").sortWithinPartitions("ping_date", "mmsi", "ts")
     store = Store(feed.sparkSession, folder)
     store.replace(REPORTS, in_track_order.select(*pings.columns), by="ping_date")
+    # The feed may be the very table that the commit replaces.
+    before = materialize(pings.groupBy("ping_date").agg(F.count("*").alias("rows_before")))
     store.commit()
 
     stored = store.read(REPORTS)
@@ -164,4 +177,4 @@ def compact_by_day(feed: DataFrame, folder: str) -> DataFrame:
         F.count_distinct("mmsi").alias("vessel_count"),
         F.count_if(utc_date(epoch_seconds(stored, "received_at")) > F.col("ping_date")).alias("late_reports"),
     )
-    return pings.groupBy("ping_date").agg(F.count("*").alias("rows_before")).join(after, "ping_date")
+    return before.join(after, "ping_date")

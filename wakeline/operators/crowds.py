@@ -4,38 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.runtime import CROWD_ROWS, materialize, shuffle_tasks
+from wakeline.runtime import BURST_ROWS, CROWD_ROWS, materialize_if_any, shuffle_tasks
 
-# Enough shares for one crowd to fill all tasks evenly; more would only copy its visitors more often.
-_MAX_SHARES_PER_TASK = 4
+# Enough shares for one crowd to fill all tasks evenly; more would only copy the other side more often.
+_MAX_SHARES_PER_TASK = 16
 
 
-def join_crowds(residents: DataFrame, visitors: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int, least_rows: int) -> DataFrame | None:
+    most = _MAX_SHARES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    crowds = rows.groupBy(*keys).count().where(F.col("count") > least_rows)
+    shares = F.least(F.ceil(F.col("count") / rows_per_share), F.lit(most))
+    return materialize_if_any(crowds.select(*keys, shares.alias("_shares")))
+
+
+def _deal(
+    dealt: DataFrame, copied: DataFrame, crowds: DataFrame, keys: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of one side one of its key's shares, and each row of the other side all of them."""
+    share_count = F.coalesce("_shares", F.lit(1))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(crowds, list(keys), "left").select(*side.columns, share.alias(name))
+
+    own_share = F.pmod(F.xxhash64(*dealt.columns), share_count)
+    return with_share(dealt, own_share), with_share(copied, F.explode(F.sequence(F.lit(0), share_count - 1)))
+
+
+def join_crowds(
+    residents: DataFrame, visitors: DataFrame, keys: Sequence[str], visitors_burst: bool = False
+) -> DataFrame:
     """An inner join that deals the residents of a crowded key out to many tasks, each of which sees all its visitors.
 
     The work on a key grows with the square of its rows, so it can swamp a task long before it has the size in bytes
-    at which Spark's own skew handling steps in. `residents` is read more than once and should be cheap to read.
+    at which Spark's own skew handling steps in. `residents` is read twice and should be cheap to read. With
+    `visitors_burst` so are the visitors, and a key that has very many of them is dealt out on their side too.
     """
-    spark = residents.sparkSession
-    tasks = shuffle_tasks(spark)
-    shares = F.least(F.ceil(F.count("*") / CROWD_ROWS.of(spark)), F.lit(_MAX_SHARES_PER_TASK * tasks))
-    crowds = residents.groupBy(*keys).agg(shares.alias("_shares")).where(F.col("_shares") > 1)
-    # The hints stop Spark from broadcasting an exploded side, whose size it underestimates.
-    if crowds.isEmpty():
-        return residents.join(visitors.hint("merge"), list(keys))
-
-    crowds = materialize(crowds)
-    share_count = F.coalesce("_shares", F.lit(1))
-    own_share = F.pmod(F.xxhash64(*residents.columns), share_count)
-    every_share = F.explode(F.sequence(F.lit(0), share_count - 1))
-    # A stated number of partitions keeps Spark from merging shares again because they are small in bytes.
-    dealt, copied = (
-        side.join(crowds, list(keys), "left")
-        .select(*side.columns, share.alias("_share"))
-        .repartition(tasks, *keys, "_share")
-        for side, share in ((residents, own_share), (visitors, every_share))
-    )
-    return dealt.join(copied.hint("merge"), [*keys, "_share"]).drop("_share")
+    spark, shares = residents.sparkSession, []
+    per_share = CROWD_ROWS.of(spark)
+    bursts = _crowded_keys(visitors, keys, per_share, BURST_ROWS.of(spark)) if visitors_burst else None
+    if (crowds := _crowded_keys(residents, keys, per_share, per_share)) is not None:
+        shares.append("_resident_share")
+        residents, visitors = _deal(residents, visitors, crowds, keys, shares[-1])
+    if bursts is not None:
+        shares.append("_visitor_share")
+        visitors, residents = _deal(visitors, residents, bursts, keys, shares[-1])
+    if shares:
+        # A stated number of partitions keeps Spark from merging shares again because they are small in bytes.
+        residents, visitors = (side.repartition(shuffle_tasks(spark), *keys, *shares) for side in (residents, visitors))
+    # The hint stops Spark from broadcasting an exploded side, whose size it underestimates.
+    return residents.join(visitors.hint("merge"), [*keys, *shares]).drop(*shares)

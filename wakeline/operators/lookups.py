@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.times import time_bucket
 from wakeline.operators.crowds import join_crowds
-from wakeline.operators.grouping import collapse_copies, restore_copies
-from wakeline.operators.sequences import with_running, with_slice
-from wakeline.operators.tracks import FIX, VESSEL
+from wakeline.operators.grouping import restore_copies
+from wakeline.operators.sequences import SLICE, with_running, with_slice
+from wakeline.operators.tracks import FIX, VESSEL, distinct_in_slices
 from wakeline.runtime import materialize
 
 _SLOT_S = 900
@@ -46,9 +46,13 @@ def pings_around_windows(pings: DataFrame, windows: DataFrame) -> DataFrame:
     return pings.withColumn("_slot", _slot("unix_ts")).join(wanted, ["mmsi", "_slot"], "left_semi").drop("_slot")
 
 
-def join_windows(windows: DataFrame, pings: DataFrame) -> DataFrame:
-    """Join each window to its vessel's pings inside it. `windows` is read more than once."""
-    in_slot = join_crowds(_with_slots(windows), pings.withColumn("_slot", _slot("unix_ts")), ["mmsi", "_slot"])
+def join_windows(windows: DataFrame, pings: DataFrame, sparse: bool = False) -> DataFrame:
+    """Join each window to its vessel's pings inside it. A slot with very many of either is dealt out to many tasks.
+
+    Both are counted first, the pings only if they are not `sparse`, with at most a row per vessel and second.
+    """
+    slotted = pings.withColumn("_slot", _slot("unix_ts"))
+    in_slot = join_crowds(_with_slots(windows), slotted, ["mmsi", "_slot"], visitors_burst=not sparse)
     return in_slot.where(F.col("unix_ts").between(F.col("from_ts"), F.col("to_ts"))).drop("_slot")
 
 
@@ -59,7 +63,7 @@ def join_window_seconds(windows: DataFrame, pings: DataFrame, **measures: Column
     """
     per_second = pings_around_windows(pings, windows).groupBy("mmsi", "unix_ts")
     seconds = per_second.agg(*(value.alias(name) for name, value in measures.items()))
-    return join_windows(windows, seconds).unionByName(windows, allowMissingColumns=True)
+    return join_windows(windows, seconds, sparse=True).unionByName(windows, allowMissingColumns=True)
 
 
 def slice_tracks(windows: DataFrame, pings: DataFrame) -> DataFrame:
@@ -72,8 +76,8 @@ def slice_tracks(windows: DataFrame, pings: DataFrame) -> DataFrame:
     wanted = pings_around_windows(counted.select("mmsi", *FIX, "copies"), windows)
     # Having no position, a marker sorts before the pings of its second.
     markers = windows.select("mmsi", F.col("from_ts").alias("unix_ts"), F.lit(0).alias("copies")).dropna()
-    timeline = collapse_copies(wanted.unionByName(markers, allowMissingColumns=True))
-    numbered = materialize(with_running(timeline, VESSEL, FIX, seq=(F.sum, F.col("copies"))))
+    timeline = distinct_in_slices(wanted.unionByName(markers, allowMissingColumns=True))
+    numbered = materialize(with_running(timeline, VESSEL, FIX, seq=(F.sum, F.col("copies"))).drop(SLICE))
 
     is_marker = F.col("copies") == 0
     starts = numbered.where(is_marker).select("mmsi", F.col("unix_ts").alias("from_ts"), F.col("seq").alias("_before"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_THRESHOLDS
 from wakeline.functions.geo import position
 from wakeline.functions.labels import display_name, distance_label, position_label, second_label
-from wakeline.operators.encounters import PAIR, SIDES, scene, with_participants
+from wakeline.operators.encounters import PAIR, SIDES, closest_collisions, scene, with_participants
+from wakeline.operators.grouping import collapse_copies, restore_copies
 from wakeline.operators.lookups import join_windows, pings_around_windows, slice_tracks, with_window
-from wakeline.operators.tracks import FIX
+from wakeline.operators.sequences import with_running, with_slice
+from wakeline.operators.tracks import FIX, VESSEL
 from wakeline.runtime import materialize
 
 # The report's layout.
@@ -73,13 +75,21 @@ def trajectories(tracks: DataFrame, encounters: DataFrame, window_s: int = DEFAU
 
 
 def plot_series(tracks: DataFrame, collisions: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
-    """What a plot of each collision shows: the labelled paths 'A' and 'B' and the marker 'closest' between them."""
-    collisions = materialize(collisions)
-    paths = slice_tracks(_named_windows(collisions, window_s), tracks).select(
+    """What a plot of the closest collision shows: the labelled paths 'A' and 'B' and the marker 'closest' between them.
+
+    That one row is fetched, so that its two ids and its times reach the scan of the tracks.
+    """
+    closest = closest_collisions(collisions).toArrow()
+    collision = tracks.sparkSession.createDataFrame(closest)
+    ids, at = [mmsi for side in PAIR for mmsi in closest[side].to_pylist()], max(closest["ts_a"].to_pylist(), default=0)
+    nearby = tracks.where(F.col("mmsi").isin(ids) & F.col("unix_ts").between(at - window_s, at + window_s))
+    fixes = collapse_copies(nearby.select("mmsi", *FIX, "copies"))
+    numbered = materialize(with_running(with_slice(fixes, width=1), VESSEL, FIX, seq=(F.sum, F.col("copies"))))
+    paths = _named_windows(collision, window_s).join(restore_copies(numbered, "seq"), "mmsi").select(
         *PAIR, F.col("side").alias("series"), F.format_string("%s (%s)", "name", "side").alias("label"), "seq", *FIX
     )
     marker_label = F.format_string("Closest approach (%.0f m)", "dist_m")
-    return paths.union(collisions.select(*PAIR, F.lit("closest"), marker_label, F.lit(1), "ts_a", *scene()))
+    return paths.union(collision.select(*PAIR, F.lit("closest"), marker_label, F.lit(1), "ts_a", *scene()))
 
 
 def geojson_features(tracks: DataFrame, ranked: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:

@@ -31,10 +31,8 @@ def cube_side_m(reach_m: float) -> float:
     return max(min(_USUAL_CUBE_M, _MOST_REACHES_PER_CUBE * reach_m), _LEAST_REACHES_PER_CUBE * reach_m, MIN_CUBE_M)
 
 
-def candidate_pairs(
-    pings: DataFrame, reach_m: float, bucket_offsets: Sequence[int], scope: Sequence[str] = ()
-) -> DataFrame:
-    """Pair up pings of different vessels that the grid cannot show to be more than `reach_m` apart.
+def near_pairs(pings: DataFrame, reach_m: float, bucket_offsets: Sequence[int], scope: Sequence[str] = ()) -> DataFrame:
+    """Pair up pings of different vessels that are at most `reach_m` apart, anywhere on Earth.
 
     `pings` has `mmsi`, `bucket`, `lat` and `lon`, and should be materialized. Each pair comes once, as the `scope`
     columns that its pings share, two structs `a` and `b` with their other columns, and `dist_m`. Side a has the
@@ -64,14 +62,20 @@ def candidate_pairs(
         F.when(resident_first, resident).otherwise(visitor).alias("a"),
         F.when(resident_first, visitor).otherwise(resident).alias("b"),
         distance_m(*positions).alias("dist_m"),
-    )
+    ).where(F.col("dist_m") <= reach_m)
+
 
+def candidate_pairs(pings: DataFrame, reach_m: float, bucket_offsets: Sequence[int]) -> DataFrame:
+    """The pairs that a coarse test lets through: those within `reach_m` both northwards and eastwards.
 
-def near_pairs(
-    pings: DataFrame, max_dist_m: float, bucket_offsets: Sequence[int], scope: Sequence[str] = ()
-) -> DataFrame:
-    """The `candidate_pairs` that are at most `max_dist_m` apart, anywhere on Earth."""
-    return candidate_pairs(pings, max_dist_m, bucket_offsets, scope).where(F.col("dist_m") <= max_dist_m)
+    The two measures are the terms of the haversine formula, so all `near_pairs` of the same reach are among them.
+    """
+    a, b = position("a.{}"), position("b.{}")
+    north = F.sin(F.radians(b.lat - a.lat) / 2) ** 2
+    east = F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * F.sin(F.radians(b.lon - a.lon) / 2) ** 2
+    limit = math.sin(min(reach_m / EARTH_RADIUS_M, math.pi) / 2) ** 2
+    corner_m = 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(2 * limit, 1))) + _CHORD_MARGIN_M
+    return near_pairs(pings, corner_m, bucket_offsets).where(F.greatest(north, east) <= limit)
 
 
 def _count_neighbours(pings: DataFrame, max_dist_m: float, side_m: float) -> DataFrame:

@@ -9,16 +9,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from wakeline.functions.times import time_bucket
 from wakeline.operators.tracks import FIX
 from wakeline.runtime import TASK_ROWS, materialize
 
-State = Sequence[float]
-# Takes a stretch of (time, lat, lon) fixes and the state before it, None at the start of a track.
-# Returns a tuple of results per fix and the state after the last.
-Step = Callable[[list[tuple[int, float, float]], State | None], tuple[list[tuple], State]]
+# Advances many tracks by one fix. It takes their states, NaN at the start of a track, and their next times, latitudes
+# and longitudes, each as a row of a matrix, and returns the new states and the results in the same form.
+Step = Callable[[np.ndarray, np.ndarray], tuple[Sequence[np.ndarray], Sequence[np.ndarray]]]
+
+_LANE_FIXES = 128
+_FIXES_AT_ONCE = 100_000
 
 
 def map_whole_groups(
@@ -39,13 +41,12 @@ def map_whole_groups(
     def regroup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unfinished = None
         for batch in batches:
-            frame = pd.concat([unfinished, batch], ignore_index=True)
-            *starts, last = starts_of(frame)
-            unfinished = frame.iloc[last:]
-            if starts:
-                yield transform(frame.iloc[:last], np.array(starts))
+            unfinished = pd.concat([unfinished, batch], ignore_index=True)
+            if len(unfinished) >= _FIXES_AT_ONCE and len(starts := starts_of(unfinished)) > 1:
+                yield transform(unfinished.iloc[: starts[-1]], starts[:-1])
+                unfinished = unfinished.iloc[starts[-1] :].reset_index(drop=True)
         if unfinished is not None and len(unfinished):
-            yield transform(unfinished.reset_index(drop=True), np.array([0]))
+            yield transform(unfinished, starts_of(unfinished))
 
     return fixes.repartition(*keys).sortWithinPartitions(*keys, "unix_ts").mapInPandas(regroup, schema)
 
@@ -55,28 +56,54 @@ def oversized_groups(fixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fixes.groupBy(*keys).count().where(F.col("count") > TASK_ROWS.of(fixes.sparkSession)).drop("count")
 
 
-def _scan_blocks(blocks: DataFrame, keys: Sequence[str], step: Step, results: StructType) -> DataFrame:
+def scan_in_lockstep(
+    step: Step, fixes: np.ndarray, starts: np.ndarray, entries: np.ndarray, outputs: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Run `step` along tracks that lie end to end, from their `entries`. Gives the results and each one's last state.
+
+    Tracks are cut into short lanes that all advance together, so the Python loop is as long as a lane and not as the
+    data. Like the blocks of `scan_tracks`, a lane runs again until it starts in the state that the one before ends in.
+    """
+    size = fixes.shape[1]
+    place = np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
+    firsts = np.flatnonzero(place % _LANE_FIXES == 0)
+    lengths, opens_track = np.diff(firsts, append=size), place[firsts] == 0
+    before = np.full((len(entries), len(firsts)), np.nan)
+    before[:, opens_track] = entries
+    after, results, due = before.copy(), np.empty((outputs, size)), np.arange(len(firsts))
+    while due.size:
+        due = due[np.argsort(-lengths[due])]
+        states, at = before[:, due], firsts[due]
+        for offset, running in enumerate(np.searchsorted(-lengths[due], -np.arange(lengths[due[0]]))):
+            rows = at[:running] + offset
+            states[:, :running], results[:, rows] = step(states[:, :running].copy(), fixes[:, rows])
+        after[:, due] = states
+        handed_on = np.where(opens_track, before, np.roll(after, 1, axis=1))
+        due, before = np.flatnonzero((handed_on.view(np.int64) != before.view(np.int64)).any(axis=0)), handed_on
+    return results, after[:, np.roll(opens_track, -1)]
+
+
+def _scan_blocks(blocks: DataFrame, keys: Sequence[str], step: Step, state_size: int, results: StructType) -> DataFrame:
     """Run `step` over each block from its `_entry` state; a block's last row gets the `_exit` state.
 
     States travel as bytes, because Spark is several times slower at handing Arrow a column of mostly null arrays.
     """
-    names = results.names
+    kinds = {field.name: bool if isinstance(field.dataType, BooleanType) else float for field in results}
+    no_state = np.full(state_size, np.nan).tobytes()
 
     def scan(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        fixes = list(zip(*(frame[name].tolist() for name in FIX)))
-        entries, exits, rows = frame["_entry"].to_numpy(), np.full(len(frame), None), []
-        for start, end in zip(starts, [*starts[1:], len(frame)]):
-            entry = None if entries[start] is None else np.frombuffer(entries[start]).tolist()
-            block_rows, state = step(fixes[start:end], entry)
-            exits[end - 1] = np.array(state, float).tobytes()
-            rows += block_rows
-        return frame.assign(**pd.DataFrame(rows, columns=names), _exit=exits)
+        packed = b"".join(frame["_entry"].iloc[starts].fillna(no_state))
+        entries = np.frombuffer(packed).reshape(-1, state_size).T
+        values, states = scan_in_lockstep(step, frame[list(FIX)].to_numpy(float).T, starts, entries, len(kinds))
+        exits = np.full(len(frame), None)
+        exits[np.roll(starts, -1) - 1] = states.T.copy().view(f"V{len(no_state)}").ravel().astype(object)
+        return frame.assign(**{name: row.astype(kind) for (name, kind), row in zip(kinds.items(), values)}, _exit=exits)
 
     schema = StructType([*blocks.schema, *results]).add("_exit", blocks.schema["_entry"].dataType)
     return map_whole_groups(blocks, keys, scan, schema)
 
 
-def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, results: str) -> DataFrame:
+def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, state_size: int, results: str) -> DataFrame:
     """Add the columns `results` (as DDL) by running `step` along each track. There is at most one fix per second.
 
     A long track is cut into blocks that run side by side, at first each as if the track began there. A block then runs
@@ -90,7 +117,7 @@ def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, results: str)
     no_state = F.lit(None).cast("binary")
 
     def scan_afresh(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        return _scan_blocks(rows.withColumn("_entry", no_state), groups, step, result_schema)
+        return _scan_blocks(rows.withColumn("_entry", no_state), groups, step, state_size, result_schema)
 
     long_tracks = oversized_groups(fixes, keys)
     if long_tracks.isEmpty():
@@ -102,7 +129,8 @@ def scan_tracks(fixes: DataFrame, keys: Sequence[str], step: Step, results: str)
     blocks = materialize(fixes.join(long_tracks, list(keys), "left_semi").withColumn("_block", block_no))
 
     def scan_from(entries: DataFrame) -> DataFrame:
-        return _scan_blocks(blocks.join(entries.select(*block, "_entry"), block), block, step, result_schema)
+        started = blocks.join(entries.select(*block, "_entry"), block)
+        return _scan_blocks(started, block, step, state_size, result_schema)
 
     def states_of(*scans: DataFrame) -> DataFrame:
         ends = (scan.where(F.col("_exit").isNotNull()).select(*block, "_entry", "_exit") for scan in scans)

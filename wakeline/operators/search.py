@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.functions.times import time_bucket
 from wakeline.operators.encounters import closest_per_pair, flatten_sides, rank_collisions, with_verdicts
-from wakeline.operators.grouping import collapse_copies
 from wakeline.operators.proximity import near_pairs
-from wakeline.operators.sequences import SLICE, with_slice, within_slice
-from wakeline.operators.tracks import FIX, drop_jumps, drop_stationary, vessel_extents
+from wakeline.operators.sequences import SLICE, has_split_bursts, with_previous, within_slice
+from wakeline.operators.tracks import FIX, distinct_in_slices, drop_jumps, drop_stationary, vessel_extents
 from wakeline.runtime import SLICE_SECONDS, materialize
 
 
@@ -47,14 +46,17 @@ class CollisionSearch:
 
     @cached_property
     def _steady_pings(self) -> DataFrame:
-        """The pings left by the jump step. Slices hold whole buckets, so thinning needs no shuffle of its own."""
+        """The pings left by the jump step. Unless a burst is split, slices hold whole buckets and thinning is free."""
         bucket_s = self.thresholds.bucket_s
         slice_s = math.ceil(SLICE_SECONDS.of(self._pings.sparkSession) / bucket_s) * bucket_s
-        sliced = with_slice(collapse_copies(self._pings), width=slice_s)
+        sliced = distinct_in_slices(self._pings, self._keys, slice_s)
         steady = drop_jumps(sliced, self.thresholds.max_knots, self._keys)
-        previous_ts = F.lag("unix_ts").over(within_slice(self._keys, *self._order))
+        if has_split_bursts(sliced):
+            steady, previous_ts = with_previous(steady, self._keys, {"unix_ts": "prev_ts"}), F.col("prev_ts")
+        else:
+            previous_ts = F.lag("unix_ts").over(within_slice(self._keys, *self._order))
         opens_bucket = ~time_bucket(F.col("unix_ts"), bucket_s).eqNullSafe(time_bucket(previous_ts, bucket_s))
-        return materialize(steady.withColumn("opens_bucket", opens_bucket).drop(SLICE))
+        return materialize(steady.withColumn("opens_bucket", opens_bucket).drop(SLICE, "prev_ts"))
 
     @cached_property
     def vessels(self) -> DataFrame:
@@ -70,7 +72,7 @@ class CollisionSearch:
     def thinned(self) -> DataFrame:
         """The first ping of each track in each `bucket`, by default a minute."""
         bucket = time_bucket(F.col("unix_ts"), self.thresholds.bucket_s)
-        return self.tracks.where("opens_bucket").select(*self._keys, bucket.alias("bucket"), *self._order)
+        return materialize(self.tracks.where("opens_bucket").select(*self._keys, bucket.alias("bucket"), *self._order))
 
     @cached_property
     def matches(self) -> DataFrame:

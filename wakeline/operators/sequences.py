@@ -4,6 +4,8 @@ Many boats share a factory id, so one key can hold a large part of a feed, and S
 partition. These operators cut each key into slices along its first ordering column and run the window per slice.
 What a slice must know of the others comes from a table with one row per slice, so the results are exact.
 
+A slice in which one key has very many rows is a *burst*; rows are counted first, and such a slice is cut finer.
+
 A row with a null key belongs to no sequence and is left out. A caller that chains several windows applies
 `with_slice` itself; they then share one shuffle.
 """
@@ -16,10 +18,13 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeline.runtime import SLICE_SECONDS, materialize
+from wakeline.runtime import BURST_ROWS, SLICE_SECONDS, materialize, materialize_if_any
 
 SLICE = "_slice"
+# Slices are dealt to tasks by their hash, so it takes many more slices than tasks to fill these evenly.
+_PARTS_PER_BURST = 32
 
 # An aggregate that can be applied again to its own results (F.sum, F.min or F.max), and its argument.
 Measure = tuple[Callable[[Column | str], Column], Column]
@@ -36,6 +41,34 @@ def with_slice(rows: DataFrame, axis: str = "unix_ts", width: float | None = Non
     return rows.withColumn(SLICE, F.coalesce(number, F.lit(0)))
 
 
+def find_bursts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys and slices with more rows than a window should sort at once, with the `_parts` to cut each into."""
+    parts = F.ceil(F.count("*") / BURST_ROWS.of(sliced.sparkSession))
+    counted = sliced.groupBy(*keys, SLICE).agg(parts.alias("_parts")).where(F.col("_parts") > 1)
+    return materialize_if_any(counted.withColumn("_parts", F.col("_parts") * _PARTS_PER_BURST))
+
+
+def split_bursts(sliced: DataFrame, keys: Sequence[str], bursts: DataFrame, axis: str = "unix_ts") -> DataFrame:
+    """Cut the slices that `find_bursts` found into shorter ones, down to single seconds."""
+    width = SLICE_SECONDS.of(sliced.sparkSession)
+    part = F.coalesce(F.floor(F.col(axis) / F.ceil(width / F.col("_parts"))), F.lit(0))
+    finer = sliced.join(bursts, [*keys, SLICE], "left").withColumn(SLICE, F.struct(SLICE, part.alias("part")))
+    return finer.select(*sliced.columns)
+
+
+def has_split_bursts(sliced: DataFrame) -> bool:
+    return isinstance(sliced.schema[SLICE].dataType, StructType)
+
+
+def with_even_slices(rows: DataFrame, keys: Sequence[str], axis: str = "unix_ts") -> DataFrame:
+    """Like `with_slice`, for rows of which a key may have any number in a short time. They are read twice."""
+    if SLICE in rows.columns:
+        return rows
+    sliced = with_slice(rows, axis)
+    bursts = find_bursts(sliced, keys)
+    return sliced if bursts is None else split_bursts(sliced, keys, bursts, axis)
+
+
 def within_slice(keys: Sequence[str], *order: str | Column) -> WindowSpec:
     """A window over one slice of one key, for rows that `with_slice` has cut."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -45,15 +78,20 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that belong to a sequence."""
     return reduce(lambda kept, key: kept.where(F.col(key).isNotNull()), keys, rows)
 
 
-def _with_neighbour(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], backward: bool) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], sparse: bool, backward: bool
+) -> DataFrame:
     shift, outermost = (F.lag, F.max) if backward else (F.lead, F.min)
     order = [name for name in dict.fromkeys([*names, *rows.columns]) if name not in (*keys, SLICE)]
+    members = keyed(rows, keys)
+    sliced = with_slice(members, order[0]) if sparse else with_even_slices(members, keys, order[0])
     # Both branches use every column, so Spark shuffles the rows once and reads that shuffle twice.
-    sliced = with_slice(_keyed(rows, keys), order[0]).repartition(*keys, SLICE)
+    sliced = sliced.repartition(*keys, SLICE)
     ends = sliced.groupBy(*keys, SLICE).agg(outermost(F.struct(*order)).alias("_end"))
     end_values = F.struct(*(F.col("_end")[name].alias(name) for name in names))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
@@ -65,17 +103,18 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], names: Mapping[str, st
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], sparse: bool = False) -> DataFrame:
     """Copy columns from each row's predecessor under new names; null for a key's first row.
 
     Rows are ordered by the copied columns, of which the first is a time in seconds, and then by their other columns.
+    `sparse` promises at most one row per key and second, which saves looking for bursts.
     """
-    return _with_neighbour(rows, keys, names, backward=True)
+    return _with_neighbour(rows, keys, names, sparse, backward=True)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], sparse: bool = False) -> DataFrame:
     """Like `with_previous`, but from each row's successor."""
-    return _with_neighbour(rows, keys, names, backward=False)
+    return _with_neighbour(rows, keys, names, sparse, backward=False)
 
 
 def with_running(
@@ -85,7 +124,7 @@ def with_running(
     direction = F.desc if from_end else F.asc
     slices_before = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     rows_so_far = _up_to_here(within_slice(keys, *map(direction, order)))
-    sliced = with_slice(_keyed(rows, keys), order[0])
+    sliced = with_slice(keyed(rows, keys), order[0])
     handed_over = (
         sliced.groupBy(*keys, SLICE)
         .agg(*(combine(value).alias(f"_outer_{name}") for name, (combine, value) in measures.items()))
@@ -125,6 +164,16 @@ def summarise_runs(
     )
 
 
+def _range_shift(placed: DataFrame, name: str) -> Column:
+    """What turns the numbers within each sorted `_range` into ranks. The first range always has a file of its own."""
+    if len(placed.inputFiles()) == 1:
+        return F.lit(1)
+    sizes = sorted(placed.groupBy("_range").agg(F.min(name).alias("first"), F.count("*").alias("size")).collect())
+    starts = accumulate((part.size for part in sizes), initial=1)
+    shifts = {part["_range"]: start - part.first for part, start in zip(sizes, starts)}
+    return F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])[F.col("_range")]
+
+
 def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the given order, afresh for each value of `within`.
 
@@ -132,11 +181,7 @@ def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str, within:
     """
     ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    sizes = sorted(placed.groupBy("_range").agg(F.min(name).alias("first"), F.count("*").alias("size")).collect())
-    starts = accumulate((part.size for part in sizes), initial=1)
-    shifts = {part["_range"]: start - part.first for part, start in zip(sizes, starts)}
-    lookup = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
-    ranked = placed.withColumn(name, F.col(name) + lookup[F.col("_range")])
+    ranked = placed.withColumn(name, F.col(name) + _range_shift(placed, name))
     if within:
         firsts = ranked.groupBy(*within).agg(F.min(name).alias("_first"))
         ranked = ranked.join(firsts, list(within), "left").withColumn(name, F.col(name) - F.col("_first") + 1)

@@ -15,7 +15,15 @@ from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.geo import distance_nm, knots, position
 from wakeline.functions.times import MINUTE_S, time_bucket
 from wakeline.operators.grouping import collapse_copies, least_row, restore_copies
-from wakeline.operators.sequences import with_previous, with_running, with_slice
+from wakeline.operators.sequences import (
+    SLICE,
+    find_bursts,
+    keyed,
+    split_bursts,
+    with_previous,
+    with_running,
+    with_slice,
+)
 from wakeline.runtime import materialize
 
 VESSEL = ("mmsi",)
@@ -41,13 +49,27 @@ def _with_step_measures(rows: DataFrame) -> DataFrame:
     return measured.withColumn("implied_knots", knots(F.col("seg_nm"), F.col("gap_s")))
 
 
-def with_steps(pings: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
+def with_steps(pings: DataFrame, keys: Sequence[str] = VESSEL, sparse: bool = False) -> DataFrame:
     """Add the previous fix and the step from it: `gap_s`, `seg_nm` and `implied_knots`.
 
     Pings are ordered by time, position and then their other columns, so ties never depend on the order of the input.
-    The speed is 0 on a first ping and within one second; the other values are null on a first ping.
+    The speed is 0 on a first ping and within one second; the other values are null on a first ping. `sparse` promises
+    at most one ping per track and second.
     """
-    return _with_step_measures(with_previous(pings, keys, PREVIOUS_FIX))
+    return _with_step_measures(with_previous(pings, keys, PREVIOUS_FIX, sparse))
+
+
+def distinct_in_slices(pings: DataFrame, keys: Sequence[str] = VESSEL, slice_s: int | None = None) -> DataFrame:
+    """Count equal pings in `copies` and cut the tracks into slices, with one shuffle for both and the windows after.
+
+    A ping with very many copies is a burst too, and the rows of bursts alone are combined on the map side first.
+    """
+    sliced = with_slice(keyed(pings, keys), width=slice_s)
+    if (bursts := find_bursts(sliced, keys)) is not None:
+        calm, crowded = (sliced.join(bursts, [*keys, SLICE], how) for how in ("left_anti", "left_semi"))
+        counted = calm.unionByName(collapse_copies(crowded), allowMissingColumns=True).fillna({"copies": 1})
+        sliced = split_bursts(counted.select(*dict.fromkeys([*sliced.columns, "copies"])), keys, bursts)
+    return collapse_copies(sliced.repartition(*keys, SLICE))
 
 
 def is_plausible_step(max_gap_s: int, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> Column:
@@ -57,8 +79,7 @@ def is_plausible_step(max_gap_s: int, max_knots: float = DEFAULT_THRESHOLDS.max_
 
 def numbered_steps(pings: DataFrame, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> DataFrame:
     """Give every ping, repeats included, its place `seq` in the track, its step and an `is_jump` flag."""
-    distinct = collapse_copies(pings.select("mmsi", *FIX))
-    linked = with_previous(with_slice(distinct), VESSEL, PREVIOUS_FIX)
+    linked = with_previous(distinct_in_slices(pings.select("mmsi", *FIX)), VESSEL, PREVIOUS_FIX)
     numbered = with_running(linked, VESSEL, FIX, seq=(F.sum, F.col("copies")))
     restored = restore_copies(numbered.withColumn("_original", F.col("seq") - F.col("copies") + 1), "seq")
     is_repeat = F.col("seq") > F.col("_original")
@@ -102,12 +123,12 @@ def clean_tracks(pings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
 
     Equal pings come back as one row with their number in `copies`.
     """
-    steady = materialize(drop_jumps(collapse_copies(pings), thresholds.max_knots))
+    steady = materialize(drop_jumps(distinct_in_slices(pings), thresholds.max_knots).drop(SLICE))
     return drop_stationary(steady, vessel_extents(steady, thresholds.min_spread_deg))
 
 
 def with_run_numbers(fixes: DataFrame, max_gap_s: int, max_knots: float = DEFAULT_THRESHOLDS.max_knots) -> DataFrame:
     """Number each vessel's unbroken stretches of plausible steps from 1 in `run_no`."""
     begins = ~is_plausible_step(max_gap_s, max_knots).eqNullSafe(True)
-    flagged = materialize(with_steps(fixes).select(*fixes.columns, begins.cast("long").alias("_begins")))
+    flagged = materialize(with_steps(fixes, sparse=True).select(*fixes.columns, begins.cast("long").alias("_begins")))
     return with_running(flagged, VESSEL, ["unix_ts"], run_no=(F.sum, F.col("_begins"))).drop("_begins")

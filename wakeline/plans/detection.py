@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.analytics import approaches, audits, evidence, patterns
+from wakeline.analytics import approaches, audits, backtest, evidence, patterns
 from wakeline.config import Thresholds
 from wakeline.operators import encounters, proximity
 from wakeline.operators.encounters import PAIR, SIDES
@@ -31,7 +31,7 @@ def neighbor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of thinned pings that the grid leaves to be measured; all matches are among them."""
+    """The pairs of thinned pings within 100 m both northwards and eastwards; all matches are among them."""
     search = search_nameless(spark, data_dir)
     pairs = proximity.candidate_pairs(
         search.thinned.select("mmsi", "bucket", *FIX), search.thresholds.max_dist_m, search.thresholds.bucket_offsets
@@ -125,6 +125,11 @@ def detection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.detection_funnel(read_pings(spark, data_dir))
 
 
+def detection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the search flags each reviewed meeting, where it loses the others, and whether it was right."""
+    return backtest.backtest(read_table(spark, data_dir, "encounter_reviews"), read_pings(spark, data_dir))
+
+
 def simultaneous_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close two ships were at one and the same second, between their reports."""
     return approaches.simultaneous_approaches(clean_fixes(read_valid_pings(spark, data_dir)))

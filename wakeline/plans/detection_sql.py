@@ -25,6 +25,11 @@ NEIGHBOR_CELLS = f"""{SEARCH}
            (lon_cell + box // 3 % 3 - 1)::INT AS near_lon_cell, bucket + box % 3 - 1 AS near_bucket
     FROM (SELECT *, {cells()}, unnest(range(27)) AS box FROM thinned)"""
 
+CANDIDATE_PAIRS = f"""{search(limit_m=200)}
+    SELECT mmsi_a, ts_a, lat_a, lon_a, mmsi_b, ts_b, lat_b, lon_b, dist_m FROM matches
+    WHERE {METRES} * radians(abs(lat_a - lat_b)) <= 100
+      AND {METRES} * radians(abs(lon_a - lon_b)) * sqrt(cos(radians(lat_a)) * cos(radians(lat_b))) <= 100"""
+
 PROXIMITY_JOIN = f"SELECT mmsi_a, ts_a, lat_a, lon_a, mmsi_b, ts_b, lat_b, lon_b, dist_m FROM ({matches(FEED_MINUTES)})"
 
 CLOSEST_PER_PAIR = first_per(PROXIMITY_JOIN, "mmsi_a, mmsi_b", "dist_m, ts_a, ts_b")
@@ -92,6 +97,38 @@ DETECTION_FUNNEL = SEARCH + " UNION ALL ".join(
     for number, (name, rows) in enumerate((_PING_STEPS | _PAIR_STEPS).items(), 1)
 )
 
+
+
+def _both_heard_in(pings: str) -> str:
+    return f"""(SELECT count(DISTINCT mmsi) FROM {pings}
+                WHERE mmsi IN (own_mmsi, other_mmsi) AND abs(unix_ts - reviewed_ts) <= 600) = 2"""
+
+
+def _pair_met_in(matches: str) -> str:
+    return f"EXISTS (FROM {matches} WHERE mmsi_a = low_id AND mmsi_b = high_id AND abs(event_ts - reviewed_ts) <= 600)"
+
+
+DETECTION_BACKTEST = f"""{SEARCH},
+    reviews AS (
+        SELECT *, least(own_mmsi, other_mmsi) AS low_id, greatest(own_mmsi, other_mmsi) AS high_id,
+               epoch(occurred_at)::BIGINT AS reviewed_ts
+        FROM encounter_reviews),
+    findings AS (
+        SELECT review_id, collided,
+               CASE WHEN other_mmsi IS NULL OR other_mmsi = own_mmsi THEN 'no_pair'
+                    WHEN NOT {_both_heard_in(f"({FEED})")} THEN 'unheard'
+                    WHEN NOT {_both_heard_in(f"(FROM ({FEED}) WHERE {is_valid()})")} THEN 'filtered'
+                    WHEN NOT {_both_heard_in("tracks")} THEN 'cleaned'
+                    WHEN NOT {_pair_met_in("matches")} THEN 'not_close'
+                    WHEN NOT {_pair_met_in("encounters")} THEN 'closer_elsewhere'
+                    WHEN NOT {_pair_met_in("ranked")} THEN 'moved_on'
+                    ELSE 'flagged' END AS finding
+        FROM reviews)
+    SELECT review_id, finding,
+           CASE collided WHEN 1 THEN if(finding = 'flagged', 'true_positive', 'false_negative')
+                         WHEN 0 THEN if(finding = 'flagged', 'false_positive', 'true_negative') END AS outcome
+    FROM findings"""
+
 SIMULTANEOUS_CLOSEST_APPROACH = f"""{SEARCH},
     positions AS MATERIALIZED (
         SELECT mmsi, instant, prev_lat + (lat - prev_lat) * (instant - prev_ts) / gap_s AS lat,

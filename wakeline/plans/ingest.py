@@ -112,7 +112,7 @@ def parquet_stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stage with the feed's earlier valid pings, append the later ones, and read it back."""
     stage = scratch_folder(spark, "stage")
     for number, load in enumerate(in_loads(read_pings(spark, data_dir), "received_at")):
-        write_stage(valid_pings(load).select(*PING_COLUMNS), stage, f"load {number}", fresh=number == 0)
+        write_stage(valid_pings(load).select(*PING_COLUMNS), stage, number, fresh=number == 0)
     return read_stage(spark, stage)
 
 

@@ -35,7 +35,7 @@ _DAY_FILE_RECORDS = f"""
         FROM ais_day_files),
     lines AS (SELECT * EXCLUDE (lines), lines[1] AS header, unnest(lines[2:]) AS line FROM files)
     SELECT file_id, file_name, delivered_at, {_BOUND}
-    FROM (SELECT *, {_fields("header")} AS names, {_fields("line")} AS fields FROM lines WHERE line NOT IN ('', header))
+    FROM (SELECT *, {_fields("header")} AS names, {_fields("line")} AS fields FROM lines WHERE line <> '')
     WHERE list_has_all(names, {list(RECORD_HEADERS.values())})"""
 DAY_FILE_PINGS = f"SELECT * FROM ({typed(_DAY_FILE_RECORDS)}) WHERE {is_valid()}"
 _TYPED_REPORTS = typed("FROM ais_reports")

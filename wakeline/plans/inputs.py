@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS, Thresholds
-from wakeline.functions.times import epoch_seconds
+from wakeline.functions.times import epoch_seconds, in_period
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.validation import valid_pings
 from wakeline.runtime import scratch_folder
@@ -49,7 +49,8 @@ def in_loads(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
     seconds = epoch_seconds(rows, arrival)
     first, last = (second or 0 for second in rows.agg(F.min(seconds), F.max(seconds)).first())
     ends = [first + (last - first) * number // count for number in range(1, count + 1)]
-    return [rows.where(seconds.between(after + 1, until)) for after, until in pairwise([first - 1, *ends])]
+    periods = pairwise([first, *(end + 1 for end in ends)])
+    return [rows.where(in_period(rows, arrival, *period)) for period in periods]
 
 
 def day_file_loads(spark: SparkSession, data_dir: str, count: int = 2) -> list[DataFrame]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, Circle, KeepRules, Thresholds
 from wakeline.functions import labels
-from wakeline.functions.geo import position
-from wakeline.jobs.reporting import REPORT_FILE, export_geojson, report_collisions
-from wakeline.operators.encounters import PAIR, SIDES, closest_collisions, scene
+from wakeline.functions.geo import Position, distance_nm, position
+from wakeline.jobs.reporting import REPORT_FILE, RESULTS, SERIES, STAGE, export_geojson, report_collisions
+from wakeline.jobs.staging import PINGS
+from wakeline.operators.encounters import PAIR, SIDES, scene
 from wakeline.operators.presentation import plot_series, report_lines, trajectories
 from wakeline.plans.inputs import land_archives, search_feed, search_nameless
 from wakeline.runtime import scratch_folder
@@ -20,6 +24,29 @@ def archive_to_collision_report(spark: SparkSession, data_dir: str) -> DataFrame
     return report_collisions(spark, land_archives(spark, data_dir), scratch_folder(spark, "output"))
 
 
+def _as_found_on_disk(spark: SparkSession, output: str, circle: Circle) -> tuple:
+    """What readers that know only the paths find in a report's stage, text file and plot series."""
+    reach_nm = distance_nm(position(), Position(F.lit(circle.lat), F.lit(circle.lon)))
+    pings = spark.read.parquet(f"{output}/{STAGE}/{PINGS}").agg(F.count("*"), F.count_distinct("mmsi"), F.max(reach_nm))
+    series = spark.read.parquet(f"{output}/{RESULTS}/{SERIES}").agg(F.count("*"), *map(F.min, PAIR))
+    return *pings.first(), spark.read.text(f"{output}/{REPORT_FILE}").count(), *series.first()
+
+
+def rerun_with_new_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, then again into the same folder with other settings, and describe what each run leaves."""
+    archives, output = land_archives(spark, data_dir), scratch_folder(spark, "output")
+    narrower = KeepRules(replace(DEFAULT_RULES.circle, radius_nm=25.0)), Thresholds(max_dist_m=200.0, window_s=300)
+    outcomes = []
+    for run_no, (rules, thresholds) in enumerate([(DEFAULT_RULES, DEFAULT_THRESHOLDS), narrower], 1):
+        report_collisions(spark, archives, output, rules, thresholds)
+        outcomes.append((run_no, *_as_found_on_disk(spark, output, rules.circle)))
+    return spark.createDataFrame(
+        outcomes,
+        "run_no int, ping_count bigint, vessel_count bigint, farthest_nm double, report_lines bigint, "
+        "series_rows bigint, mmsi_a string, mmsi_b string",
+    )
+
+
 def _write_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     lines, path = report_lines(search_feed(spark, data_dir).ranked), f"{scratch_folder(spark, 'output')}/{REPORT_FILE}"
     write_text_file(lines, path)
@@ -77,7 +104,7 @@ def ordered_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled series for a plot of the closest collision."""
     search = search_feed(spark, data_dir)
-    return plot_series(search.tracks, closest_collisions(search.collisions))
+    return plot_series(search.tracks, search.collisions)
 
 
 def trajectory_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:

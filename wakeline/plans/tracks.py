@@ -11,8 +11,9 @@ from wakeline.functions.geo import Position, distance_m, distance_nm, position
 from wakeline.functions.grid import CELL, map_cell
 from wakeline.functions.times import time_bucket
 from wakeline.operators import tracks
-from wakeline.operators.grouping import collapse_copies, restore_copies
+from wakeline.operators.grouping import restore_copies
 from wakeline.operators.search import clean_fixes
+from wakeline.operators.sequences import SLICE
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import PING_COLUMNS, located_pings
 from wakeline.plans.inputs import read_valid_pings
@@ -55,7 +56,8 @@ def first_ping_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's fixes, one per second, with the fix before and the seconds since."""
-    return tracks.with_steps(tracks.one_fix_per_second(_located(spark, data_dir))).drop("seg_nm", "implied_knots")
+    fixes = tracks.one_fix_per_second(_located(spark, data_dir))
+    return tracks.with_steps(fixes, sparse=True).drop("seg_nm", "implied_knots")
 
 
 def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +67,13 @@ def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid pings without GPS jumps."""
-    return restore_copies(materialize(tracks.drop_jumps(collapse_copies(_valid(spark, data_dir)))))
+    steady = tracks.drop_jumps(tracks.distinct_in_slices(_valid(spark, data_dir)))
+    return restore_copies(materialize(steady.drop(SLICE)))
 
 
 def vessel_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vessel ranged once its jumps are gone, and whether that counts as moving."""
-    steady = tracks.drop_jumps(collapse_copies(_valid(spark, data_dir).select("mmsi", *FIX, "sog")))
+    steady = tracks.drop_jumps(tracks.distinct_in_slices(_valid(spark, data_dir).select("mmsi", *FIX, "sog")))
     return tracks.vessel_extents(steady).drop("last_moving_ts")
 
 

@@ -11,11 +11,13 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.sources.filesystem import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +27,9 @@ _SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # By default Spark starts one task per file just to look up the files of a streaming batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # The state of a large feed does not fit on the heap, and a batch should save only the part that it changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _application_folders: dict[str, str] = {}
@@ -43,10 +48,12 @@ class Setting:
 
 
 SLICE_SECONDS = Setting("spark.wakeline.sliceSeconds", 900)
+BURST_ROWS = Setting("spark.wakeline.burstRows", 10_000)
 CROWD_ROWS = Setting("spark.wakeline.crowdRows", 500)
 TASK_ROWS = Setting("spark.wakeline.taskRows", 250_000)
 MEMBER_BYTES = Setting("spark.wakeline.memberBytes", 256 << 20)
 TABLE_SHARDS = Setting("spark.wakeline.tableShards", 8)
+MERGE_AFTER = Setting("spark.wakeline.mergeAfter", 16)
 
 
 def build_session(app_name: str = "wakeline", options: dict[str, str] | None = None) -> SparkSession:
@@ -96,14 +103,22 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(token)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, options: dict | None = None) -> DataFrame:
     """Compute rows now and continue from a Parquet copy in shared scratch space, in their own or another `session`.
 
     The copy outlives any executor and can be read a column at a time. It also tells Spark the true size of the rows,
-    so a later join broadcasts them only if they are under the session's threshold.
+    so a later join broadcasts them only if they are under the session's threshold. `options` go to the writer.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     # Times and coordinates hardly repeat; trying to build dictionaries of them would only slow the write down.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind in ("double", "bigint")}
-    rows.write.options(**plain).parquet(folder)
+    rows.write.options(**plain, **(options or {})).parquet(folder)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like `materialize`, but None if there are no rows. Finding that out takes no second job."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "step")
+    rows.withColumn("any", F.lit(1)).write.parquet(folder, partitionBy="any")
+    written = SharedPath(spark, folder) / "any=1"
+    return spark.read.schema(rows.schema).parquet(str(written)) if written.exists() else None

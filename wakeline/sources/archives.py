@@ -1,8 +1,8 @@
 """Raw text records from ZIP archives of CSV files.
 
 The unit of work is the member, not the archive, so one station's large archive is read by many tasks. Python only
-inflates members into blocks of whole lines; lines and fields are split in the JVM. No archive or member is ever held
-in memory or unpacked to disk.
+inflates each member, once, into blocks of whole lines; lines and fields are split in the JVM. No archive and no large
+member is ever held in memory.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.runtime import MEMBER_BYTES, materialize
-from wakeline.sources.filesystem import task_filesystem
+from wakeline.sources.filesystem import files_at, task_filesystem
 from wakeline.sources.records import bind_fields, header_positions, is_record
 
 _BLOCK_BYTES = 4 << 20
+_MOST_HELD_BYTES = 32 << 20
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "1"}
 
 # What damaged, encrypted or unsupported content raises.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
@@ -35,7 +38,9 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFErro
 _MEMBER = pa.schema(
     {"archive": pa.string(), "member_name": pa.string(), "member_no": pa.int32(), "size": pa.int64(), "crc": pa.int64()}
 )
-_BLOCK = pa.schema(dict.fromkeys(("archive", "member_name", "fault", "header", "text"), pa.string()))
+_BLOCK = pa.schema(
+    dict.fromkeys(("archive", "member_name", "fault", "header", "text"), pa.string()) | {"member_no": pa.int32()}
+)
 
 
 class StorageError(Exception):
@@ -99,45 +104,41 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(_members_of(uri), _MEMBER)
 
 
-def _fault_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> str | None:
-    """Inflate a member to its checksum before any of it is used, so that a damaged one adds nothing."""
+def _blocks_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+    """A member in blocks of whole lines. Damage may show only in the checksum, so a `fault` comes last."""
     try:
         with archive.open(entry) as stream:
-            while stream.read(_BLOCK_BYTES):
-                pass
+            header = stream.readline().decode(errors="replace").rstrip("\n")
+            while entry.file_size:
+                block = stream.read(_BLOCK_BYTES) + stream.readline()
+                yield {"header": header, "text": block.decode(errors="replace")}
+                if len(block) < _BLOCK_BYTES:
+                    return
+        yield {"fault": "empty"}
     except _DAMAGE:
-        return "unreadable"
-    return None if entry.file_size else "empty"
+        yield {"fault": "unreadable"}
 
 
-def _blocks_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
-    if fault := _fault_of(archive, entry):
-        yield {"fault": fault}
-        return
-    with archive.open(entry) as stream:
-        header = stream.readline().decode(errors="replace").rstrip("\n")
-        while True:
-            block = stream.read(_BLOCK_BYTES) + stream.readline()
-            yield {"header": header, "text": block.decode(errors="replace")}
-            if len(block) < _BLOCK_BYTES:
-                return
-
-
-def _archive_blocks(uri: str, member_nos: list[int | None]) -> Iterator[dict]:
+def _archive_blocks(uri: str, member_nos: list[int | None], holds_back: bool) -> Iterator[dict]:
+    """With `holds_back`, a member is kept in memory until its checksum is known, and a damaged one gives no text."""
     if member_nos == [None]:
         yield {"archive": uri, "member_name": "", "fault": "unreadable"}
         return
     with _open_archive(uri) as archive:
-        for entry in map(archive.infolist().__getitem__, member_nos):
-            for block in _blocks_of(archive, entry):
-                yield {"archive": uri, "member_name": entry.filename} | block
+        for number in member_nos:
+            entry = archive.infolist()[number]
+            blocks = _blocks_of(archive, entry)
+            if holds_back and "fault" in (blocks := list(blocks))[-1]:
+                blocks = blocks[-1:]
+            for block in blocks:
+                yield {"archive": uri, "member_name": entry.filename, "member_no": number} | block
 
 
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inflate(holds_back: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     members = (member for batch in batches for member in batch.to_pylist())
     ready, ready_bytes = [], 0
     for uri, group in groupby(members, itemgetter("archive")):
-        for block in _archive_blocks(uri, [member["member_no"] for member in group]):
+        for block in _archive_blocks(uri, [member["member_no"] for member in group], holds_back):
             ready.append(block)
             ready_bytes += len(block.get("text", ""))
             if ready_bytes >= _BLOCK_BYTES:
@@ -151,8 +152,7 @@ def list_members(spark: SparkSession, location: str) -> DataFrame:
 
     An archive that cannot be opened gives one row with an empty `member_name` and no `member_no`.
     """
-    uris = spark.read.format("binaryFile").load(location).inputFiles()
-    archives = spark.createDataFrame(pa.table({"archive": pa.array(uris, pa.string())}))
+    archives = files_at(spark, location).toDF("archive")
     return materialize(archives.mapInArrow(_list_members, from_arrow_schema(_MEMBER)))
 
 
@@ -160,17 +160,21 @@ def _member_blocks(members: DataFrame) -> DataFrame:
     spark = members.sparkSession
     total, largest = (size or 0 for size in members.agg(F.sum("size"), F.max("size")).first())
     tasks = max(math.ceil(total / MEMBER_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
-    task_bytes = max(total // tasks, _BLOCK_BYTES)
+    held_bytes = min(max(total // tasks, _BLOCK_BYTES), _MOST_HELD_BYTES)
 
-    def inflate(chosen: DataFrame) -> DataFrame:
+    def inflate(chosen: DataFrame, holds_back: bool) -> DataFrame:
         dealt = chosen.repartition(tasks, "archive", "member_no").sortWithinPartitions("archive", "member_no")
-        return dealt.mapInArrow(_inflate, from_arrow_schema(_BLOCK))
-
-    if largest <= task_bytes:
-        return inflate(members)
-    # Only one task can inflate a member, but parsing costs far more, and the blocks of a large one are shared out.
-    is_large = F.col("size") > task_bytes
-    return inflate(members.where(~is_large)).union(inflate(members.where(is_large)).repartition(tasks))
+        return dealt.mapInArrow(partial(_inflate, holds_back), from_arrow_schema(_BLOCK))
+
+    if largest <= held_bytes:
+        return inflate(members, True)
+    # Only one task can inflate a member, but parsing costs far more. Stored in small row groups, the blocks of a large
+    # one are shared out, and those of one that turned out to be damaged can be left aside.
+    is_large, member = F.col("size") > held_bytes, ["archive", "member_no"]
+    blocks = materialize(inflate(members.where(is_large), False), options=_SMALL_ROW_GROUPS)
+    faults = materialize(blocks.where(F.col("fault").isNotNull()))
+    sound = blocks.join(faults.select(*member), member, "left_anti")
+    return inflate(members.where(~is_large), True).unionByName(sound).unionByName(faults)
 
 
 def member_lines(members: DataFrame) -> DataFrame:

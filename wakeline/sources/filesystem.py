@@ -2,10 +2,14 @@
 
 The application itself goes through Hadoop's file systems, as Spark does. Python tasks have no JVM to ask and use
 Arrow's, which cover local and mounted paths, HDFS and the common object stores.
+
+Only what the running application has made itself is ever removed. It remembers those files in memory, so no argument,
+setting or stored list can point it at anything else.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 import string
 import uuid
@@ -14,10 +18,13 @@ from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+# The path of each live file that this application wrote, with the time and size that tell it from a later namesake.
+_own_files: dict[str, tuple[int, int]] = {}
+
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Spark spells it."""
@@ -25,26 +32,53 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", ascii_uri))
 
 
+def files_at(spark: SparkSession, location: str) -> DataFrame:
+    """The URI of each `file` at a path, folder or glob, also of the empty ones that a scan passes over.
+
+    The names go from Spark's own listing straight into a table, without passing through Python.
+    """
+    jvm, listed = spark._jvm, spark.read.format("binaryFile").load(location)._jdf.inputFiles()
+    names, text = jvm.scala.Predef.genericWrapArray(listed).toSeq(), jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, text), spark).toDF("file")
+
+
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
-        unqualified = self._hadoop.fs.Path(str(path))
+        self._path_of = self._hadoop.fs.Path
+        unqualified = self._path_of(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
+
+    def _at(self, text: str) -> SharedPath:
+        other = copy.copy(self)
+        other._path, other._text = self._path_of(text), text
+        return other
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._at(f"{self._text.rstrip('/')}/{name}")
+
+    @property
+    def parent(self) -> SharedPath:
+        return self._at(self._path.getParent().toString())
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     @property
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -56,11 +90,11 @@ class SharedPath:
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
         """Make a folder with a unique name in this one, and remove that new folder again afterwards."""
-        folder = self._new_folder(prefix)
+        draft = DraftFolder(self, prefix)
         try:
-            yield folder
+            yield draft.path
         finally:
-            self._fs.delete(folder._path, True)
+            draft.remove()
 
     def folder_until_exit(self, prefix: str) -> SharedPath:
         """Make a folder with a unique name in this one, and have that new folder removed when the application ends."""
@@ -70,36 +104,56 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The visible entries of this folder in order; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        entries = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        names = (entries[index].getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last name in this folder that matches a glob pattern. The others never leave the JVM."""
-        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
-        in_order = self._fs.globStatus(self._hadoop.fs.Path(f"{folder}/{pattern}"))
-        return in_order[-1].getPath().getName() if in_order else None
-
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def move_to(self, target: SharedPath) -> None:
-        """Take a name that nothing has yet."""
-        if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
-            raise FileExistsError(str(target))
-
-    def publish(self, name: str, text: str) -> None:
-        """Add a new file to this folder, so that readers see all of it or nothing."""
-        draft = self / f".draft-{uuid.uuid4().hex}"
-        with closing(self._fs.create(draft._path, False)) as stream:
+    def write_text(self, text: str) -> None:
+        """Create this file."""
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        draft.move_to(self / name)
 
     def fill_from(self, sources: Iterable[SharedPath]) -> None:
-        """Make the bytes of other files, end to end, the content of this one. They are streamed, not held."""
-        with closing(self._fs.create(self._path, True)) as target:
+        """Create this file from the bytes of others, end to end. They are streamed, not held."""
+        with closing(self._fs.create(self._path, False)) as target:
             for source in sources:
                 with closing(source._fs.open(source._path)) as stream:
                     self._hadoop.io.IOUtils.copyBytes(stream, target, _COPY_BUFFER_BYTES)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Take a name that nothing has yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
+    def _stamp(self) -> tuple[int, int]:
+        status = self._fs.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
+    def withdraw(self, keep_as: SharedPath) -> None:
+        """Free this file's name: remove the file if this application published it, or else keep it under another."""
+        if _own_files.pop(self._text, None) == self._stamp():
+            self._fs.delete(self._path, False)
+        else:
+            self.move_to(keep_as)
+
+
+class DraftFolder:
+    """A new folder with a unique name, in which files are finished before they get their public names."""
+
+    def __init__(self, parent: SharedPath, prefix: str) -> None:
+        self.path = parent._new_folder(prefix)
+
+    def publish(self, name: str, target: SharedPath) -> None:
+        """Move a file out of this folder, so that readers see all of it or nothing."""
+        (self.path / name).move_to(target)
+        _own_files[str(target)] = target._stamp()
+
+    def remove(self) -> None:
+        self.path._fs.delete(self.path._path, True)

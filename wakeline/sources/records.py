@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.functions.evaluation import with_computed_once
 from wakeline.functions.parsing import split_csv
+from wakeline.operators.grouping import restore_copies
 from wakeline.runtime import materialize, shuffle_tasks
 from wakeline.sources.filesystem import task_filesystem
 
@@ -77,11 +78,12 @@ def text_records(files: DataFrame, text: str = "csv_text") -> DataFrame:
 
 
 def _file_columns() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")]
+    fields = {"file": "file_path", "modified_at": "file_modification_time", "size": "file_size"}
+    return [F.col(f"_metadata.{field}").alias(name) for name, field in fields.items()]
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """Each `file` at a path, folder or glob with its `modified_at`. No content is read."""
+    """Each `file` at a path, folder or glob with its `modified_at` and `size`. No content is read."""
     return spark.read.format("binaryFile").load(location).select(*_file_columns())
 
 
@@ -100,14 +102,23 @@ def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.append_column("header", pa.array(map(first_line, batch["file"].to_pylist()), pa.string()))
 
 
-def file_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records among those `file_lines` that come from the given distinct files. Header lines are left out."""
+def file_records(lines: DataFrame, files: DataFrame, repeated_headers: bool = True) -> DataFrame:
+    """The records among those `file_lines` that come from the given distinct files: all but one header line of each.
+
+    Lines do not know their place in a file, so later copies of the header are found by a second scan that counts them.
+    They have no valid time, and a caller that wants only valid pings can do without these `repeated_headers`.
+    """
     # Opening a file takes long on an object store, so even a short list of names is spread over the cluster.
     names = files.select("file").repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
     headers = names.mapInArrow(_with_first_lines, "file string, header string")
     layouts = materialize(headers.withColumn("positions", header_positions(F.col("header"))).hint("rebalance"))
-    below_header = lines.join(layouts, "file").where(_without_return(F.col("line")) != F.col("header"))
-    return bind_fields(below_header.where(is_record()).drop("header", "modified_at"))
+    laid_out, is_header = lines.join(layouts, "file"), _without_return(F.col("line")) == F.col("header")
+    below_header = laid_out.where(~is_header).select("file", "positions", "line")
+    if repeated_headers:
+        counted = laid_out.where(is_header).groupBy("file", "positions", F.col("header").alias("line"))
+        repeats = materialize(counted.agg((F.count("*") - 1).alias("copies")).where("copies > 0"))
+        below_header = below_header.union(restore_copies(repeats))
+    return bind_fields(below_header.where(is_record()))
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:

@@ -1,30 +1,34 @@
-"""A folder of tables that a load changes all at once or not at all.
+"""A folder of ordinary Parquet or text tables that a load changes together or not at all.
 
-Plain Parquet has no atomic overwrite. So every write goes to a new version folder, and a load ends by adding one
-small JSON file to `_loads` that lists the folders now in force:
+    <store>/<table>/[<column>=<value>/]part-*    the rows in force and no others, for any reader
+    <store>/_drafts/<unique>/                    what a load has written before it commits
+    <store>/_loads/0000000002.json               the last commit: notes, schemas and the files that it moves
+    <store>/_retired/                            replaced files of earlier applications
 
-    <store>/_loads/0000000002.json
-    <store>/<table>/version=<unique>/[<column>=<value>/]part-*.parquet
-
-A load that stops earlier leaves only folders that nothing lists. Nothing is ever deleted here, so readers of an
-earlier state are safe; `unused_folders` tells a retention job what it can take. A store has one writer at a time.
+A load commits by adding its JSON file, and then moves the replaced files out of the tables and its drafts into them. If
+it stops before, no table has changed; if it stops while moving, whoever opens the store next moves the rest. Replaced
+files are removed if the running application wrote them. Others are never removed but kept in `_retired`, which a
+retention job may empty. A store has one writer at a time, and a frame read from it lasts until its rows are replaced.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.runtime import TABLE_SHARDS, materialize, temporary_scratch
-from wakeline.sources.filesystem import SharedPath
+from wakeline.runtime import materialize, temporary_scratch
+from wakeline.sources.filesystem import DraftFolder, SharedPath
 
-_WHOLE_TABLE = ""
+RETIRED = "_retired"
+_DRAFTS = "_drafts"
+_LOADS = "_loads"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_values(rows: DataFrame, by: str) -> list[str]:
@@ -32,8 +36,16 @@ def partition_values(rows: DataFrame, by: str) -> list[str]:
     return [row[by] for row in rows.select(F.col(by).cast("string")).distinct().collect()]
 
 
+def _data_files(folder: SharedPath) -> Iterator[str]:
+    for name in folder.names():
+        if "=" in name:
+            yield from (f"{name}/{file}" for file in _data_files(folder / name))
+        elif name.startswith("part-"):
+            yield name
+
+
 class Store:
-    """The state of a store folder after its last finished load, plus this object's own changes until `commit`.
+    """The state of a store folder after its last load, plus this object's own changes until `commit`.
 
     Attributes:
         notes: small JSON values that are committed with the tables, such as the last day loaded.
@@ -42,40 +54,54 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._root = SharedPath(spark, folder)
-        self._log = self._root / "_loads"
-        latest = self._log.last_name("[0-9]*.json")
-        state = json.loads((self._log / latest).read_text()) if latest else {}
+        self._log = (self._root / _LOADS).names()
+        state = json.loads((self._root / f"{_LOADS}/{self._log[-1]}").read_text()) if self._log else {}
         self._commits: int = state.get("commits", 0)
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
+        self._drafts: list[tuple[str, DraftFolder]] = []
+        self._outgoing: set[str] = set()
+        self._finish_moves(state.get("moves", []))
+
+    def _finish_moves(self, moves: list[list[str]]) -> None:
+        """Files have unique names and move in order, so the last one tells whether any is left."""
+        if moves and (self._root / moves[-1][0]).exists():
+            for source, target in moves:
+                with _unless_moved(self._root / source):
+                    (self._root / source).move_to(self._root / target)
 
     def has_table(self, table: str) -> bool:
         return table in self._tables
 
-    def folders(self, table: str, parts: Iterable | None = None) -> list[str]:
-        """The folders that hold a table, or only the given values of its partition column."""
-        stored, root = self._tables[table]["parts"], str(self._root)
-        chosen = stored if parts is None else map(str, parts)
-        return [f"{root}/{table}/{folder}" for part in chosen for folder in stored.get(part, [])]
+    def path(self, table: str) -> str:
+        """The folder in which any reader finds a table as last committed."""
+        return f"{self._root}/{table}"
 
     def unused_folders(self) -> list[str]:
-        """The data folders that are no longer in force, or never were. Those of a running load count as unused."""
-        unused = []
-        for table in self._root.names():
-            in_force = set(self.folders(table)) if self.has_table(table) else set()
-            table_root = self._root / table
-            for version in (table_root / name for name in table_root.names() if name.startswith("version=")):
-                parts = [f"{version}/{name}" for name in version.names() if "=" in name]
-                unused += [folder for folder in parts or [str(version)] if folder not in in_force]
-        return unused
+        """What a retention job can take: replaced files, and the drafts of loads that died or are still running."""
+        return [f"{self._root}/{area}/{name}" for area in (RETIRED, _DRAFTS) for name in (self._root / area).names()]
 
     def read(self, table: str, parts: Iterable | None = None) -> DataFrame:
-        """A table, or only the given values of its partition column; the other folders are not even listed."""
+        """A table, or only the given values of its first partition column; the other folders are not even listed."""
         if not self.has_table(table):
             raise LookupError(f"{self._root} has no table {table!r}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        reader = self._spark.read.format(self._tables[table]["format"]).schema(schema)
-        return reader.option("basePath", f"{self._root}/{table}").load(self.folders(table, parts)).select(*schema.names)
+        layout, schema = self._tables[table], StructType.fromJson(self._tables[table]["schema"])
+        wanted = None if parts is None else {f"{layout['by'][0]}={part}" for part in parts}
+
+        def load(base: SharedPath, names: list[str]) -> DataFrame:
+            folders = [f"{base}/{name}" for name in names if wanted is None or name in wanted]
+            options = {"basePath": str(base)} if folders else {}
+            return self._spark.read.load(folders, layout["format"], schema, **options).select(*schema.names)
+
+        def contents(base: SharedPath) -> list[str]:
+            return [name for name in base.names() if "=" in name] if layout["by"] else [""]
+
+        live = self._root / table
+        committed = contents(live) if table not in self._outgoing and live.exists() else []
+        rows = load(live, [name for name in committed if f"{table}/{name}" not in self._outgoing])
+        for draft in (draft for own, draft in self._drafts if own == table):
+            rows = rows.union(load(draft.path, contents(draft.path)))
+        return rows
 
     def read_or_empty(self, table: str, like: DataFrame | str, parts: Iterable | None = None) -> DataFrame:
         """Like `read`, but a table that no load has written yet is empty, with the columns of a frame or DDL text."""
@@ -83,44 +109,47 @@ class Store:
             return self.read(table, parts)
         return (self._spark.createDataFrame([], like) if isinstance(like, str) else like).limit(0)
 
-    def append(self, table: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet") -> None:
-        """Add rows without touching earlier ones, split into one folder per value of the column `by`.
+    def append(self, table: str, rows: DataFrame, by: str | Sequence[str] = (), file_format: str = "parquet") -> None:
+        """Add rows without touching earlier ones, split into one folder per value of the columns `by`.
 
-        Its values should be few and plain: dates, numbers or words.
+        Their values should be few and plain: dates, numbers or words.
         """
+        by, is_new = [by] if isinstance(by, str) else list(by or ()), not self.has_table(table)
         layout = {"by": by, "format": file_format}
-        entry = self._tables.setdefault(table, layout | {"schema": rows.schema.jsonValue(), "parts": {}})
+        entry = self._tables.setdefault(table, layout | {"schema": rows.schema.jsonValue()})
         same_columns = StructType.fromJson(entry["schema"]).simpleString() == rows.schema.simpleString()
         if not (same_columns and layout.items() <= entry.items()):
             raise ValueError(f"table {table!r} in {self._root} has other columns or another layout")
-        version = f"version=v{uuid.uuid4().hex}"
-        target = self._root / f"{table}/{version}"
-        rows.write.save(str(target), file_format, partitionBy=by)
-        if by:
-            written = {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
-        else:
-            written = {_WHOLE_TABLE: version}
-        for part, folder in written.items():
-            entry["parts"].setdefault(part, []).append(folder)
+        draft = DraftFolder(self._root / _DRAFTS, table)
+        self._drafts.append((table, draft))
+        rows.write.save(str(draft.path), file_format, "append", by)
+        if is_new and by and not draft.path.names():
+            # Readers learn the columns from a file, so even an empty table has one.
+            folder = draft.path / "/".join(f"{name}={_NULL_PARTITION}" for name in by)
+            rows.drop(*by).limit(0).write.save(str(folder), file_format)
 
     def retire(self, table: str, parts: Iterable) -> None:
-        """Stop listing the rows with the given values of a table's partition column."""
-        for part in parts:
-            self._tables.get(table, {}).get("parts", {}).pop(str(part), None)
+        """Take out the committed rows with the given values of a table's first partition column."""
+        if self.has_table(table):
+            self._outgoing |= {f"{table}/{self._tables[table]['by'][0]}={part}" for part in parts}
+
+    def _drop(self, table: str) -> None:
+        if any(own == table for own, _ in self._drafts):
+            raise ValueError(f"commit what was written to table {table!r} before replacing it")
+        if self._tables.pop(table, None):
+            self._outgoing.add(table)
 
     def start_over(self) -> None:
-        """Forget all tables and notes. Readers see the earlier state until the next commit."""
-        self._tables, self.notes = {}, {}
+        """Take out all tables and notes. Readers see the earlier state until the next commit."""
+        for table in list(self._tables):
+            self._drop(table)
+        self.notes = {}
 
-    def replace(self, table: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet") -> None:
+    def replace(self, table: str, rows: DataFrame, by: str | Sequence[str] = (), file_format: str = "parquet") -> None:
         """Make these rows all that a table holds."""
-        self._tables.pop(table, None)
+        self._drop(table)
         self.append(table, rows, by, file_format)
 
-    def shard(self, *keys: str) -> Column:
-        """A partition column for tables without a natural one. A store's number of shards is fixed on first use."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self.notes.setdefault("shards", TABLE_SHARDS.of(self._spark))))
-
     def upsert(self, table: str, updates: DataFrame, by: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge updates into the partitions they touch and leave the others alone.
 
@@ -135,12 +164,37 @@ class Store:
 
     def commit(self) -> None:
         """Put all changes since the last commit in force."""
-        state = {"commits": self._commits + 1, "tables": self._tables, "notes": self.notes}
+        root, drafts, number = self._root, self._drafts, f"{self._commits + 1:010d}"
+        replaced = {f"{folder}/{file}" for folder in self._outgoing for file in _data_files(root / folder)}
+        outgoing = [f"{_LOADS}/{name}" for name in self._log] + sorted(replaced)
+        incoming = [(draft, file, f"{table}/{file}") for table, draft in drafts for file in _data_files(draft.path)]
+        moves = [(file, f"{RETIRED}/{number}/{file}") for file in outgoing]
+        arrivals = [(f"{_DRAFTS}/{draft.path.name}/{file}", target) for draft, file, target in incoming]
+        self._record(f"{number}.json", moves + arrivals)
+
+        self._drafts, self._outgoing = [], set()
+        for file, kept_as in moves:
+            with _unless_moved(root / file):
+                (root / file).withdraw(root / kept_as)
+        for draft, file, target in incoming:
+            with _unless_moved(draft.path / file):
+                draft.publish(file, root / target)
+        for _, draft in drafts:
+            draft.remove()
+
+    def _record(self, name: str, moves: list[tuple[str, str]]) -> None:
+        state = {"commits": self._commits + 1, "tables": self._tables, "notes": self.notes, "moves": moves}
+        draft, log = DraftFolder(self._root / _DRAFTS, "load"), self._root / _LOADS
         try:
-            self._log.publish(f"{state['commits']:010d}.json", json.dumps(state))
+            (draft.path / name).write_text(json.dumps(state))
+            if log.names()[-1:] != self._log[-1:]:
+                raise FileExistsError(name)
+            draft.publish(name, log / name)
         except FileExistsError as error:
             raise RuntimeError(f"another writer has changed {self._root}; run this load again") from error
-        self._commits += 1
+        finally:
+            draft.remove()
+        self._commits, self._log = self._commits + 1, [name]
 
     @contextmanager
     def load(self) -> Iterator[None]:
@@ -148,3 +202,13 @@ class Store:
         with temporary_scratch(self._spark):
             yield
             self.commit()
+
+
+@contextmanager
+def _unless_moved(file: SharedPath) -> Iterator[None]:
+    """Let the enclosed move fail if it has been made already, by the load or by a reader that came in between."""
+    try:
+        yield
+    except (FileExistsError, Py4JJavaError):
+        if file.exists():
+            raise

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from wakeline.runtime import scratch_folder, temporary_scratch
-from wakeline.sources.filesystem import SharedPath
+from wakeline.sources.filesystem import DraftFolder, SharedPath
+from wakeline.sources.store import RETIRED
 
 
 def write_text_file(lines: DataFrame, path: str) -> None:
-    """Write `line` in the order of `line_no` to one UTF-8 file, in place of what the file held before.
+    """Write `line` in the order of `line_no` to one UTF-8 file. An earlier one stays until the new one is complete.
 
-    Tasks format, sort and write ranges of lines side by side; only joining their bytes end to end is serial.
+    Tasks format, sort and write ranges of lines side by side; only joining their bytes end to end is serial. An earlier
+    file that this application did not write is kept in the folder `_retired` beside it.
     """
-    spark = lines.sparkSession
+    spark, target = lines.sparkSession, SharedPath(lines.sparkSession, path)
     in_ranges = lines.orderBy("line_no").select("line").write.options(maxRecordsPerFile=0, compression="none")
     with temporary_scratch(spark):
         ranges = SharedPath(spark, scratch_folder(spark, "lines"))
         in_ranges.text(str(ranges))
         in_order = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
-        SharedPath(spark, path).fill_from(ranges / name for name in in_order)
+        draft = DraftFolder(target.parent, ".draft")
+        try:
+            (draft.path / target.name).fill_from(ranges / name for name in in_order)
+            if target.exists():
+                target.withdraw(target.parent / f"{RETIRED}/{uuid.uuid4().hex}-{target.name}")
+            draft.publish(target.name, target)
+        finally:
+            draft.remove()

@@ -13,24 +13,46 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.analytics.voyages import SILENCE_S
 from wakeline.config import DEFAULT_RULES, DEFAULT_THRESHOLDS, KeepRules, Thresholds
 from wakeline.jobs.encounter_tables import advance_matches
-from wakeline.operators.encounters import PAIR, closest_per_pair, with_verdicts
+from wakeline.operators.encounters import CLOSEST_FIRST, PAIR, closest_per_pair, with_verdicts
+from wakeline.operators.grouping import least_row
 from wakeline.operators.sequences import with_next
 from wakeline.operators.tracks import FIX, VESSEL, with_steps
 from wakeline.operators.validation import is_located, is_making_way, is_valid
+from wakeline.runtime import materialize
+from wakeline.sources.change_log import ChangeLog
 from wakeline.sources.store import Store
 from wakeline.streaming.feed import into_store, on_time_pings, per_vessel_bucket
 
 ALERTS = "alerts"
-WATCH_LIST = "watch_list"
-_LAST_SEEN = "last_seen"
 
 
-def _continue_tracks(store: Store, rows: DataFrame) -> DataFrame:
-    """Put each vessel's last row of earlier batches before these rows, and remember its last row for the next batch."""
-    continued = store.read_or_empty(_LAST_SEEN, rows).union(rows)
+def _last_per_vessel(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*dict.fromkeys(["unix_ts", *rows.drop("mmsi").columns])))
-    store.replace(_LAST_SEEN, continued.groupBy("mmsi").agg(latest.alias("latest")).select("mmsi", "latest.*"))
-    return continued
+    return rows.groupBy("mmsi").agg(latest.alias("latest")).select("mmsi", "latest.*")
+
+
+def _current_verdicts(pairs: DataFrame) -> DataFrame:
+    """A pair's closest match counts, and of its verdicts the one that has seen the most ships move on."""
+    waiting = (~F.col("moved_a")).cast("int") + (~F.col("moved_b")).cast("int")
+    order = dict.fromkeys([*CLOSEST_FIRST, "_waiting", *pairs.drop(*PAIR).columns])
+    return least_row(pairs.withColumn("_waiting", waiting), PAIR, list(order)).select(*pairs.columns)
+
+
+def _current_silences(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("mmsi", "last_ts").agg(F.max("resumed_ts").alias("resumed_ts"))
+
+
+WATCH_LIST = ChangeLog("watch_list", _current_verdicts, by=("status",))
+SILENCES = ChangeLog(ALERTS, _current_silences)
+_LAST_SEEN = ChangeLog("last_seen", _last_per_vessel)
+
+
+def _continue_tracks(store: Store, rows: DataFrame) -> DataFrame:
+    """Put before each vessel's rows its last one of earlier batches, and remember its last row for the next batch."""
+    latest = materialize(_last_per_vessel(rows))
+    earlier = _last_per_vessel(_LAST_SEEN.versions(store, latest).join(latest, "mmsi", "left_semi"))
+    _LAST_SEEN.update(store, latest)
+    return earlier.unionByName(rows)
 
 
 def alert_on_jumps(
@@ -40,7 +62,7 @@ def alert_on_jumps(
     seconds = per_vessel_bucket(on_time_pings(feed, is_located()), 1, fix=F.min(F.struct(*FIX)))
 
     def check(store: Store, fixes: DataFrame) -> None:
-        jumps = with_steps(_continue_tracks(store, fixes)).where(F.col("implied_knots") > max_knots)
+        jumps = with_steps(_continue_tracks(store, fixes), sparse=True).where(F.col("implied_knots") > max_knots)
         store.append(ALERTS, jumps.select("mmsi", "unix_ts", "prev_ts", "lat", "lon", "implied_knots"))
 
     return [into_store(seconds.select("mmsi", "fix.*"), folder, check)]
@@ -80,21 +102,23 @@ def watch_collisions(
 ) -> list[DataStreamWriter]:
     """Keep each pair's closest match on a watch list, 'suspected' until both ships have moved on and then 'cleared'.
 
-    A closer match makes a cleared pair suspected again.
+    A closer match makes a cleared pair suspected again. A batch writes only the pairs that it matched or moved on, and
+    does not read those that were cleared long ago.
     """
 
     def update(store: Store, thinned: DataFrame) -> None:
-        _continue_tracks(store, thinned.select("mmsi", F.col("last_ts").alias("unix_ts")))
-        vessels = store.read(_LAST_SEEN).withColumnRenamed("unix_ts", "last_moving_ts")
-
-        def judge(matches: DataFrame) -> DataFrame:
-            status = F.when(F.col("is_collision"), "suspected").otherwise("cleared")
-            return with_verdicts(closest_per_pair(matches), vessels).withColumn("status", status).drop("is_collision")
-
-        due = closest_per_pair(advance_matches(store, thinned, thresholds)).withColumn("shard", store.shard(*PAIR))
-        if store.has_table(WATCH_LIST):
-            due = due.union(store.read(WATCH_LIST).where(F.col("status") == "suspected").select(*due.columns))
-        store.upsert(WATCH_LIST, due, "shard", judge)
+        heard = thinned.groupBy("mmsi").agg(F.max("last_ts").alias("last_moving_ts"))
+        status = F.when(F.col("moved_a") & F.col("moved_b"), "cleared").otherwise("suspected")
+        matched = with_verdicts(closest_per_pair(advance_matches(store, thinned, thresholds)), heard)
+        matched = matched.drop("is_collision").withColumn("status", status)
+
+        is_suspected = F.col("status") == "suspected"
+        suspects = _current_verdicts(WATCH_LIST.versions(store, matched, is_suspected)).where(is_suspected)
+        before = suspects.select(*PAIR, *CLOSEST_FIRST, F.struct("moved_a", "moved_b").alias("before"))
+        moved = {name: F.col(name) | F.col("before")[name] for name in ("moved_a", "moved_b")}
+        judged = with_verdicts(before, heard).withColumns(moved).withColumn("status", status)
+        moved_on = judged.where(F.struct(*moved) != F.col("before")).select(*matched.columns)
+        WATCH_LIST.update(store, matched.union(moved_on))
 
     return [into_store(_thinned(feed, rules, thresholds), folder, update)]
 
@@ -104,7 +128,7 @@ def read_watch_list(spark: SparkSession, folder: str) -> DataFrame:
     columns = (
         "mmsi_a string, mmsi_b string, event_ts bigint, dist_m double, moved_a boolean, moved_b boolean, status string"
     )
-    pairs = Store(spark, folder).read_or_empty(WATCH_LIST, columns)
+    pairs = WATCH_LIST.read(Store(spark, folder), columns)
     return pairs.select(*PAIR, "event_ts", "dist_m", "moved_a", "moved_b", "status")
 
 
@@ -118,15 +142,19 @@ def alert_on_silence(feed: DataFrame, folder: str, silence_s: int = SILENCE_S) -
 
     def check(store: Store, heard: DataFrame) -> None:
         now = heard.agg(F.max("unix_ts")).first()[0]
-        followed = with_next(_continue_tracks(store, heard), VESSEL, {"unix_ts": "resumed_ts"})
-        silent = followed.where(F.col("moving") & (F.coalesce("resumed_ts", F.lit(now)) - F.col("unix_ts") > silence_s))
-        state = F.when(F.col("resumed_ts").isNull(), "open").otherwise("closed").alias("state")
-        store.retire(ALERTS, ["open"])
-        store.append(ALERTS, silent.select("mmsi", F.col("unix_ts").alias("last_ts"), "resumed_ts", state), by="state")
+        followed = with_next(_continue_tracks(store, heard), VESSEL, {"unix_ts": "resumed_ts"}, sparse=True)
+        ended = followed.where(F.col("resumed_ts") - F.col("unix_ts") > silence_s)
+        last_seen = _LAST_SEEN.versions(store, heard)
+        if "clock" in store.notes:
+            last_seen = last_seen.where(F.col("unix_ts") >= store.notes["clock"] - silence_s)
+        begun = _last_per_vessel(last_seen).where(F.col("unix_ts") < now - silence_s)
+        silences = ended.unionByName(begun, allowMissingColumns=True).where("moving")
+        SILENCES.update(store, silences.select("mmsi", F.col("unix_ts").alias("last_ts"), "resumed_ts"))
+        store.notes["clock"] = now
 
     return [into_store(seconds.withColumnRenamed("bucket", "unix_ts"), folder, check)]
 
 
 def read_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that `alert_on_silence` has stored so far; an open one has no `resumed_ts`."""
-    return Store(spark, folder).read_or_empty(ALERTS, "mmsi string, last_ts bigint, resumed_ts bigint").drop("state")
+    return SILENCES.read(Store(spark, folder), "mmsi string, last_ts bigint, resumed_ts bigint")

@@ -14,11 +14,17 @@ from wakeline.sources.store import Store
 from wakeline.sources.tables import FEED_SCHEMA, with_feed_seconds
 
 ON_TIME_S = 600
+BATCH_BYTES = 1 << 30
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The pings that land in a folder or its subfolders, as a stream with a declared schema."""
-    return with_feed_seconds(spark.readStream.schema(FEED_SCHEMA).parquet(folder, recursiveFileLookup=True))
+def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The pings that land in a folder or its subfolders, as a stream with a declared schema.
+
+    A backlog is read oldest file first in batches of about `batch_bytes`. If files that land together overlap in their
+    arrival times, they must be read together: pass None, and every batch takes all that has landed.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**{"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+    return with_feed_seconds(reader.parquet(folder, recursiveFileLookup=True))
 
 
 def is_on_time() -> Column:

@@ -40,4 +40,4 @@ def replay(
     landing.make_folder()
     for number, name in enumerate(sorted(waiting.names(), key=lambda name: float(name.partition("=")[2]))):
         (waiting / name).move_to(landing / str(number))
-        run_available(job(read_feed(spark, str(landing))))
+        run_available(job(read_feed(spark, str(landing), batch_bytes=None)))

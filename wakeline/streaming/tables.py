@@ -15,13 +15,13 @@ from wakeline.operators.geofences import with_areas
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import has_speed, ingest_records, is_located
 from wakeline.runtime import materialize, temporary_scratch
+from wakeline.sources.change_log import ChangeLog
 from wakeline.sources.records import file_lines, file_records
 from wakeline.sources.store import Store
 from wakeline.streaming.feed import ON_TIME_S, into_store, is_on_time, on_time_pings, per_vessel_bucket
 
 DISTINCT = "distinct"
 LATE = "late"
-POSITIONS = "positions"
 WINDOWS = "windows"
 _OPEN_SLIDES = "open_slides"
 
@@ -33,8 +33,8 @@ def stage_landing_files(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
-            records = file_records(lines, lines.select("file").distinct())
-            write_stage(ingest_records(records, rules, carry=("file",)), stage, f"batch {batch_id}")
+            records = file_records(lines, lines.select("file").distinct(), repeated_headers=False)
+            write_stage(ingest_records(records, rules, carry=("file",)), stage, batch_id)
 
     lines = file_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
     return [lines.writeStream.option("checkpointLocation", f"{stage}/_checkpoint").foreachBatch(load)]
@@ -43,9 +43,10 @@ def stage_landing_files(
 def keep_distinct_pings(feed: DataFrame, folder: str) -> list[DataStreamWriter]:
     """Append each distinct on-time position once to the Parquet folder `distinct`, and late pings to `late`.
 
-    A position is remembered only until the watermark shows that no on-time copy can follow.
+    Copies are counted on the map side, so no task receives them all. A position comes out, and is forgotten, when the
+    watermark shows that no on-time copy can follow.
     """
-    distinct = on_time_pings(feed, is_located()).select("mmsi", "event_time", "lat", "lon").dropDuplicates()
+    distinct = on_time_pings(feed, is_located()).groupBy("mmsi", "event_time", "lat", "lon").count()
     outputs = {
         DISTINCT: distinct.withColumn("unix_ts", F.unix_seconds("event_time")).select("mmsi", *FIX),
         LATE: feed.where(is_located() & ~is_on_time()),
@@ -70,6 +71,9 @@ def _fullest(rows: DataFrame, *keys: str) -> DataFrame:
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 
+POSITIONS = ChangeLog("positions", lambda rows: _fullest(rows, "mmsi"))
+
+
 def keep_latest_positions(feed: DataFrame, folder: str) -> list[DataStreamWriter]:
     """Upsert each vessel's last position and name by the pings' own times; a late, older ping overwrites neither."""
     age = (-F.col("unix_ts")).alias("age")
@@ -82,18 +86,13 @@ def keep_latest_positions(feed: DataFrame, folder: str) -> list[DataStreamWriter
         F.coalesce(latest_name.ship_name, F.col("mmsi")).alias("display_name"),
         F.count("*").alias("ping_count"),
     )
-
-    def upsert(store: Store, changed: DataFrame) -> None:
-        sharded = changed.withColumn("shard", store.shard("mmsi"))
-        store.upsert(POSITIONS, sharded, "shard", lambda rows: _fullest(rows, "mmsi"))
-
-    return [into_store(vessels, folder, upsert, "update")]
+    return [into_store(vessels, folder, POSITIONS.update, "update")]
 
 
 def read_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The table that `keep_latest_positions` keeps, as it is now."""
     columns = "mmsi string, unix_ts bigint, lat double, lon double, display_name string, ping_count bigint"
-    return Store(spark, folder).read_or_empty(POSITIONS, columns).drop("shard")
+    return POSITIONS.read(Store(spark, folder), columns)
 
 
 def keep_area_traffic(
