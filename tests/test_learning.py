@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DEGREE_M, MARCH, as_tuples, assert_rows, frame, metres_between, ping, run_sql
+from wakeline.learning import ship_types
 from wakeline.learning.contact import classify_reviews
 from wakeline.learning.fitting import is_held_out_vessel
 from wakeline.learning.flows import flow_clusters
@@ -13,6 +14,7 @@ from wakeline.learning.forecast import forecast_positions
 from wakeline.learning.ship_types import predict_ship_types
 from wakeline.plans import models, models_sql
 from wakeline.plans.inputs import read_valid_pings
+from wakeline.runtime import TASK_ROWS
 from wakeline.sources.tables import read_pings, read_table
 
 
@@ -70,6 +72,28 @@ def test_held_out_types_do_not_change_a_prediction(spark, small):
     assert_rows(*(predict_ship_types(rows).drop("known_type") for rows in (feed, disguised.repartition(3))))
 
 
+@pytest.mark.parametrize("at_once", [1000, 40])
+def test_every_one_of_very_many_types_is_learned(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ship_types, "_TYPES_AT_ONCE", at_once)
+    pings = [
+        ping(f"{kind}-{number}", 0, sog=1 + kind / 2 + number / 1000, ship_type=f"type {kind}")
+        for kind in range(150)
+        for number in ((1, 2, 5, 6, 7, 8) if kind < 70 else (4, 5))
+    ]
+    predicted = predict_ship_types(frame(spark, pings))
+    assert_rows(predicted, [(f"{kind}-5", f"type {kind}", f"type {kind}") for kind in range(150)])
+
+
+@pytest.mark.parametrize(
+    "query", [models.ship_type_from_motion, models.traffic_flow_clusters, models.position_forecast]
+)
+def test_settings_that_split_work_do_not_change_a_model(spark, small, tune, query):
+    usual = as_tuples(query(spark, small))
+    tune(TASK_ROWS, 20)
+    tune("spark.sql.shuffle.partitions", 3)
+    assert_rows(query(spark, small), usual)
+
+
 @pytest.mark.parametrize(("stated", "predicted"), [(" CARGO ", "cargo"), ("Undefined", None)])
 def test_ship_types_with_one_label_or_none(spark, stated, predicted):
     feed = frame(spark, [ping("1", 0, ship_type=stated), ping("5", 0, ship_type="Tanker")])
@@ -108,6 +132,13 @@ def test_without_training_a_forecast_is_dead_reckoning_even_with_no_course(spark
     assert_rows(forecast_positions(frame(spark, pings)), expected)
 
 
+def test_a_few_ships_that_report_no_speed_and_move_anyway_are_learned_from(spark):
+    step_deg = 10 * 1852 / 60 / DEGREE_M
+    pings = [ping(mmsi, 60 * minute, 55 + minute * step_deg, sog=0.001) for mmsi in "15" for minute in range(16)]
+    last = forecast_positions(frame(spark, pings)).orderBy(F.desc("unix_ts")).first()
+    assert 0.5 < (last.pred_lat - 55) / step_deg - 5 <= 10
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_flow_clusters_are_tight_and_settled(spark, data_root, size):
     clusters = models.traffic_flow_clusters(spark, f"{data_root}/{size}").toPandas()

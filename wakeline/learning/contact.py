@@ -56,14 +56,17 @@ def meeting_features(meetings: DataFrame, feed: DataFrame) -> DataFrame:
     return per_side.groupBy("review_id").agg(feature_vector([pick(name) for name in signs for pick in (F.min, F.max)]))
 
 
-def train_contact_model(examples: DataFrame, folder: str) -> None:
-    """Fit a logistic regression to `features` and `collided` and make it the store's model, given both classes."""
+def train_contact_model(examples: DataFrame, folder: str, shards: int = 8) -> None:
+    """Fit a logistic regression to `features` and `collided` and make it the store's model, given both classes.
+
+    The fit runs in `shards` tasks. It draws nothing at random, so their number affects only the rounding of its sums.
+    """
     store = Store(examples.sparkSession, folder)
-    count, classes = examples.agg(F.count("*"), F.count_distinct("collided")).first()
+    classes = examples.agg(F.count_distinct("collided")).first()[0]
     store.notes["model"] = f"model-{uuid.uuid4().hex}" if classes == 2 else None
     if store.notes["model"]:
         learner = LogisticRegression(labelCol="collided", regParam=0.05, maxIter=25, tol=1e-4)
-        learner.fit(in_fixed_layout(examples, ["review_id"], count)).save(f"{folder}/{store.notes['model']}")
+        learner.fit(in_fixed_layout(examples, ["review_id"], shards)).save(f"{folder}/{store.notes['model']}")
     store.commit()
 
 

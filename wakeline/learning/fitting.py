@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.runtime import TASK_ROWS
-
 
 def is_held_out_vessel() -> Column:
     """A fifth of the ids, chosen by their last digit, so that a vessel is never on both sides of the split."""
     return F.right("mmsi", F.lit(1)).isin("0", "5")
 
 
-def feature_vector(values: Sequence[Column]) -> Column:
+def feature_array(values: Sequence[Column]) -> Column:
     """Missing values become 0. Digits that depend on the order in which tasks added things up are cut off."""
-    steady = (F.rint(F.coalesce(value.cast("double"), F.lit(0.0)) * 1e6) / 1e6 for value in values)
-    return array_to_vector(F.array(*steady)).alias("features")
+    return F.array(*(F.rint(F.coalesce(value.cast("double"), F.lit(0.0)) * 1e6) / 1e6 for value in values))
+
+
+def feature_vector(values: Sequence[Column]) -> Column:
+    """The `feature_array` as MLlib wants it."""
+    return array_to_vector(feature_array(values)).alias("features")
+
 
+def in_fixed_layout(rows: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
+    """Lay rows out by their unique keys, because MLlib's seeded draws depend on partitions and row order.
 
-def in_fixed_layout(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Lay `count` rows out by their unique keys, because MLlib's seeded draws depend on partitions and row order."""
-    tasks = max(2, math.ceil(count / TASK_ROWS.of(rows.sparkSession)))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    `shards` is therefore a parameter of the model, like its seed, and follows neither the data nor a session setting.
+    """
+    return rows.repartition(shards, *keys).sortWithinPartitions(*keys)

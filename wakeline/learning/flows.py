@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.config import DEFAULT_RULES, Circle
+from wakeline.config import DEFAULT_RULES
 from wakeline.functions.geo import position, wrap_degrees
 from wakeline.functions.grid import CELL, map_cell
 from wakeline.functions.times import utc_date
@@ -17,7 +15,8 @@ from wakeline.operators.tracks import first_ping_per_bucket
 from wakeline.operators.validation import has_course, has_speed
 from wakeline.runtime import materialize
 
-_NM_PER_DEGREE = 60
+# Radii of the usual study circle to a degree of latitude and of longitude.
+STUDY_RADII_PER_DEGREE = (1.2, 0.685)
 # Points are pooled into boxes this many to the unit before clustering, which bounds the training set.
 _BOXES_PER_UNIT = 40
 
@@ -28,36 +27,41 @@ _BANDS = 4
 _MOTIONS = 360 // _SECTOR_DEG * _BANDS
 
 
-def _flow_point(circle: Circle) -> dict[str, Column]:
+def _flow_point(centre: tuple[float, float], per_degree: tuple[float, float]) -> dict[str, Column]:
     """Place in radii of the study circle and direction on the unit circle, so that both weigh alike."""
-    per_degree = _NM_PER_DEGREE / circle.radius_nm
     return {
-        "y": (F.col("lat") - circle.lat) * per_degree,
-        "x": wrap_degrees(F.col("lon") - circle.lon) * per_degree * math.cos(math.radians(circle.lat)),
+        "y": (F.col("lat") - centre[0]) * per_degree[0],
+        "x": wrap_degrees(F.col("lon") - centre[1]) * per_degree[1],
         "east": F.sin(F.radians("cog")),
         "north": F.cos(F.radians("cog")),
     }
 
 
 def flow_clusters(
-    pings: DataFrame, clusters: int = 16, circle: Circle = DEFAULT_RULES.circle, seed: int = 1
+    pings: DataFrame,
+    clusters: int = 16,
+    centre: tuple[float, float] = (DEFAULT_RULES.circle.lat, DEFAULT_RULES.circle.lon),
+    per_degree: tuple[float, float] = STUDY_RADII_PER_DEGREE,
+    seed: int = 1,
+    shards: int = 8,
 ) -> DataFrame:
     """Give each vessel's first ping with a course per minute the `cluster_id` of its flow, by k-means.
 
     The iterations run over weighted boxes of points, whose number does not grow with the feed. The pings themselves are
-    read twice: to fill the boxes and to be assigned.
+    read twice: to fill the boxes and to be assigned. `seed` and `shards`, the number of tasks that fit the model,
+    together fix the random start.
     """
-    axes = _flow_point(circle)
+    axes = _flow_point(centre, per_degree)
     points = materialize(first_ping_per_bucket(pings.where(has_course()), "cog")).withColumns(axes)
     box = [F.floor(F.col(axis) * _BOXES_PER_UNIT).alias(f"{axis}_box") for axis in axes]
     boxes = materialize(points.groupBy(*box).agg(F.count("*").alias("weight"), feature_vector(list(map(F.avg, axes)))))
-    if not (count := boxes.count()):
+    if boxes.isEmpty():
         return points.select("mmsi", "unix_ts", F.lit(0).alias("cluster_id"))
     # The default block solver fails when there are fewer distinct points than clusters.
     learner = KMeans(
         k=clusters, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=25, tol=0.005, seed=seed
     )
-    model = learner.fit(in_fixed_layout(boxes, [f"{axis}_box" for axis in axes], count))
+    model = learner.fit(in_fixed_layout(boxes, [f"{axis}_box" for axis in axes], shards))
     return model.transform(points.select("mmsi", "unix_ts", feature_vector(list(map(F.col, axes))))).drop("features")
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.functions.geo import METRES_PER_NM, displace, offset_m, position, velocity_ms
-from wakeline.learning.fitting import feature_vector, is_held_out_vessel
+from wakeline.learning.fitting import is_held_out_vessel
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX
 from wakeline.operators.validation import has_course, has_speed
@@ -20,9 +20,12 @@ from wakeline.runtime import materialize
 # A velocity is estimated from the reported speed and course, and from the way made since this many buckets ago.
 _LOOK_BACK = {"recent": 1, "earlier": 4}
 _ESTIMATES = ("reported", *_LOOK_BACK)
+_COLUMNS = (*_ESTIMATES, "label")
 _AXES = ("east", "north")
 # A case that plain dead reckoning misses by this much has half the weight in training; turns cannot be foreseen.
 _MISS_SCALE_M = 200.0
+# The prior weighs as much as one case with a way of this length.
+_PRIOR_WAY_M = 1000.0
 
 
 def _cases(thinned: DataFrame, buckets_ahead: int) -> DataFrame:
@@ -62,7 +65,10 @@ def _with_reckonings(cases: DataFrame, max_knots: float) -> DataFrame:
 
 
 def _fit_blend(cases: DataFrame) -> list[float]:
-    """The weight of each estimate, the same for both axes. With nothing to learn from, the reported one has it all."""
+    """The weight of each estimate, the same for both axes, by ridge regression on all cases.
+
+    The ridge pulls towards plain dead reckoning, which is therefore the model where there is nothing to learn from.
+    """
     ways = dict(zip(_AXES, offset_m(position("now_{}"), position("target_{}"))))
     miss_m = F.hypot(*(way - F.col(f"reported_{axis}") for axis, way in ways.items()))
     per_axis = [
@@ -70,13 +76,10 @@ def _fit_blend(cases: DataFrame) -> list[float]:
         for axis, way in ways.items()
     ]
     examples = cases.select((1 / (1 + (miss_m / _MISS_SCALE_M) ** 2)).alias("weight"), F.inline(F.array(*per_axis)))
-    examples = examples.where(F.abs("reported") > 1).select(
-        "weight", "label", feature_vector(list(map(F.col, _ESTIMATES)))
-    )
-    if examples.count() < 10 * len(_ESTIMATES):
-        return [float(name == "reported") for name in _ESTIMATES]
-    learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-3)
-    return learner.fit(examples).coefficients.toArray().round(6).tolist()
+    moments = [F.sum(F.col("weight") * F.col(row) * F.col(column)) for row in _ESTIMATES for column in _COLUMNS]
+    sums = np.reshape([value or 0.0 for value in examples.agg(*moments).first()], (len(_ESTIMATES), -1))
+    ridge = _PRIOR_WAY_M**2 * np.eye(len(_ESTIMATES))
+    return np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1] + ridge[_ESTIMATES.index("reported")]).round(6).tolist()
 
 
 def forecast_positions(

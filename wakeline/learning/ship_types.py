@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from itertools import batched, pairwise
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.config import UNKNOWN_SOG
 from wakeline.functions.times import time_bucket
-from wakeline.learning.fitting import feature_vector, in_fixed_layout, is_held_out_vessel
+from wakeline.learning.fitting import feature_array, is_held_out_vessel
 from wakeline.operators.grouping import least_row
 from wakeline.operators.validation import has_course, is_making_way, located_pings
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, materialize_if_any
 
-# The type is free text. The model learns the commonest spellings; the rest are too rare to be worth predicting.
-_MAX_CLASSES = 64
+_TYPES_AT_ONCE = 1000
+# Each variance is raised by this share and this amount, for some features are constant or sums of others.
+_SHRINKAGE = 0.01
+_LEAST_VARIANCE = 1e-8
 _SPEED_BANDS_KNOTS = (0, 1, 4, 7, 10, 14, 20, UNKNOWN_SOG)
 
 
@@ -39,26 +45,52 @@ def _motion_features(pings: DataFrame) -> DataFrame:
     sog = F.col("sog")
     speeds = [F.avg(sog), F.avg(F.when(sog >= 1, sog)), F.max(sog), F.stddev_pop(sog)]
     bands = [F.avg(((sog >= low) & (sog < high)).cast("int")) for low, high in pairwise(_SPEED_BANDS_KNOTS)]
-    habits = [F.hypot(F.avg("east"), F.avg("north")), F.avg("reports"), F.avg("class_b"), F.count("*")]
-    return minutes.groupBy("mmsi").agg(feature_vector([*speeds, *bands, *habits]))
+    habits = [F.hypot(F.avg("east"), F.avg("north")), F.ln(F.avg("reports")), F.avg("class_b"), F.ln(F.count("*"))]
+    return minutes.groupBy("mmsi").agg(feature_array([*map(F.log1p, speeds), *bands, *habits]).alias("features"))
 
 
-def predict_ship_types(feed: DataFrame, seed: int = 1) -> DataFrame:
-    """A random forest's `predicted_type` for every vessel without a `known_type` and for the held-out ones with one."""
+def _type_profiles(examples: DataFrame) -> DataFrame:
+    """Per `known_type`: its number of `vessels` and their `mean` features."""
+    mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
+    return examples.groupBy("known_type").agg(F.count("*").alias("vessels"), mean.alias("mean"))
+
+
+def _pooled_covariance(examples: DataFrame, profiles: DataFrame) -> np.ndarray:
+    """How the features of a vessel vary around the mean of its type."""
+    off = examples.join(profiles, "known_type").select(F.zip_with("features", "mean", lambda x, m: x - m).alias("off"))
+    cells = off.select("off", F.posexplode("off").alias("i", "x")).select("i", "x", F.posexplode("off").alias("j", "y"))
+    products = [cell[2] for cell in sorted(cells.groupBy("i", "j").agg(F.avg(F.col("x") * F.col("y"))).collect())]
+    covariance = np.round(products, 12).reshape(math.isqrt(len(products)), -1)
+    return covariance + np.diag(_SHRINKAGE * covariance.diagonal() + _LEAST_VARIANCE)
+
+
+def _best_type(profiles: tuple[Row, ...], covariance: np.ndarray) -> Column:
+    """The `score` and the name of the likeliest of some types, for each vessel."""
+    whiten = np.linalg.cholesky(np.linalg.inv(covariance))
+    centres = np.round([profile.mean for profile in profiles], 9) @ whiten
+    offsets = np.log([profile.vessels for profile in profiles]) - (centres**2).sum(axis=1) / 2
+    names = np.array([profile.known_type for profile in profiles], object)
+
+    @F.pandas_udf("score double, name string")
+    def best(features: pd.Series) -> pd.DataFrame:
+        scores = np.stack(features) @ whiten @ centres.T + offsets
+        return pd.DataFrame({"score": scores.max(axis=1), "name": names[scores.argmax(axis=1)]})
+
+    return best("features")
+
+
+def predict_ship_types(feed: DataFrame) -> DataFrame:
+    """The `predicted_type` of every vessel without a `known_type` and of the held-out ones with one.
+
+    The model is a linear discriminant, built from aggregates of all training vessels. The type is free text and may
+    have any number of spellings; every one is a class, and they are tried in blocks of bounded size.
+    """
     pings = located_pings(feed).where(is_making_way())
     vessels = materialize(_motion_features(pings).join(_known_types(pings), "mmsi", "left"))
     trains = F.col("known_type").isNotNull() & ~is_held_out_vessel()
-    tally = vessels.where(trains).groupBy("known_type").agg(F.count("*").alias("vessels"))
-    commonest = tally.orderBy(F.desc("vessels"), "known_type").take(_MAX_CLASSES)
-    classes = F.lit([row.known_type for row in commonest]).cast("array<string>")
-
-    if len(commonest) < 2:
-        predicted = vessels.where(~trains).withColumn("prediction", F.lit(0))
-    else:
-        labelled = vessels.where(trains).withColumn("label", F.array_position(classes, F.col("known_type")) - 1)
-        examples = in_fixed_layout(labelled.where(F.col("label") >= 0), ["mmsi"], sum(row.vessels for row in commonest))
-        forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=seed)
-        predicted = forest.fit(examples).transform(vessels.where(~trains))
-    return predicted.select(
-        "mmsi", "known_type", F.get(classes, F.col("prediction").cast("int")).alias("predicted_type")
-    )
+    judged = vessels.where(~trains).withColumn("best", F.lit(None).cast("struct<score: double, name: string>"))
+    if (profiles := materialize_if_any(_type_profiles(vessels.where(trains)))) is not None:
+        covariance = _pooled_covariance(vessels.where(trains), profiles)
+        for block in batched(profiles.orderBy(F.desc("known_type")).toLocalIterator(), _TYPES_AT_ONCE):
+            judged = materialize(judged.withColumn("best", F.greatest("best", _best_type(block, covariance))))
+    return judged.select("mmsi", "known_type", F.col("best.name").alias("predicted_type"))
