@@ -19,8 +19,10 @@ from wakeline.llm.frames import stores_result
 from wakeline.llm.mixing import mixed_texts
 from wakeline.llm.recipe import MAX_BIT_DISTANCE, REPEAT_WORDS, SHINGLE_WORDS, read_table, standard_mix
 from wakeline.llm.simhash import drop_near_duplicates
+from wakeline.llm.spans import total_length
 from wakeline.llm.substring_dedup import remove_repeated_words
 from wakeline.llm.toxicity import drop_toxic
+from wakeline.llm.words import word_count
 from wakeline.runtime import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -43,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     marked = remove_repeated_words(docs.select(DOCUMENT_COLUMNS), REPEAT_WORDS)
     was_cut = F.size("removed_spans") > 0
     n_chars = F.when(was_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
-    left = marked.where(~was_cut | (F.col("kept_text") != ""))
+    left = marked.where(~was_cut | (total_length("removed_spans") < word_count("text")))
     return left.withColumns({"text": F.col("kept_text"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
 
 
