@@ -83,8 +83,8 @@ def test_wide_filters_learn_a_word_order_that_single_words_cannot_tell():
     labels = np.arange(700) % 2
 
     def accuracy(widths):
-        net = ConvNet.fit(*HASHER(texts[:500]), labels[:500], NetSettings(filter_widths=widths))
-        return ((net.scores(*HASHER(texts[500:])) >= 0.5) == labels[500:]).mean()
+        net = ConvNet.fit(HASHER.by_text(texts[:500]), labels[:500], NetSettings(filter_widths=widths))
+        return ((net.scores(HASHER.by_text(texts[500:])) >= 0.5) == labels[500:]).mean()
 
     assert accuracy((1,)) < 0.65 and accuracy((1, 2, 3)) > 0.95
 

@@ -9,7 +9,6 @@ right words from the first step on, even where a few hundred long texts are all
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -61,7 +60,7 @@ class _Adam:
 class ConvNet:
     """Embeddings, filters of several widths, max pooling over the whole text and a logistic output.
 
-    Texts come as the `hashes` and `offsets` of a `TermHasher`. The last embedding is zero and stands for unknown
+    A text comes as a matrix of 32-bit hashes with a row per word. The last embedding is zero and stands for unknown
     hashes and for the padding after a text.
     """
 
@@ -82,10 +81,10 @@ class ConvNet:
         self.output_bias = np.zeros(1, np.float32)
 
     @classmethod
-    def fit(cls, hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, settings: NetSettings) -> ConvNet:
+    def fit(cls, hashed_texts: list[np.ndarray], labels: np.ndarray, settings: NetSettings) -> ConvNet:
         """Train on texts with labels of 0 or 1. With no text to learn from, every score is far below one half."""
         random = np.random.default_rng(settings.seed)
-        known, seen, seen_positive = _text_counts(hashes, offsets, labels, settings.max_hashes)
+        known, seen, seen_positive = _text_counts(hashed_texts, labels, settings.max_hashes)
         net = cls(known, settings, random)
         base_rate = (labels.sum() + 0.01) / (len(labels) + 1)
         net.output_bias[:] = _log_odds(base_rate)
@@ -97,7 +96,7 @@ class ConvNet:
         net.embeddings[:, 0] = evidence(seen_positive, seen)
         # A training text is shown the evidence of the other texts only, as a new text will be.
         without_own = [evidence(seen_positive - label, seen - 1) for label in (0, 1)]
-        texts = net._rows(hashes, offsets)
+        texts = list(map(net._rows, hashed_texts))
         adam = _Adam([net.filters, net.filter_bias, net.output, net.output_bias])
         for step in range(settings.steps if texts else 0):
             batch = random.integers(len(texts), size=settings.batch_texts)
@@ -111,13 +110,12 @@ class ConvNet:
             net.embeddings[-1] = 0
         return net
 
-    def scores(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def scores(self, hashed_texts: list[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each of one or more texts."""
-        return self.head(np.stack([self._peaks(rows)[1] for rows in self._rows(hashes, offsets)]))[1]
+        return self.head(np.stack([self._peaks(self._rows(hashes))[1] for hashes in hashed_texts]))[1]
 
-    def _rows(self, hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        rows = self._known.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape)
-        return [rows[start:stop] for start, stop in pairwise(offsets)]
+    def _rows(self, hashes: np.ndarray) -> np.ndarray:
+        return self._known.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape)
 
     def _vectors(self, rows: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
         parts = self.embeddings.take(rows.T, axis=0)
@@ -174,12 +172,10 @@ def _log_odds(rate: np.ndarray | float) -> np.ndarray:
     return np.log(rate / (1 - rate))
 
 
-def _text_counts(
-    hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, most: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _text_counts(texts: list[np.ndarray], labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The commonest hashes that several texts hold, with the number of texts and of positive texts that hold each."""
-    present = [pd.unique(hashes[start:stop].ravel()) for start, stop in pairwise(offsets)]
-    none = np.empty(0, np.uint64)
+    present = [pd.unique(hashes.ravel()) for hashes in texts]
+    none = np.empty(0, np.uint32)
     known, seen = np.unique(np.concatenate([none, *present]), return_counts=True)
     commonest = np.argsort(-seen, kind="stable")[: min(most, np.count_nonzero(seen > 1))]
     known, seen = known[commonest], seen[commonest]

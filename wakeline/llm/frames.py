@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 from itertools import accumulate
 
@@ -16,23 +16,27 @@ from wakeline.runtime import scratch_folder, shuffle_tasks, temporary_scratch
 
 DOC_KEY = ("doc_id", "text_hash")
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of whole texts is held several times over, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # Steps hold hashes and text, which dictionaries do not shrink. Small row groups keep large steps splittable.
 _STEP_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for key, value in _STEP_SETTINGS.items():
+            if (before := spark.conf.get(key)) != value:
+                restore.callback(spark.conf.set, key, before)
+                spark.conf.set(key, value)
         yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _append(rows: DataFrame, folder: str) -> DataFrame:
-    with _freeing_shuffle_files(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         rows.write.mode("append").options(**_STEP_FORMAT).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

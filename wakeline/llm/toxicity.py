@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import offsets_of, text_portions
+from wakeline.llm.arrays import text_portions
 from wakeline.llm.convnet import ConvNet, NetSettings
 from wakeline.llm.frames import DOC_KEY, attach, broadcast_object, doc_key, stored, stores_result
 from wakeline.llm.sampling import sample_per_label, text_facts
@@ -62,22 +62,18 @@ def train_toxicity_model(
 
     def fit(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("text_hash")
-        hashes, offsets = _hash_all(TermHasher(settings.stem_lengths), examples["text"])
-        net = ConvNet.fit(hashes, offsets, examples["label"].to_numpy(), settings)
+        hasher, texts = TermHasher(settings.stem_lengths), examples["text"]
+        hashed = [hashes for part in text_portions(texts) for hashes in hasher.by_text(texts[part].to_pylist())]
+        net = ConvNet.fit(hashed, examples["label"].to_numpy(), settings)
         return pa.table({"fold": examples["fold"][:1], "net": [cloudpickle.dumps(net)]})
 
     other_folds = F.explode(F.array_except(F.lit(list(range(folds))), F.array(_fold(folds))))
     by_fold = sample.withColumn("fold", other_folds).repartitionById(folds, "fold").groupBy("fold")
     fitted = {fold: pickle.loads(net) for fold, net in by_fold.applyInArrow(fit, "fold int, net binary").collect()}
-    untaught = ConvNet.fit(*TermHasher(settings.stem_lengths)([]), np.empty(0, int), settings)
+    untaught = ConvNet.fit([], np.empty(0, int), settings)
     return ToxicityModel(tuple(fitted.get(fold, untaught) for fold in range(folds)), settings)
 
 
-def _hash_all(hasher: TermHasher, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = zip(*(hasher(texts[part].to_pylist()) for part in text_portions(texts)))
-    return np.concatenate(hashes), offsets_of(np.concatenate([np.diff(part) for part in offsets]))
-
-
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the whole `text` and on nothing else. Null counts as empty."""
     fetch_model = broadcast_object(docs.sparkSession, model)
@@ -92,7 +88,7 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 members = np.flatnonzero(folds.to_numpy() == fold)
                 own = texts.take(members)
                 for part in text_portions(own):
-                    scores[members[part]] = net.scores(*hasher(own[part].to_pylist()))
+                    scores[members[part]] = net.scores(hasher.by_text(own[part].to_pylist()))
             yield pa.array(scores)
 
     return docs.withColumn("score", score(F.col("text").cast("string"), _fold(len(model.nets))))

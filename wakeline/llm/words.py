@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import regex
@@ -70,6 +71,11 @@ class TermHasher:
         text_starts = offsets_of([len(text) + 1 for text in folded])
         return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), text_starts)
 
+    def by_text(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """The same rows, shortened to 32 bits, as a matrix for each text."""
+        hashes, offsets = self(texts)
+        return [hashes[start:stop].astype(np.uint32) for start, stop in pairwise(offsets)]
+
     def _hash_block(self, block: str) -> tuple[np.ndarray, np.ndarray]:
         """A hash is the sum of one random number for each character and its place in the term."""
         characters = np.frombuffer(block.encode("utf-32-le"), "<u4")
