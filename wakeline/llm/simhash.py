@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from wakeline.llm.arrays import opens_run, portions, ranges, whole_groups
 from wakeline.llm.frames import DOC_KEY, attach, doc_key, one_per_key, stored, stores_result, text_bytes
 from wakeline.operators.components import component_roots, with_component
-from wakeline.runtime import Setting, shuffle_tasks
+from wakeline.runtime import Setting, materialize_if_any, shuffle_tasks
 
 TILE_FINGERPRINTS = Setting("spark.wakeline.llm.tileFingerprints", 2048)
 
@@ -133,14 +133,15 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFr
     ]
     shards = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     postings = fingerprints.select("fingerprint", F.posexplode(shards).alias("layout", "shard"))
-    sizes = postings.groupBy("layout", "shard").count().where(F.col("count") > 1)
-    blocks = stored(sizes.select("layout", "shard", F.ceil(F.col("count") / tile_size).alias("member_blocks")))
-    members = postings.join(blocks, ["layout", "shard"]).withColumn("member_block", _own_block("member_blocks"))
-
-    edges = _link_tiles(members.withColumns({"probe_block": F.lit(0), "probes": F.lit(True)}), max_distance)
-    is_crowded = F.col("member_blocks") > 1
-    if not blocks.where(is_crowded).isEmpty():
-        crowds = stored(with_component(members.where(is_crowded), "fingerprint", edges))
+    blocks = postings.groupBy("layout", "shard").agg(F.ceil(F.count("*") / tile_size).alias("member_blocks"))
+    all_probe = {"probe_block": F.lit(0), "probes": F.lit(True)}
+    if (crowded := materialize_if_any(blocks.where("member_blocks > 1"))) is None:
+        edges = _link_tiles(postings.withColumns(all_probe | {"member_block": F.lit(0)}), max_distance)
+    else:
+        sized = postings.join(crowded, ["layout", "shard"], "left").fillna({"member_blocks": 1})
+        members = sized.withColumn("member_block", _own_block("member_blocks"))
+        edges = _link_tiles(members.withColumns(all_probe), max_distance)
+        crowds = stored(with_component(members.where("member_blocks > 1"), "fingerprint", edges))
         edges = edges.unionByName(_link_tiles(_tiles_across_blocks(crowds, tile_size), max_distance))
     return with_component(fingerprints, "fingerprint", edges)
 
