@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import gram_hashes, opens_run, portions, ranges, scramble, text_portions
-from wakeline.llm.frames import DOC_KEY, attach, broadcast_object, doc_key, row_blocks, stored, stored_in_turn
+from wakeline.llm.frames import (
+    DOC_KEY,
+    attach,
+    broadcast_object,
+    decodable,
+    doc_key,
+    row_blocks,
+    stored,
+    stored_in_turn,
+)
 from wakeline.llm.words import TermHasher, terms
 from wakeline.runtime import Setting
 
@@ -144,7 +153,7 @@ def _search_block(docs: DataFrame, items: list[Row], rule: Containment) -> DataF
                     counts = {"item_id": item_ids.take(item), "shared_shingles": shared, "item_shingles": size}
                     yield pa.record_batch({name: rows[name].take(text) for name in DOC_KEY} | counts)
 
-    return docs.select(*doc_key(), F.col("text").cast("string")).mapInArrow(search, _MATCHES)
+    return docs.select(*doc_key(), decodable()).mapInArrow(search, _MATCHES)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -157,7 +166,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")
+    items = benchmark.select(F.col("item_id").cast("bigint"), decodable()).dropna(subset="text")
     signature_bytes = 16 * rule.permutations
     blocks = row_blocks(items.distinct(), lambda item: len(item.text) + signature_bytes, INDEX_BYTES.of(spark))
     matches = stored_in_turn(spark, (_search_block(docs, block, rule) for block in blocks), _MATCHES)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import wraps
 from itertools import accumulate
+from typing import Concatenate
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wakeline.runtime import scratch_folder, shuffle_tasks, temporary_scratch
 
+type Operator[**P] = Callable[Concatenate[DataFrame, P], DataFrame]
+
 DOC_KEY = ("doc_id", "text_hash")
 
 _STEP_SETTINGS = {
@@ -58,11 +61,11 @@ def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], schema: str)
     return rows
 
 
-def stores_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make an operator, whose first argument is a DataFrame, store its result and free the steps that led to it."""
+def stores_result[**P](operator: Operator[P]) -> Operator[P]:
+    """Make an operator store its result and free the steps that led to it."""
 
     @wraps(operator)
-    def run(rows: DataFrame, /, *args: object, **kwargs: object) -> DataFrame:
+    def run(rows: DataFrame, /, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, "result")
         with temporary_scratch(rows.sparkSession):
             return _append(operator(rows, *args, **kwargs), folder)
@@ -84,6 +87,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def decodable(column: str = "text") -> Column:
+    """A text for Python to read. Spark lets broken UTF-8 through, which becomes replacement characters here."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def attach(rows: DataFrame, found: DataFrame, on: Sequence[str] = DOC_KEY, how: str = "left") -> DataFrame:
     """Join results to the caller's rows, with null equal to null and whatever the rows' other columns are called.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import text_portions
 from wakeline.llm.convnet import ConvNet, NetSettings
-from wakeline.llm.frames import DOC_KEY, attach, broadcast_object, doc_key, stored, stores_result
+from wakeline.llm.frames import DOC_KEY, attach, broadcast_object, decodable, doc_key, stored, stores_result
 from wakeline.llm.sampling import sample_per_label, text_facts
 from wakeline.llm.words import TermHasher
 
@@ -68,7 +68,8 @@ def train_toxicity_model(
         return pa.table({"fold": examples["fold"][:1], "net": [cloudpickle.dumps(net)]})
 
     other_folds = F.explode(F.array_except(F.lit(list(range(folds))), F.array(_fold(folds))))
-    by_fold = sample.withColumn("fold", other_folds).repartitionById(folds, "fold").groupBy("fold")
+    copies = sample.select("text_hash", "label", decodable(), other_folds.alias("fold"))
+    by_fold = copies.repartitionById(folds, "fold").groupBy("fold")
     fitted = {fold: pickle.loads(net) for fold, net in by_fold.applyInArrow(fit, "fold int, net binary").collect()}
     untaught = ConvNet.fit([], np.empty(0, int), settings)
     return ToxicityModel(tuple(fitted.get(fold, untaught) for fold in range(folds)), settings)
@@ -91,7 +92,7 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     scores[members[part]] = net.scores(hasher.by_text(own[part].to_pylist()))
             yield pa.array(scores)
 
-    return docs.withColumn("score", score(F.col("text").cast("string"), _fold(len(model.nets))))
+    return docs.withColumn("score", score(decodable(), _fold(len(model.nets))))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, *, miss_cost: float = 1.0) -> DataFrame:
