@@ -7,7 +7,7 @@ from tests.support import assert_rows, frame
 from wakeline.llm.html_extraction import extract_main_text, main_text
 
 # The pages here are made up for the tests.
-ONE, TWO, NOISE = prose(1, 60), prose(2, 45), prose("noise", 80)
+ONE, TWO, NOISE, ASIDE = prose(1, 60), prose(2, 45), prose("noise", 80), prose("aside", 20)
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a>' for number in range(9))
 
 
@@ -28,6 +28,11 @@ LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a>' for number in
         (f"<form><div class=content-sidebar><h1>Hi</h1><p>{ONE}<div class=sidebar>{NOISE}</form>", ["Hi", ONE]),
         (f"<body class=nav-open><div class='has-sidebar shadow'><p>{ONE}<![odd[x]]>", [ONE]),
         (f"<nav>{NOISE}</nav><ul>{LINKS}</ul><div class=ad>{NOISE}</div><article></article>", []),
+        (f"<div>{ASIDE}</div><div><p>{ONE}<p>{TWO}</div><div>{ASIDE}</div>", [ONE, TWO]),
+        (f"<div><div>{ONE}</div><div><p>A</div><div>{TWO}</div></div><div>{ASIDE}</div>", [ONE, "A", TWO]),
+        (f"<h1>Hi</h1><div><p>{ONE}<div><p>A<p>B</div><p>{TWO}</div><p>Thanks", ["Hi", ONE, "A", "B", TWO]),
+        (f"<table><tr><td>{ASIDE}<td>{ONE}<br><br>{TWO}<td>{ASIDE}</table>", [ONE, TWO]),
+        (f"<div><h1>Hi</h1><p>{ONE}<p>{TWO}</div><article>{ASIDE}</article>", ["Hi", ONE, TWO]),
         ("just words", ["just words"]),
     ],
     ids=lambda value: str(value)[:30],

@@ -7,12 +7,14 @@ summed over a sliding window of lines. A region opens where that sum surges and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.frames import decodable
 from wakeline.llm.markup import Line, text_lines
 
 
@@ -20,7 +22,7 @@ from wakeline.llm.markup import Line, text_lines
 class LineBlocks:
     """Lengths are summed over `window` lines. A sum surges at `surge_chars`, or at the page's peak if that is lower.
 
-    A region is kept if it holds at least `min_share` of the text of the page's largest one.
+    A surge counts if its region holds at least `min_share` of the text of the page's largest one.
     """
 
     window: int = 3
@@ -28,23 +30,29 @@ class LineBlocks:
     min_share: float = 0.25
 
 
+def _lengths(lines: list[Line], min_share: float) -> list[int]:
+    """Links add no length. Nor do lines outside a declared main text, if that has the headline or enough text."""
+    standing = max((line.standing for line in lines if line.plain_chars), default=0)
+    declared = [line.plain_chars * (line.standing == standing) for line in lines]
+    everything = [line.plain_chars for line in lines]
+    has_headline = any(line.is_headline for line in compress(lines, declared))
+    return declared if has_headline or sum(declared) >= min_share * sum(everything) else everything
+
+
 def main_lines(lines: list[Line], rule: LineBlocks) -> list[Line]:
-    """The lines between the surge and dive points of a page.
+    """The lines of the regions from a page's first surge to its last dive.
 
-    Links add no length, and neither do lines outside the part that a page declares to be its main text. A region is
-    taken from the foot of its surge, so that a short headline or opening stays with it.
+    A region is taken from the foot of its surge, so that a short headline or opening stays with it.
     """
-    standing = max((line.standing for line in lines if line.plain_chars), default=None)
-    if standing is None:
+    if not any(line.plain_chars for line in lines):
         return []
     places = np.cumsum([line.blanks + 1 for line in lines])
-    lengths = np.zeros(places[-1] + 1, np.int64)
-    lengths[places] = [line.plain_chars if line.standing == standing else 0 for line in lines]
-    sums = np.convolve(lengths, np.ones(rule.window, np.int64))
+    sums = np.convolve(np.bincount(places, _lengths(lines, rule.min_share)), np.ones(rule.window))
     feet, dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).T
     peaks, masses = np.maximum.reduceat(sums, feet), np.add.reduceat(sums, feet)
-    surges = peaks >= min(rule.surge_chars, peaks.max())
-    kept = surges & (masses >= rule.min_share * masses[surges].max())
+    is_steep = peaks >= min(rule.surge_chars, peaks.max())
+    surges = np.flatnonzero(is_steep & (masses >= rule.min_share * masses[is_steep].max()))
+    kept = slice(surges[0], surges[-1] + 1)
     spans = zip(np.searchsorted(places, feet[kept]), np.searchsorted(places, dives[kept] - rule.window + 1))
     return [line for first, stop in spans for line in lines[first:stop]]
 
@@ -66,4 +74,4 @@ def extract_main_text(pages: DataFrame, rule: LineBlocks = LineBlocks()) -> Data
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), rule) for html in htmls), pa.string(), size=len(htmls))
 
-    return pages.withColumn("text", extract(F.col("html").cast("string")))
+    return pages.withColumn("text", extract(decodable("html")))

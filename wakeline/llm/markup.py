@@ -1,7 +1,8 @@
 """Strip the markup from a page and lay its text out as lines, one for each block.
 
 Source line breaks say nothing on a minified page, so the lines come from the tags. Paragraphs follow each other
-directly, the edge of a layout box leaves a blank line, and page furniture leaves a gap in place of its text.
+directly, and the edge of a layout box leaves a blank line. A box of several lines stands between gaps, and page
+furniture leaves a gap in place of its text. Nothing parts a headline from the next line, or the lines of an article.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 # HTML elements by what they do to the text around and inside them.
@@ -19,9 +21,9 @@ _UNSEEN = frozenset(
 )
 _PARAGRAPHS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol p pre "
-    "summary tbody td tfoot th thead tr ul".split()
+    "section summary table tbody tfoot th thead tr ul".split()
 )
-_BOXES = frozenset("article body center div fieldset main section table".split())
+_BOXES = frozenset("article body center div fieldset main td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = _PARAGRAPHS | _BOXES | _FURNITURE
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
@@ -49,6 +51,7 @@ class Line(NamedTuple):
     blanks: int
     plain_chars: int
     standing: int
+    is_headline: bool
 
 
 class _Element(NamedTuple):
@@ -57,6 +60,8 @@ class _Element(NamedTuple):
     is_link: bool = False
     standing: int = 0
     edge_blanks: int | None = None
+    place: tuple[int, int] = (0, 0)
+    first_line: int = 0
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -78,7 +83,6 @@ class _Stripper(HTMLParser):
         self.lines: list[Line] = []
         self.around_headline: frozenset[tuple[int, int]] = frozenset()
         self._gap, self._spared = gap, spared
-        self._places: list[tuple[int, int]] = []
         self._open, self._open_counts = [_Element()], Counter[str]()
         self._pieces: list[str] = []
         self._blanks = self._plain_chars = 0
@@ -102,11 +106,10 @@ class _Stripper(HTMLParser):
                 self._close_innermost()
             element = self._element(tag, {name: value or "" for name, value in attrs})
             self._end_line(element.edge_blanks)
-            self._open.append(element)
-            self._places.append(self.getpos())
+            self._open.append(element._replace(place=self.getpos(), first_line=len(self.lines)))
             self._open_counts[tag] += 1
             if tag == "h1" and not self.around_headline and not any(map(self._open_counts.get, _FURNITURE - {"form"})):
-                self.around_headline = frozenset(self._places)
+                self.around_headline = frozenset(outer.place for outer in self._open)
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
@@ -130,10 +133,12 @@ class _Stripper(HTMLParser):
 
     def _close_innermost(self) -> str:
         self._end_line(self._open[-1].edge_blanks)
-        tag = self._open.pop().tag
-        self._places.pop()
-        self._open_counts[tag] -= 1
-        return tag
+        element = self._open.pop()
+        self._open_counts[element.tag] -= 1
+        if element.edge_blanks and len(self.lines) > element.first_line + 1:
+            self._blanks = self._gap
+            self.lines[element.first_line] = self.lines[element.first_line]._replace(blanks=self._gap)
+        return element.tag
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_stripped:
@@ -146,7 +151,8 @@ class _Stripper(HTMLParser):
         """Finish the current block and leave blank lines after it; None stands for a tag that does neither."""
         if blanks is not None:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._blanks, self._plain_chars, self._open[-1].standing))
+                is_headline = self._open_counts["h1"] > 0
+                self.lines.append(Line(text, self._blanks, self._plain_chars, self._open[-1].standing, is_headline))
                 self._blanks = 0
             self._pieces, self._plain_chars, self._blanks = [], 0, min(self._blanks + blanks, self._gap)
 
@@ -162,4 +168,5 @@ def text_lines(html: str, gap: int) -> list[Line]:
     page = _Stripper(gap, frozenset()).read(html)
     if page.around_headline and not any(line.plain_chars for line in page.lines):
         page = _Stripper(gap, page.around_headline).read(html)
-    return page.lines
+    tied = (line._replace(blanks=0) if above.is_headline else line for above, line in pairwise(page.lines))
+    return [*page.lines[:1], *tied]
