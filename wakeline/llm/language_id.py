@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ def _letters(text: str) -> Column:
 def train_dictionaries(
     docs: DataFrame, *, dictionary_bytes: int = 1 << 20, model_bytes: int = 32 << 20, sample_rows: int = 2000
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each `lang`: a sample of its texts, end to end.
+    """A raw-content dictionary for each `lang`: the words of a sample of its texts.
 
     A language gives at most `sample_rows` texts and `dictionary_bytes`, or its even share of `model_bytes` if that is
     less. Rows with a null `lang` or without a letter teach nothing, and copies of a text count once.
@@ -44,7 +46,14 @@ def train_dictionaries(
         parts: dict[str, list[bytes]] = {}
         for language, _, letters in sorted(sample.select("label", "text_hash", _letters("text")).dropna().collect()):
             parts.setdefault(language, []).append(letters)
-    return {language: b"".join(texts) for language, texts in parts.items()}
+    return {language: _shuffled(b"".join(texts)) for language, texts in parts.items()}
+
+
+def _shuffled(text: bytes) -> bytes:
+    """A text's pairs of words in a seeded order, so that no whole quotation in it can decide for its language."""
+    pairs = [b" ".join(pair) for pair in batched(text.split(), 2)]
+    random.Random(1).shuffle(pairs)
+    return b" ".join(pairs)
 
 
 def _passages(examples: DataFrame, chars: int) -> DataFrame:
