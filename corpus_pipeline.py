@@ -4,6 +4,9 @@
 
 `DATA_DIR` holds the Parquet tables `documents`, `labels` and `benchmark`. Each stage is written as Parquet, and the
 next one works on all that it kept.
+
+In every stage a null id, language or source is a value like any other, texts of any length are read in full, columns
+beyond those of `documents` are left behind whatever their names, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -31,17 +34,26 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose score reaches their language's threshold. Without toxic labels all stay."""
+    """Drop the documents whose score reaches their language's threshold. Without toxic labels all stay.
+
+    Null and empty texts are scored as texts without words, and repeated rows stay or go together.
+    """
     return drop_toxic(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Texts without words form one group."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group. Where ids tie or rows repeat, still exactly one row stays.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, and drop a document that consisted of nothing else. The others pass unchanged."""
+    """Cut out repeated passages, and drop a document that consisted of nothing else. The others pass unchanged.
+
+    Null and empty texts stay. Repeated rows repeat each other, and so all go unless they are shorter than a window.
+    """
     marked = remove_repeated_words(docs.select(DOCUMENT_COLUMNS), REPEAT_WORDS)
     was_cut = F.size("removed_spans") > 0
     n_chars = F.when(was_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
@@ -50,14 +62,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts stay."""
+    """Drop the documents that contain a benchmark item. Null and empty texts stay; repeated rows share their fate."""
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The passages of the mix, to be read in the order of `shard`, `slot` and `position`; `taken` counts their words.
 
-    A document appears once for each block that takes words from it, so one without words never does.
+    A document appears once for each block that takes words from it, so one with a null or empty text never does.
+    Repeated rows are separate documents.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return mixed_texts(docs, standard_mix(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
