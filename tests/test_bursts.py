@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import MARCH, as_tuples, assert_rows, frame
 from wakeline.operators.lookups import join_windows
 from wakeline.operators.tracks import distinct_in_slices, with_steps
-from wakeline.plans import detection, insights, tracks
+from wakeline.plans import detection, insights, reports, tracks
 from wakeline.runtime import BURST_ROWS, shuffle_tasks
 
 PINGS = 90_000
@@ -39,6 +39,7 @@ def test_no_task_gets_twice_its_share(spark, burst, operator):
         tracks.track_slices,
         detection.first_ping_per_bucket,
         insights.cell_candidate_pairs,
+        reports.trajectory_series,
     ],
 )
 def test_splitting_changes_no_result(spark, data_root, tune, query):

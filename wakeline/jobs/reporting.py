@@ -40,7 +40,7 @@ def report_on_stage(
     results = Store(spark, f"{output}/{RESULTS}")
     with results.load():
         results.replace(COLLISIONS, search.ranked)
-        results.replace(SERIES, plot_series(search.tracks, results.read(COLLISIONS), thresholds.window_s))
+        results.replace(SERIES, plot_series(search, results.read(COLLISIONS)))
     ranked = results.read(COLLISIONS)
     write_text_file(report_lines(ranked), f"{output}/{REPORT_FILE}")
     return ranked

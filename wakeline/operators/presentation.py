@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_THRESHOLDS
@@ -11,6 +11,7 @@ from wakeline.functions.labels import display_name, distance_label, position_lab
 from wakeline.operators.encounters import PAIR, SIDES, closest_collisions, scene, with_participants
 from wakeline.operators.grouping import collapse_copies, restore_copies
 from wakeline.operators.lookups import join_windows, pings_around_windows, slice_tracks, with_window
+from wakeline.operators.search import CollisionSearch
 from wakeline.operators.sequences import with_running, with_slice
 from wakeline.operators.tracks import FIX, VESSEL
 from wakeline.runtime import materialize
@@ -74,18 +75,26 @@ def trajectories(tracks: DataFrame, encounters: DataFrame, window_s: int = DEFAU
     return slice_tracks(windows, tracks).select(*PAIR, "side", "seq", *FIX)
 
 
-def plot_series(tracks: DataFrame, collisions: DataFrame, window_s: int = DEFAULT_THRESHOLDS.window_s) -> DataFrame:
+def _numbered_fixes(tracks: DataFrame, has_bursts: bool) -> DataFrame:
+    """Every copy of the pings in a short stretch of time, with its place `seq` in its track."""
+    fixes = tracks.select("mmsi", *FIX, "copies")
+    if has_bursts:
+        seconds = with_slice(collapse_copies(fixes), width=1)
+        return restore_copies(materialize(with_running(seconds, VESSEL, FIX, seq=(F.sum, F.col("copies")))), "seq")
+    seq = F.row_number().over(Window.partitionBy("mmsi").orderBy(*FIX)).cast("long")
+    return fixes.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).withColumn("seq", seq)
+
+
+def plot_series(search: CollisionSearch, collisions: DataFrame) -> DataFrame:
     """What a plot of the closest collision shows: the labelled paths 'A' and 'B' and the marker 'closest' between them.
 
-    That one row is fetched, so that its two ids and its times reach the scan of the tracks.
+    That one row is fetched, so that its two ids and its times reach the scan of the search's tracks.
     """
-    closest = closest_collisions(collisions).toArrow()
-    collision = tracks.sparkSession.createDataFrame(closest)
+    closest, window_s = closest_collisions(collisions).toArrow(), search.thresholds.window_s
+    collision = collisions.sparkSession.createDataFrame(closest)
     ids, at = [mmsi for side in PAIR for mmsi in closest[side].to_pylist()], max(closest["ts_a"].to_pylist(), default=0)
-    nearby = tracks.where(F.col("mmsi").isin(ids) & F.col("unix_ts").between(at - window_s, at + window_s))
-    fixes = collapse_copies(nearby.select("mmsi", *FIX, "copies"))
-    numbered = materialize(with_running(with_slice(fixes, width=1), VESSEL, FIX, seq=(F.sum, F.col("copies"))))
-    paths = _named_windows(collision, window_s).join(restore_copies(numbered, "seq"), "mmsi").select(
+    nearby = search.tracks.where(F.col("mmsi").isin(ids) & F.col("unix_ts").between(at - window_s, at + window_s))
+    paths = _named_windows(collision, window_s).join(_numbered_fixes(nearby, search.has_bursts), "mmsi").select(
         *PAIR, F.col("side").alias("series"), F.format_string("%s (%s)", "name", "side").alias("label"), "seq", *FIX
     )
     marker_label = F.format_string("Closest approach (%.0f m)", "dist_m")

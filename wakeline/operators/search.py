@@ -44,14 +44,23 @@ class CollisionSearch:
         self._order = (*FIX, "sog", *carry)
         self._pings = pings.select(*self._keys, *self._order)
 
+    @cached_property
+    def _sliced_pings(self) -> DataFrame:
+        bucket_s = self.thresholds.bucket_s
+        slice_s = math.ceil(SLICE_SECONDS.of(self._pings.sparkSession) / bucket_s) * bucket_s
+        return distinct_in_slices(self._pings, self._keys, slice_s)
+
+    @property
+    def has_bursts(self) -> bool:
+        """Whether any track has more pings in one slice of time than a window should sort at once."""
+        return has_split_bursts(self._sliced_pings)
+
     @cached_property
     def _steady_pings(self) -> DataFrame:
         """The pings left by the jump step. Unless a burst is split, slices hold whole buckets and thinning is free."""
         bucket_s = self.thresholds.bucket_s
-        slice_s = math.ceil(SLICE_SECONDS.of(self._pings.sparkSession) / bucket_s) * bucket_s
-        sliced = distinct_in_slices(self._pings, self._keys, slice_s)
-        steady = drop_jumps(sliced, self.thresholds.max_knots, self._keys)
-        if has_split_bursts(sliced):
+        steady = drop_jumps(self._sliced_pings, self.thresholds.max_knots, self._keys)
+        if self.has_bursts:
             steady, previous_ts = with_previous(steady, self._keys, {"unix_ts": "prev_ts"}), F.col("prev_ts")
         else:
             previous_ts = F.lag("unix_ts").over(within_slice(self._keys, *self._order))

@@ -104,7 +104,7 @@ def ordered_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled series for a plot of the closest collision."""
     search = search_feed(spark, data_dir)
-    return plot_series(search.tracks, search.collisions)
+    return plot_series(search, search.collisions)
 
 
 def trajectory_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:

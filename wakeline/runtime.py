@@ -32,6 +32,9 @@ _SESSION_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A scratch copy is read only after its write has returned, so it needs no marker file.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -112,13 +115,13 @@ def materialize(rows: DataFrame, session: SparkSession | None = None, options: d
     folder = scratch_folder(rows.sparkSession, "step")
     # Times and coordinates hardly repeat; trying to build dictionaries of them would only slow the write down.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind in ("double", "bigint")}
-    rows.write.options(**plain, **(options or {})).parquet(folder)
+    rows.write.options(**_UNMARKED, **plain, **(options or {})).parquet(folder)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """Like `materialize`, but None if there are no rows. Finding that out takes no second job."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "step")
-    rows.withColumn("any", F.lit(1)).write.parquet(folder, partitionBy="any")
+    rows.withColumn("any", F.lit(1)).write.options(**_UNMARKED).parquet(folder, partitionBy="any")
     written = SharedPath(spark, folder) / "any=1"
     return spark.read.schema(rows.schema).parquet(str(written)) if written.exists() else None

@@ -129,13 +129,17 @@ class Store:
             rows.drop(*by).limit(0).write.save(str(folder), file_format)
 
     def retire(self, table: str, parts: Iterable) -> None:
-        """Take out the committed rows with the given values of a table's first partition column."""
+        """Take out the rows with the given values of a table's first partition column."""
+        self._require_unwritten(table)
         if self.has_table(table):
             self._outgoing |= {f"{table}/{self._tables[table]['by'][0]}={part}" for part in parts}
 
-    def _drop(self, table: str) -> None:
+    def _require_unwritten(self, table: str) -> None:
         if any(own == table for own, _ in self._drafts):
-            raise ValueError(f"commit what was written to table {table!r} before replacing it")
+            raise ValueError(f"commit what was written to table {table!r} before taking rows out of it")
+
+    def _drop(self, table: str) -> None:
+        self._require_unwritten(table)
         if self._tables.pop(table, None):
             self._outgoing.add(table)
 
