@@ -28,6 +28,8 @@ from wakeline.runtime import Setting
 QUERY_COMPONENTS = Setting("spark.wakeline.llm.queryComponents", 1 << 20)
 
 _SCORES_AT_ONCE = 1 << 21
+# The more nominees, the nearer the cutoff comes to the true k-th score, and the fewer entries pass it.
+_NOMINEES_PER_RESULT = 40
 _LONGEST_SQUARED = 2.0**60
 _NO_CUTOFF = -(1 << 62)
 _OWN_ROW = np.iinfo(np.int64).min
@@ -117,7 +119,7 @@ class _BlockSearch:
                 yield pa.record_batch(found | {"slice": np.full(len(found["query"]), number)})
 
         local = self._lists.mapInArrow(list_heads, f"{_ENTRY}, slice long")
-        return _best(local, ["query", "slice"], count)
+        return _best(local, ["query", "slice"], _NOMINEES_PER_RESULT * self._k)
 
     def collect(self, nominees: DataFrame) -> DataFrame:
         """Phase 2: each vector that is good enough in some slice, its upper bound `score` and if that `is_exact`."""
