@@ -6,14 +6,15 @@ import pytest
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, frame
 from wakeline.llm import top_k
-from wakeline.llm.top_k import QUERY_COMPONENTS, quantise, top_inner_products
+from wakeline.llm.top_k import QUERY_COMPONENTS, SCORE_LIMIT, quantise, top_inner_products
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
 def brute_force(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        products = [(sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-max(min(product, SCORE_LIMIT), -SCORE_LIMIT), vec_id) for product, vec_id in products]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -45,11 +46,13 @@ def test_few_entries_are_collected_even_for_a_common_vector_and_a_zero_query(spa
     assert collected[0] < 400
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("k", [2, 9])
+def test_odd_rows(spark, k):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [1, 1, 1, 9]), (4, [0, 5, 0]), (-5, [-1, -1, -1])]
-    unusable = [(None, [9, 9, 9]), (6, None), (7, [9, None, 9]), (8, [1 << 40, 0, 0])]
+    unusable = [(None, [9, 9, 9]), (6, None), (7, [9, None, 9])]
+    usable += [(8, [1 << 40, 1 << 40, 1]), (9, [1 << 41, -(1 << 41), 3]), (10, [-(1 << 63), 7])]
     rows = usable + unusable + usable[:2]
-    assert_rows(search(spark, rows, rows, 9), brute_force(usable, usable, 9))
+    assert_rows(search(spark, rows, rows, k), brute_force(usable, usable, k))
 
 
 @pytest.mark.parametrize(("queries", "vectors"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [])], [(1, [])])])
@@ -58,6 +61,6 @@ def test_nothing_to_find(spark, queries, vectors):
 
 
 def test_quantising_floors_and_rejects_broken_vectors(spark):
-    rows = [[0.5, -0.001, 0.999], [], None, [1.0, None], [float("nan")], [-float("inf")]]
+    rows = [[0.5, -0.001, 0.999], [1e38], [], None, [1.0, None], [float("nan")], [-float("inf")]]
     quantised = frame(spark, [(row,) for row in rows], "embedding array<float>").select(quantise("embedding", 256))
-    assert [row[0] for row in quantised.collect()] == [[128, -1, 255], [], None, None, None, None]
+    assert [row[0] for row in quantised.collect()] == [[128, -1, 255], [(1 << 63) - 1], [], None, None, None, None]

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import portions
 from wakeline.llm.frames import broadcast_object, row_blocks, stored, stored_in_turn, stores_result
-from wakeline.operators.sequences import with_rank
 from wakeline.runtime import Setting
 
 QUERY_COMPONENTS = Setting("spark.wakeline.llm.queryComponents", 1 << 20)
@@ -30,9 +29,8 @@ QUERY_COMPONENTS = Setting("spark.wakeline.llm.queryComponents", 1 << 20)
 _SCORES_AT_ONCE = 1 << 21
 # The more nominees, the nearer the cutoff comes to the true k-th score, and the fewer entries pass it.
 _NOMINEES_PER_RESULT = 40
-_LONGEST_SQUARED = 2.0**60
-_NO_CUTOFF = -(1 << 62)
-_OWN_ROW = np.iinfo(np.int64).min
+SCORE_LIMIT = (1 << 63) - 2
+_OWN_ROW = -(1 << 63)
 _ENTRY = "query long, row long, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
@@ -46,8 +44,7 @@ def quantise(embedding: Column | str, scale: int) -> Column:
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (squared <= _LONGEST_SQUARED)).distinct()
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())).distinct()
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -59,10 +56,11 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products. Floating point is much faster, and exact as long as no sum can exceed 2 to the 53."""
-    if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1] < 1 << 53:
-        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T
+    """The inner products of all rows. Floating point is much faster, and exact while no sum can reach 2 to the 53."""
+    rough_left, rough_right = left.astype(float), right.astype(float)
+    if np.abs(rough_left).max(initial=0) * np.abs(rough_right).max(initial=0) * left.shape[-1] < 2.0**52:
+        return (rough_left @ rough_right.mT).astype(np.int64)
+    return np.clip(left.astype(object) @ right.mT.astype(object), -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
 
 
 def _best(rows: DataFrame, within: list[str], count: int) -> DataFrame:
@@ -123,7 +121,8 @@ class _BlockSearch:
 
     def collect(self, nominees: DataFrame) -> DataFrame:
         """Phase 2: each vector that is good enough in some slice, its upper bound `score` and if that `is_exact`."""
-        cutoffs, last_ids = np.full(self._size, _NO_CUTOFF), np.zeros(self._size, np.int64)
+        # A query with fewer than k nominees has seen every vector, and needs no more.
+        cutoffs, last_ids = np.full(self._size, SCORE_LIMIT), np.zeros(self._size, np.int64)
         for last in nominees.where(F.col("rank") == self._k).collect():
             cutoffs[last.query], last_ids[last.query] = last.score, last.vec_id
         fetch_cutoffs = broadcast_object(nominees.sparkSession, (cutoffs, last_ids))
@@ -140,15 +139,19 @@ class _BlockSearch:
 
         entries = self._lists.mapInArrow(sufficient_entries, f"{_ENTRY}, unseen long")
         missing = slices - F.count("*")
-        bound = F.sum("score") + missing * F.max("unseen")
-        return entries.groupBy("query", "row", "vec_id").agg(bound.alias("score"), (missing == 0).alias("is_exact"))
+        total = F.try_add(F.try_sum("score"), F.try_multiply(missing, F.max("unseen")))
+        bound = F.when((F.max(F.abs("score")) < SCORE_LIMIT) & total.between(-SCORE_LIMIT, SCORE_LIMIT), total)
+        return entries.groupBy("query", "row", "vec_id").agg(
+            F.coalesce(bound, F.lit(SCORE_LIMIT)).alias("score"), ((missing == 0) & bound.isNotNull()).alias("is_exact")
+        )
 
     def prune(self, nominees: DataFrame, bounded: DataFrame) -> DataFrame:
-        """The collected vectors whose bound reaches the k-th best of all the scores that are known by now."""
+        """The nominees and collected vectors whose bound reaches the k-th best of the scores known by now."""
         columns = ["query", "row", "vec_id", "score"]
         known = bounded.where("is_exact").select(columns).union(nominees.select(columns)).distinct()
         cutoffs = _best(known, ["query"], self._k).groupBy("query").agg(F.min("score").alias("cutoff"))
-        return bounded.join(stored(cutoffs), "query").where(F.col("score") >= F.col("cutoff"))
+        contenders = bounded.select(columns).union(nominees.select(columns))
+        return contenders.join(stored(cutoffs), "query").where(F.col("score") >= F.col("cutoff"))
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
         """Phase 3: the k best of the given pairs by their full scores. A vector is fetched once for all its queries."""
@@ -160,7 +163,8 @@ class _BlockSearch:
                 sizes = batch["queries"].value_lengths().to_numpy() * np.int64(queries.shape[1])
                 for rows in (batch[part] for part in portions(sizes, _SCORES_AT_ONCE)):
                     query, at = rows["queries"].flatten().to_numpy(), rows["queries"].value_parent_indices().to_numpy()
-                    score = np.einsum("ij,ij->i", queries[query], _matrix(rows["vector"], queries.shape[1])[at])
+                    vectors = _matrix(rows["vector"], queries.shape[1])
+                    score = _products(queries[query, None], vectors[at, None]).ravel()
                     found = {name: rows[name].take(at) for name in ("row", "vec_id")}
                     yield pa.record_batch({"query": query, "query_id": ids[query], **found, "score": score})
 
@@ -183,8 +187,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, *, slices
 
     Both tables hold `vec_id` and an integer array, `vector`; other columns are ignored. Ties go to the smaller id, and
     a query never finds its own id. A short or empty vector counts as filled up with zeros. Repeated rows count once,
-    but different vectors under one id each count. A row takes no part if its id, its vector or a component is null, or
-    if the vector is longer than 2 to the 30, so that scores could overflow. An empty table gives no rows.
+    but different vectors under one id each count. A row takes no part if its id, its vector or a component is null. A
+    score too large for 64 bits is held at plus or minus `SCORE_LIMIT`. An empty table gives no rows.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive")
@@ -192,7 +196,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, *, slices
     # Of equal vectors only the first k can rank, or one more where the query is among them.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     contenders = _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    numbered = with_rank(contenders.drop("copy"), ["vec_id", "vector"], "row")
+    numbered = stored(contenders.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector"))
     parts = F.array(*(F.filter("vector", _in_slice(number, slices)) for number in range(slices)))
     lists = stored(numbered.select("row", "vec_id", F.posexplode(parts).alias("slice", "part")))
     usable = stored(_usable(queries))
