@@ -33,6 +33,7 @@ LINKS = "".join(f'<li><a href="/{number}">{prose(number, 6)}</a>' for number in
         (f"<h1>Hi</h1><div><p>{ONE}<div><p>A<p>B</div><p>{TWO}</div><p>Thanks", ["Hi", ONE, "A", "B", TWO]),
         (f"<table><tr><td>{ASIDE}<td>{ONE}<br><br>{TWO}<td>{ASIDE}</table>", [ONE, TWO]),
         (f"<div><h1>Hi</h1><p>{ONE}<p>{TWO}</div><article>{ASIDE}</article>", ["Hi", ONE, TWO]),
+        (f"<div class=sidebar-wrap><main><header><h1>Hi</h1></header><p>{ONE}</main></div><p>{ASIDE}", ["Hi", ONE]),
         ("just words", ["just words"]),
     ],
     ids=lambda value: str(value)[:30],

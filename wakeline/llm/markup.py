@@ -64,15 +64,15 @@ class _Element(NamedTuple):
     first_line: int = 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """By its tag or its name. An article's own header is not, for it holds the headline."""
-    if tag in _FURNITURE and not (tag == "header" and in_article):
+def _is_furniture(tag: str, attributes: dict[str, str], in_main_text: bool) -> bool:
+    """By its tag or its name. The main text's own header is not, for it holds the headline."""
+    if tag in _FURNITURE and not (tag == "header" and in_main_text):
         return True
     if tag in ("html", "body", "main"):
         return False
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
-    return not words.isdisjoint(_FURNITURE_NAMES) or ("header" in words and not in_article)
+    return not words.isdisjoint(_FURNITURE_NAMES) or ("header" in words and not in_main_text)
 
 
 class _Stripper(HTMLParser):
@@ -82,6 +82,7 @@ class _Stripper(HTMLParser):
         super().__init__()
         self.lines: list[Line] = []
         self.around_headline: frozenset[tuple[int, int]] = frozenset()
+        self.lost_main_text = False
         self._gap, self._spared = gap, spared
         self._open, self._open_counts = [_Element()], Counter[str]()
         self._pieces: list[str] = []
@@ -108,8 +109,15 @@ class _Stripper(HTMLParser):
             self._end_line(element.edge_blanks)
             self._open.append(element._replace(place=self.getpos(), first_line=len(self.lines)))
             self._open_counts[tag] += 1
-            if tag == "h1" and not self.around_headline and not any(map(self._open_counts.get, _FURNITURE - {"form"})):
-                self.around_headline = frozenset(outer.place for outer in self._open)
+            if tag == "h1" and not self.around_headline:
+                self._note_headline()
+
+    def _note_headline(self) -> None:
+        """The page's headline is the first one in a declared main text or outside all furniture tags but forms."""
+        is_declared = any(map(self._open_counts.get, _STANDING))
+        if is_declared or not any(map(self._open_counts.get, _FURNITURE - {"form"})):
+            self.around_headline = frozenset(outer.place for outer in self._open if outer.tag != "aside")
+            self.lost_main_text = is_declared and self._open[-1].is_stripped
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
@@ -119,7 +127,7 @@ class _Stripper(HTMLParser):
         in_article = outer.standing == _STANDING["article"]
         standing = max(outer.standing, _STANDING.get(tag, 0), _STANDING.get(attributes.get("role"), 0))
         is_spared = self.getpos() in self._spared or self._open_counts["pre"] or self._open_counts["code"]
-        is_furniture = not is_spared and _is_furniture(tag, attributes, in_article)
+        is_furniture = not is_spared and _is_furniture(tag, attributes, outer.standing > 0)
         blanks = 0 if in_article else self._gap if is_furniture or standing > outer.standing else int(tag in _BOXES)
         is_link = not in_article and (outer.is_link or (tag == "a" and "href" in attributes))
         return _Element(tag, is_furniture, is_link, standing, blanks if tag in _BLOCKS else None)
@@ -160,13 +168,13 @@ class _Stripper(HTMLParser):
 def text_lines(html: str, gap: int) -> list[Line]:
     """The lines of a page, with at most `gap` blank ones in a row.
 
-    Some sites wrap everything in a form, or in a box named after its sidebar. If no text is left, the page is read
-    again with the elements around its headline spared.
+    Some sites wrap everything in a form, or in a box named after its sidebar. If that costs the declared main text
+    or leaves no text at all, the page is read again with the elements around its headline spared.
     """
     # The parser gives up on unknown marked sections and on endless numbers; these are read as a browser reads them.
     html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")).removeprefix("\N{BYTE ORDER MARK}")
     page = _Stripper(gap, frozenset()).read(html)
-    if page.around_headline and not any(line.plain_chars for line in page.lines):
+    if page.lost_main_text or (page.around_headline and not any(line.plain_chars for line in page.lines)):
         page = _Stripper(gap, page.around_headline).read(html)
     tied = (line._replace(blanks=0) if above.is_headline else line for above, line in pairwise(page.lines))
     return [*page.lines[:1], *tied]
