@@ -1,4 +1,7 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
@@ -21,8 +24,9 @@ PLANTED = [
 ]
 
 
-def write_tables(spark, folder, rows):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+def write_tables(docs, folder):
+    spark = docs.sparkSession
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS).write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -31,7 +35,7 @@ def write_tables(spark, folder, rows):
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     usual = [(n, example(n), "aa", f"source{n % 3}", len(example(n))) for n in range(300)]
-    return write_tables(spark, tmp_path_factory.mktemp("corpus"), usual + PLANTED)
+    return write_tables(documents(spark, usual + PLANTED), tmp_path_factory.mktemp("corpus"))
 
 
 @pytest.fixture(scope="module")
@@ -66,5 +70,23 @@ def test_a_whole_run_gives_what_the_stages_give(spark, data_dir, outputs):
     assert_rows(corpus_pipeline.run(spark, data_dir), outputs[-1])
 
 
+@pytest.mark.parametrize(("stage", "repeats_left"), list(zip(dict(STAGES), [2, 1, 0, 2, None])))
+def test_each_stage_takes_nulls_and_repeated_rows_by_itself(spark, data_dir, stage, repeats_left):
+    docs = documents(spark, [(None, None), (None, prose("f", 40)), *[(2000, prose("g", 40), "aa", "known", None)] * 2])
+    rows = dict(STAGES)[stage](spark, docs, data_dir).collect()
+    if stage == "source_mixing":
+        assert [sum(row.taken for row in rows if row.doc_id == doc_id) for doc_id in (2000, None)] == [135, 45]
+    else:
+        assert Counter(row.doc_id for row in rows) == Counter({None: 2, 2000: repeats_left})
+
+
+def test_text_that_is_not_valid_utf8_passes_through(spark, tmp_path):
+    # The stray byte corrupts the text on purpose.
+    broken = F.concat("text", F.lit(b" \xff").cast("string"))
+    docs = documents(spark, map(example, range(40))).withColumn("text", broken)
+    mix = corpus_pipeline.run(spark, write_tables(docs, tmp_path))
+    assert not mix.where(~F.is_valid_utf8("text")).isEmpty()
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+    assert corpus_pipeline.run(spark, write_tables(documents(spark, []), tmp_path)).collect() == []
