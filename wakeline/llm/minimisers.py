@@ -8,7 +8,7 @@ where they are compared as they are written; hashes decide only where a window g
 Three things keep buckets small, and none changes the result:
 
 - A minimiser that occurs once in the corpus belongs to no repeated window, so its piece stays at home.
-- Equal pieces are counted on the map side and travel as one, however many documents hold them.
+- Equal pieces of a common minimiser are counted on the map side and travel as one, however many documents hold them.
 - A minimiser with too many different pieces, such as a stock phrase in ever new surroundings, is *crowded*. Its pieces
   are treated as a corpus of their own and cut again by longer grams, if need be by the whole window.
 """
@@ -20,12 +20,13 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import gram_hashes, offsets_of, opens_run, ranges, sliding_minimum, text_portions, whole_groups
 from wakeline.llm.frames import stored, stores_result
-from wakeline.runtime import Setting, shuffle_tasks
+from wakeline.operators.grouping import collapse_copies
+from wakeline.runtime import Setting, materialize_if_any, shuffle_tasks
 
 BUCKET_PIECES = Setting("spark.wakeline.llm.bucketPieces", 1000)
 
@@ -137,16 +138,12 @@ def _pieces(texts: DataFrame, matcher: WindowMatcher, gram: int) -> DataFrame:
                 packed = {"start": start, "minimiser": minimiser, "piece": pa.array(pieces, pa.binary())}
                 yield pa.record_batch({name: rows[name].take(text) for name in ("key", "copies")} | packed)
 
-    wanted = texts.join(_shared_runs(texts, matcher, gram), "key")
+    wanted = texts.join(_shared_runs(texts, matcher, gram).hint("shuffle_hash"), "key")
     packed = wanted.mapInArrow(pack, f"key {_key_type(texts)}, copies long, start int, minimiser long, piece binary")
-    return packed.withColumn("digest", _digest("piece"))
+    return packed.withColumn("digest", F.unhex(F.sha2("piece", 256)))
 
 
-def _digest(piece: str) -> Column:
-    return F.unhex(F.sha2(piece, 256))
-
-
-def _match_in_buckets(distinct: DataFrame, matcher: WindowMatcher) -> DataFrame:
+def _match_in_buckets(pieces: DataFrame, matcher: WindowMatcher) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in whole_groups(batches, "minimiser", _PIECES_AT_ONCE):
             piece, start = matcher.repeated(bucket["text"].to_pylist(), np.minimum(bucket["copies"].to_numpy(), 2))
@@ -156,25 +153,33 @@ def _match_in_buckets(distinct: DataFrame, matcher: WindowMatcher) -> DataFrame:
             columns = [keys, pa.array(start[heads], pa.int32()), pa.array(windows, pa.int32())]
             yield pa.record_batch(columns, ["key", "start", "windows"])
 
-    buckets = distinct.repartition(shuffle_tasks(distinct.sparkSession), "minimiser").sortWithinPartitions("minimiser")
-    return buckets.mapInArrow(match, "key binary, start int, windows int")
+    buckets = collapse_copies(pieces.repartition(shuffle_tasks(pieces.sparkSession), "minimiser"))
+    return buckets.sortWithinPartitions("minimiser").mapInArrow(match, "key binary, start int, windows int")
+
+
+def _minimisers_of_many(pieces: DataFrame) -> DataFrame | None:
+    counted = pieces.groupBy("minimiser").count()
+    return materialize_if_any(counted.where(F.col("count") > BUCKET_PIECES.of(pieces.sparkSession)).drop("count"))
+
+
+def _repeats_in_pieces(pieces: DataFrame, matcher: WindowMatcher, gram: int) -> DataFrame:
+    """Most pieces go straight to their bucket. Those of a common minimiser are combined first, and counted again."""
+    if (common := _minimisers_of_many(pieces)) is None:
+        return _match_in_buckets(pieces, matcher)
+    rare = pieces.join(common, "minimiser", "anti")
+    combined = stored(collapse_copies(pieces.join(common, "minimiser", "semi")))
+    if gram == matcher.window or (crowded := _minimisers_of_many(combined)) is None:
+        return _match_in_buckets(rare.unionByName(combined), matcher)
+    calm = _match_in_buckets(rare.unionByName(combined.join(crowded, "minimiser", "anti")), matcher)
+    crowd = stored(combined.join(crowded, "minimiser", "semi").drop("minimiser"))
+    return calm.unionByName(repeated_windows(crowd, matcher, matcher.window - (matcher.window - gram) // 3))
 
 
 def repeated_windows(texts: DataFrame, matcher: WindowMatcher, gram: int) -> DataFrame:
     """Runs of repeated windows, as `key`, `start` and `windows`, in texts given as `key`, `text` and `copies`."""
     pieces = _pieces(texts, matcher, gram)
-    counted = pieces.groupBy("minimiser", F.col("piece").alias("text")).agg(F.sum("copies").alias("copies"))
-    distinct = counted.withColumn("key", _digest("text"))
-    variety = pieces.groupBy("minimiser").agg(F.count_distinct("digest").alias("pieces"))
-    crowded = stored(variety.where(F.col("pieces") > BUCKET_PIECES.of(texts.sparkSession)).select("minimiser"))
-    if gram == matcher.window or crowded.isEmpty():
-        found = _match_in_buckets(distinct, matcher)
-    else:
-        distinct = stored(distinct)
-        crowd = stored(distinct.join(crowded, "minimiser", "semi").select("key", "text", "copies"))
-        longer = matcher.window - (matcher.window - gram) // 3
-        calm = _match_in_buckets(distinct.join(crowded, "minimiser", "anti"), matcher)
-        found = calm.unionByName(repeated_windows(crowd, matcher, longer))
+    contents = pieces.select("minimiser", F.col("digest").alias("key"), F.col("piece").alias("text"), "copies")
+    found = _repeats_in_pieces(contents, matcher, gram)
     in_pieces = stored(found).toDF("digest", "offset", "windows")
     placed = pieces.select("key", "start", "digest").join(in_pieces, "digest")
     return placed.select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")

@@ -42,7 +42,8 @@ def with_removed_spans(docs: DataFrame, matcher: WindowMatcher, gram: int | None
     gram = (matcher.window + 3) // 4 if gram is None else gram
     if not 1 <= gram <= matcher.window:
         raise ValueError("window and minimiser must be positive, and the minimiser no longer than the window")
-    marked = attach(docs, _repeated_spans(docs, matcher, gram))
+    # A hash join spares the texts a sort. Spans grow with the corpus, and are far larger in memory than on disk.
+    marked = attach(docs, _repeated_spans(docs, matcher, gram).hint("shuffle_hash"))
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
 
 
