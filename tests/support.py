@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.sources.tables import FEED_SCHEMA, SCHEMAS
+from wakeline.sources.tables import FEED_SCHEMA
 
 # 2023-03-01 00:00:00 UTC
 MARCH = 1677628800
@@ -79,9 +79,8 @@ def metres_between(one: dict, other: dict) -> float:
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
