@@ -89,6 +89,16 @@ def test_wide_filters_learn_a_word_order_that_single_words_cannot_tell():
     assert accuracy((1,)) < 0.65 and accuracy((1, 2, 3)) > 0.95
 
 
+@pytest.mark.parametrize("short_texts", [0, 200])
+def test_very_long_training_texts_take_bounded_work(monkeypatch, short_texts):
+    read, peaks = [], ConvNet._peaks
+    monkeypatch.setattr(ConvNet, "_peaks", lambda net, rows, *rest: read.append(len(rows)) or peaks(net, rows, *rest))
+    texts = [*map(example, range(short_texts)), "ka lo " * 100_000]
+    labels = np.array([number % 4 == 0 for number in range(short_texts)] + [0])
+    ConvNet.fit(HASHER.by_text(texts), labels, NetSettings(steps=100, max_words_read=1_000_000))
+    assert sum(read) <= 1_200_000 and len(read) == (3200 if short_texts else 5)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     docs = documents(spark, [(number, example(number)) for number in range(1000, 1200)])
     assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in with_toxicity_score(docs, model).collect())

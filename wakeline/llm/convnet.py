@@ -23,7 +23,8 @@ class NetSettings:
     """The shape of a net and its training.
 
     It holds at most `max_hashes` embeddings, those of the commonest hashes. Max pooling keeps each filter's `peaks`
-    highest responses, so that one unlucky word can be told from several.
+    highest responses, so that one unlucky word can be told from several. Training takes fewer `steps` if its texts are
+    so long that it would otherwise read more than `max_words_read`.
     """
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6)
@@ -34,6 +35,7 @@ class NetSettings:
     peaks: int = 3
     steps: int = 600
     batch_texts: int = 32
+    max_words_read: int = 30_000_000
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
     seed: int = 1
@@ -98,11 +100,11 @@ class ConvNet:
         without_own = [evidence(seen_positive - label, seen - 1) for label in (0, 1)]
         texts = list(map(net._rows, hashed_texts))
         adam = _Adam([net.filters, net.filter_bias, net.output, net.output_bias])
-        for step in range(settings.steps if texts else 0):
-            batch = random.integers(len(texts), size=settings.batch_texts)
+        batches = _batches(np.array(list(map(len, texts))), settings, random)
+        for step, batch in enumerate(batches):
             rows, windows = map(np.stack, zip(*(net._peaks(texts[at], without_own[labels[at]]) for at in batch)))
             *dense, by_word = net.gradients(windows, labels[batch])
-            cooling = 1 - step / settings.steps
+            cooling = 1 - step / len(batches)
             adam.step(dense, settings.learning_rate * cooling)
             # Filters may only accuse, so that no amount of harmless text can outweigh what one of them has found.
             np.maximum(net.output, 0, out=net.output)
@@ -160,6 +162,16 @@ class ConvNet:
         ]
 
 
+def _batches(lengths: np.ndarray, settings: NetSettings, random: np.random.Generator) -> list[np.ndarray]:
+    """The texts of each training step. A very long text is read whole, but as much less often as it is longer."""
+    if not len(lengths):
+        return []
+    weights = _BLOCK_WORDS / np.maximum(lengths, _BLOCK_WORDS)
+    drawn = random.choice(len(lengths), settings.steps * settings.batch_texts, p=weights / weights.sum())
+    drawn = drawn[: np.searchsorted(np.cumsum(lengths[drawn]), settings.max_words_read) + 1]
+    return np.split(drawn, range(settings.batch_texts, len(drawn), settings.batch_texts))
+
+
 def _highest(responses: np.ndarray, count: int) -> np.ndarray:
     """The places of the `count` highest values of each row, as columns. Those values are used up."""
     places = np.empty((min(count, responses.shape[1]), len(responses)), np.int64)
