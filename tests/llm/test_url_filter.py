@@ -1,6 +1,8 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import assert_bystanders_kept, with_clashes
 from tests.support import assert_rows, frame
 from wakeline.llm.url_filter import ACTIONS, judge_captures, validity_intervals
@@ -87,6 +89,27 @@ def test_long_histories_match_replaying_the_list_for_each_capture(spark):
     assert [(row.pattern, row.action) for row in found] == [deciding(*capture) for capture in captures]
 
 
+def test_a_busy_host_under_a_pattern_that_changes_every_few_seconds(spark):
+    number = F.col("id")
+    entries = spark.range(20_000).select(
+        F.lit("busy.example").alias("pattern"),
+        F.when(number % 2 == 0, "block").otherwise("delist").alias("action"),
+        F.timestamp_seconds(4 * number).alias("effective_at"),
+        F.timestamp_seconds(4 * number + 3).alias("expires_at"),
+    )
+    second = F.when(number % 3 == 0, 40_000).otherwise(number % 80_000)
+    url = F.concat(F.lit("https://busy.example/"), number)
+    captures = spark.range(150_000).withColumns({"url": url, "fetched_at": F.timestamp_seconds(second)})
+    agrees = F.col("blocked") == (second % 8 < 3)
+    assert_rows(judge_captures(captures, entries).groupBy(agrees).count(), [(True, 150_000)])
+
+
+def test_one_very_deep_pattern_adds_one_depth_to_look_up(spark):
+    deep = f"{'a.' * 5000}example/{'b/' * 5000}"
+    found = judged(spark, [(f"w.{deep}c", 1), ("a.example/b", 1)], [(deep, "block", 0, None)])
+    assert [row.blocked for row in found.collect()] == [True, False]
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [("a.example", "block", 0, None)]).collect() == []
     assert [row.blocked for row in judged(spark, [("a.example", 1)], []).collect()] == [False]

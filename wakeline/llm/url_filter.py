@@ -4,16 +4,18 @@ A list is a log of entries: a `pattern`, an `action`, the time `effective_at` an
 a domain, which covers its subdomains, with an optional path, which covers what lies below it. The action is `block`,
 `allow` or `delist`, and holds until it expires or the pattern's next entry takes effect.
 
-Everything is DataFrame code. Histories are sorted and joined a day at a time, so neither a pattern with a long history
-nor a host with many captures makes a large window or a large product.
+Everything is DataFrame code. Entries and captures are laid on one timeline, which is sorted in ranges, and a capture
+meets only the latest entry of each pattern that covers it. So the work grows with the sum of the two tables and is
+shared evenly, however often a pattern changes and however many captures a host has, even at one instant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import attach, stored, stores_result
+from wakeline.llm.frames import attach, stored, stores_result, with_total_before
+from wakeline.operators.sequences import with_rank
 
 # From the mildest action to the strictest.
 ACTIONS = ("delist", "allow", "block")
@@ -35,17 +37,8 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _day(time: str) -> Column:
-    return F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / 86400)
-
-
-def validity_intervals(entries: DataFrame) -> DataFrame:
-    """When each `pattern` was blocked or allowed: its `action` from `valid_from` to before `valid_to`, null if open.
-
-    Patterns are normalised like URLs, and `labels` and `segments` count the parts of their host and path. Of entries
-    for one pattern and instant the strictest wins, then the longest-lived. An entry without a host, a time or a known
-    action is ignored.
-    """
+def _changes(entries: DataFrame) -> DataFrame:
+    """The entries that take effect, with their ends, numbered from 1 in `change` by pattern and then by time."""
     parsed = entries.select(
         _pattern(_labels("pattern"), _segments("pattern")).alias("pattern"),
         F.col("effective_at").alias("valid_from"),
@@ -55,52 +48,68 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     usable = parsed.where((F.col("strictness") > 0) & F.col("valid_from").isNotNull() & F.col("pattern").rlike("^[^/]"))
     winner = F.max(F.struct("strictness", "is_lasting", "expires_at")).alias("entry")
-    changes = stored(usable.groupBy("pattern", "valid_from").agg(winner).withColumn("day", _day("valid_from")))
-
-    openings = changes.groupBy("pattern", "day").agg(F.min("valid_from").alias("opening"))
-    later = openings.withColumn("on_later_day", F.lead("opening").over(Window.partitionBy("pattern").orderBy("day")))
-    on_same_day = F.lead("valid_from").over(Window.partitionBy("pattern", "day").orderBy("valid_from"))
-    intervals = changes.join(later, ["pattern", "day"]).select(
+    changes = with_rank(usable.groupBy("pattern", "valid_from").agg(winner), ["pattern", "valid_from"], "change")
+    ended = changes.select("pattern", (F.col("change") - 1).alias("change"), F.col("valid_from").alias("replaced_at"))
+    return changes.join(ended, ["pattern", "change"], "left").select(
+        "change",
         "pattern",
         F.size(_labels("pattern")).alias("labels"),
         F.size(_segments("pattern")).alias("segments"),
         F.element_at(F.lit(list(ACTIONS)), F.col("entry.strictness").cast("int")).alias("action"),
         "valid_from",
-        F.least(F.coalesce(on_same_day, "on_later_day"), "entry.expires_at").alias("valid_to"),
+        F.least("replaced_at", "entry.expires_at").alias("valid_to"),
     )
-    return intervals.where((F.col("action") != "delist") & _before_end(F.col("valid_from")))
 
 
-def _before_end(time: Column) -> Column:
-    return F.col("valid_to").isNull() | (time < F.col("valid_to"))
+def _in_force_at(time: str) -> Column:
+    """Whether a change blocks or allows at a time that is not before its start."""
+    return (F.col("action") != "delist") & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
+
+
+def validity_intervals(entries: DataFrame) -> DataFrame:
+    """When each `pattern` was blocked or allowed: its `action` from `valid_from` to before `valid_to`, null if open.
+
+    Patterns are normalised like URLs, and `labels` and `segments` count the parts of their host and path. Of entries
+    for one pattern and instant the strictest wins, then the longest-lived. An entry without a host, a time or a known
+    action is ignored.
+    """
+    return _changes(entries).where(_in_force_at("valid_from")).drop("change")
 
 
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each capture with every `pattern` that covers it and is no deeper than the deepest one listed."""
-    most_labels, most_segments = (depth or 0 for depth in intervals.agg(F.max("labels"), F.max("segments")).first())
+    """Each capture with every `pattern` that covers it and whose host and path have depths that occur in the list."""
+    host_depths, path_depths = intervals.agg(F.collect_set("labels"), F.collect_set("segments")).first()
 
-    def depths(parts: str, most: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(most))))
+    def depths(parts: str, listed: list[int]) -> Column:
+        return F.explode(F.filter(F.lit(sorted(listed)).cast("array<int>"), lambda depth: depth <= F.size(parts)))
 
     parsed = captures.withColumns({"host": _labels("url"), "path": _segments("url")})
-    covering = parsed.withColumn("labels", depths("host", most_labels)).where("labels > 0")
-    covering = covering.withColumn("segments", depths("path", most_segments))
+    covering = parsed.withColumn("labels", depths("host", host_depths))
+    covering = covering.withColumn("segments", depths("path", path_depths))
     pattern = _pattern(F.slice("host", -F.col("labels"), "labels"), F.slice("path", 1, "segments"))
-    return covering.select(*_CAPTURE, pattern.alias("pattern"), _day("fetched_at").alias("day"))
+    return covering.select(*_CAPTURE, pattern.alias("pattern"))
+
+
+def _with_latest_change(lookups: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the last `change` before each lookup on the timeline. It is another pattern's if its own has had none yet."""
+    starts = changes.select("pattern", F.col("valid_from").alias("at"), F.lit(1).alias("is_change"))
+    fetches = lookups.withColumns({"at": F.col("fetched_at"), "is_change": F.lit(0)})
+    timeline = fetches.unionByName(starts, allowMissingColumns=True)
+    counted = with_total_before(timeline, ["pattern", "at", F.desc("is_change")], "is_change", "change")
+    return counted.where("is_change = 0").select(*lookups.columns, "change")
 
 
 @stores_result
 def _deciding_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The as-of join: for each distinct capture, the most specific pattern that was in force when it was fetched."""
-    intervals = stored(validity_intervals(entries))
+    changes = stored(_changes(entries))
+    intervals = changes.where(_in_force_at("valid_from"))
     lookups = _lookups(captures.select(*_CAPTURE).dropna(), intervals)
     listed = stored(lookups.join(stored(intervals.select("pattern").distinct()), "pattern", "semi"))
-    touches_day = F.col("day").between(_day("valid_from"), F.coalesce(_day("valid_to"), "day"))
-    by_day = stored(listed.select("pattern", "day").distinct().join(intervals, "pattern").where(touches_day))
-    fetched = F.col("fetched_at")
-    active = listed.join(by_day, ["pattern", "day"]).where((F.col("valid_from") <= fetched) & _before_end(fetched))
+    latest = _with_latest_change(listed, changes).join(intervals, ["pattern", "change"])
     closest = F.max(F.struct("labels", "segments", "pattern", "action", "valid_from", "valid_to")).alias("entry")
-    return active.groupBy(*_CAPTURE).agg(closest).select(*_CAPTURE, "entry.*").drop("labels", "segments")
+    decided = latest.where(_in_force_at("fetched_at")).groupBy(*_CAPTURE).agg(closest)
+    return decided.select(*_CAPTURE, "entry.*").drop("labels", "segments")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
