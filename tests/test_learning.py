@@ -84,6 +84,17 @@ def test_every_one_of_very_many_types_is_learned(spark, monkeypatch, at_once):
     assert_rows(predicted, [(f"{kind}-5", f"type {kind}", f"type {kind}") for kind in range(150)])
 
 
+def test_a_type_that_lies_on_both_sides_of_another_is_told_apart(spark):
+    kinds = {21: "ferry", 30: "patrol", 43: "ferry"}
+    pings = [
+        ping(f"{knots}-{number}", 0, sog=knots + number / 100, ship_type=kind)
+        for knots, kind in kinds.items()
+        for number in range(100)
+    ]
+    predicted = predict_ship_types(frame(spark, pings)).groupBy("known_type", "predicted_type").count()
+    assert_rows(predicted, [("ferry", "ferry", 40), ("patrol", "patrol", 20)])
+
+
 @pytest.mark.parametrize(
     "query", [models.ship_type_from_motion, models.traffic_flow_clusters, models.position_forecast]
 )

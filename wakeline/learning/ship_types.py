@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import batched, pairwise
 
 import numpy as np
@@ -26,6 +27,25 @@ _LEAST_VARIANCE = 1e-8
 _SPEED_BANDS_KNOTS = (0, 1, 4, 7, 10, 14, 20, UNKNOWN_SOG)
 
 
+@dataclass(frozen=True)
+class Waves:
+    """Random Fourier features of a Laplacian kernel (Rahimi and Recht, NIPS 2007), which let a linear model bend.
+
+    Their `count` bounds the size of the model. `penalty` damps them, and counts for less the more vessels there are.
+    """
+
+    count: int = 512
+    frequency: float = 1 / 3
+    penalty: float = 0.1
+    seed: int = 1
+
+    def extend(self, features: pd.Series) -> np.ndarray:
+        """A row for each vessel: its features and then the waves' values at them."""
+        plain, chance = np.stack(features), np.random.default_rng(self.seed)
+        frequencies = self.frequency * chance.standard_cauchy((plain.shape[1], self.count))
+        return np.hstack([plain, np.cos(plain @ frequencies + chance.uniform(0, 2 * np.pi, self.count))])
+
+
 def _known_types(pings: DataFrame) -> DataFrame:
     spelled = pings.select("mmsi", F.lower(F.trim("ship_type")).alias("known_type"))
     votes = spelled.where(~F.col("known_type").isin("", "undefined")).groupBy("mmsi", "known_type")
@@ -49,48 +69,75 @@ def _motion_features(pings: DataFrame) -> DataFrame:
     return minutes.groupBy("mmsi").agg(feature_array([*map(F.log1p, speeds), *bands, *habits]).alias("features"))
 
 
+def _examples(vessels: DataFrame, waves: Waves) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def extend(features: pd.Series) -> pd.Series:
+        return pd.Series(list(waves.extend(features)))
+
+    return vessels.select("known_type", extend("features").alias("point"))
+
+
 def _type_profiles(examples: DataFrame) -> DataFrame:
-    """Per `known_type`: its number of `vessels` and their `mean` features."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
+    """Per `known_type`: its number of `vessels` and their `mean` point."""
+    mean = vector_to_array(Summarizer.mean(array_to_vector("point")))
     return examples.groupBy("known_type").agg(F.count("*").alias("vessels"), mean.alias("mean"))
 
 
-def _pooled_covariance(examples: DataFrame, profiles: DataFrame) -> np.ndarray:
-    """How the features of a vessel vary around the mean of its type."""
-    off = examples.join(profiles, "known_type").select(F.zip_with("features", "mean", lambda x, m: x - m).alias("off"))
-    cells = off.select("off", F.posexplode("off").alias("i", "x")).select("i", "x", F.posexplode("off").alias("j", "y"))
-    products = [cell[2] for cell in sorted(cells.groupBy("i", "j").agg(F.avg(F.col("x") * F.col("y"))).collect())]
-    covariance = np.round(products, 12).reshape(math.isqrt(len(products)), -1)
-    return covariance + np.diag(_SHRINKAGE * covariance.diagonal() + _LEAST_VARIANCE)
+def _weighted_squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one matrix for a whole task: the sum of each `point`'s outer square times its `weight`."""
+    total = 0
+    for batch in filter(len, batches):
+        points = np.stack(batch["point"])
+        total = total + (points.T * batch["weight"].to_numpy()) @ points
+    if np.ndim(total):
+        yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
+
+
+def _pooled_covariance(examples: DataFrame, profiles: DataFrame, waves: Waves) -> np.ndarray:
+    """How vessels vary around the mean of their type: the squares of all points less those of their means."""
+    means = profiles.select("mean", -F.col("vessels"))
+    weighted = examples.select("point", F.lit(1).alias("weight")).union(means)
+    shares = weighted.mapInPandas(_weighted_squares, "row long, sums array<double>")
+    rows = shares.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("sums")))).collect()
+    vessels = profiles.agg(F.sum("vessels")).first()[0]
+    covariance = np.round(np.array([sums for _, sums in sorted(rows)]) / vessels, 12)
+    added = _SHRINKAGE * covariance.diagonal() + _LEAST_VARIANCE
+    added[len(added) - waves.count :] += waves.penalty * waves.count / vessels
+    return covariance + np.diag(added)
 
 
-def _best_type(profiles: tuple[Row, ...], covariance: np.ndarray) -> Column:
+def _best_type(profiles: tuple[Row, ...], covariance: np.ndarray, waves: Waves) -> Column:
     """The `score` and the name of the likeliest of some types, for each vessel."""
-    whiten = np.linalg.cholesky(np.linalg.inv(covariance))
-    centres = np.round([profile.mean for profile in profiles], 9) @ whiten
-    offsets = np.log([profile.vessels for profile in profiles]) - (centres**2).sum(axis=1) / 2
+    means = np.round([profile.mean for profile in profiles], 9).T
+    priors = np.log([profile.vessels for profile in profiles])
     names = np.array([profile.known_type for profile in profiles], object)
 
     @F.pandas_udf("score double, name string")
-    def best(features: pd.Series) -> pd.DataFrame:
-        scores = np.stack(features) @ whiten @ centres.T + offsets
-        return pd.DataFrame({"score": scores.max(axis=1), "name": names[scores.argmax(axis=1)]})
+    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # In a task NumPy is held to the task's cores. Elsewhere its threads can stall for minutes on a shared machine.
+        weights = np.linalg.solve(covariance, means)
+        offsets = priors - (means * weights).sum(axis=0) / 2
+        for features in batches:
+            scores = waves.extend(features) @ weights + offsets
+            yield pd.DataFrame({"score": scores.max(axis=1), "name": names[scores.argmax(axis=1)]})
 
     return best("features")
 
 
-def predict_ship_types(feed: DataFrame) -> DataFrame:
+def predict_ship_types(feed: DataFrame, waves: Waves = Waves()) -> DataFrame:
     """The `predicted_type` of every vessel without a `known_type` and of the held-out ones with one.
 
-    The model is a linear discriminant, built from aggregates of all training vessels. The type is free text and may
-    have any number of spellings; every one is a class, and they are tried in blocks of bounded size.
+    The model is a linear discriminant over the motion features and their `waves`, built from aggregates of all training
+    vessels. The type is free text and may have any number of spellings; every one is a class, and they are tried in
+    blocks of bounded size.
     """
     pings = located_pings(feed).where(is_making_way())
     vessels = materialize(_motion_features(pings).join(_known_types(pings), "mmsi", "left"))
     trains = F.col("known_type").isNotNull() & ~is_held_out_vessel()
+    examples = _examples(vessels.where(trains), waves)
     judged = vessels.where(~trains).withColumn("best", F.lit(None).cast("struct<score: double, name: string>"))
-    if (profiles := materialize_if_any(_type_profiles(vessels.where(trains)))) is not None:
-        covariance = _pooled_covariance(vessels.where(trains), profiles)
+    if (profiles := materialize_if_any(_type_profiles(examples))) is not None:
+        covariance = _pooled_covariance(examples, profiles, waves)
         for block in batched(profiles.orderBy(F.desc("known_type")).toLocalIterator(), _TYPES_AT_ONCE):
-            judged = materialize(judged.withColumn("best", F.greatest("best", _best_type(block, covariance))))
+            judged = materialize(judged.withColumn("best", F.greatest("best", _best_type(block, covariance, waves))))
     return judged.select("mmsi", "known_type", F.col("best.name").alias("predicted_type"))
