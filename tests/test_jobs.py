@@ -134,6 +134,19 @@ def test_a_rerun_drops_what_changed_archives_rules_or_batches_made_stale(spark,
     assert staged_ids(spark, stage) == []
 
 
+@pytest.mark.parametrize("zipped", [True, False])
+def test_a_search_of_some_days_opens_no_file_of_another(spark, tmp_path, zipped):
+    times = {"1": "12/12/2021 23:59:59", "2": "13/12/2021 00:00:00", "3": "13/12/2021 23:59:59"}
+    text = csv_text(*(csv_line(mmsi, time) for mmsi, time in times.items()))
+    delivery, stage = tmp_path / "delivery", tmp_path / "stage"
+    delivery.write_bytes(zip_bytes({"1.csv": text}) if zipped else text.encode())
+    (staging.stage_archives if zipped else staging.stage_csv_files)(spark, str(delivery), str(stage))
+    (earlier,) = (stage / staging.PINGS).rglob("ping_date=2021-12-12/part-*")
+    # Damage made up for the test: opening this file would fail the read.
+    earlier.write_text("no longer Parquet")
+    assert_rows(staging.read_stage(spark, str(stage), (date(2021, 12, 13),) * 2).select("mmsi"), zip("23"))
+
+
 def test_a_growing_folder_is_staged_file_by_file_without_rewriting_earlier_days(spark, tmp_path):
     days, stage = tmp_path / "days", str(tmp_path / "stage")
     days.mkdir()

@@ -1,4 +1,4 @@
-"""Loading raw deliveries into a stage: a store whose table `pings` holds typed, valid pings as Parquet."""
+"""Loading raw deliveries into a stage: a store whose table `pings` holds typed, valid pings as Parquet, by day."""
 
 from __future__ import annotations
 
@@ -30,15 +30,24 @@ REPORTS = "reports"
 def read_stage(spark: SparkSession, stage: str, days: tuple[date, date] | None = None) -> DataFrame:
     """All staged pings as one table, so that tracks continue across files and midnight.
 
-    With a first and a last UTC day in `days`, the files and row groups of other days are skipped by their statistics.
+    With a first and a last UTC day in `days`, the folders of other days are not read. In a stage that is laid out by
+    something else, their files and row groups are skipped by their statistics.
     """
     store = Store(spark, stage)
     if missing := store.notes.get("missing_batches"):
         raise RuntimeError(f"the load into {stage} stopped with {missing} batches to go; run it again")
-    pings = store.read(PINGS).drop("batch")
-    if days:
-        return pings.where(in_period(pings, "unix_ts", end_of_day(days[0]) - DAY_S, end_of_day(days[1])))
-    return pings
+    pings = store.read(PINGS)
+    if days and "ping_date" in pings.columns:
+        pings = pings.where(F.col("ping_date").between(*days))
+    elif days:
+        pings = pings.where(in_period(pings, "unix_ts", end_of_day(days[0]) - DAY_S, end_of_day(days[1])))
+    return pings.drop("batch", "ping_date")
+
+
+def _append_by_day(store: Store, pings: DataFrame, *outer: str) -> None:
+    """Put each ping in the folder of its own UTC day. Spark splits a large day and merges a small one's rows."""
+    dated = pings.withColumn("ping_date", utc_date(F.col("unix_ts")))
+    store.append(PINGS, dated.hint("rebalance", "ping_date"), by=[*outer, "ping_date"])
 
 
 def write_stage(pings: DataFrame, stage: str, load_no: int, fresh: bool = False) -> None:
@@ -50,7 +59,7 @@ def write_stage(pings: DataFrame, stage: str, load_no: int, fresh: bool = False)
     if fresh:
         store.start_over()
     if load_no > store.notes.get("last_load", -1):
-        store.append(PINGS, pings)
+        _append_by_day(store, pings)
         store.notes["last_load"] = load_no
         store.commit()
 
@@ -72,7 +81,7 @@ def stage_csv_files(
         # Spark skips files by their time without opening them, which spares it the earlier days.
         oldest_due = F.timestamp_millis(F.lit(due.agg(F.min(F.unix_millis("modified_at"))).first()[0]).cast("long"))
         lines = file_lines(spark.read, location).where(F.col("modified_at") >= oldest_due)
-        store.append(PINGS, ingest_records(file_records(lines, due, repeated_headers=False), rules))
+        _append_by_day(store, ingest_records(file_records(lines, due, repeated_headers=False), rules))
         store.append(FILES, due)
     return present.join(store.read(FILES), present.columns, "left_anti").select("file")
 
@@ -125,7 +134,7 @@ def stage_archives(
         due = [batch for batch in wanted if batch not in done][:max_batches]
         for batch in due:
             pings = ingest_records(member_records(members.where(F.col("batch") == int(batch))), rules)
-            store.append(PINGS, pings.withColumn("batch", F.lit(int(batch))), by="batch")
+            _append_by_day(store, pings.withColumn("batch", F.lit(int(batch))), "batch")
             done[batch] = wanted[batch]
             commit()
         if not due:
