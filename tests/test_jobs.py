@@ -147,6 +147,14 @@ def test_a_search_of_some_days_opens_no_file_of_another(spark, tmp_path, zipped)
     assert_rows(staging.read_stage(spark, str(stage), (date(2021, 12, 13),) * 2).select("mmsi"), zip("23"))
 
 
+def test_a_stage_holds_pings_of_any_year_and_reads_an_open_range_of_days(spark, tmp_path):
+    year_1, year_10000 = -62_135_596_800, 253_402_300_800
+    pings = [("1", year_1), ("2", MARCH), ("3", year_10000), ("4", None)]
+    staging.write_stage(frame(spark, pings, "mmsi string, unix_ts bigint"), str(tmp_path), 0)
+    assert_rows(staging.read_stage(spark, str(tmp_path)), pings)
+    assert_rows(staging.read_stage(spark, str(tmp_path), (date.min, date.max)), pings[:2])
+
+
 def test_a_growing_folder_is_staged_file_by_file_without_rewriting_earlier_days(spark, tmp_path):
     days, stage = tmp_path / "days", str(tmp_path / "stage")
     days.mkdir()

@@ -38,7 +38,7 @@ def read_stage(spark: SparkSession, stage: str, days: tuple[date, date] | None =
         raise RuntimeError(f"the load into {stage} stopped with {missing} batches to go; run it again")
     pings = store.read(PINGS)
     if days and "ping_date" in pings.columns:
-        pings = pings.where(F.col("ping_date").between(*days))
+        pings = pings.where(F.col("ping_date").between(*(F.lit(day.isoformat()).cast("date") for day in days)))
     elif days:
         pings = pings.where(in_period(pings, "unix_ts", end_of_day(days[0]) - DAY_S, end_of_day(days[1])))
     return pings.drop("batch", "ping_date")
