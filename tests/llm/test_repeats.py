@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_bystanders_kept, documents, prose, with_clashes
 from tests.support import assert_rows
-from wakeline.llm import minimisers
+from wakeline.llm import frames, minimisers
 from wakeline.llm.arrays import gram_hashes
 from wakeline.llm.minimisers import BUCKET_PIECES, minimiser_runs
 from wakeline.llm.run_length_index import RunLengthIndex, suffix_array
@@ -149,6 +149,17 @@ def test_a_stock_phrase_in_many_surroundings_is_split_up_without_loss(spark, tun
     assert len(grams) > 2 and grams == sorted(set(grams))
 
 
+@BOTH
+def test_each_cut_of_a_crowd_stores_two_steps_and_loses_no_copy(spark, tune, monkeypatch, check, window):
+    tune(BUCKET_PIECES, 20)
+    cuts, cut, steps, append = [], minimisers._pieces, [], frames._append
+    monkeypatch.setattr(minimisers, "_pieces", lambda *arguments: cuts.append(arguments) or cut(*arguments))
+    monkeypatch.setattr(frames, "_append", lambda *arguments: steps.append(arguments) or append(*arguments))
+    rows = [(n, f"{prose(n % 70, 12)} {prose('stock', 6 if n % 2 else 12)} {prose(~(n % 70), 12)}") for n in range(90)]
+    check(documents(spark, rows), rows, window)
+    assert len(cuts) > 1 and len(steps) <= 5 + 2 * len(cuts)
+
+
 @BOTH
 def test_a_very_long_text_is_searched_to_its_end(spark, check, window):
     rows = [(1, f"{prose(1, 70_000)} {prose(2, 30)}"), (2, prose(2, 30))]
