@@ -49,3 +49,18 @@ def test_a_step_leaves_the_session_as_it_was_even_if_it_fails(spark, pings):
     with pytest.raises(Exception, match="made up for the test"):
         materialize(pings.select(F.raise_error("a failure made up for the test").cast("int").alias("never")))
     assert [spark.conf.get(f"spark.sql.{name}") for name in names] == before
+
+
+def rows_per_task(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().tolist()
+
+
+def test_steps_are_numbered_in_small_tasks(pings):
+    steps = tracks.numbered_steps(pings)
+    assert steps.count() == PINGS and max(rows_per_file(steps)) < PINGS / 3
+
+
+@pytest.mark.parametrize("operator", [tracks.with_steps, tracks.distinct_in_slices])
+def test_windows_that_are_not_stored_get_small_tasks_too(pings, operator):
+    sizes = rows_per_task(operator(pings))
+    assert sum(sizes) == PINGS and max(sizes) < PINGS / 3
