@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from wakeline.runtime import BURST_ROWS, materialize
 
 RESTING_STATUSES = ("Moored", "At anchor")
 
+# A box is one map cell in one bucket, and a tile has this many boxes along each axis. It affects speed only.
+_TILE = {"bucket": 240, **dict.fromkeys(CELL, 64)}
+_RANK_BITS = 40
+
 
 def density_rollup(thinned: DataFrame) -> DataFrame:
     """Vessel minutes, distinct vessels and mean speed at the `grain` 'cell_type', 'cell', 'type' and 'all'."""
@@ -37,46 +43,60 @@ def density_rollup(thinned: DataFrame) -> DataFrame:
     return totals.select(*dict.fromkeys(["grain", *totals.columns]))
 
 
-def _pairs_with_greater(own: Column, other: Column) -> Column:
-    """How many pairs of a number from `own` and a greater one from `other` there are, by merging the two lists."""
-    merged = F.sort_array(F.concat(F.transform(own, lambda n: 2 * n + 1), F.transform(other, lambda n: 2 * n)))
-    places = F.transform(merged, lambda tagged, place: (1 - tagged % 2) * place)
-    others = F.size(other).cast("bigint")
-    return F.aggregate(places, -F.shiftright(others * (others - 1), 1), lambda total, place: total + place)
+def _in_tiles(boxed: DataFrame) -> DataFrame:
+    """Put each row in its own tile, and a row on a tile's edge also in the tiles that it touches."""
+    for axis, width in _TILE.items():
+        first, last = (F.floor((F.col(axis) + step) / width) for step in (-1, 1))
+        boxed = boxed.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    return boxed
+
+
+def _count_in_tile(tile: pa.Table) -> pa.Table:
+    """Sorted by box and rank, the greater ranks of a box lie in one stretch, whose pings a running total counts."""
+    box, is_own, steps = 0, True, np.zeros(1, np.int64)
+    for axis, width in _TILE.items():
+        place = tile[axis].to_numpy() - tile[f"tile_{axis}"].to_numpy() * width
+        box = box * (width + 2) + place + 1
+        is_own &= (place >= 0) & (place < width)
+        steps = np.add.outer(steps * (width + 2), (-1, 0, 1)).ravel()
+    keys, pings = box << _RANK_BITS | tile["rank"].to_numpy(), tile["pings"].to_numpy()
+    order = np.argsort(keys)
+    own, in_order, total = order[is_own[order]], keys[order], np.append(0, np.cumsum(pings[order]))
+
+    def pings_up_to(limits: np.ndarray) -> np.ndarray:
+        return total[np.searchsorted(in_order, limits, "right")]
+
+    touching = (keys[own] + (step << _RANK_BITS) for step in steps)
+    greater = sum(pings_up_to(near | ((1 << _RANK_BITS) - 1)) - pings_up_to(near) for near in touching)
+    return tile.select([*CELL, "pings"]).take(own).append_column("pairs", pa.array(pings[own] * greater))
+
+
+def _pairs_with_greater(ranked: DataFrame, *within: str) -> DataFrame:
+    """Each row's cell and `pings`, and the `pairs` these form with the pings of a greater `rank` in touching boxes."""
+    tiles = _in_tiles(ranked).groupBy(*within, *(f"tile_{axis}" for axis in _TILE))
+    return tiles.applyInArrow(_count_in_tile, "lat_cell int, lon_cell int, pings long, pairs long")
 
 
 def cell_congestion(search: CollisionSearch) -> DataFrame:
     """Per map cell: its thinned pings, the pairs they form with pings in touching cells, and how many of those match.
 
-    A pair counts in the cell of its smaller id. Pairs are counted without being listed. The vessels of one cell and
-    bucket are grouped by ranges of their ids; two groups of different ranges multiply their sizes, and only two of the
-    same range, which has a bounded size, compare ids.
+    A pair counts in the cell of its smaller id. Pairs are counted without being listed, a tile of cells and buckets at
+    a time, so only the pings on a tile's edge are copied. Vessels are grouped by ranges of their ids; two groups of
+    different ranges multiply their sizes, and ids are compared only within a range, which has a bounded size.
     """
-    box = ["bucket", *CELL]
-    near_box = [f"near_{name}" for name in box]
-    numbers = with_rank(search.vessels.select("mmsi"), ["mmsi"], "number")
-    id_range = F.floor(F.col("number") / BURST_ROWS.of(numbers.sparkSession)).alias("range")
-    placed = search.thinned.withColumns(map_cell(position())).join(numbers, "mmsi")
-    groups = materialize(placed.groupBy(*box, id_range).agg(F.collect_list("number").alias("ids")))
-
-    touching = occupied = groups.select(*box).distinct()
-    for name, near in zip(box, near_box):
-        touching = touching.withColumn(near, F.explode(F.array(*(F.col(name) + step for step in (-1, 0, 1)))))
-    touching = touching.join(occupied.toDF(*near_box), near_box, "left_semi")
-    met = touching.join(groups, box).join(groups.toDF(*near_box, "near_range", "near_ids"), near_box)
-    own, near = F.col("ids"), F.col("near_ids")
-    pairs = (
-        F.when(F.col("range") < F.col("near_range"), F.size(own).cast("bigint") * F.size(near))
-        .when(F.col("range") == F.col("near_range"), _pairs_with_greater(own, near))
-        .otherwise(0)
-    )
-    is_itself = F.struct(*box, "range") == F.struct(*near_box, "near_range")
-    candidates = met.groupBy(*CELL).agg(
-        F.sum(F.when(is_itself, F.size(own))).alias("minute_pings"), F.sum(pairs).alias("candidate_count")
-    )
+    numbers = with_rank(search.vessels.select("mmsi"), ["mmsi"], "rank")
+    id_range = F.floor(F.col("rank") / BURST_ROWS.of(numbers.sparkSession)).alias("range")
+    boxed = search.thinned.withColumns(map_cell(position()))
+    placed = materialize(boxed.join(numbers, "mmsi").select(*_TILE, "rank", id_range))
+    groups = placed.groupBy(*_TILE, "range").count().toDF(*_TILE, "rank", "pings")
+
+    within_ranges = _pairs_with_greater(placed.withColumn("pings", F.lit(1).cast("bigint")), "range")
+    across_ranges = _pairs_with_greater(groups).drop("pings")
+    by_cell = within_ranges.unionByName(across_ranges, allowMissingColumns=True).groupBy(*CELL)
+    candidates = by_cell.agg(F.sum("pings").alias("minute_pings"), F.sum("pairs").alias("candidate_count"))
     matches = search.matches.withColumns(map_cell(position("{}_a")))
     matched = matches.groupBy(*CELL).agg(F.count("*").alias("match_count"))
-    return candidates.join(matched, list(CELL), "left").fillna({"match_count": 0})
+    return materialize(candidates.join(matched, list(CELL), "left")).fillna({"match_count": 0})
 
 
 def anchorages(feed: DataFrame, cell_deg: float = 0.005, min_vessels: int = 2) -> DataFrame:
