@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MARCH
+from wakeline.analytics.identity import identity_history
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
 from wakeline.runtime import TASK_BYTES, materialize
@@ -64,3 +65,9 @@ def test_steps_are_numbered_in_small_tasks(pings):
 def test_windows_that_are_not_stored_get_small_tasks_too(pings, operator):
     sizes = rows_per_task(operator(pings))
     assert sum(sizes) == PINGS and max(sizes) < PINGS / 3
+
+
+def test_names_are_compared_in_small_tasks(pings):
+    named = pings.withColumns({"ship_name": F.col("unix_ts").cast("string"), "ship_type": F.lit("Cargo")})
+    sizes = rows_per_file(identity_history(named))
+    assert sum(sizes) == PINGS and max(sizes) < PINGS / 3
