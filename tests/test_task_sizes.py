@@ -71,3 +71,10 @@ def test_names_are_compared_in_small_tasks(pings):
     named = pings.withColumns({"ship_name": F.col("unix_ts").cast("string"), "ship_type": F.lit("Cargo")})
     sizes = rows_per_file(identity_history(named))
     assert sum(sizes) == PINGS and max(sizes) < PINGS / 3
+
+
+def test_pings_are_paired_and_encounters_picked_in_small_tasks(pings):
+    search = CollisionSearch(pings, carry=())
+    matches, encounters = rows_per_task(search.matches), rows_per_file(search.encounters)
+    assert max(matches) < sum(matches) / 3
+    assert sum(encounters) == PINGS / 20 and max(encounters) < sum(encounters)

@@ -37,7 +37,7 @@ def participants(encounters: DataFrame) -> DataFrame:
 
 def post_event_movement(search: CollisionSearch) -> DataFrame:
     """For both ships of each encounter, how many pings show them moving afterwards, and from when to when."""
-    sides = participants(materialize(search.encounters))
+    sides = participants(search.encounters)
     later = with_later_pings(sides, "event_ts", search.tracks.where(F.col("sog") > 0))
     return later.select(*sides.columns, "later_pings", "first_later_ts", "last_later_ts")
 
@@ -101,7 +101,7 @@ def disappearances(
 
 def encounter_kinematics(search: CollisionSearch, feed: DataFrame, window_s: int = 600) -> DataFrame:
     """Each encounter as 'head_on', 'crossing', 'overtaking' or 'unknown', with mean speeds before and after it."""
-    encounters = materialize(search.encounters.select(*PAIR, "ts_a", "ts_b"))
+    encounters = search.encounters.select(*PAIR, "ts_a", "ts_b")
     seconds = join_window_seconds(
         with_window(with_participants(encounters, "ts"), event_time(), window_s),
         feed,
