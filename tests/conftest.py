@@ -40,15 +40,19 @@ def data_root() -> str:
 @pytest.fixture
 def tune(spark) -> Iterator[Callable[[Setting | str, object], None]]:
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def set_for_test(setting: Setting | str, value: object) -> None:
-        changed.append(getattr(setting, "key", setting))
-        spark.conf.set(changed[-1], str(value))
+        key = getattr(setting, "key", setting)
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
 
     yield set_for_test
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
