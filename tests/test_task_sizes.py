@@ -78,3 +78,22 @@ def test_pings_are_paired_and_encounters_picked_in_small_tasks(pings):
     matches, encounters = rows_per_task(search.matches), rows_per_file(search.encounters)
     assert max(matches) < sum(matches) / 3
     assert sum(encounters) == PINGS / 20 and max(encounters) < sum(encounters)
+
+
+def with_moored_vessels(pings):
+    """Make every tenth pair of vessels lie still."""
+    return pings.withColumn("lat", F.when(F.col("mmsi").cast("int") % 20 < 2, 55.0).otherwise(F.col("lat")))
+
+
+def largest_share(rows, tune):
+    """The part of a result that its fullest task holds, if no task reads more than one file."""
+    tune("spark.sql.files.openCostInBytes", "128m")
+    sizes = rows_per_task(rows)
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [20_000, -1])
+def test_stationary_vessels_are_dropped_in_small_tasks(pings, tune, broadcast_bytes):
+    tune("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    cleaned = tracks.clean_tracks(with_moored_vessels(pings))
+    assert cleaned.count() == 0.9 * PINGS and largest_share(cleaned, tune) < 1 / 3
