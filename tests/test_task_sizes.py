@@ -6,13 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MARCH
+from tests.support import MARCH, ping
 from wakeline.analytics.identity import identity_history
+from wakeline.analytics.patterns import encounters_by_ship_type
+from wakeline.config import KeepRules
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
 from wakeline.runtime import TASK_BYTES, materialize
 
 PINGS = 20_000
+ANYWHERE = KeepRules(circle=None)
 
 
 @pytest.fixture
@@ -97,3 +100,22 @@ def test_stationary_vessels_are_dropped_in_small_tasks(pings, tune, broadcast_by
     tune("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     cleaned = tracks.clean_tracks(with_moored_vessels(pings))
     assert cleaned.count() == 0.9 * PINGS and largest_share(cleaned, tune) < 1 / 3
+
+
+def as_valid(pings):
+    usual = ping("1", 0)
+    return pings.withColumns({name: F.lit(usual[name]) for name in usual if name not in pings.columns})
+
+
+def leaves_a_shuffle(rows, capsys):
+    """Whether reading the rows takes a shuffle, which would run in the session's one task."""
+    rows.explain()
+    return " Exchange " in capsys.readouterr().out
+
+
+def test_encounters_are_summed_up_by_ship_type_in_a_bounded_step(pings, tune, capsys):
+    feed = materialize(as_valid(pings).where(F.col("unix_ts").isin(MARCH, MARCH + 540)))
+    tune(TASK_BYTES, 8_000)
+    by_type = encounters_by_ship_type(feed, ANYWHERE)
+    assert [row.encounter_count for row in by_type.collect()] == [PINGS / 20]
+    assert not leaves_a_shuffle(by_type, capsys)

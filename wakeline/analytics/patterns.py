@@ -27,7 +27,7 @@ from wakeline.operators.grouping import least_row
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.sequences import exact_median, with_rank
 from wakeline.operators.validation import valid_pings
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, materialize_if_large
 
 
 def collisions_by_area(
@@ -125,7 +125,7 @@ def encounters_by_ship_type(
         F.count_if(~F.col("is_collision")).alias("near_miss_count"),
     )
     medians = exact_median(typed, list(types), "dist_m", slice_width=max(thresholds.max_dist_m, 1) / 1000)
-    return counts.join(medians.withColumnRenamed("median", "median_dist_m"), list(types))
+    return materialize_if_large(counts.join(medians.withColumnRenamed("median", "median_dist_m"), list(types)))
 
 
 def multi_vessel_incidents(encounters: DataFrame, max_gap_s: int = 600) -> DataFrame:
