@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import MARCH, ping
 from wakeline.analytics.identity import identity_history
 from wakeline.analytics.patterns import encounters_by_ship_type
+from wakeline.analytics.traffic import density_rollup
 from wakeline.config import KeepRules
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
@@ -119,3 +120,9 @@ def test_encounters_are_summed_up_by_ship_type_in_a_bounded_step(pings, tune, ca
     by_type = encounters_by_ship_type(feed, ANYWHERE)
     assert [row.encounter_count for row in by_type.collect()] == [PINGS / 20]
     assert not leaves_a_shuffle(by_type, capsys)
+
+
+def test_traffic_is_rolled_up_in_small_tasks(pings, tune):
+    rollup = density_rollup(as_valid(pings))
+    total = rollup.where("grain = 'all'").first()
+    assert (total.vessel_minutes, total.vessel_count) == (PINGS, PINGS / 10) and largest_share(rollup, tune) < 1 / 2

@@ -15,7 +15,7 @@ from wakeline.operators.grouping import least_row
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.sequences import with_rank
 from wakeline.operators.validation import located_pings
-from wakeline.runtime import BURST_ROWS, materialize
+from wakeline.runtime import BURST_ROWS, materialize, materialize_if_large
 
 RESTING_STATUSES = ("Moored", "At anchor")
 
@@ -40,7 +40,7 @@ def density_rollup(thinned: DataFrame) -> DataFrame:
         F.count_distinct("mmsi").alias("vessel_count"),
         F.try_divide(F.sum("sog_sum"), F.sum("sog_count")).alias("mean_sog"),
     )
-    return totals.select(*dict.fromkeys(["grain", *totals.columns]))
+    return materialize_if_large(totals.select(*dict.fromkeys(["grain", *totals.columns])))
 
 
 def _in_tiles(boxed: DataFrame) -> DataFrame:
