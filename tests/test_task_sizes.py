@@ -126,3 +126,9 @@ def test_traffic_is_rolled_up_in_small_tasks(pings, tune):
     rollup = density_rollup(as_valid(pings))
     total = rollup.where("grain = 'all'").first()
     assert (total.vessel_minutes, total.vessel_count) == (PINGS, PINGS / 10) and largest_share(rollup, tune) < 1 / 2
+
+
+def test_versions_of_names_are_numbered_and_closed_in_small_tasks(pings, tune):
+    tune("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = identity_history(as_valid(pings.withColumn("ship_name", F.col("lat").cast("string"))))
+    assert history.where("valid_to = valid_from + 60").count() == 0.9 * PINGS and largest_share(history, tune) < 1 / 3

@@ -16,7 +16,7 @@ from wakeline.operators.proximity import cube_side_m
 from wakeline.operators.sequences import summarise_runs, with_previous, with_rank, with_slice
 from wakeline.operators.tracks import FIX, VESSEL, one_fix_per_second, with_steps
 from wakeline.operators.validation import has_course, has_speed, located_pings
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, materialize_if_large
 
 # How far from its course line a boat may turn up, and how much doubt each second between two pings adds.
 _MAX_MISS_M = 300.0
@@ -42,7 +42,7 @@ def identity_history(feed: DataFrame) -> DataFrame:
         report_count=(F.sum, F.lit(1)),
     ).withColumnRenamed("run_no", "version_no")
     ends = versions.select("mmsi", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
-    return versions.join(ends, ["mmsi", "version_no"], "left").select(
+    return materialize_if_large(versions.join(ends, ["mmsi", "version_no"], "left")).select(
         "mmsi", "version_no", "identity.*", "valid_from", "valid_to", "report_count"
     )
 
