@@ -10,7 +10,7 @@ from tests.support import MARCH, ping
 from wakeline.analytics.identity import identity_history
 from wakeline.analytics.patterns import encounters_by_ship_type
 from wakeline.analytics.traffic import density_rollup
-from wakeline.config import KeepRules
+from wakeline.config import KeepRules, Thresholds
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
 from wakeline.runtime import TASK_BYTES, materialize
@@ -132,3 +132,13 @@ def test_versions_of_names_are_numbered_and_closed_in_small_tasks(pings, tune):
     tune("spark.sql.autoBroadcastJoinThreshold", -1)
     history = identity_history(as_valid(pings.withColumn("ship_name", F.col("lat").cast("string"))))
     assert history.where("valid_to = valid_from + 60").count() == 0.9 * PINGS and largest_share(history, tune) < 1 / 3
+
+
+def test_a_busy_id_is_shared_out_when_stationary_vessels_are_too_many_to_broadcast(spark, pings, tune):
+    tune("spark.sql.autoBroadcastJoinThreshold", -1)
+    fix = {"mmsi": F.lit("busy"), "unix_ts": MARCH + 60 * F.col("id"), "lat": 50 + F.rand(3) / 100}
+    busy = spark.range(2 * PINGS).withColumns({**fix, "lon": F.rand(4) / 100, "sog": F.lit(4.0)}).drop("id")
+    feed = materialize(with_moored_vessels(pings).unionByName(busy))
+    search = CollisionSearch(feed, Thresholds(bucket_offsets=(0, 1)), carry=())
+    sizes = rows_per_file(search.thinned)
+    assert sum(sizes) == 2.9 * PINGS and max(sizes) < PINGS
