@@ -142,3 +142,10 @@ def test_a_busy_id_is_shared_out_when_stationary_vessels_are_too_many_to_broadca
     search = CollisionSearch(feed, Thresholds(bucket_offsets=(0, 1)), carry=())
     sizes = rows_per_file(search.thinned)
     assert sum(sizes) == 2.9 * PINGS and max(sizes) < PINGS
+
+
+def test_encounters_are_judged_in_small_tasks(pings, tune):
+    tune("spark.sql.autoBroadcastJoinThreshold", -1)
+    search = CollisionSearch(pings, carry=())
+    assert search.near_misses.count() + search.collisions.count() == PINGS / 20
+    assert largest_share(search.verdicts, tune) < 1 / 2
