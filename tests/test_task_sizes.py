@@ -14,6 +14,8 @@ from wakeline.config import KeepRules, Thresholds
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
 from wakeline.runtime import TASK_BYTES, materialize
+from wakeline.sources.filesystem import SharedPath
+from wakeline.sources.text_file import write_text_file
 
 PINGS = 20_000
 ANYWHERE = KeepRules(circle=None)
@@ -149,3 +151,18 @@ def test_encounters_are_judged_in_small_tasks(pings, tune):
     search = CollisionSearch(pings, carry=())
     assert search.near_misses.count() + search.collisions.count() == PINGS / 20
     assert largest_share(search.verdicts, tune) < 1 / 2
+
+
+def test_a_long_report_is_sorted_in_small_ranges(spark, pings, tmp_path, monkeypatch):
+    lines = spark.range(PINGS).select((-F.col("id")).alias("line_no"), F.col("id").cast("string").alias("line"))
+    sizes, fill_from = [], SharedPath.fill_from
+
+    def measured_fill(target, sources):
+        ranges = list(sources)
+        sizes.extend(part.length() for part in ranges)
+        fill_from(target, ranges)
+
+    monkeypatch.setattr(SharedPath, "fill_from", measured_fill)
+    write_text_file(materialize(lines), str(tmp_path / "report.txt"))
+    assert (tmp_path / "report.txt").read_text().split() == [str(number) for number in reversed(range(PINGS))]
+    assert max(sizes) < sum(sizes) / 2

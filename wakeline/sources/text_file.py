@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from wakeline.runtime import scratch_folder, temporary_scratch
+from wakeline.runtime import bounded_tasks, scratch_folder, temporary_scratch
 from wakeline.sources.filesystem import DraftFolder, SharedPath
 from wakeline.sources.store import RETIRED
 
@@ -21,7 +21,8 @@ def write_text_file(lines: DataFrame, path: str) -> None:
     in_ranges = lines.orderBy("line_no").select("line").write.options(maxRecordsPerFile=0, compression="none")
     with temporary_scratch(spark):
         ranges = SharedPath(spark, scratch_folder(spark, "lines"))
-        in_ranges.text(str(ranges))
+        with bounded_tasks(lines):
+            in_ranges.text(str(ranges))
         in_order = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
         draft = DraftFolder(target.parent, ".draft")
         try:
