@@ -11,6 +11,7 @@ from wakeline.analytics.identity import identity_history
 from wakeline.analytics.patterns import encounters_by_ship_type
 from wakeline.analytics.traffic import density_rollup
 from wakeline.config import KeepRules, Thresholds
+from wakeline.jobs.encounter_tables import refresh_collisions
 from wakeline.operators import tracks
 from wakeline.operators.search import CollisionSearch
 from wakeline.runtime import TASK_BYTES, materialize
@@ -166,3 +167,14 @@ def test_a_long_report_is_sorted_in_small_ranges(spark, pings, tmp_path, monkeyp
     write_text_file(materialize(lines), str(tmp_path / "report.txt"))
     assert (tmp_path / "report.txt").read_text().split() == [str(number) for number in reversed(range(PINGS))]
     assert max(sizes) < sum(sizes) / 2
+
+
+def test_collisions_are_compared_with_the_stored_ones_in_small_tasks(pings, tune, tmp_path):
+    apart_at_first = F.when(F.col("unix_ts") == MARCH, F.col("mmsi").cast("int") % 2 / 100).otherwise(0)
+    meeting = pings.where(F.col("unix_ts").isin(MARCH, MARCH + 540)).withColumn("lon", F.col("lon") + apart_at_first)
+    feed, folder = materialize(as_valid(meeting)), str(tmp_path / "collisions")
+    tune(TASK_BYTES, 50_000)
+    refresh_collisions(feed, folder, ANYWHERE)
+    changes = refresh_collisions(feed, folder, ANYWHERE)
+    assert changes.where("change_kind = 'unchanged'").count() == PINGS / 20
+    assert max(rows_per_file(changes)) < PINGS / 40

@@ -21,7 +21,7 @@ from wakeline.operators.proximity import near_pairs
 from wakeline.operators.search import CollisionSearch
 from wakeline.operators.tracks import FIX, first_ping_per_bucket
 from wakeline.operators.validation import located_pings, valid_pings
-from wakeline.runtime import TABLE_SHARDS, materialize
+from wakeline.runtime import TABLE_SHARDS, materialize, materialize_if_large
 from wakeline.sources.store import Store
 
 PAIRS = "pairs"
@@ -111,7 +111,7 @@ def refresh_collisions(
     refresh_no = store.notes["refresh_no"] = store.notes.get("refresh_no", 0) + 1
     with store.load():
         found = CollisionSearch(valid_pings(pings, rules), thresholds).ranked
-        compared = _compare(store.read_or_empty(COLLISIONS, found), found)
+        compared = materialize_if_large(_compare(store.read_or_empty(COLLISIONS, found), found))
         store.append(CHANGES, _change_log(compared).withColumn("refresh_no", F.lit(refresh_no)), by="refresh_no")
         # Unchanged rows are written too, because an insert or a delete shifts every rank after it.
         merged = compared.where(F.col("change_kind") != "retracted").select("new.collision_rank", "new.content.*")
